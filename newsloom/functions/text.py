@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import ColumnOrName, column
 
-# Everything str.strip() removes; U+3000 is the last such character. Spark's trim() knows only the space.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Everything that str.strip() removes. Spark's trim() knows only the space.
+SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 
 
 def strip(text: ColumnOrName) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)\A{SPACE}*+(.*[^{SPACE}])", 1)
 
 
 def strip_or(text: ColumnOrName, default: str) -> Column:
@@ -23,7 +23,7 @@ def strip_or(text: ColumnOrName, default: str) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether ``text`` is null, empty or only white space. Never null."""
-    return column(text).isNull() | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
+    return F.coalesce(text, F.lit("")).rlike(rf"\A{SPACE}*+\z")
 
 
 def null_if_in(text: ColumnOrName, tokens: Sequence[str]) -> Column:

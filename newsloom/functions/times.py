@@ -6,21 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import ColumnOrName, column
-from newsloom.functions.text import strip
+from newsloom.functions.text import SPACE
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # The feeds write 20260219T090000Z, or an ISO date with an optional time, fraction and offset.
 _COMPACT = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z"
 _ISO = r"(\d{4})-(\d\d)-(\d\d)(?:[T ](\d\d):(\d\d):(\d\d(?:\.\d{1,6})?)(?:Z|([+-]\d\d:\d\d))?)?"
-_ANY_TEXT = rf"(?s)\A(?:(?!0000)(?:{_COMPACT}|{_ISO})|.*)\z"
+_ANY_TEXT = rf"(?s)\A(?:{SPACE}*+(?!0000)(?:{_COMPACT}|{_ISO}){SPACE}*+|.*)\z"
 # Only one form's groups are set. Any other text sets none, and the cast then refuses what is left.
 _ZONED = "$1$7-$2$8-$3$9T$4$10:$5$11:$6$12UTC$13"
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
     """The instant that ``text`` names, or null. Each value is judged alone, and no offset means UTC."""
-    zoned = F.regexp_replace(strip(text), _ANY_TEXT, _ZONED)
+    zoned = F.regexp_replace(text, _ANY_TEXT, _ZONED)
     return F.replace(zoned, F.lit("T::"), F.lit("T00:00:00")).try_cast("timestamp")
 
 

@@ -55,7 +55,8 @@ def kpis_from_counts(counts: Mapping[str, DataFrame], distinct: Mapping[str, str
     """The same figures as ``(item, n)`` rows, from the ``count_each`` of columns without nulls."""
     marks = stack(*[counts[column].select(F.lit(name).alias("item"), "n") for name, column in distinct.items()])
     articles = F.coalesce(F.sum(F.when(F.col("item") == next(iter(distinct)), F.col("n"))), F.lit(0))
-    figures = marks.agg(articles.alias("articles"), *[F.count_if(F.col("item") == name).alias(name) for name in distinct])
+    values = [F.count_if(F.col("item") == name).alias(name) for name in distinct]
+    figures = marks.agg(articles.alias("articles"), *values)
     return figures.unpivot([], figures.columns, "item", "n")
 
 

@@ -56,7 +56,7 @@ def balanced_weights(sizes: DataFrame) -> DataFrame:
 
 
 def training_readiness(enriched: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """For each of the ``targets``, in one pass: its labelled rows, those in frequent classes and whether that is enough."""
+    """Per target, in one pass: its labelled rows, those in frequent classes and whether that is enough."""
     candidates = enriched.unpivot(["text"], list(targets), "target", "value")
     sizes = class_sizes(rule_labelled_texts(candidates, "value"), ["target"])
 

@@ -46,17 +46,17 @@ def unknown_urls(articles: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_incremental(existing: DataFrame | None, incoming: DataFrame | None) -> DataFrame:
     """``existing`` plus what ``incoming`` adds, with UTC times. A stored row always wins.
 
-    Rows are matched by URL, or as a whole if the incoming table has no such column.
+    Rows are matched by URL, or as a whole if neither table has such a column.
     """
     if incoming is None:
         if existing is None:
             raise ValueError("There is neither an existing nor an incoming table")
         return with_utc_times(existing).select(sorted(existing.columns))
     stored = with_utc_times(incoming.limit(0) if existing is None else existing)
-    if "url" in incoming.columns:
-        new = unknown_urls(dedup_by_url(incoming), conform_schema(stored, ["url"]))
-        return union_evolving(stored, with_utc_times(new))
-    rows = union_feeds(stored, with_utc_times(incoming))
+    arrived = union_evolving(stored.limit(0), with_utc_times(incoming))
+    if "url" in arrived.columns:
+        return union_evolving(stored, unknown_urls(dedup_by_url(arrived), conform_schema(stored, ["url"])))
+    rows = union_feeds(stored, arrived)
     firsts = dedup_rows(rows.withColumn(ARRIVAL, F.struct("feed_no", ARRIVAL)).drop("feed_no"))
     return firsts.withColumn(ARRIVAL, F.col(ARRIVAL)[ARRIVAL]).select(sorted(firsts.columns))
 

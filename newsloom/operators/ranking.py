@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from newsloom.workspace import materialize
 
+# The largest k for which one task should merge the top k rows of all other tasks.
+MAX_MERGED_ROWS = 10_000
+
 
 def newest_first(tie_break: str) -> list[Column]:
     """The sort order of listings: latest publication first, undated articles last."""
@@ -31,7 +34,8 @@ def running_total(df: DataFrame, value: str, order: str, name: str) -> DataFrame
     # Range bounds come from sampling; writing the ranges down makes both uses see the same ones.
     ranges = materialize(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "ranges")
     totals = ranges.groupBy("_range").agg(F.sum(value).alias("_total"))
-    offsets = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_offset"))
+    before = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    offsets = totals.select("_range", before.alias("_offset"))
     within = F.sum(value).over(Window.partitionBy("_range").orderBy(order))
     # There is one offset per shuffle partition, whatever the size of the table.
     return ranges.join(F.broadcast(offsets), "_range").select(*df.columns, (F.col("_offset") + within).alias(name))

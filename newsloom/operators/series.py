@@ -82,7 +82,7 @@ def volume_trend(df: DataFrame, points: int = 3, keys: Sequence[str] = ()) -> Da
 def smoothed_daily(
     df: DataFrame, start: date | None = None, end: date | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Gap-free days of a date range with ``smoothed``, the mean of each day and the one before; the first is dropped."""
+    """The gap-free days of a range but the first, with ``smoothed``: the mean of each day and the one before."""
     days = daily_counts_dense(filter_date_range(df, start, end), keys)
     return moving_average(days, 2, keys, "smoothed").where(F.col("smoothed").isNotNull())
 

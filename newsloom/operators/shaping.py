@@ -1,14 +1,22 @@
 """Helpers that shape a plan: what is computed once, and what may be collected or broadcast."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import constant
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def one_row(spark: SparkSession, values: Mapping[str, object], schema: str) -> DataFrame:
+    """A table of one row, with null for absent ``values``. Unlike ``createDataFrame``, it starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(constant(dict(values), schema).alias("row")).select("row.*")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all ``tables``, matched by column name; a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -10,14 +10,17 @@ from newsloom.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
-# A frequent-items sketch that tracks k items is off by at most this many k-ths of all that it has seen.
-_FREQUENT_ITEMS_ERROR = 3.5 * 0.75
+# A frequent-items sketch that tracks k items overcounts by at most 3.5 * 0.75 / k of all that it has seen, and it omits
+# only items that occur at most twice that often.
+_FREQUENT_ITEMS_ERROR = 2 * 3.5 * 0.75
 # Sketches are merged in this many groups first, so that no task receives one from every other task.
 _MERGE_GROUPS = 256
 
 
-def approx_distinct_by_period(df: DataFrame, period: str, distinct: Mapping[str, str], overall: str = "all") -> DataFrame:
-    """Exact ``n_rows`` and, for each ``{name: column}``, the estimated non-null values per ``period`` and ``overall``."""
+def approx_distinct_by_period(
+    df: DataFrame, period: str, distinct: Mapping[str, str], overall: str = "all"
+) -> DataFrame:
+    """Per ``period`` and ``overall``: the exact ``n_rows`` and each ``{name: column}``'s estimated non-null values."""
     # The sketch skips empty strings, which are values here, so it is fed hashes.
     sketches = [
         F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _HLL_BITS).alias(name)
@@ -33,25 +36,20 @@ def heavy_hitters(df: DataFrame, items: Column, min_share: float, tolerance: flo
     """``(item, n, n_total)`` for the items in at least ``min_share`` of the ``n_total`` rows.
 
     ``items`` is a row's array of distinct strings. ``n`` is off by at most ``tolerance * n_total``, and no item below
-    ``min_share - 2 * tolerance`` is reported. If ``tracked`` counters prove too few for that, items are counted exactly.
+    ``min_share - 2 * tolerance`` is reported. If ``tracked`` counters prove too few for that, counting is exact.
     """
     flat = df.select(F.posexplode_outer(items).alias("place", "item"))
     starts_row = F.coalesce("place", F.lit(0)) == 0
     grouped = flat.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
-    partial = grouped.agg(
-        F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(tracked)).alias("sketch"),
+    sketches = grouped.agg(
+        F.call_function("approx_top_k", F.col("item"), F.lit(tracked), F.lit(tracked)).alias("estimates"),
         F.count_if(starts_row).alias("n_total"),
         F.count("item").alias("n_items"),
     )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    summary = partial.agg(
-        F.call_function("approx_top_k_estimate", merged, F.lit(tracked)).alias("estimates"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_total", "n_items")],
-    )
-    summary = materialize(summary, "sketch")
-    n_total, n_items = summary.select("n_total", "n_items").first()
+    sketches = materialize(sketches, "sketches")
+    n_total, n_items = (total or 0 for total in sketches.agg(F.sum("n_total"), F.sum("n_items")).first())
     if _FREQUENT_ITEMS_ERROR * n_items / tracked <= tolerance * n_total:
-        counts = summary.select(F.inline("estimates")).toDF("item", "n")
+        counts = sketches.select(F.inline("estimates")).groupBy("item").agg(F.sum("count").alias("n"))
     else:
         counts = value_counts_with_nulls(flat, "item")
     frequent = counts.where(F.col("item").isNotNull() & (F.col("n") >= (min_share - tolerance) * n_total))

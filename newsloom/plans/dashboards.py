@@ -74,7 +74,8 @@ def focus_dashboard(
         rows = filter_focus(rows, fallback_all=not focus_only)
     selected = drop_missing(apply_selection(rows, selection, searched=["title"]), ["published_at"])
     panels, counts = _overview_with_leaders(write_table(article_listing(selected, ARRIVAL), f"{out_dir}/listing"))
-    return as_sections(panels | {"week": roll_up_weeks(counts["date"]), "focus": filter_focus(counts["country"])}, "panel")
+    panels |= {"week": roll_up_weeks(counts["date"]), "focus": filter_focus(counts["country"])}
+    return as_sections(panels, "panel")
 
 
 def topic_dashboard(
@@ -106,5 +107,6 @@ def topic_dashboard(
         lambda: write_table(rank_category_terms(selected, stop_words), f"{out_dir}/top_terms"),
         *[partial(train, target) for target in TEXT_TARGETS],
     )
-    panels, counts = _overview(listing, {"sources": "source_system", "countries": "country_for_ml", "categories": "category"})
+    distinct = {"sources": "source_system", "countries": "country_for_ml", "categories": "category"}
+    panels, counts = _overview(listing, distinct)
     return as_sections(panels | {"category": counts["category"], "day": fill_calendar(counts["date"])}, "panel")

@@ -10,21 +10,28 @@ from newsloom.operators.conform import drop_invalid_dates, drop_missing
 from newsloom.operators.sketches import approx_distinct_by_period, heavy_hitters
 from newsloom.sources.tables import read_stop_words, read_table, read_texts
 
+# Enough counters for the default shares; for terms, as long as articles average up to 70 distinct ones.
+TRACKED_DOMAINS = 12_000
+TRACKED_TERMS = 390_000
+
 
 def approx_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct URLs, domains and outlets of the arrived rows, per week and overall."""
-    dated = drop_invalid_dates(read_table(spark, data_dir, "raw_articles")).withColumn("period", week_end("published_at"))
-    return approx_distinct_by_period(dated, "period", {"n_urls": "url", "n_domains": "domain", "n_outlets": "source_name"})
+    dated = drop_invalid_dates(read_table(spark, data_dir, "raw_articles"))
+    distinct = {"n_urls": "url", "n_domains": "domain", "n_outlets": "source_name"}
+    return approx_distinct_by_period(dated.withColumn("period", week_end("published_at")), "period", distinct)
 
 
 def approx_top_domains(spark: SparkSession, data_dir: str, *, min_share: float = 0.005) -> DataFrame:
     """Find the dominant domains among very many rare ones, with counts within a tenth of ``min_share``."""
     rows = drop_missing(read_table(spark, data_dir, "raw_articles"), ["domain"])
-    return heavy_hitters(rows, F.array("domain"), min_share, min_share / 10, tracked=12_000).toDF("domain", "n", "n_total")
+    frequent = heavy_hitters(rows, F.array("domain"), min_share, min_share / 10, TRACKED_DOMAINS)
+    return frequent.toDF("domain", "n", "n_total")
 
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str, *, min_share: float = 0.01) -> DataFrame:
     """Find the words and word pairs that many articles share, with counts within a tenth of ``min_share``."""
     terms = F.array_distinct(ngram_terms(article_text(), read_stop_words(spark, data_dir)))
-    frequent = heavy_hitters(read_texts(spark, data_dir, "stored_articles"), terms, min_share, min_share / 10, tracked=390_000)
+    articles = read_texts(spark, data_dir, "stored_articles")
+    frequent = heavy_hitters(articles, terms, min_share, min_share / 10, TRACKED_TERMS)
     return frequent.toDF("term", "n_articles", "n_total")

@@ -24,7 +24,8 @@ def merge_incremental(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each collection run adds to the archive: rows in, new URLs, duplicates and the size afterwards."""
-    return batch_contributions(read_table(spark, data_dir, "stored_articles"), read_table(spark, data_dir, "raw_articles"))
+    stored = read_table(spark, data_dir, "stored_articles")
+    return batch_contributions(stored, read_table(spark, data_dir, "raw_articles"))
 
 
 def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def evaluate_country_model(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.report
 
 
-def _train_text_model(spark: SparkSession, data_dir: str, out_dir: str | None, target: str, cap: int | None) -> DataFrame:
+def _train_text_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None, target: str, cap: int | None
+) -> DataFrame:
     experiment = text_experiment(spark, data_dir, target, cap)
     store_evaluation(experiment, f"{out_dir or fresh_folder(spark, 'models')}/text_{target}")
     return experiment.all_rows()
@@ -78,6 +80,7 @@ def score_new_texts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def hybrid_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each submitted text a country, by keyword rule first, and a category, by model first."""
     rules = read_rule_book(spark, data_dir)
-    country, category = side_by_side(spark, *[partial(text_experiment, spark, data_dir, target) for target in TEXT_TARGETS])
+    trainings = [partial(text_experiment, spark, data_dir, target) for target in TEXT_TARGETS]
+    country, category = side_by_side(spark, *trainings)
     answers = training.hybrid_predict(read_texts(spark, data_dir, "new_texts"), country.model, category.model, rules)
     return answers.select("text_id", "rule_country", "country", "country_by", "category", "category_by")

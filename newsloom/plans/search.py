@@ -51,7 +51,8 @@ def _view_matches(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         facets = view.sources, view.categories, view.countries
         selections[view.view_id] = Selection(*facets, view.search_text, view.start_date, view.end_date)
-    return filters.match_selections(conform.served(read_texts(spark, data_dir, "stored_articles")), selections, "view_id")
+    articles = conform.served(read_texts(spark, data_dir, "stored_articles"))
+    return filters.match_selections(articles, selections, "view_id")
 
 
 def filter_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:

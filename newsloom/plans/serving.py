@@ -5,16 +5,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.json_text import json_record
-from newsloom.operators.ranking import newest_first, top_rows
+from newsloom.operators.ranking import MAX_MERGED_ROWS, newest_first, top_rows
 from newsloom.sources.article_store import ArticleStore, read_articles_table
 from newsloom.sources.ordered import write_ordered
 from newsloom.sources.tables import has_table, read_table, table_path, write_table
 from newsloom.sources.text_files import write_json
 from newsloom.workspace import fresh_folder
 
-# Up to this many rows, each task keeps its own newest and one task merges them; beyond it, all tasks sort together.
-MAX_MERGED_ROWS = 10_000
-
 
 def load_article_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str | None = None
@@ -47,7 +44,8 @@ def serve_latest_articles(spark: SparkSession, data_dir: str, *, limit: int | No
     else:
         latest = write_ordered(articles, newest_first("article_id"), fresh_folder(spark, "latest"))
         latest = latest if limit is None else latest.where(latest["position"] <= limit)
-    return latest.select("position", "article_id", "published_at", "title", "url", json_record(articles.columns).alias("record"))
+    record = json_record(articles.columns).alias("record")
+    return latest.select("position", "article_id", "published_at", "title", "url", record)
 
 
 def serve_category_articles(

@@ -12,5 +12,6 @@ SELECT 'class' AS kind, label, p AS "precision", r AS recall, f1, support FROM c
 UNION ALL SELECT 'accuracy', 'all', sum(correct) / total, sum(correct) / total, sum(correct) / total, total
           FROM classes GROUP BY total
 UNION ALL SELECT 'macro avg', 'all', avg(p), avg(r), avg(f1), total FROM classes GROUP BY total
-UNION ALL SELECT 'weighted avg', 'all', sum(p * support) / total, sum(r * support) / total, sum(f1 * support) / total, total
+UNION ALL SELECT 'weighted avg', 'all', sum(p * support) / total, sum(r * support) / total,
+                 sum(f1 * support) / total, total
           FROM classes GROUP BY total

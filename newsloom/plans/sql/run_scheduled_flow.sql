@@ -10,5 +10,6 @@ WITH cleaned AS (
            (SELECT count(*) FROM cleaned) AS kept, (SELECT if(count(*) >= 2, sum(n), 0)::bigint FROM classes) AS used
 )
 SELECT unnest([1, 2, 3, 4, 5]) AS stage_no, unnest(['merge', 'clean', 'validate', 'analyze', 'train']) AS stage,
-       unnest([landed, merged, merged, merged, kept]) AS rows_in, unnest([merged, kept, merged, merged, used]) AS rows_out
+       unnest([landed, merged, merged, merged, kept]) AS rows_in,
+       unnest([merged, kept, merged, merged, used]) AS rows_out
 FROM sizes

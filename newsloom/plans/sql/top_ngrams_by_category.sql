@@ -1,5 +1,7 @@
 WITH articles AS (
-    SELECT article_id, category, count(*) OVER (PARTITION BY category) AS n_articles FROM enriched QUALIFY n_articles >= 3
+    SELECT article_id, category, count(*) OVER (PARTITION BY category) AS n_articles
+    FROM enriched
+    QUALIFY n_articles >= 3
 ),
 terms AS (SELECT * FROM archive_terms JOIN articles USING (article_id) WHERE form = 'doubled'),
 vocabulary AS (

@@ -28,13 +28,15 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every article into unit-length TF-IDF weights, over a vocabulary pruned as for the text models."""
     bag = term_bag(article_text(title_repeat=2), read_stop_words(spark, data_dir))
-    documents = materialize(read_texts(spark, data_dir, "stored_articles").select("article_id", bag.alias("bag")), "terms")
+    articles = read_texts(spark, data_dir, "stored_articles")
+    documents = materialize(articles.select("article_id", bag.alias("bag")), "terms")
     return tfidf(documents, "article_id", TEXT_MODEL.vocabulary).drop("n_documents")
 
 
 def rank_category_terms(enriched: DataFrame, stop_words: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` most characteristic terms of each ``category`` of enriched articles."""
-    documents = materialize(enriched.select("article_id", "category", term_bag("text", stop_words).alias("bag")), "terms")
+    bag = term_bag("text", stop_words)
+    documents = materialize(enriched.select("article_id", "category", bag.alias("bag")), "terms")
     return top_terms_by_group(documents, "article_id", "category", k).withColumnRenamed("n_documents", "n_articles")
 
 

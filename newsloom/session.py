@@ -1,10 +1,19 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams remember every URL, which would not fit on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
+    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,3 +28,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("newsloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def batched_listing(spark: SparkSession) -> dict[str, str]:
+    """The setting that lists folders with one task per core; by default each folder gets a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` that the session has not chosen itself."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unchosen:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)

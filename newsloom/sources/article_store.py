@@ -37,6 +37,7 @@ class ArticleStore:
             spark.range(0).select().to(schema).write.mode("append").parquet(path)
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(name, qualified(spark, path), "parquet", schema)
+        spark.catalog.refreshTable(name)
         return cls(spark, name)
 
     def read(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.jvm import qualified
+from newsloom.session import batched_listing, defaults
 
 # By default a file stream ignores files a week older than its newest; here no file is too late.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -26,8 +27,9 @@ def scan_tree(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
     ``wanted`` is a test on ``file_name``. Files that fail it are listed with a null ``content``.
     """
     root = qualified(spark, root)
-    scan = _describe(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
-    scan = scan.where(_is_scannable()).drop("landed_at")
+    with defaults(spark, batched_listing(spark)):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    scan = _describe(files, root).where(_is_scannable()).drop("landed_at")
     unopened = scan.where(~wanted).withColumn("content", F.lit(None).cast("binary"))
     passed_over = _passed_over_files(spark, root, wanted)
     return scan.where(wanted).unionByName(unopened).unionByName(passed_over)
@@ -118,7 +120,8 @@ def _list_below(root: str, batches: _Batches) -> _Batches:
     for batch in batches:
         for entry in batch.to_pylist():
             path = f"{base}/{entry['file_path']}"
-            infos = file_system.get_file_info(arrow_fs.FileSelector(path, recursive=True) if entry["is_folder"] else [path])
+            wanted = arrow_fs.FileSelector(path, recursive=True) if entry["is_folder"] else [path]
+            infos = file_system.get_file_info(wanted)
             yield _entries([info for info in infos if info.is_file], base)
 
 

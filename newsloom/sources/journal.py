@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import constant
 from newsloom.functions.times import fetch_stamp
 from newsloom.jvm import has_data
+from newsloom.operators.shaping import one_row
 
 DONE, FAILED = "done", "failed"
 _ENTRY = "run_id string, stage_no int, stage string, state string, rows_in bigint, rows_out bigint"
@@ -21,15 +21,15 @@ class Journal:
     path: str
     run_id: str
 
-    def record(self, stage_no: int, stage: str, state: str, rows_in: int | None = None, rows_out: int | None = None) -> None:
-        """Add an entry; it appears whole or not at all."""
-        entry = dict(run_id=self.run_id, stage_no=stage_no, stage=stage, state=state, rows_in=rows_in, rows_out=rows_out)
-        row = self.spark.range(1, numPartitions=1).select(constant(entry, _ENTRY).alias("entry"))
-        row.select("entry.*", fetch_stamp().alias("recorded_at")).write.mode("append").parquet(self.path)
+    def record(self, stage_no: int, stage: str, state: str, **row_counts: int) -> None:
+        """Add an entry, with ``rows_in`` and ``rows_out`` if known; it appears whole or not at all."""
+        entry = {"run_id": self.run_id, "stage_no": stage_no, "stage": stage, "state": state, **row_counts}
+        row = one_row(self.spark, entry, _ENTRY).withColumn("recorded_at", fetch_stamp())
+        row.write.mode("append").parquet(self.path)
 
     def finished(self) -> DataFrame:
         """``(stage_no, stage, rows_in, rows_out)`` for each stage that is done."""
         stored = has_data(self.spark, self.path)
-        entries = self.spark.read.schema(_ENTRY).parquet(self.path) if stored else self.spark.createDataFrame([], _ENTRY)
+        entries = self.spark.read.schema(_ENTRY).parquet(*([self.path] if stored else []))
         done = entries.where((F.col("run_id") == self.run_id) & (F.col("state") == DONE))
         return done.select("stage_no", "stage", "rows_in", "rows_out")

@@ -38,7 +38,8 @@ def _count_with_urls(rows: DataFrame, keys: Sequence[str], faults: Mapping[str,
     salted = rows.select(*keys, "url", F.pmod(F.xxhash64(ARRIVAL), URL_SALTS).alias("salt")).dropDuplicates()
     sightings = salted.drop("salt").dropDuplicates().select(*keys, F.lit(True).alias("n_urls"))
     flags = rows.select(*keys, F.lit(True).alias("n_rows"), *[fault.alias(name) for name, fault in faults.items()])
-    return stack(flags, sightings).groupBy(*keys).agg(*[F.count_if(name).alias(name) for name in ("n_rows", "n_urls", *faults)])
+    counts = [F.count_if(name).alias(name) for name in ("n_rows", "n_urls", *faults)]
+    return stack(flags, sightings).groupBy(*keys).agg(*counts)
 
 
 def daily_volume(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -51,8 +52,13 @@ def daily_volume(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWrite
 
 def quality_counters(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep, per collection run, its rows and those with no or a repeated URL, an empty title or an invalid date."""
-    faults = {"null_urls": F.col("url").isNull(), "empty_titles": is_blank("title"), "invalid_dates": utc_time(rows).isNull()}
-    totals = _count_with_urls(rows, ["batch_id"], faults).withColumn("duplicate_urls", F.col("n_rows") - F.col("n_urls"))
+    faults = {
+        "null_urls": F.col("url").isNull(),
+        "empty_titles": is_blank("title"),
+        "invalid_dates": utc_time(rows).isNull(),
+    }
+    duplicates = F.col("n_rows") - F.col("n_urls")
+    totals = _count_with_urls(rows, ["batch_id"], faults).withColumn("duplicate_urls", duplicates)
     columns = ["batch_id", "n_rows", "null_urls", "duplicate_urls", "empty_titles", "invalid_dates"]
     return _publish(totals.select(columns), path, checkpoint)
 

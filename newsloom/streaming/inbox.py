@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom.session import STATE_ON_DISK, batched_listing, defaults
 from newsloom.sources.file_tree import WATCH_OPTIONS
 
 
@@ -18,6 +19,9 @@ def watch_table(spark: SparkSession, inbox: str, schema: str, max_bytes_per_trig
     return reader.parquet(inbox)
 
 
-def catch_up(job: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Start ``job`` from its checkpoint, process everything that has arrived and stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    # A stream keeps the partitions that it first ran with, and Spark never adapts them.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, STATE_ON_DISK | batched_listing(spark) | partitions):
+        job.trigger(availableNow=True).start().awaitTermination()
