@@ -1,7 +1,7 @@
 """Row-by-row steps that bring feeds into one shape. Each skips the columns that its input lacks."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,4 +135,5 @@ def resolve_country(df: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES)
 
 def served(df: DataFrame, profile: ServingProfile = FULL_PROFILE) -> DataFrame:
     """Articles as dashboards show them: normalised, with the country resolved."""
-    return resolve_country(normalize_for_serving(df, profile))
+    others = {name: default for name, default in profile.defaults.items() if name != "country"}
+    return resolve_country(normalize_for_serving(df, replace(profile, defaults=others)))

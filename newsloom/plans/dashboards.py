@@ -8,12 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.functions.times import day_of
-from newsloom.operators.conform import FOCUS_PROFILE, drop_missing, served
-from newsloom.operators.counting import as_sections, count_each, kpis_from_counts, most_frequent
-from newsloom.operators.filters import SHORT_LISTING_COLUMNS, Selection, apply_selection, article_listing, filter_focus
+from newsloom.operators import panels
+from newsloom.operators.filters import SHORT_LISTING_COLUMNS, Selection, apply_selection, article_listing
 from newsloom.operators.forecasting import forecast_volume
-from newsloom.operators.series import fill_calendar, roll_up_weeks
 from newsloom.operators.tagging import enrich_articles
 from newsloom.operators.training import train_text_model
 from newsloom.plans.models import TEXT_TARGETS
@@ -34,25 +31,13 @@ FOCUS_SELECTION = Selection()
 TOPIC_SELECTION = Selection(sources=(NEWSAPI, WORLDNEWS))
 
 
-def _overview(listing: DataFrame, distinct: dict[str, str]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The panels that all dashboards have, and the counts per day and per ``distinct`` column for further ones."""
-    counts = count_each(listing.withColumn("date", day_of("published_at")), [*distinct.values(), "date"])
-    return {"kpi": kpis_from_counts(counts, distinct), "source": counts["source_system"]}, counts
-
-
-def _overview_with_leaders(listing: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    panels, counts = _overview(listing, {"sources": "source_system", "domains": "domain", "countries": "country"})
-    return panels | {f"top_{name}": most_frequent(counts[name], name) for name in ("domain", "country")}, counts
-
-
 def explore_dashboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, selection: Selection = EXPLORE_SELECTION
 ) -> DataFrame:
     """Explore one selection of the archive: overview figures, feeds, daily volume, top domains and top countries."""
     out_dir = out_dir or fresh_folder(spark, "explore")
-    selected = apply_selection(served(read_table(spark, data_dir, "stored_articles")), selection)
-    panels, counts = _overview_with_leaders(write_table(article_listing(selected, "article_id"), f"{out_dir}/listing"))
-    return as_sections(panels | {"day": fill_calendar(counts["date"])}, "panel")
+    selected = panels.explore_articles(read_table(spark, data_dir, "stored_articles"), selection)
+    return panels.explore_panels(write_table(article_listing(selected, "article_id"), f"{out_dir}/listing"))
 
 
 def focus_dashboard(
@@ -63,19 +48,10 @@ def focus_dashboard(
     selection: Selection = FOCUS_SELECTION,
     focus_only: bool = False,
 ) -> DataFrame:
-    """Follow the focus countries in the arrived, dated rows, week by week. The search looks at titles only.
-
-    Unless ``selection`` names countries, the focus countries are shown, or all if none of them occurs. ``focus_only``
-    hides the other countries in any case.
-    """
+    """Follow the focus countries in the arrived rows week by week, or all countries if none of them occurs."""
     out_dir = out_dir or fresh_folder(spark, "focus")
-    rows = served(read_table(spark, data_dir, "raw_articles"), FOCUS_PROFILE)
-    if focus_only or selection.countries is None:
-        rows = filter_focus(rows, fallback_all=not focus_only)
-    selected = drop_missing(apply_selection(rows, selection, searched=["title"]), ["published_at"])
-    panels, counts = _overview_with_leaders(write_table(article_listing(selected, ARRIVAL), f"{out_dir}/listing"))
-    panels |= {"week": roll_up_weeks(counts["date"]), "focus": filter_focus(counts["country"])}
-    return as_sections(panels, "panel")
+    selected = panels.focus_articles(read_table(spark, data_dir, "raw_articles"), selection, focus_only)
+    return panels.focus_panels(write_table(article_listing(selected, ARRIVAL), f"{out_dir}/listing"))
 
 
 def topic_dashboard(
@@ -107,6 +83,4 @@ def topic_dashboard(
         lambda: write_table(rank_category_terms(selected, stop_words), f"{out_dir}/top_terms"),
         *[partial(train, target) for target in TEXT_TARGETS],
     )
-    distinct = {"sources": "source_system", "countries": "country_for_ml", "categories": "category"}
-    panels, counts = _overview(listing, distinct)
-    return as_sections(panels | {"category": counts["category"], "day": fill_calendar(counts["date"])}, "panel")
+    return panels.topic_panels(listing)

@@ -16,7 +16,7 @@ from newsloom.workspace import fresh_folder
 def merge_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the arrived rows into the archive by URL, so that reruns and replays add nothing."""
     out_dir = out_dir or fresh_folder(spark, "merge")
-    incoming = with_utc_times(read_table(spark, data_dir, "raw_articles"))
+    incoming = read_table(spark, data_dir, "raw_articles")
     archive = open_archive(spark, data_dir, f"{out_dir}/archive", widen_by=incoming)
     archive.merge(incoming)
     return archive.read()

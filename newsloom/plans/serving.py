@@ -1,4 +1,7 @@
-"""The serving table and the requests that an API answers from it, as SQL with bound values."""
+"""The serving table and the requests that an API answers from it, as SQL with bound values.
+
+A request reads the catalog table named by ``table``, or else the data folder's archive.
+"""
 
 import hashlib
 
@@ -8,10 +11,14 @@ from newsloom.functions.json_text import json_record
 from newsloom.operators.ranking import MAX_MERGED_ROWS, newest_first, top_rows
 from newsloom.sources.article_store import ArticleStore, read_articles_table
 from newsloom.sources.ordered import write_ordered
-from newsloom.sources.tables import has_table, read_table, table_path, write_table
+from newsloom.sources.tables import has_table, read_table, write_table
 from newsloom.sources.text_files import write_json
 from newsloom.workspace import fresh_folder
 
+ALL_ARTICLES = "SELECT * FROM IDENTIFIER(:table)"
+ARTICLES_BY_CATEGORY = "SELECT * FROM IDENTIFIER(:table) WHERE category = :category"
+CATEGORY_COUNTS = "SELECT category, count(*) AS n FROM IDENTIFIER(:table) GROUP BY category"
+
 
 def load_article_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str | None = None
@@ -31,14 +38,16 @@ def load_article_store(
     return store.read()
 
 
-def _ask(spark: SparkSession, data_dir: str, query: str, **values: object) -> DataFrame:
-    read_articles_table(spark, table_path(data_dir, "stored_articles"), "articles")
-    return spark.sql(query, values)
+def _ask(spark: SparkSession, data_dir: str, table: str | None, query: str, **values: object) -> DataFrame:
+    table = table or read_articles_table(spark, data_dir)
+    return spark.sql(query, {"table": table, **values})
 
 
-def serve_latest_articles(spark: SparkSession, data_dir: str, *, limit: int | None = 10) -> DataFrame:
+def serve_latest_articles(
+    spark: SparkSession, data_dir: str, *, limit: int | None = 10, table: str | None = None
+) -> DataFrame:
     """Answer the latest-articles request: the ``limit`` newest, or all for ``None``, each with its JSON ``record``."""
-    articles = _ask(spark, data_dir, "SELECT * FROM articles")
+    articles = _ask(spark, data_dir, table, ALL_ARTICLES)
     if limit is not None and limit <= MAX_MERGED_ROWS:
         latest = top_rows(articles, newest_first("article_id"), limit)
     else:
@@ -49,20 +58,26 @@ def serve_latest_articles(spark: SparkSession, data_dir: str, *, limit: int | No
 
 
 def serve_category_articles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, category: str = "technology"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    category: str = "technology",
+    table: str | None = None,
 ) -> DataFrame:
     """Answer the by-category request: all articles of exactly that category, newest first, also as JSON records."""
     out_dir = out_dir or fresh_folder(spark, "category")
-    articles = _ask(spark, data_dir, "SELECT * FROM articles WHERE category = :category", category=category)
+    articles = _ask(spark, data_dir, table, ARTICLES_BY_CATEGORY, category=category)
     ordered = write_ordered(articles, newest_first("article_id"), f"{out_dir}/category_articles")
     write_json(ordered, f"{out_dir}/category_articles_json")
     return ordered
 
 
-def serve_category_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serve_category_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str | None = None
+) -> DataFrame:
     """Answer the analytics request: the number of articles per exact category, also as JSON records."""
     out_dir = out_dir or fresh_folder(spark, "category")
-    counts = _ask(spark, data_dir, "SELECT category, count(*) AS n FROM articles GROUP BY category")
-    stored = write_table(counts, f"{out_dir}/category_counts")
+    stored = write_table(_ask(spark, data_dir, table, CATEGORY_COUNTS), f"{out_dir}/category_counts")
     write_json(stored, f"{out_dir}/category_counts_json")
     return stored

@@ -11,6 +11,7 @@ from newsloom.operators.conform import conform_schema, with_utc_times
 from newsloom.operators.dedup import dedup_by_url
 from newsloom.operators.merging import unknown_urls
 from newsloom.schema import ARRIVAL
+from newsloom.sources.tables import read_table
 
 SERVING_SCHEMA = """
     article_id bigint, source_name string, author string, title string, description string,
@@ -89,9 +90,7 @@ class ArticleStore:
         conform_schema(rows, self.read().columns).write.insertInto(self.name)
 
 
-def read_articles_table(spark: SparkSession, path: str, name: str = "articles") -> str:
-    """Make the Parquet table at ``path`` readable in this session's SQL as ``name``, and return that name."""
-    if not has_data(spark, path):
-        raise FileNotFoundError(f"No table at {path}")
-    spark.read.parquet(path).createOrReplaceTempView(name)
+def read_articles_table(spark: SparkSession, data_dir: str, name: str = "articles") -> str:
+    """Make the data folder's archive readable in this session's SQL as ``name``, and return that name."""
+    read_table(spark, data_dir, "stored_articles").createOrReplaceTempView(name)
     return name

@@ -1,0 +1,54 @@
+"""Cut a CSV file that is too large for one row into smaller CSV texts."""
+
+import csv
+import io
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
+from typing import BinaryIO
+
+PIECE_CHARACTERS = 4 << 20
+# A longer field is taken for a quote that never closes.
+_MAX_FIELD_CHARACTERS = 128 << 20
+
+
+def cut_csv(open_file: Callable[[], BinaryIO]) -> Iterator[tuple[int, bytes | None]]:
+    """``(records before, text)`` for each piece, which starts with the file's header; one without text if it is broken.
+
+    The file is streamed twice, since a fault at its end voids all its records.
+    """
+    if _is_broken(open_file):
+        yield 0, None
+        return
+    records = _records(open_file)
+    header, piece, before = next(records), io.StringIO(), 0
+    writer = csv.writer(piece)
+    writer.writerow(header)
+    for number, record in enumerate(records):
+        if number > before and piece.tell() >= PIECE_CHARACTERS:
+            yield before, piece.getvalue().encode()
+            piece.seek(0)
+            piece.truncate()
+            writer.writerow(header)
+            before = number
+        writer.writerow(record)
+    yield before, piece.getvalue().encode()
+
+
+def _records(open_file: Callable[[], BinaryIO], extra_lines: Sequence[str] = ()) -> Iterator[list[str]]:
+    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
+    with io.TextIOWrapper(open_file(), "utf-8-sig", errors="replace", newline="") as lines:
+        yield from filter(None, csv.reader(chain(lines, extra_lines)))
+
+
+def _is_broken(open_file: Callable[[], BinaryIO]) -> bool:
+    # An added line of two empty fields comes out as a record of its own only if no quote is open before it.
+    records = _records(open_file, extra_lines=[","])
+    try:
+        header, last = next(records), None
+        for record in records:
+            if last is not None and len(last) > len(header):
+                return True
+            last = record
+    except csv.Error:
+        return True
+    return last != ["", ""]

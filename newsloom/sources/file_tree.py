@@ -1,10 +1,11 @@
-"""A folder tree as a table with one row per file, and back."""
+"""A folder tree as a table of files, and back."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,29 +15,38 @@ from newsloom.session import batched_listing, defaults
 
 # By default a file stream ignores files a week older than its newest; here no file is too late.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# The largest file that becomes a single row.
+MAX_WHOLE_BYTES = 32 << 20
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "file_path string, n_bytes bigint, is_folder boolean"
+_PIECES = "file_path string, file_name string, n_bytes bigint, offset bigint, content binary"
 # Names that Spark's scans take as hidden or cannot open.
-_UNSCANNABLE = r"(^|/)[_.]|\._COPYING_|:"
+_ODD_NAME = r"(^|/)[_.]|\._COPYING_|:"
+
 _Batches = Iterator[pa.RecordBatch]
+Cutter = Callable[[Callable[[], pa.NativeFile]], Iterator[tuple[int, bytes | None]]]
 
 
-def scan_tree(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """All files below ``root`` as ``(file_path, file_name, n_bytes, content)``, with paths relative to it.
+def scan_tree(spark: SparkSession, root: str, wanted: Column, cut: Cutter, list_others: bool = False) -> DataFrame:
+    """The files below ``root`` whose name is ``wanted``, as ``(file_path, file_name, n_bytes, offset, content)``.
 
-    ``wanted`` is a test on ``file_name``. Files that fail it are listed with a null ``content``.
+    Spark's own scan reads most of them, each as one row with ``offset`` 0. It misses empty and oddly named files and
+    cannot hold huge ones, so the executors walk the tree for those; ``cut`` is given a way to open one and yields its
+    ``(offset, content)`` pieces. ``list_others`` adds the files that are not wanted, without opening them.
     """
     root = qualified(spark, root)
     with defaults(spark, batched_listing(spark)):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    scan = _describe(files, root).where(_is_scannable()).drop("landed_at")
-    unopened = scan.where(~wanted).withColumn("content", F.lit(None).cast("binary"))
-    passed_over = _passed_over_files(spark, root, wanted)
-    return scan.where(wanted).unionByName(unopened).unionByName(passed_over)
+    is_ordinary = wanted & F.col("n_bytes").between(1, MAX_WHOLE_BYTES) & ~F.col("file_path").rlike(_ODD_NAME)
+    rest = _walk(spark, root).where(~is_ordinary & (wanted | F.lit(list_others))).withColumn("wanted", wanted)
+    tasks = spark.sparkContext.defaultParallelism
+    pieces = rest.repartition(tasks, "file_path").mapInArrow(partial(_read_pieces, root, cut), _PIECES)
+    return _describe(files, root).where(is_ordinary).drop("landed_at").unionByName(pieces)
 
 
 def watch_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files that appear below ``root`` as a stream, however old; ``landed_at`` is their modification time.
+    """The files that appear below ``root`` as a stream, each whole; ``landed_at`` is their modification time.
 
     Writers can hide an unfinished file from the stream by starting its name with ``_`` or ``.``.
     """
@@ -51,7 +61,7 @@ def unpack_tree(files: DataFrame, root: str) -> None:
     A task that runs again writes the same bytes to the same paths.
     """
     root = qualified(files.sparkSession, root)
-    file_system, base = _open(root)
+    file_system, base = _locate(root)
     file_system.create_dir(base)
     rows = files.select("file_path", F.col("content").cast("binary"))
     rows.mapInArrow(partial(_write_files, root), "file_path string").write.format("noop").mode("append").save()
@@ -65,38 +75,26 @@ def _describe(binary_files: DataFrame, root: str) -> DataFrame:
         F.substring_index(path, "/", -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("length").alias("n_bytes"),
+        F.lit(0).cast("bigint").alias("offset"),
         "content",
     )
 
 
-def _is_scannable() -> Column:
-    return (F.col("n_bytes") > 0) & ~F.col("file_path").rlike(_UNSCANNABLE)
-
-
-def _passed_over_files(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """The empty and oddly named files, which Spark's scan gives no row for; the executors walk the tree for them."""
-    listing = "file_path string, n_bytes bigint, is_folder boolean"
-    top = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, root), listing)
-    files = top.repartition("file_path").mapInArrow(partial(_list_below, root), listing)
-    named = files.where(~_is_scannable()).select(
-        "file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "n_bytes"
-    )
-
-    @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        return _read_files(root, paths)
-
-    return named.withColumn("content", content(F.when(wanted, F.col("file_path"))))
+def _walk(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, file_name, n_bytes)`` of all files; the entries at the top are shared out among the tasks."""
+    top = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, root), _LISTING)
+    files = top.repartition(spark.sparkContext.defaultParallelism).mapInArrow(partial(_list_below, root), _LISTING)
+    return files.select("file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "n_bytes")
 
 
-def _open(root: str) -> tuple[arrow_fs.FileSystem, str]:
+def _locate(root: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     host, _, path = rest.lstrip("/").partition("/")
     file_system, base = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-    return file_system, posixpath.join(base, path)
+    return file_system, posixpath.join(base, path).rstrip("/")
 
 
 def _entries(infos: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
@@ -110,33 +108,36 @@ def _entries(infos: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
 
 
 def _list_top(root: str, batches: _Batches) -> _Batches:
-    file_system, base = _open(root)
+    file_system, base = _locate(root)
     for _ in batches:
         yield _entries(file_system.get_file_info(arrow_fs.FileSelector(base)), base)
 
 
 def _list_below(root: str, batches: _Batches) -> _Batches:
-    file_system, base = _open(root)
-    for batch in batches:
-        for entry in batch.to_pylist():
-            path = f"{base}/{entry['file_path']}"
-            wanted = arrow_fs.FileSelector(path, recursive=True) if entry["is_folder"] else [path]
-            infos = file_system.get_file_info(wanted)
-            yield _entries([info for info in infos if info.is_file], base)
+    file_system, base = _locate(root)
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        path = f"{base}/{entry['file_path']}"
+        infos = file_system.get_file_info(arrow_fs.FileSelector(path, recursive=True) if entry["is_folder"] else [path])
+        yield _entries([info for info in infos if info.is_file], base)
 
 
-def _read_files(root: str, paths: pa.Array) -> pa.Array:
-    file_system, base = _open(root)
+def _read_pieces(root: str, cut: Cutter, batches: _Batches) -> _Batches:
+    file_system, base = _locate(root)
 
-    def read(path: str) -> bytes:
-        with file_system.open_input_file(f"{base}/{path}") as source:
-            return source.read()
+    def with_piece(files: pa.RecordBatch, offset: int, content: bytes | None) -> pa.RecordBatch:
+        files = files.drop_columns("wanted").append_column("offset", pa.repeat(offset, len(files)))
+        return files.append_column("content", pa.array([content] * len(files), pa.binary()))
 
-    return pa.array([None if path is None else read(path) for path in paths.to_pylist()], pa.binary())
+    for batch in batches:
+        yield with_piece(batch.filter(pc.invert(batch["wanted"])), 0, None)
+        wanted = batch.filter(batch["wanted"])
+        for row, path in enumerate(wanted["file_path"].to_pylist()):
+            for piece in cut(partial(file_system.open_input_file, f"{base}/{path}")):
+                yield with_piece(wanted.slice(row, 1), *piece)
 
 
 def _write_files(root: str, batches: _Batches) -> _Batches:
-    file_system, base = _open(root)
+    file_system, base = _locate(root)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             target = posixpath.normpath(posixpath.join(base, path))

@@ -21,6 +21,9 @@ _SCHEMAS = {
     "saved_views": schema.SAVED_VIEWS,
 }
 
+# The output folder of a flow serves as a data folder, with these stage tables in place of the article tables.
+_STAND_INS = {"raw_articles": ["combined"], "stored_articles": ["cleaned"]}
+
 # Rules and stop words are settings that become part of the query plan.
 MAX_SETTING_ROWS = 100_000
 
@@ -29,22 +32,22 @@ _MIN_BYTES_PER_TASK = 256 << 10
 _SELF_SPREADING_BYTES_PER_CORE = 16 << 20
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies."""
-    return f"{data_dir}/{name}.parquet"
+def _find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    candidates = [f"{data_dir}/{entry}" for entry in (f"{name}.parquet", *_STAND_INS.get(name, ()))]
+    return next((path for path in candidates if has_data(spark, path)), None)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table ``name``."""
-    return has_data(spark, table_path(data_dir, name))
+    return _find_table(spark, data_dir, name) is not None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table, or raise ``FileNotFoundError``."""
-    if not has_table(spark, data_dir, name):
-        raise FileNotFoundError(f"No table at {table_path(data_dir, name)}")
-    reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    path = _find_table(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"No table at {data_dir}/{name}.parquet")
+    return (spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read).parquet(path)
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,13 +5,13 @@ and adds nothing.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.functions.keywords import Lexicon
-from newsloom.operators.conform import with_utc_times
 from newsloom.schema import ARRIVAL, CANONICAL_COLUMNS
 from newsloom.sources.archive import Archive
 from newsloom.sources.landing import listed_records
@@ -19,31 +19,29 @@ from newsloom.sources.responses import parse_newsapi
 
 
 def _into_archive(
-    stream: DataFrame, path: str, checkpoint: str, to_articles: Callable[[DataFrame], DataFrame], keep_order: bool
+    stream: DataFrame, path: str, checkpoint: str, merge: Callable[[Archive, DataFrame], None]
 ) -> DataStreamWriter:
-    def merge(batch: DataFrame, _: int) -> None:
-        Archive(batch.sparkSession, path).merge(to_articles(batch), keep_order)
-
-    return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(lambda batch, _: merge(Archive(batch.sparkSession, path), batch))
 
 
 def merge_articles(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Store the first of the arriving feed ``rows`` for every URL, with UTC times."""
-    return _into_archive(rows, path, checkpoint, with_utc_times, keep_order=True)
+    return _into_archive(rows, path, checkpoint, Archive.merge)
 
 
 def ingest_newsapi(responses: DataFrame, countries: Lexicon, path: str, checkpoint: str) -> DataStreamWriter:
     """Store the articles of arriving NewsAPI polls. All responses of one poll must arrive together."""
-    return _into_archive(responses, path, checkpoint, lambda polls: parse_newsapi(polls, countries), keep_order=False)
+
+    def merge(archive: Archive, polls: DataFrame) -> None:
+        archive.merge(parse_newsapi(polls, countries), keep_order=False)
+
+    return _into_archive(responses, path, checkpoint, merge)
 
 
 def merge_feed_files(
     files: DataFrame, path: str, checkpoint: str, file_order: Sequence[str] = ("landed_at", "file_path")
 ) -> DataStreamWriter:
     """Store the records of the listed exports among the ``files`` of ``watch_tree``; unusable ones are passed over."""
-
-    def to_articles(landed: DataFrame) -> DataFrame:
-        records = listed_records(landed)
-        return with_utc_times(records.select(F.struct(*file_order, "record_no").alias(ARRIVAL), *CANONICAL_COLUMNS))
-
-    return _into_archive(files, path, checkpoint, to_articles, keep_order=False)
+    records = listed_records(files).select(F.struct(*file_order, "record_no").alias(ARRIVAL), *CANONICAL_COLUMNS)
+    return _into_archive(records, path, checkpoint, partial(Archive.merge, keep_order=False))

@@ -10,7 +10,8 @@ import pytest
 from newsloom.functions.csv_text import NULL_TOKENS
 from newsloom.plans import exports
 from newsloom.schema import STORED_ARTICLES
-from newsloom.sources import landing
+from newsloom.session import defaults
+from newsloom.sources import csv_pieces, file_tree, landing
 from newsloom.sources.file_tree import unpack_tree
 from newsloom.sources.text_files import read_csv
 from tests.support import csv_records, rows, store, table, values, write_tree
@@ -39,14 +40,29 @@ VERDICTS = {
 }
 
 
-def test_every_file_gets_a_verdict(spark, tmp_path):
+@pytest.fixture(params=["whole", "in pieces"])
+def any_size(request, monkeypatch):
+    """Run a test once as it is, and once as if every file were huge."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(file_tree, "MAX_WHOLE_BYTES", 0)
+        monkeypatch.setattr(csv_pieces, "PIECE_CHARACTERS", 20)
+
+
+def test_every_file_gets_a_verdict(spark, tmp_path, any_size):
     root = write_tree(tmp_path / "a tree", {path: content for path, (content, _, _) in VERDICTS.items()})
     expected = [(path, status, len(content.encode()), records) for path, (content, status, records) in VERDICTS.items()]
     assert rows(landing.audit_input_files(spark, root).drop("source_system")) == sorted(expected)
     assert landing.scan_csv_tree(spark, root).count() == sum(records for *_, records in expected)
+    assert rows(landing.export_layouts(spark, root), "header", "n_files", "n_records") == [("title,url", 7, 10)]
+
+
+def test_files_that_are_no_input_stay_unopened(spark, tmp_path):
+    root = write_tree(tmp_path, {"good.csv": GOOD, "combined_news.csv": GOOD * 9, "notes.txt": GOOD * 9})
+    with defaults(spark, {"spark.sql.sources.binaryFile.maxLength": str(len(GOOD))}):
+        assert values(landing.audit_input_files(spark, root), "status") == ["ignored", "ok", "old_output"]
 
 
-def test_records_agree_with_pythons_csv_reader(spark, tmp_path):
+def test_records_agree_with_pythons_csv_reader(spark, tmp_path, any_size):
     chance = random.Random(5)
     pieces = ["a", "雪", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\ufeff", "\u2028", "$1", "N/A", "nan"]
     columns = ["title", "url", "country"]
@@ -68,7 +84,7 @@ def test_records_agree_with_pythons_csv_reader(spark, tmp_path):
     assert rows(records, "file_path", "record_no", *columns) == sorted(expected)
 
 
-def test_a_huge_quoted_field_is_read_whole(spark, tmp_path):
+def test_a_huge_quoted_field_is_read_whole(spark, tmp_path, any_size):
     root = write_tree(tmp_path, {"x.csv": 'title,url\n"' + 'say ""x"",\n' * 50_000 + '",u\n'})
     assert rows(landing.scan_csv_tree(spark, root), "title", "url") == [('say "x",\n' * 50_000, "u")]
 

@@ -70,6 +70,7 @@ def test_a_later_load_gets_higher_ids_and_verification_notices_damage(spark, tmp
     articles.load(second)
     assert rows(articles.read(), "article_id", "url") == [(1, "a"), (2, "b")]
     assert articles.verify(first, second) == 2
+    assert rows(serving.serve_category_counts(spark, str(tmp_path), table="small_articles")) == [(None, 2)]
     articles.read().limit(1).write.insertInto("small_articles")
     with pytest.raises(StoreCorrupted):
         articles.verify()
