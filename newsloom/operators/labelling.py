@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import ColumnOrName
-from newsloom.functions.text import is_blank, strip
+from newsloom.functions.text import strip
 from newsloom.operators.shaping import broadcast_if_small
 from newsloom.schema import GENERAL, OTHER, UNKNOWN
 
@@ -30,8 +30,8 @@ def country_labelled_titles(articles: DataFrame) -> DataFrame:
 
 
 def rule_labelled_texts(enriched: DataFrame, target: ColumnOrName) -> DataFrame:
-    """The enriched articles with some ``text`` and a telling ``target``, which becomes their ``label``."""
-    return filter_labelled(enriched.where(~is_blank("text")), target, NOISY_RULE_LABELS)
+    """The enriched articles with some text and a telling ``target``, which becomes their ``label``."""
+    return filter_labelled(enriched.where("has_text"), target, NOISY_RULE_LABELS)
 
 
 def class_sizes(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +57,10 @@ def balanced_weights(sizes: DataFrame) -> DataFrame:
 
 def training_readiness(enriched: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Per target, in one pass: its labelled rows, those in frequent classes and whether that is enough."""
-    candidates = enriched.unpivot(["text"], list(targets), "target", "value")
+    candidates = enriched.unpivot(["has_text"], list(targets), "target", "value")
     sizes = class_sizes(rule_labelled_texts(candidates, "value"), ["target"])
 
-    def figures(target: str):
+    def figures(target: str) -> Column:
         size = F.when(F.col("target") == target, F.col("class_size"))
         frequent = F.when(size >= MIN_CLASS_SIZE, size)
         return F.struct(

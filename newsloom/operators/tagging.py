@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import ColumnOrName, column, constant
 from newsloom.functions.keywords import Lexicon, RuleBook, keyword_hits
-from newsloom.functions.text import article_text
+from newsloom.functions.text import article_text, is_blank
 from newsloom.functions.times import week_end
 from newsloom.operators.conform import MODEL_PROFILE, drop_invalid_dates, normalize_for_serving
 from newsloom.operators.counting import value_counts_with_nulls
@@ -36,9 +36,9 @@ def effective_country(inferred: ColumnOrName, stated: ColumnOrName) -> Column:
 
 
 def with_model_text(df: DataFrame) -> DataFrame:
-    """The dated articles, gaps filled, with ``text``: the title twice and the description."""
+    """The dated articles, gaps filled, with ``text``, the title twice and the description, and ``has_text``."""
     dated = drop_invalid_dates(normalize_for_serving(df, MODEL_PROFILE))
-    return dated.withColumn("text", article_text(title_repeat=2))
+    return dated.withColumn("text", article_text(title_repeat=2)).withColumn("has_text", ~is_blank("text"))
 
 
 def with_category(df: DataFrame, lexicon: Lexicon) -> DataFrame:

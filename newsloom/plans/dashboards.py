@@ -9,16 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import panels
-from newsloom.operators.filters import SHORT_LISTING_COLUMNS, Selection, apply_selection, article_listing
+from newsloom.operators.filters import SHORT_LISTING_COLUMNS, Selection, article_listing
 from newsloom.operators.forecasting import forecast_volume
 from newsloom.operators.tagging import enrich_articles
+from newsloom.operators.tfidf import store_documents
 from newsloom.operators.training import train_text_model
 from newsloom.plans.models import TEXT_TARGETS
 from newsloom.plans.terms import rank_category_terms
 from newsloom.schema import ARRIVAL, GDELT, NEWSAPI, WORLDNEWS
 from newsloom.sources.model_store import store_evaluation
 from newsloom.sources.tables import read_rule_book, read_stop_words, read_table, read_texts, write_table
-from newsloom.workspace import fresh_folder, materialize, side_by_side
+from newsloom.workspace import fresh_folder, side_by_side
 
 EXPLORE_SELECTION = Selection(
     sources=(NEWSAPI, GDELT, WORLDNEWS),
@@ -69,18 +70,20 @@ def topic_dashboard(
     """
     out_dir = out_dir or fresh_folder(spark, "topics")
     stop_words = read_stop_words(spark, data_dir)
-    tagged = enrich_articles(read_texts(spark, data_dir, "stored_articles"), read_rule_book(spark, data_dir))
-    enriched = materialize(tagged.select("article_id", "text", *SHORT_LISTING_COLUMNS), "enriched")
-    selected = apply_selection(enriched, selection, searched=["text"], country="country_for_ml")
+    enriched = enrich_articles(read_texts(spark, data_dir, "stored_articles"), read_rule_book(spark, data_dir))
+    marked = enriched.withColumn("selected", selection.condition(enriched["text"], country="country_for_ml"))
+    kept = ["article_id", "has_text", "selected", *SHORT_LISTING_COLUMNS]
+    documents = store_documents(marked, "text", stop_words, kept)
+    selected = documents.where("selected")
 
     def train(target: str) -> None:
-        store_evaluation(train_text_model(enriched, "article_id", target, stop_words, cap), f"{out_dir}/text_{target}")
+        store_evaluation(train_text_model(documents, "article_id", target, stop_words, cap), f"{out_dir}/text_{target}")
 
     listing, *_ = side_by_side(
         spark,
         lambda: write_table(article_listing(selected, columns=SHORT_LISTING_COLUMNS), f"{out_dir}/listing"),
         lambda: write_table(forecast_volume(selected), f"{out_dir}/forecast"),
-        lambda: write_table(rank_category_terms(selected, stop_words), f"{out_dir}/top_terms"),
+        lambda: write_table(rank_category_terms(selected), f"{out_dir}/top_terms"),
         *[partial(train, target) for target in TEXT_TARGETS],
     )
     return panels.topic_panels(listing)

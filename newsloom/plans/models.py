@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import training
 from newsloom.operators.counting import preview
-from newsloom.operators.tagging import with_category, with_countries, with_model_text
+from newsloom.operators.labelling import rule_labelled_texts
+from newsloom.operators.tagging import enrich_articles, with_category, with_countries, with_model_text
+from newsloom.operators.tfidf import store_documents
 from newsloom.sources.model_store import load_evaluation, load_model, name_labels, save_model, store_evaluation
 from newsloom.sources.tables import read_rule_book, read_stop_words, read_texts, write_table
 from newsloom.sources.text_files import write_csv
@@ -25,7 +27,10 @@ def text_experiment(spark: SparkSession, data_dir: str, target: str, cap: int |
     """Train one of the ``TEXT_TARGETS`` on the archive, tagging it with only the rules that this target needs."""
     texts, rules = with_model_text(read_texts(spark, data_dir, "stored_articles")), read_rule_book(spark, data_dir)
     tagged = with_category(texts, rules.category) if target == "category" else with_countries(texts, rules.text_country)
-    return training.train_text_model(tagged, "article_id", target, read_stop_words(spark, data_dir), cap)
+    stop_words = read_stop_words(spark, data_dir)
+    labelled = rule_labelled_texts(tagged, target)
+    documents = store_documents(labelled, "text", stop_words, ["article_id", "has_text", target])
+    return training.train_text_model(documents, "article_id", target, stop_words, cap)
 
 
 def train_country_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,8 +84,10 @@ def score_new_texts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def hybrid_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each submitted text a country, by keyword rule first, and a category, by model first."""
-    rules = read_rule_book(spark, data_dir)
-    trainings = [partial(text_experiment, spark, data_dir, target) for target in TEXT_TARGETS]
-    country, category = side_by_side(spark, *trainings)
+    rules, stop_words = read_rule_book(spark, data_dir), read_stop_words(spark, data_dir)
+    enriched = enrich_articles(read_texts(spark, data_dir, "stored_articles"), rules)
+    documents = store_documents(enriched, "text", stop_words, ["article_id", "has_text", *TEXT_TARGETS])
+    train = partial(training.train_text_model, documents, "article_id", stop_words=stop_words)
+    country, category = side_by_side(spark, *[partial(train, target) for target in TEXT_TARGETS])
     answers = training.hybrid_predict(read_texts(spark, data_dir, "new_texts"), country.model, category.model, rules)
     return answers.select("text_id", "rule_country", "country", "country_by", "category", "category_by")

@@ -1,17 +1,14 @@
 """The words and word pairs of the archive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.terms import term_bag
 from newsloom.functions.text import article_text
 from newsloom.operators.tagging import with_category, with_model_text
-from newsloom.operators.tfidf import term_statistics, tfidf, top_terms_by_group
+from newsloom.operators.tfidf import store_documents, term_statistics, tfidf, top_terms_by_group
 from newsloom.operators.training import TEXT_MODEL
 from newsloom.sources.tables import read_rule_book, read_stop_words, read_texts
-from newsloom.workspace import materialize
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +24,13 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every article into unit-length TF-IDF weights, over a vocabulary pruned as for the text models."""
-    bag = term_bag(article_text(title_repeat=2), read_stop_words(spark, data_dir))
-    articles = read_texts(spark, data_dir, "stored_articles")
-    documents = materialize(articles.select("article_id", bag.alias("bag")), "terms")
+    articles, stop_words = read_texts(spark, data_dir, "stored_articles"), read_stop_words(spark, data_dir)
+    documents = store_documents(articles, article_text(title_repeat=2), stop_words, ["article_id"])
     return tfidf(documents, "article_id", TEXT_MODEL.vocabulary).drop("n_documents")
 
 
-def rank_category_terms(enriched: DataFrame, stop_words: Sequence[str], k: int = 10) -> DataFrame:
-    """The ``k`` most characteristic terms of each ``category`` of enriched articles."""
-    bag = term_bag("text", stop_words)
-    documents = materialize(enriched.select("article_id", "category", bag.alias("bag")), "terms")
+def rank_category_terms(documents: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most characteristic terms of each ``category`` of stored, tokenised articles."""
     return top_terms_by_group(documents, "article_id", "category", k).withColumnRenamed("n_documents", "n_articles")
 
 
@@ -44,4 +38,5 @@ def top_ngrams_by_category(spark: SparkSession, data_dir: str, *, k: int = 10) -
     """Rank the most characteristic words and word pairs of every keyword category."""
     articles = with_model_text(read_texts(spark, data_dir, "stored_articles"))
     tagged = with_category(articles, read_rule_book(spark, data_dir).category)
-    return rank_category_terms(tagged, read_stop_words(spark, data_dir), k)
+    documents = store_documents(tagged, "text", read_stop_words(spark, data_dir), ["article_id", "category"])
+    return rank_category_terms(documents, k)

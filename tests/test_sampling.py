@@ -76,9 +76,9 @@ def test_rare_classes_go_and_weights_even_out_the_rest(spark):
 
 def test_nineteen_rows_are_too_few_to_train_on(spark):
     topics = ["a"] * 14 + ["b"] * 5 + ["c"] * 4 + ["general", None]
-    records = [("text", topic, " Other" if topic == "a" else "Peru", "Unknown") for topic in topics]
-    records.append((" ", "a", "x", "x"))
-    enriched = table(spark, "text string, topic string, place string, nothing string", records)
+    records = [(True, topic, " Other" if topic == "a" else "Peru", "Unknown") for topic in topics]
+    records.append((False, "a", "x", "x"))
+    enriched = table(spark, "has_text boolean, topic string, place string, nothing string", records)
     assert rows(labelling.training_readiness(enriched, ["topic", "place", "nothing"])) == [
         ("nothing", 0, 0, 0, False),
         ("place", 25, 25, 2, True),

@@ -70,6 +70,7 @@ def test_enrichment_uses_built_in_rules_and_falls_back_to_the_feed_country(spark
         (" film", "entertainment", "Unknown", " Peru ", "Unknown"),
         ("an x Iran x Ir ", "general", "Iran", "Iran", "Unknown"),
     ]
+    assert rows(enriched.where(~enriched.has_text), "text") == [(" ",)]
     assert "the" in read_stop_words(spark, str(tmp_path))
 
 
