@@ -16,21 +16,25 @@ from newsloom import plans
 from newsloom.operators.filters import Selection
 from newsloom.session import build_session
 from newsloom.sources.tables import write_table
+from newsloom.streaming import jobs as stream_jobs
 
 Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``newsloom.plans`` that take ``(spark, data_dir)`` and return a table, by name."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            is_job = takes_data and signature.return_annotation is DataFrame
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
-    return jobs
+    """By name, the public functions of the job modules that take ``(spark, data_dir)`` and return a table."""
+    planned = [found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    return {
+        name: function
+        for module in [*planned, stream_jobs.__name__]
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_") and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -45,8 +49,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, de
         reading = {"action": argparse.BooleanOptionalAction}
     else:
         reading = {"type": date.fromisoformat if kind is date else kind}
-    presence = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": "%(default)s"}
-    parser.add_argument(f"--{name.replace('_', '-')}", **reading, **presence)
+    required = default is inspect.Parameter.empty
+    hint = None if required or default is None else "default: %(default)s"
+    parser.add_argument(f"--{name.replace('_', '-')}", required=required, default=default, help=hint, **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 
 from newsloom.schema import ARRIVAL
 
+KEY_HASH = "_key_hash"
+
+
+def with_key_hash(df: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
+    """Add a hash of ``keys`` to group and join on first, unless it is there already.
+
+    Spark sorts fast only by a key's first eight bytes, which are the same in nearly all URLs. Adding the hash before
+    de-duplicating lets a join that follows reuse the shuffle.
+    """
+    return df if KEY_HASH in df.columns else df.withColumn(KEY_HASH, F.xxhash64(*keys))
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str = ARRIVAL, copies: str | None = None) -> DataFrame:
     """The whole row with the lowest ``order`` for each value of ``keys``; nulls equal each other.
 
     ``copies`` names an extra column for the number of rows that had the key.
     """
-    rest = [f"`{name}`" for name in df.columns if name not in keys]
-    firsts = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_first"), F.count("*").alias("_copies"))
-    columns = [name if name in keys else F.col("_first")[name].alias(name) for name in df.columns]
+    grouping = [KEY_HASH, *keys]
+    first = F.min_by(F.struct(*[f"`{name}`" for name in df.columns if name not in grouping]), order)
+    firsts = with_key_hash(df, keys).groupBy(grouping).agg(first.alias("_first"), F.count("*").alias("_copies"))
+    columns = [name if name in grouping else F.col("_first")[name].alias(name) for name in df.columns]
     return firsts.select(*columns, *([F.col("_copies").alias(copies)] if copies else []))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import is_blank, strip
 from newsloom.operators.conform import conform_schema, require_nonblank, with_utc_times
-from newsloom.operators.dedup import dedup_by_url, dedup_by_url_and_source, dedup_rows
+from newsloom.operators.dedup import KEY_HASH, dedup_by_url, dedup_by_url_and_source, dedup_rows, with_key_hash
 from newsloom.operators.ranking import running_total
 from newsloom.operators.shaping import fork, stack
 from newsloom.schema import ARRIVAL, CANONICAL_COLUMNS
@@ -40,7 +40,13 @@ def unknown_urls(articles: DataFrame, stored: DataFrame) -> DataFrame:
     Null is handled beside the join, since a null-safe join could not reuse the shuffle that de-duplicated the URLs.
     """
     null_is_stored = stored.where(F.col("url").isNull()).select("url").exists()
-    return articles.join(stored.select("url"), "url", "left_anti").where(F.col("url").isNotNull() | ~null_is_stored)
+    unmatched = with_key_hash(articles).join(with_key_hash(stored.select("url")), [KEY_HASH, "url"], "left_anti")
+    return unmatched.where(F.col("url").isNotNull() | ~null_is_stored).drop(KEY_HASH)
+
+
+def new_articles(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first ``incoming`` row of every URL that is not ``stored``, with UTC times."""
+    return with_utc_times(unknown_urls(dedup_by_url(with_key_hash(incoming)), stored))
 
 
 def merge_incremental(existing: DataFrame | None, incoming: DataFrame | None) -> DataFrame:
@@ -55,7 +61,7 @@ def merge_incremental(existing: DataFrame | None, incoming: DataFrame | None) ->
     stored = with_utc_times(incoming.limit(0) if existing is None else existing)
     arrived = union_evolving(stored.limit(0), with_utc_times(incoming))
     if "url" in arrived.columns:
-        return union_evolving(stored, unknown_urls(dedup_by_url(arrived), conform_schema(stored, ["url"])))
+        return union_evolving(stored, new_articles(arrived, conform_schema(stored, ["url"])))
     rows = union_feeds(stored, arrived)
     firsts = dedup_rows(rows.withColumn(ARRIVAL, F.struct("feed_no", ARRIVAL)).drop("feed_no"))
     return firsts.withColumn(ARRIVAL, F.col(ARRIVAL)[ARRIVAL]).select(sorted(firsts.columns))
@@ -63,7 +69,7 @@ def merge_incremental(existing: DataFrame | None, incoming: DataFrame | None) ->
 
 def batch_contributions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What each ``batch_id`` adds when the batches are merged into ``stored`` in ascending order."""
-    first_batches = incoming.groupBy("url").agg(F.min("batch_id").alias("batch_id"))
+    first_batches = with_key_hash(incoming).groupBy(KEY_HASH, "url").agg(F.min("batch_id").alias("batch_id"))
     marks = stack(
         incoming.select("batch_id", F.lit(1).alias("rows_in")),
         unknown_urls(first_batches, stored).select("batch_id", F.lit(1).alias("added")),

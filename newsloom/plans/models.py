@@ -4,7 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.functions.keywords import RuleBook
 from newsloom.operators import training
+from newsloom.operators.classifier import TextClassifier
 from newsloom.operators.counting import preview
 from newsloom.operators.labelling import rule_labelled_texts
 from newsloom.operators.tagging import enrich_articles, with_category, with_countries, with_model_text
@@ -71,23 +73,41 @@ def train_country_text_model(
     return _train_text_model(spark, data_dir, out_dir, "country_for_ml", cap)
 
 
-def score_new_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the title model, then predict a country for every submitted text with the saved copy."""
+def score_new_texts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, models_dir: str | None = None
+) -> DataFrame:
+    """Predict a country for every submitted text with the saved title model.
+
+    ``models_dir`` is the output folder of an earlier training; without it, the model is trained and saved first.
+    """
     out_dir = out_dir or fresh_folder(spark, "scores")
-    model_path = f"{out_dir}/title_country/model"
-    save_model(spark, _title_experiment(spark, data_dir).model, model_path)
+    model_path = f"{models_dir or out_dir}/title_country/model"
+    if models_dir is None:
+        save_model(spark, _title_experiment(spark, data_dir).model, model_path)
     texts = read_texts(spark, data_dir, "new_texts").select("text_id", "text")
     scored = write_table(training.predict_labels(texts, load_model(spark, model_path)), f"{out_dir}/predictions")
     write_csv(scored, f"{out_dir}/predictions_csv")
     return scored
 
 
-def hybrid_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each submitted text a country, by keyword rule first, and a category, by model first."""
-    rules, stop_words = read_rule_book(spark, data_dir), read_stop_words(spark, data_dir)
+def _train_text_models(spark: SparkSession, data_dir: str, rules: RuleBook) -> list[TextClassifier | None]:
+    """The models of both ``TEXT_TARGETS``, from one pass of tagging and tokenising."""
+    stop_words = read_stop_words(spark, data_dir)
     enriched = enrich_articles(read_texts(spark, data_dir, "stored_articles"), rules)
     documents = store_documents(enriched, "text", stop_words, ["article_id", "has_text", *TEXT_TARGETS])
     train = partial(training.train_text_model, documents, "article_id", stop_words=stop_words)
-    country, category = side_by_side(spark, *[partial(train, target) for target in TEXT_TARGETS])
-    answers = training.hybrid_predict(read_texts(spark, data_dir, "new_texts"), country.model, category.model, rules)
+    return [experiment.model for experiment in side_by_side(spark, *[partial(train, name) for name in TEXT_TARGETS])]
+
+
+def hybrid_predict(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
+    """Give each submitted text a country, by keyword rule first, and a category, by model first.
+
+    ``models_dir`` is the output folder of an earlier training of both text models; without it, they are trained first.
+    """
+    rules = read_rule_book(spark, data_dir)
+    if models_dir is None:
+        country, category = _train_text_models(spark, data_dir, rules)
+    else:
+        country, category = (load_model(spark, f"{models_dir}/text_{target}/model") for target in TEXT_TARGETS)
+    answers = training.hybrid_predict(read_texts(spark, data_dir, "new_texts"), country, category, rules)
     return answers.select("text_id", "rule_country", "country", "country_by", "category", "category_by")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.jvm import has_data, qualified
-from newsloom.operators.conform import conform_schema, with_utc_times
-from newsloom.operators.dedup import dedup_by_url
-from newsloom.operators.merging import unknown_urls
+from newsloom.operators.conform import conform_schema
+from newsloom.operators.merging import new_articles, unknown_urls
 from newsloom.schema import ARRIVAL
 from newsloom.sources.tables import read_table
 
@@ -60,7 +59,7 @@ class ArticleStore:
         rows = conform_schema(fetched.where(F.col("url").isNotNull()), [ARRIVAL, *columns])
         last_id = stored.agg(F.coalesce(F.max("article_id"), F.lit(0))).scalar()
         new_id = last_id + 1 + (F.col(ARRIVAL) - rows.agg(F.min(ARRIVAL)).scalar())
-        self._insert(with_utc_times(unknown_urls(dedup_by_url(rows), stored)).withColumn("article_id", new_id))
+        self._insert(new_articles(rows, stored).withColumn("article_id", new_id))
 
     def verify(self, *loaded: DataFrame) -> int:
         """Check the schema, that ids and URLs are set and unique and that no ``loaded`` URL is missing.

@@ -1,5 +1,5 @@
-"""Jobs that keep tables current as data arrives.
+"""Keep tables current as data arrives.
 
-Each returns a configured ``DataStreamWriter``; the caller picks the trigger and starts it. None has a watermark: a URL
-is remembered for ever and no article is too late.
+Each stream is a configured ``DataStreamWriter``: start it with a trigger of your choice, or let ``jobs`` work off what
+has arrived. None has a watermark, since a URL is remembered for ever and no article is too late.
 """

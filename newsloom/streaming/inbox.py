@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom.jvm import has_data
 from newsloom.session import STATE_ON_DISK, batched_listing, defaults
 from newsloom.sources.file_tree import WATCH_OPTIONS
 
@@ -19,6 +20,11 @@ def watch_table(spark: SparkSession, inbox: str, schema: str, max_bytes_per_trig
     return reader.parquet(inbox)
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has ever run with this ``checkpoint``."""
+    return has_data(spark, checkpoint)
+
+
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Start ``job`` from its checkpoint, process everything that has arrived and stop."""
     # A stream keeps the partitions that it first ran with, and Spark never adapts them.

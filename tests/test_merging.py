@@ -2,6 +2,7 @@ import itertools
 import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from newsloom.operators import dedup, merging
@@ -94,6 +95,7 @@ def test_the_job_starts_fresh_or_from_stored_articles_and_can_be_rerun(spark, tm
     for _ in range(2):
         merged = merges.merge_incremental(spark, data_dir, str(tmp_path / "out"))
     assert rows(merged, "url", "article_id", "ingest_seq") == [("u", 7, None), ("v", None, 2)]
+    assert all(pq.read_schema(file).names == merged.columns for file in tmp_path.glob("out/archive/part-*"))
 
 
 def test_a_url_is_added_by_its_lowest_batch(spark):

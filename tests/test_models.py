@@ -74,6 +74,9 @@ def test_new_texts_get_the_country_that_they_name(spark, data_dir, tmp_path):
     assert mean(names == [prediction] for names, prediction in named if len(names) == 1) >= 0.9
     assert read_csv(spark, f"{tmp_path}/predictions_csv").count() == len(scored)
 
+    only_texts = store(tmp_path / "later", "new_texts", NEW_TEXTS, [dict(text_id=1, text="Talks in Iran")])
+    assert rows(models.score_new_texts(spark, only_texts, models_dir=str(tmp_path)), "prediction") == [("Iran",)]
+
 
 def test_countries_come_from_rules_first_and_categories_from_the_model(spark, data_dir):
     hits = """

@@ -7,6 +7,9 @@ import pytest
 
 from newsloom.cli import find_jobs
 from newsloom.operators import shaping
+from newsloom.operators.merging import new_articles
+from newsloom.session import defaults
+from newsloom.sources.tables import read_table
 from newsloom.workspace import fresh_folder, shared_folder
 
 JOBS = find_jobs()
@@ -52,6 +55,15 @@ def test_copies_are_reduced_before_the_shuffle(spark, data_dir, capsys):
     assert "partial_min_by" in before_shuffle
 
 
+def test_a_merge_shuffles_each_side_once(spark, data_dir, capsys):
+    incoming, stored = (read_table(spark, data_dir, name) for name in ("raw_articles", "stored_articles"))
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new_articles(incoming, stored).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_a_date_range_and_the_column_choice_reach_the_scan(spark, data_dir, capsys):
     JOBS["smoothed_daily_volume"](spark, data_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -7,6 +7,7 @@ from newsloom.operators.dedup import dedup_by_url
 from newsloom.sources.text_files import read_articles_csv, read_csv, to_json_records, write_csv
 from tests.support import csv_records, rows, table, values, write_tree
 
+# Values made up to trip a CSV writer or reader.
 AWKWARD = ["a\r\nb", "\r", "\n", " ", "a\\", '\\"', '""', "#x", " N/A", "a,b\\", "\t雪\t", "x" * 100_000, "N/A", "None"]
 
 
