@@ -28,6 +28,18 @@ def count_each(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
     return {name: counts.where(F.col(name).isNotNull()).select(name, "n") for name in columns}
 
 
+def fill_grid(counts: DataFrame, **axes: Column) -> DataFrame:
+    """The total ``n`` of ``counts`` for every combination of the ``axes``, with 0 where there is none.
+
+    Each axis is a column's name and an aggregate over ``counts`` that lists its few values, such as labels or weeks.
+    """
+    counts = fork(counts.select(*axes, "n"))
+    cells = counts.agg(*[values.alias(name) for name, values in axes.items()], F.lit(0).alias("n"))
+    for name in axes:
+        cells = cells.withColumn(name, F.explode(name))
+    return stack(counts, cells).groupBy(*axes).agg(F.sum("n").alias("n"))
+
+
 def most_frequent(counts: DataFrame, column: str, k: int = 10, keys: Sequence[str] = ()) -> DataFrame:
     """The ``k`` largest of ``counts``, overall or per ``keys``, as ``(keys, position, column, n)``."""
     return top_rows(counts, [F.desc("n"), F.asc_nulls_last(column)], k, keys).select(*keys, "position", column, "n")
@@ -61,7 +73,10 @@ def kpis_from_counts(counts: Mapping[str, DataFrame], distinct: Mapping[str, str
 
 
 def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """The distinct non-null values of each facet as ``(facet, item, position)``, in ascending order."""
+    """The distinct non-null values of each facet as ``(facet, item, position)``, in ascending order.
+
+    Only these values, the choices of a drop-down list, are ranked.
+    """
     items = df.unpivot([], list(facets), "facet", "item").where(F.col("item").isNotNull()).distinct()
     return items.withColumn("position", F.row_number().over(Window.partitionBy("facet").orderBy("item")).cast("bigint"))
 

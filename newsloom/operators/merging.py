@@ -1,13 +1,14 @@
 """Combine feeds with each other and with what is already stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import is_blank, strip
 from newsloom.operators.conform import conform_schema, require_nonblank, with_utc_times
+from newsloom.operators.counting import fill_grid, value_counts_with_nulls
 from newsloom.operators.dedup import KEY_HASH, dedup_by_url, dedup_by_url_and_source, dedup_rows, with_key_hash
 from newsloom.operators.ranking import running_total
-from newsloom.operators.shaping import fork, stack
+from newsloom.operators.shaping import stack
 from newsloom.schema import ARRIVAL, CANONICAL_COLUMNS
 
 
@@ -91,16 +92,11 @@ def shared_urls(df: DataFrame) -> DataFrame:
     """
     usable = df.where(~is_blank("url") & F.col("source_system").isNotNull())
     per_url = usable.groupBy(strip("url")).agg(F.sort_array(F.collect_set("source_system")).alias("feeds"))
-    feed_sets = fork(per_url.groupBy("feeds").agg(F.count("*").alias("urls")))
-    members = feed_sets.select("feeds", "urls", F.explode("feeds").alias("source_a"))
-    sizes = members.groupBy("source_a").agg(F.sum("urls").alias("urls"))
-    directory = sizes.agg(F.map_from_entries(F.collect_list(F.struct("source_a", "urls"))).alias("sizes"))
-    pairs = directory.select("sizes", F.explode("sizes").alias("source_a", "urls_a")).select(
-        "source_a", "urls_a", F.explode("sizes").alias("source_b", "urls_b"), F.lit(0).alias("urls")
-    )
-    return (
-        stack(pairs, members.select("source_a", F.explode("feeds").alias("source_b"), "urls"))
-        .where(F.col("source_a") < F.col("source_b"))
-        .groupBy("source_a", "source_b")
-        .agg(F.max("urls_a").alias("urls_a"), F.max("urls_b").alias("urls_b"), F.sum("urls").alias("urls_shared"))
-    )
+    feed_sets = value_counts_with_nulls(per_url, "feeds")
+    pairs = feed_sets.withColumn("source_a", F.explode("feeds")).withColumn("source_b", F.explode("feeds"))
+    square = fill_grid(pairs, source_a=F.collect_set("source_a"), source_b=F.collect_set("source_b"))
+    a, b = F.col("source_a"), F.col("source_b")
+    # A feed shares all its URLs with itself, so the diagonal holds the feeds' sizes.
+    sizes = F.map_from_entries(F.collect_list(F.when(a == b, F.struct(a, "n"))).over(Window.partitionBy()))
+    overlap = square.withColumns({"urls_a": sizes[a], "urls_b": sizes[b], "urls_shared": F.col("n")})
+    return overlap.where(a < b).drop("n")

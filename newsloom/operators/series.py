@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.times import day_of, week_end
 from newsloom.operators.conform import drop_invalid_dates
-from newsloom.operators.counting import keep_top_groups, most_frequent, value_counts_with_nulls
+from newsloom.operators.counting import fill_grid, keep_top_groups, most_frequent, value_counts_with_nulls
 from newsloom.operators.filters import filter_date_range
 
 
@@ -55,16 +55,9 @@ def weekly_shares(df: DataFrame, label: str) -> DataFrame:
     ``share`` is the part of the week's articles, null in an empty week.
     """
     dated = drop_invalid_dates(df.select(label, "published_at"))
-    counts = value_counts_with_nulls(dated, label, week_end("published_at").alias("week"))
-    series = counts.groupBy(label).agg(
-        F.min("week").alias("first"),
-        F.max("week").alias("last"),
-        F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("by_week"),
-    )
-    table = Window.partitionBy()
-    weeks = F.sequence(F.min("first").over(table), F.max("last").over(table), F.expr("interval 7 days"))
-    cells = series.withColumn("weeks", weeks).select(label, "by_week", F.explode("weeks").alias("week_end"))
-    filled = cells.select(label, "week_end", F.coalesce(F.col("by_week")[F.col("week_end")], F.lit(0)).alias("n"))
+    counts = value_counts_with_nulls(dated, label, week_end("published_at").alias("week_end"))
+    weeks = F.sequence(F.min("week_end"), F.max("week_end"), F.expr("interval 7 days"))
+    filled = fill_grid(counts, **{label: F.collect_set(label), "week_end": weeks})
     return filled.withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy("week_end"))))
 
 
@@ -98,12 +91,9 @@ def country_trends(daily_by_country: DataFrame, k: int = 5) -> tuple[DataFrame,
     Returns the long form ``(date, country, n)`` and the wide one, with a column per country.
     """
     counts, leaders = keep_top_groups(daily_by_country, "country", k)
-    cells = [F.coalesce(F.sum(F.when(F.col("country") == name, F.col("n"))), F.lit(0)) for name in leaders]
-    days = counts.groupBy("date").agg(F.array(*cells).cast("array<bigint>").alias("cells"))
-    by_name = F.map_from_arrays(F.lit(leaders).cast("array<string>"), "cells")
-    long = days.select("date", F.explode(by_name).alias("country", "n"))
-    wide = days.select("date", *[F.col("cells")[at].alias(name) for at, name in enumerate(_column_names(leaders))])
-    return long, wide
+    long = fill_grid(counts, date=F.collect_set("date"), country=F.collect_set("country"))
+    wide = counts.groupBy("date").pivot("country", leaders).sum("n").toDF("date", *_column_names(leaders))
+    return long, wide.fillna(0)
 
 
 def _column_names(countries: Sequence[str]) -> list[str]:

@@ -1,5 +1,6 @@
 """Estimates from mergeable sketches: tasks exchange summaries of a fixed size instead of all distinct values."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from newsloom.operators.counting import value_counts_with_nulls
 from newsloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
-# A frequent-items sketch that tracks k items overcounts by at most 3.5 * 0.75 / k of all that it has seen, and it omits
-# only items that occur at most twice that often.
+# A frequent-items sketch that tracks k items overcounts by at most 3.5 * 0.75 / k of all that it has seen. It reports
+# the items whose estimate is at least twice its actual error, so its smallest estimate bounds that error as well.
 _FREQUENT_ITEMS_ERROR = 2 * 3.5 * 0.75
 # Sketches are merged in this many groups first, so that no task receives one from every other task.
 _MERGE_GROUPS = 256
@@ -47,10 +50,12 @@ def heavy_hitters(df: DataFrame, items: Column, min_share: float, tolerance: flo
         F.count("item").alias("n_items"),
     )
     sketches = materialize(sketches, "sketches")
-    n_total, n_items = (total or 0 for total in sketches.agg(F.sum("n_total"), F.sum("n_items")).first())
-    if _FREQUENT_ITEMS_ERROR * n_items / tracked <= tolerance * n_total:
+    worst_miss = F.least(_FREQUENT_ITEMS_ERROR * F.col("n_items") / tracked, F.array_min("estimates.count"))
+    n_total, error = (total or 0 for total in sketches.agg(F.sum("n_total"), F.sum(worst_miss)).first())
+    if error <= tolerance * n_total:
         counts = sketches.select(F.inline("estimates")).groupBy("item").agg(F.sum("count").alias("n"))
     else:
+        log.warning("%d counters are too few for a tolerance of %s; counting exactly", tracked, tolerance)
         counts = value_counts_with_nulls(flat, "item")
     frequent = counts.where(F.col("item").isNotNull() & (F.col("n") >= (min_share - tolerance) * n_total))
     return frequent.withColumn("n_total", F.lit(n_total).cast("bigint"))

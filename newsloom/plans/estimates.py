@@ -10,9 +10,9 @@ from newsloom.operators.conform import drop_invalid_dates, drop_missing
 from newsloom.operators.sketches import approx_distinct_by_period, heavy_hitters
 from newsloom.sources.tables import read_stop_words, read_table, read_texts
 
-# Enough counters for the default shares; for terms, as long as articles average up to 70 distinct ones.
+# Counters per sketch, sized for the default shares.
 TRACKED_DOMAINS = 12_000
-TRACKED_TERMS = 390_000
+TRACKED_TERMS = 98_000
 
 
 def approx_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ def test_frequent_terms(spark, data_dir):
 
 
 @pytest.mark.parametrize("tracked", [1500, 4])
-def test_the_bounds_hold_when_items_far_outnumber_counters(spark, many_partitions, tracked):
+def test_the_bounds_hold_when_items_far_outnumber_counters(spark, many_partitions, caplog, tracked):
     item = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 13 = 0 THEN 'even' WHEN id < 5000 THEN 'burst' ELSE string(id) END"
     items = spark.range(60_000, numPartitions=3).selectExpr(f"{item} AS item")
     reported = rows(heavy_hitters(items, F.array("item"), 0.05, 0.005, tracked))
     check_heavy_hitters(reported, dict(rows(items.groupBy("item").count())), 60_000, 0.05)
+    assert ("counting exactly" in caplog.text) == (tracked == 4)
 
 
 def test_no_rows_have_no_heavy_hitters(spark):
