@@ -8,18 +8,31 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import ColumnOrName, let
 from newsloom.functions.times import ISO_FORMAT
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
-def json_object(text: ColumnOrName, fields: str) -> Column:
-    """The declared ``fields`` of ``text`` as a struct, or null unless it is exactly one well-formed JSON object.
+def _parse_enveloped(text: ColumnOrName, fields: str) -> Column:
+    """``from_json`` alone returns the readable part of cut-off text and ignores anything after the object.
 
-    ``from_json`` alone returns the readable part of cut-off text and ignores anything after the object. Here the
-    text is parsed inside an envelope, whose last field is reached only if the text ends where its object does.
+    So the text is parsed inside an envelope, whose last field is reached only if the text ends where its object does.
     """
     envelope = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"object struct<{fields}>, complete boolean", _STRICT)
-    return let(parsed, lambda result: F.when(result["complete"], result["object"]))
+    return F.from_json(envelope, f"object struct<{fields}>, complete boolean, faulty string", _STRICT)
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON object. Never null."""
+    return let(_parse_enveloped(text, ""), lambda parsed: F.when(parsed["complete"], parsed["object"]).isNotNull())
+
+
+def json_object(text: ColumnOrName, fields: str) -> Column:
+    """The declared ``fields`` of ``text`` as a struct, or null unless it is exactly one well-formed JSON object."""
+
+    def accepted(parsed: Column) -> Column:
+        # Spark reads on after a fault in a declared field. A second look tells a wrong type from broken syntax.
+        return F.when(parsed["complete"] & (parsed["faulty"].isNull() | is_json_object(text)), parsed["object"])
+
+    return let(_parse_enveloped(text, fields), accepted)
 
 
 def json_record(columns: Sequence[str]) -> Column:

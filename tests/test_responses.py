@@ -5,11 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from newsloom.functions.json_text import json_object
+from newsloom.functions.json_text import is_json_object, json_object
 from newsloom.functions.keywords import Lexicon
 from newsloom.plans import ingest
 from newsloom.schema import NEWSAPI_RESPONSES, WORLDNEWS_RESPONSES
-from newsloom.sources.responses import audit_polls, parse_newsapi, parse_worldnews
+from newsloom.sources.responses import NEWSAPI_BODY, audit_polls, parse_newsapi, parse_worldnews
 from newsloom.sources.text_files import read_csv
 from tests.support import applied, rows, store, table
 
@@ -44,6 +44,23 @@ def test_only_one_whole_object_is_well_formed(spark):
     assert [text for text, result in zip(texts, parsed) if result is not None] == good
 
 
+def test_damaged_bodies_are_judged_as_python_judges_them(spark):
+    body = json.dumps({"n": 2, "articles": [{"source": {"name": "a"}, "title": 't\n"é', "x": [1, {}]}, {"url": "v"}]})
+    damage = ["", ",", '"', "{", "}", "[", "]", ":", "\\", "\n"]
+    texts = [body[:at] + junk + body[at + cut :] for at in range(len(body)) for junk in damage for cut in (0, 1, 999)]
+    texts += ['{"articles": 5}', '{"articles": [{"source": "a wrong type"}]}']
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    expected = [is_object(text) for text in texts]
+    assert applied(spark, is_json_object, texts) == expected
+    assert applied(spark, lambda text: json_object(text, NEWSAPI_BODY).isNotNull(), texts) == expected
+
+
 def test_pulls_count_only_when_the_main_request_failed(spark):
     articles = parse_newsapi(table(spark, NEWSAPI_RESPONSES, POLLS), Lexicon())
     assert rows(articles, "batch_id", "url", "title", "fetched_at") == [
