@@ -19,7 +19,7 @@ _ZONED = "$1$7-$2$8-$3$9T$4$10:$5$11:$6$12UTC$13"
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
-    """The instant that ``text`` names, or null. Each value is judged alone, and no offset means UTC."""
+    """The instant that ``text`` names, or null. No offset means UTC, and one beyond 18 hours is invalid."""
     zoned = F.regexp_replace(text, _ANY_TEXT, _ZONED)
     return F.replace(zoned, F.lit("T::"), F.lit("T00:00:00")).try_cast("timestamp")
 

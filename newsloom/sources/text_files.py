@@ -12,7 +12,14 @@ from newsloom.operators.conform import nullify_sentinels
 from newsloom.schema import ARRIVAL
 
 # Quotes are doubled and backslashes are data, as spreadsheets and pandas expect.
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "timestampNTZFormat": ISO_FORMAT}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    # Left unset, this is NUL, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": ISO_FORMAT,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -8,7 +8,8 @@ from newsloom.sources.text_files import read_articles_csv, read_csv, to_json_rec
 from tests.support import csv_records, rows, table, values, write_tree
 
 # Values made up to trip a CSV writer or reader.
-AWKWARD = ["a\r\nb", "\r", "\n", " ", "a\\", '\\"', '""', "#x", " N/A", "a,b\\", "\t雪\t", "x" * 100_000, "N/A", "None"]
+AWKWARD = ["a\r\nb", "\r", "\n", " ", "a\\", '\\"', '""', "#x", " N/A", "a,b\\", "\t雪\t", "x" * 100_000, "a,\0"]
+AWKWARD += ["N/A", "None"]
 
 
 def test_csv_reads_back_exactly_in_spark_and_in_python(spark, tmp_path):
