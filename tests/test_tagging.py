@@ -55,6 +55,13 @@ def test_odd_rules_agree_with_matching_by_hand(spark):
     ]
 
 
+def test_thousands_of_rules(spark):
+    lexicon = Lexicon(tuple((f"label {number % 3}", f"<{number}>") for number in range(3000)))
+    texts = ["<2998> <2999> <2>", "<3000>"]
+    assert best(spark, lexicon, texts) == [("label 2", 2), ("none", 0)]
+    assert applied(spark, lambda text: lexicon.first_match(text, "none"), texts) == ["label 2", "none"]
+
+
 def test_an_empty_lexicon_gives_the_default(spark):
     assert best(spark, Lexicon(), ["war"]) == [("none", 0)]
     assert applied(spark, lambda text: Lexicon().first_match(text, "none"), ["war"]) == ["none"]
