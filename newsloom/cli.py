@@ -7,7 +7,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +17,17 @@ from newsloom.operators.filters import Selection
 from newsloom.session import build_session
 from newsloom.sources.tables import write_table
 from newsloom.streaming import jobs as stream_jobs
+from newsloom.workspace import temporary_tables
 
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """By name, the public functions of the job modules that take ``(spark, data_dir)`` and return a table."""
+def find_jobs(*modules: str) -> dict[str, Job]:
+    """By name, the public functions that take ``(spark, data_dir)`` and return a table; by default the news jobs."""
     planned = [found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {
         name: function
-        for module in [*planned, stream_jobs.__name__]
+        for module in modules or [*planned, stream_jobs.__name__]
         for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
         if function.__module__ == module and not name.startswith("_") and _is_job(function)
     }
@@ -54,11 +55,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, de
     parser.add_argument(f"--{name.replace('_', '-')}", required=required, default=default, help=hint, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A sub-command for each job, with the job's parameters, and a selection's fields, as options."""
-    parser = argparse.ArgumentParser(prog="newsloom", description="Spark jobs for news articles.")
+    parser = argparse.ArgumentParser(prog="newsloom", description="Run a Spark job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -73,9 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] | None = None):
     """Run the job that ``argv`` names."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
 
@@ -85,8 +86,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return given[option.name]
 
     options = {option.name: value(option) for option in _options(given["job"])}
-    result = given["job"](spark or build_session(), given["data_dir"], **options)
-    if given["result"]:
-        write_table(result, given["result"])
-    else:
-        result.show(truncate=60)
+    spark = spark or build_session()
+    with temporary_tables(spark):
+        result = given["job"](spark, given["data_dir"], **options)
+        if given["result"]:
+            write_table(result, given["result"])
+        else:
+            result.show(truncate=60)

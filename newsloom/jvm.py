@@ -1,23 +1,27 @@
 """The few questions that PySpark has no Python API for, asked of the session's JVM."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as file scans report it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with more in it than markers and unfinished writes."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return False
     entries = file_system.listStatusIterator(location)
@@ -27,6 +31,27 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` left at ``path``, or ``None``."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file at the unused ``path``. It appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    _, draft = locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}")
+
+
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain table scan; nothing is read."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))

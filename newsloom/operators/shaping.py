@@ -40,6 +40,15 @@ def fork(aggregate: DataFrame) -> DataFrame:
     return aggregate.select(F.inline(F.array(F.struct(*aggregate.columns))))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate that is grouped by the join key, in a form that survives a hot key.
+
+    Spark splits an oversized partition only if it shuffles both sides for the join. Hiding how ``totals`` is
+    partitioned costs one more shuffle of the aggregate and makes that so.
+    """
+    return rows.join(fork(totals), on, how)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that must be small; more than ``max_rows`` is an error, never a silent cut."""
     rows = df.take(max_rows + 1)

@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles are sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def batched_listing(spark: SparkSession) -> dict[str, str]:
     """The setting that lists folders with one task per core; by default each folder gets a task of its own."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

@@ -61,7 +61,7 @@ def unpack_tree(files: DataFrame, root: str) -> None:
     A task that runs again writes the same bytes to the same paths.
     """
     root = qualified(files.sparkSession, root)
-    file_system, base = _locate(root)
+    file_system, base = arrow_location(root)
     file_system.create_dir(base)
     rows = files.select("file_path", F.col("content").cast("binary"))
     rows.mapInArrow(partial(_write_files, root), "file_path string").write.format("noop").mode("append").save()
@@ -87,7 +87,7 @@ def _walk(spark: SparkSession, root: str) -> DataFrame:
     return files.select("file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "n_bytes")
 
 
-def _locate(root: str) -> tuple[arrow_fs.FileSystem, str]:
+def arrow_location(root: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":
@@ -108,13 +108,13 @@ def _entries(infos: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
 
 
 def _list_top(root: str, batches: _Batches) -> _Batches:
-    file_system, base = _locate(root)
+    file_system, base = arrow_location(root)
     for _ in batches:
         yield _entries(file_system.get_file_info(arrow_fs.FileSelector(base)), base)
 
 
 def _list_below(root: str, batches: _Batches) -> _Batches:
-    file_system, base = _locate(root)
+    file_system, base = arrow_location(root)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         path = f"{base}/{entry['file_path']}"
         infos = file_system.get_file_info(arrow_fs.FileSelector(path, recursive=True) if entry["is_folder"] else [path])
@@ -122,7 +122,7 @@ def _list_below(root: str, batches: _Batches) -> _Batches:
 
 
 def _read_pieces(root: str, cut: Cutter, batches: _Batches) -> _Batches:
-    file_system, base = _locate(root)
+    file_system, base = arrow_location(root)
 
     def with_piece(files: pa.RecordBatch, offset: int, content: bytes | None) -> pa.RecordBatch:
         files = files.drop_columns("wanted").append_column("offset", pa.repeat(offset, len(files)))
@@ -137,7 +137,7 @@ def _read_pieces(root: str, cut: Cutter, batches: _Batches) -> _Batches:
 
 
 def _write_files(root: str, batches: _Batches) -> _Batches:
-    file_system, base = _locate(root)
+    file_system, base = arrow_location(root)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             target = posixpath.normpath(posixpath.join(base, path))

@@ -2,17 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.jvm import locate
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
 
+# The scratch folders made within the innermost ``temporary_tables`` block.
+_MADE: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
@@ -34,12 +41,46 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for intermediate data. It lasts as long as the surrounding ``temporary_tables`` block, if any."""
+    path = fresh_folder(spark, name)
+    _MADE.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, the intermediate tables that were made within it, and nothing else.
+
+    DataFrames that read them stop working then, so write or collect results inside the block.
+    """
+    made: list[str] = []
+    outer = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
     Unlike a cache, the table outlives lost executors, and readers still skip columns they don't need.
     """
-    path = fresh_folder(df.sparkSession, name)
+    return _store(df, scratch_folder(df.sparkSession, name))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialize what ``steps`` return, and free the tables that they made on the way."""
+    path = scratch_folder(spark, name)
+    with temporary_tables(spark):
+        return _store(steps(), path)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -48,5 +89,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         # Wrapping each step on its own gives it a private copy of the caller's job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
