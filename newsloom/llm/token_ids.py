@@ -1,6 +1,8 @@
 """Token ids as a binary column: little-endian unsigned 32-bit integers, which Spark can cut, join and checksum."""
 
+import os
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from newsloom.llm.words import Words, cut_bytes, over_texts, raw_bytes
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 128
 # The last two UTF-8 bytes of each white-space character beyond ASCII; U+3000 is the highest.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -25,8 +27,11 @@ def token_ids(spark: SparkSession, text: Column | str, end_id: int, tokenizer: s
 
     No special token is added, and the spelling of one in a text is ordinary text.
     """
+    loaded = Tokenizer.from_file(tokenizer_file(tokenizer))
+    # A byte-level vocabulary spells each byte as one character.
+    token_bytes = np.array([len(loaded.id_to_token(number) or "") for number in range(loaded.get_vocab_size())])
     # Each Python worker unpacks its own copy once, and remembers the ids of words in the dictionary.
-    shared = spark.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file(tokenizer)), {}))
+    shared = spark.sparkContext.broadcast((loaded, token_bytes, {}))
     end = F.lit(np.array(end_id, ID_TYPE).tobytes())
     return F.concat(over_texts(spark, partial(_encode, shared), "binary", text), end)
 
@@ -37,16 +42,25 @@ def n_ids(ids: Column | str) -> Column:
 
 
 def _encode(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    tokenizer, memory = shared.value
+    tokenizer, token_bytes, memory = shared.value
+    # Spark gives each task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words = Words.cut(texts, _word_starts if _splits_at_spaces(tokenizer) else lambda _: [])
-    encoded = pa.array(words.values(partial(_encode_words, tokenizer), memory), pa.large_binary())
+    if not _splits_at_spaces(tokenizer):
+        return pa.array([_all_ids(tokenizer, [text]).tobytes() for text in texts.to_pylist()], pa.binary())
+    words = Words.cut(texts, _word_starts)
+    encoded = pa.array(words.values(partial(_encode_words, tokenizer, token_bytes), memory), pa.large_binary())
     data, offsets = raw_bytes(encoded.take(words.index))
     return cut_bytes(data, offsets[words.bounds]).cast(pa.binary())
 
 
+def _all_ids(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     """Whether no token reaches from a word into the white space after it, so that words can be encoded one by one."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
@@ -55,18 +69,21 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow something other than white space."""
-    places = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last_two = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
-    return places[(data[places - 1] > ord(" ")) & ~np.isin(last_two, _WIDE_SPACE_ENDS, kind="table")]
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        ends = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_BYTES).tolist()
-        encoded += [ids[start:end] for start, end in zip(ends, ends[1:])]
-    return encoded
+    """The spaces and line feeds that follow something other than white space, and stops and commas after a to z."""
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    last_two = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+    spaces = spaces[(data[spaces - 1] > ord(" ")) & ~np.isin(last_two, _WIDE_SPACE_ENDS, kind="table")]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return np.append(spaces, stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))])
+
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[str]) -> np.ndarray:
+    """Words are strung together wherever they would be cut apart again, since the library is slow on tiny texts."""
+    data, offsets = raw_bytes(pa.array(words, pa.large_string()))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    is_cut[_word_starts(data)] = False
+    is_cut[offsets[::_WORDS_PER_CALL]] = True
+    ids = _all_ids(tokenizer, cut_bytes(data, np.flatnonzero(is_cut), pa.large_string()).to_pylist())
+    ends = np.searchsorted(np.cumsum(token_bytes[ids]), offsets, side="right")
+    return cut_bytes(ids, ends * ID_BYTES).to_numpy(zero_copy_only=False)

@@ -1,6 +1,6 @@
 """Texts inside a task: Arrow batches of bounded size, cut into words so that each distinct word is worked on once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES = 8 << 20
 MAX_REMEMBERED_WORDS = 1_500_000
-MAX_REMEMBERED_LENGTH = 40
+MAX_REMEMBERED_BYTES = 40
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -81,18 +81,18 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
-    def values(self, compute: Callable[[list[str]], list], memory: dict, room: int = MAX_REMEMBERED_WORDS) -> list:
+    def values(
+        self, compute: Callable[[list[str]], Iterable], memory: dict, room: int = MAX_REMEMBERED_WORDS
+    ) -> np.ndarray:
         """``compute``'s result for each distinct word. ``memory`` carries up to ``room`` results to later batches."""
         words = self.distinct.to_numpy(zero_copy_only=False)
-        values = list(map(memory.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        if len(memory) + len(missing) > room:
+        values = np.fromiter(map(memory.get, words), object, len(words))
+        missing = np.equal(values, None)
+        values[missing] = np.fromiter(compute(words[missing].tolist()), object)
+        worth_keeping = missing & (pc.binary_length(self.distinct).to_numpy() <= MAX_REMEMBERED_BYTES)
+        if len(memory) + worth_keeping.sum() > room:
             memory.clear()
-        new_words = words[missing].tolist()
-        for place, word, value in zip(missing, new_words, compute(new_words)):
-            values[place] = value
-            if len(word) <= MAX_REMEMBERED_LENGTH:
-                memory[word] = value
+        memory.update(zip(words[worth_keeping], values[worth_keeping]))
         return values
 
     def sums(self, per_distinct: np.ndarray) -> np.ndarray:
