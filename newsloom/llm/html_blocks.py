@@ -32,6 +32,7 @@ _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "tag-social" or "has-sidebar" do not say what the element is.
 _INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,8 +66,8 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed."""
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    # The added end tag makes a tag that the page leaves unfinished count as markup rather than text.
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html) + "</html>")
     return parser.finish()
 
 
@@ -103,7 +104,12 @@ class _BlockParser(HTMLParser):
             self._runs.append((data, self._current))
             self._current.n_chars += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers skip ``<![...]>`` as a comment, where some versions of this parser raise an error."""
+        return self.parse_bogus_comment(start)
+
     def finish(self) -> list[Block]:
+        self.close()
         while self._current is not self._page:
             self._leave()
         self._end_block()
