@@ -60,9 +60,9 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: str = SENTENCE_
 def language_id(spark: SparkSession, data_dir: str, vocabulary: str = SENTENCE_PIECES) -> DataFrame:
     """Learn languages from three quarters of the documents and predict that of each; ``held_out`` marks the others."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    model = train_language_model(docs.where("NOT held_out"), vocabulary)
-    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    model = train_language_model(read_table(spark, data_dir, "documents").where(~held_out), vocabulary)
+    docs = identify_language(read_texts(spark, data_dir, "documents"), model)
+    return docs.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

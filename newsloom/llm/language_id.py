@@ -63,7 +63,7 @@ def train_language_model(docs: DataFrame, vocabulary: str = SENTENCE_PIECES, pas
     the expected uses of each piece over all segmentations. Without a labelled row, the model knows no language.
     """
     spark = docs.sparkSession
-    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    labelled = docs.select(F.col("lang").cast("string"), F.coalesce("text", F.lit("")).alias("text")).dropna(subset="lang")
     sizes = dict(sorted(collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")))
     is_word_part = regex.compile(r" ?[\p{L}\p{M}]*").fullmatch
     pieces = [p for p in scored_pieces(load_sentence_pieces(vocabulary)) if is_word_part(p) and p == p.lower()]
