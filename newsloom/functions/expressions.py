@@ -14,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that selects it, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested literal. It is sent as one piece and folded at planning, where ``lit`` sends each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import ColumnOrName
 from newsloom.functions.text import strip
-from newsloom.operators.shaping import broadcast_if_small
+from newsloom.operators.shaping import broadcast_if_small, fork
 from newsloom.schema import GENERAL, OTHER, UNKNOWN
 
 # Labels that say nothing about an article, for the title model and for the text models.
@@ -46,7 +46,7 @@ def frequent_classes(df: DataFrame, min_rows: int = MIN_CLASS_SIZE) -> DataFrame
 
 def keep_frequent_classes(df: DataFrame, min_rows: int = MIN_CLASS_SIZE) -> DataFrame:
     """The rows whose ``label`` occurs at least ``min_rows`` times, with that number as ``class_size``."""
-    return df.join(broadcast_if_small(frequent_classes(df, min_rows)), "label").select(*df.columns, "class_size")
+    return df.join(broadcast_if_small(fork(frequent_classes(df, min_rows))), "label").select(*df.columns, "class_size")
 
 
 def balanced_weights(sizes: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import constant
+from newsloom.functions.expressions import constant, quoted
+from newsloom.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -27,7 +29,7 @@ def with_pinned(df: DataFrame, **columns: Column) -> DataFrame:
 
     Catalyst would copy such an expression into every filter that names it. It does not look inside a generator.
     """
-    kept = [f"`{name}`" for name in df.columns if name not in columns]
+    kept = [quoted(name) for name in df.columns if name not in columns]
     return df.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
@@ -57,12 +59,31 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """The rows of ``df``, or ``None`` if it has too many rows or bytes to broadcast."""
+    rows = df.limit(max_rows + 1).toArrow()
+    return None if rows.num_rows > max_rows or rows.nbytes > MAX_BROADCAST_BYTES else rows
+
+
 def small_copy(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """``df``, computed now and marked for broadcast, or ``None`` if it has too many rows or bytes for that."""
-    rows = df.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows or rows.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    rows = small_table(df, max_rows)
+    return None if rows is None else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
+def join_on_few_keys(rows: DataFrame, side: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join on a ``key`` with so few values that each is hot.
+
+    ``side`` is broadcast if it proves small. Otherwise ``rows`` are salted by their unique column ``spread_by``, and
+    ``side`` is repeated for each salt.
+    """
+    copy = small_copy(side)
+    if copy is not None:
+        return rows.join(copy, key)
+    salts = shuffle_partitions(rows.sparkSession)
+    repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    return salted.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

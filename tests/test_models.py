@@ -12,7 +12,7 @@ from newsloom.plans.sql import expand, load_statements
 from newsloom.schema import NEW_TEXTS, STORED_ARTICLES
 from newsloom.sources.model_store import StoredEvaluation, load_evaluation, load_model
 from newsloom.sources.text_files import read_csv
-from tests.support import assert_same_rows, rows, run_sql, store, tuples
+from tests.support import assert_same_rows, rows, run_sql, store, tuples, values
 from tests.test_sampling import check_split
 
 PREDICTIONS = "article_id bigint, title string, actual_country string, predicted_country string"
@@ -39,7 +39,7 @@ def test_the_title_model_is_accurate_stored_whole_and_repeatable(spark, data_dir
     assert rows(stored.metrics) == [(accuracy, round(accuracy, 3), len(result) - len(tests), len(tests), classes)]
     assert rows(stored.test_predictions.drop("title")) == tests
     assert sum(n for *_, n in rows(stored.confusion_matrix)) == len(tests)
-    assert load_model(spark, f"{tmp_path}/a/title_country/model").classes == classes
+    assert values(load_model(spark, f"{tmp_path}/a/title_country/model").lines, "label") == classes
 
     outcomes = outcome_counts(stored.test_predictions.toDF("id", "title", "actual", "predicted"))
     report = rows(classification_report(outcomes))
