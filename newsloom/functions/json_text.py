@@ -1,6 +1,6 @@
 """JSON in and out of columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,28 +11,41 @@ from newsloom.functions.times import ISO_FORMAT
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
-def _parse_enveloped(text: ColumnOrName, fields: str) -> Column:
-    """``from_json`` alone returns the readable part of cut-off text and ignores anything after the object.
+def _parse_sealed(text: ColumnOrName, fields: str, then: Callable[[Column, Column], Column]) -> Column:
+    """``then(object, has_fault)``, the object being null unless ``text`` ends exactly where its first value does.
 
-    So the text is parsed inside an envelope, whose last field is reached only if the text ends where its object does.
+    ``from_json`` alone returns the readable part of cut-off text and ignores anything after the object. So the text is
+    parsed as the middle of three elements, between two seals that hold its hash. Trailing text adds an element, breaks
+    the array or parts the seals, and no text can hold its own hash to forge one.
     """
-    envelope = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"object struct<{fields}>, complete boolean, faulty string", _STRICT)
+
+    def parse(seal: Column) -> Column:
+        envelope = F.format_string('{"items":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}', seal, text)
+        element = ", ".join(filter(None, ["_seal: string", fields]))
+
+        def unseal(parsed: Column) -> Column:
+            seals = parsed["items"]["_seal"]
+            is_intact = (F.size(seals) == 3) & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+            return then(F.when(is_intact, F.get(parsed["items"], 1)), parsed["faulty"].isNotNull())
+
+        return let(F.from_json(envelope, f"items array<struct<{element}>>, faulty string", _STRICT), unseal)
+
+    return let(F.md5(text), parse)
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object. Never null."""
-    return let(_parse_enveloped(text, ""), lambda parsed: F.when(parsed["complete"], parsed["object"]).isNotNull())
+    return _parse_sealed(text, "", lambda found, has_fault: found.isNotNull() & ~has_fault)
 
 
 def json_object(text: ColumnOrName, fields: str) -> Column:
     """The declared ``fields`` of ``text`` as a struct, or null unless it is exactly one well-formed JSON object."""
 
-    def accepted(parsed: Column) -> Column:
+    def accepted(found: Column, has_fault: Column) -> Column:
         # Spark reads on after a fault in a declared field. A second look tells a wrong type from broken syntax.
-        return F.when(parsed["complete"] & (parsed["faulty"].isNull() | is_json_object(text)), parsed["object"])
+        return F.when(found.isNotNull() & (~has_fault | is_json_object(text)), found.dropFields("_seal"))
 
-    return let(_parse_enveloped(text, fields), accepted)
+    return _parse_sealed(text, fields, accepted)
 
 
 def json_record(columns: Sequence[str]) -> Column:

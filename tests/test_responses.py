@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -49,6 +50,8 @@ def test_damaged_bodies_are_judged_as_python_judges_them(spark):
     damage = ["", ",", '"', "{", "}", "[", "]", ":", "\\", "\n"]
     texts = [body[:at] + junk + body[at + cut :] for at in range(len(body)) for junk in damage for cut in (0, 1, 999)]
     texts += ['{"articles": 5}', '{"articles": [{"source": "a wrong type"}]}']
+    tails = ["", ",", "}", "]", "{}", ',"status":"ok"', ',"complete":true', ',"items":[', '{"_seal":""}', "<html>"]
+    texts += ["".join(parts) for parts in product(['{"articles":[{"url":"u"}]}', "1"], tails, tails, tails, tails[:5])]
 
     def is_object(text):
         try:
@@ -71,6 +74,14 @@ def test_pulls_count_only_when_the_main_request_failed(spark):
     ]
 
 
+@pytest.mark.parametrize("tail", [',"status":"ok"', ',"complete":true}<html>'])
+def test_text_after_the_main_body_brings_the_fallback(spark, tail):
+    poll = [response(1, 0, body='{"articles":[{"url":"bad"}]}' + tail), response(1, 1, "good")]
+    responses = table(spark, NEWSAPI_RESPONSES, poll)
+    assert rows(audit_polls(responses), "outcome", "n_failed") == [("fallback", 1)]
+    assert rows(parse_newsapi(responses, Lexicon()), "url") == [("good",)]
+
+
 def test_the_audit_counts_stored_copies_once(spark):
     assert rows(audit_polls(table(spark, NEWSAPI_RESPONSES, POLLS))) == [
         (1, "main", 2, 0, 4, 1),
