@@ -31,6 +31,11 @@ def null_if_in(text: ColumnOrName, tokens: Sequence[str]) -> Column:
     return F.when(~column(text).isin(*tokens), column(text))
 
 
+def is_regex(pattern: ColumnOrName) -> Column:
+    """Whether ``pattern`` is valid in Java's regular expression syntax, which Spark uses."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit("")).isNotNull()
+
+
 def mentions(text: ColumnOrName, pattern: str, regex: bool = True) -> Column:
     """Whether ``text`` holds a match of a Java regular expression, or of a literal, in any case."""
     if not regex:

@@ -3,7 +3,6 @@
 import uuid
 from contextlib import closing
 
-from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,7 +25,8 @@ def has_data(spark: SparkSession, path: str) -> bool:
         return False
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
+        name = entries.next().getPath().getName()
+        if not name.startswith(".") and (not name.startswith("_") or "=" in name):
             return True
     return False
 
@@ -52,15 +52,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not write {path}")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished queries now. It notices them only when the JVM collects garbage."""
+    spark._jvm.System.gc()
+
+
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain table scan; nothing is read."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
-def is_regex(spark: SparkSession, pattern: str) -> bool:
-    """Whether ``pattern`` is valid in Java's regular expression syntax, which Spark uses."""
-    try:
-        spark._jvm.java.util.regex.Pattern.compile(pattern)
-    except IllegalArgumentException:
-        return False
-    return True

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import strip
-from newsloom.operators.ranking import top_rows
+from newsloom.operators.ranking import running_total, top_rows
 from newsloom.operators.shaping import fork, stack
 from newsloom.schema import ARRIVAL
 
@@ -29,15 +29,18 @@ def count_each(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
 
 
 def fill_grid(counts: DataFrame, **axes: Column) -> DataFrame:
-    """The total ``n`` of ``counts`` for every combination of the ``axes``, with 0 where there is none.
+    """The total ``n`` of ``counts`` for every combination of two ``axes``, with 0 where there is none.
 
-    Each axis is a column's name and an aggregate over ``counts`` that lists its few values, such as labels or weeks.
+    Each axis is a column's name and an aggregate over ``counts`` that lists its values, such as labels or weeks. The
+    values of the first are spread over all tasks, which make the zeros of their own lines; those are never shuffled.
     """
-    counts = fork(counts.select(*axes, "n"))
-    cells = counts.agg(*[values.alias(name) for name, values in axes.items()], F.lit(0).alias("n"))
-    for name in axes:
-        cells = cells.withColumn(name, F.explode(name))
-    return stack(counts, cells).groupBy(*axes).agg(F.sum("n").alias("n"))
+    (first, first_values), (second, second_values) = axes.items()
+    counts = fork(counts.groupBy(first, second).agg(F.sum("n").alias("n")))
+    lines = stack(counts, counts.select(F.explode(first_values).alias(first)))
+    filled = lines.repartition(counts.sparkSession.sparkContext.defaultParallelism, first).groupBy(first)
+    unfilled = F.array_except(counts.select(second_values).scalar(), "filled")
+    zeros = filled.agg(F.collect_list(second).alias("filled")).select(first, F.explode(unfilled).alias(second))
+    return stack(counts, zeros.withColumn("n", F.lit(0)))
 
 
 def most_frequent(counts: DataFrame, column: str, k: int = 10, keys: Sequence[str] = ()) -> DataFrame:
@@ -75,10 +78,14 @@ def kpis_from_counts(counts: Mapping[str, DataFrame], distinct: Mapping[str, str
 def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
     """The distinct non-null values of each facet as ``(facet, item, position)``, in ascending order.
 
-    Only these values, the choices of a drop-down list, are ranked.
+    All values are numbered range by range, and each facet's numbers are then shifted to start at 1.
     """
     items = df.unpivot([], list(facets), "facet", "item").where(F.col("item").isNotNull()).distinct()
-    return items.withColumn("position", F.row_number().over(Window.partitionBy("facet").orderBy("item")).cast("bigint"))
+    keyed = items.withColumns({"key": F.struct("facet", "item"), "one": F.lit(1)})
+    numbered = running_total(keyed, "one", "key", "number")
+    # There is one row for each of ``facets``.
+    starts = F.broadcast(numbered.groupBy("facet").agg(F.min("number").alias("first")))
+    return numbered.join(starts, "facet").select("facet", "item", F.expr("number - first + 1").alias("position"))
 
 
 def preview(df: DataFrame, n: int, order: str = ARRIVAL) -> DataFrame:

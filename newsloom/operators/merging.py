@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import quoted
 from newsloom.functions.text import is_blank, strip
 from newsloom.operators.conform import conform_schema, require_nonblank, with_utc_times
 from newsloom.operators.counting import fill_grid, value_counts_with_nulls
@@ -27,7 +28,7 @@ def concatenate(*feeds: DataFrame) -> DataFrame:
 def union_evolving(old: DataFrame, new: DataFrame) -> DataFrame:
     """All rows of both tables in the columns of both, sorted by name."""
     rows = stack(old, new)
-    return rows.select(sorted(rows.columns))
+    return rows.select(*map(quoted, sorted(rows.columns)))
 
 
 def combine_feeds(rows: DataFrame) -> DataFrame:
@@ -97,6 +98,6 @@ def shared_urls(df: DataFrame) -> DataFrame:
     square = fill_grid(pairs, source_a=F.collect_set("source_a"), source_b=F.collect_set("source_b"))
     a, b = F.col("source_a"), F.col("source_b")
     # A feed shares all its URLs with itself, so the diagonal holds the feeds' sizes.
-    sizes = F.map_from_entries(F.collect_list(F.when(a == b, F.struct(a, "n"))).over(Window.partitionBy()))
-    overlap = square.withColumns({"urls_a": sizes[a], "urls_b": sizes[b], "urls_shared": F.col("n")})
-    return overlap.where(a < b).drop("n")
+    size = F.max(F.when(a == b, F.col("n")))
+    sizes = {"urls_a": size.over(Window.partitionBy(a)), "urls_b": size.over(Window.partitionBy(b))}
+    return square.withColumns({**sizes, "urls_shared": F.col("n")}).where(a < b).drop("n")

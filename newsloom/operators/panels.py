@@ -3,13 +3,17 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.functions.times import day_of
 from newsloom.operators.conform import FOCUS_PROFILE, drop_missing, served
-from newsloom.operators.counting import as_sections, count_each, kpis_from_counts, most_frequent
-from newsloom.operators.filters import Selection, apply_selection, filter_focus
+from newsloom.operators.counting import as_sections, count_each, facet_values, kpis_from_counts, most_frequent
+from newsloom.operators.filters import FOCUS_COUNTRIES, Selection, apply_selection, filter_focus
 from newsloom.operators.series import fill_calendar, roll_up_weeks
+from newsloom.operators.shaping import stack
+from newsloom.workspace import materialize
 
+_FACETS = ("source_system", "category", "country")
 # The overview figures beside the number of articles, and the column whose distinct values each counts.
 _OUTLET_FIGURES = {"sources": "source_system", "domains": "domain", "countries": "country"}
 _TOPIC_FIGURES = {"sources": "source_system", "countries": "country_for_ml", "categories": "category"}
@@ -54,6 +58,23 @@ def topic_panels(listing: DataFrame) -> DataFrame:
     return as_sections(panels | {"category": counts["category"], "day": fill_calendar(counts["date"])}, "panel")
 
 
+def topic_choices(enriched: DataFrame) -> DataFrame:
+    """``(facet, item, position, preselected)`` for the topic dashboard, which starts with no country chosen."""
+    choices = facet_values(enriched.withColumn("country", F.col("country_for_ml")), _FACETS)
+    return choices.withColumn("preselected", F.col("facet") != "country")
+
+
+def focus_choices(df: DataFrame) -> DataFrame:
+    """The same for the focus dashboard, with the first and last day. It starts as ``focus_articles`` does."""
+    seen = served(df, FOCUS_PROFILE).select(*_FACETS, day_of("published_at").alias("date"))
+    seen = materialize(seen.distinct(), "facets")
+    limits = {"start_date": F.min("date"), "end_date": F.max("date")}
+    days = seen.select([day.cast("string").alias(name) for name, day in limits.items()])
+    choices = facet_values(stack(seen, days), [*_FACETS, *limits])
+    is_default = F.col("item").isin(*FOCUS_COUNTRIES) | F.lit(filter_focus(seen).isEmpty())
+    return choices.withColumn("preselected", (F.col("facet") != "country") | is_default)
+
+
 def _overview(listing: DataFrame, figures: Mapping[str, str]) -> tuple[_Tables, _Tables]:
     """The counts per day and per column of ``figures``, and the panels that all dashboards have."""
     counts = count_each(listing.withColumn("date", day_of("published_at")), [*figures.values(), "date"])

@@ -1,4 +1,4 @@
-"""The tables behind the three dashboards. Each job returns its panels as ``(panel, item, n)`` and writes its listing.
+"""The tables behind the three dashboards. Each returns its panels as ``(panel, item, n)`` and writes its listing.
 
 Panels are counted from the stored listing, so the selection, with its search, is evaluated once.
 """
@@ -7,10 +7,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.operators import panels
 from newsloom.operators.filters import SHORT_LISTING_COLUMNS, Selection, article_listing
 from newsloom.operators.forecasting import forecast_volume
+from newsloom.operators.shaping import stack
 from newsloom.operators.tagging import enrich_articles
 from newsloom.operators.tfidf import store_documents
 from newsloom.operators.training import train_text_model
@@ -37,7 +39,8 @@ def explore_dashboard(
 ) -> DataFrame:
     """Explore one selection of the archive: overview figures, feeds, daily volume, top domains and top countries."""
     out_dir = out_dir or fresh_folder(spark, "explore")
-    selected = panels.explore_articles(read_table(spark, data_dir, "stored_articles"), selection)
+    articles = read_table(spark, data_dir, "stored_articles", selection.start, selection.end)
+    selected = panels.explore_articles(articles, selection)
     return panels.explore_panels(write_table(article_listing(selected, "article_id"), f"{out_dir}/listing"))
 
 
@@ -87,3 +90,14 @@ def topic_dashboard(
         *[partial(train, target) for target in TEXT_TARGETS],
     )
     return panels.topic_panels(listing)
+
+
+def dashboard_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the topic and focus dashboards offer in their filters, what is preselected, and the date limits."""
+    enriched = enrich_articles(read_texts(spark, data_dir, "stored_articles"), read_rule_book(spark, data_dir))
+    topic, focus = side_by_side(
+        spark,
+        partial(panels.topic_choices, enriched),
+        partial(panels.focus_choices, read_table(spark, data_dir, "raw_articles")),
+    )
+    return stack(topic.select(F.lit("topic").alias("dashboard"), "*"), focus.withColumn("dashboard", F.lit("focus")))

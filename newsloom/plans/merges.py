@@ -1,27 +1,77 @@
 """De-duplicate arrived feed rows and merge them into the archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.operators import dedup
+from newsloom.operators.cleaning import clean_archived
 from newsloom.operators.conform import with_utc_times
+from newsloom.operators.counting import value_counts_with_nulls
 from newsloom.operators.merging import batch_contributions, combine_feeds, shared_urls
 from newsloom.operators.ranking import newest_first
+from newsloom.operators.shaping import stack
 from newsloom.schema import ARRIVAL
-from newsloom.sources.archive import open_archive
+from newsloom.sources.archive import Archive, open_archive
+from newsloom.sources.dated import between_days, month_overview, write_by_month
 from newsloom.sources.ordered import write_ordered
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_table, write_table
+from newsloom.sources.text_files import write_csv
 from newsloom.workspace import fresh_folder
 
+# The columns that say where and when a row was fetched rather than what the article is.
+NOT_CONTENT = ("url", "fetched_at", "batch_id")
+
 
 def merge_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the arrived rows into the archive by URL, so that reruns and replays add nothing."""
     out_dir = out_dir or fresh_folder(spark, "merge")
     incoming = read_table(spark, data_dir, "raw_articles")
-    archive = open_archive(spark, data_dir, f"{out_dir}/archive", widen_by=incoming)
+    archive = open_archive(spark, data_dir, f"{out_dir}/archive")
     archive.merge(incoming)
     return archive.read()
 
 
+def merge_without_url(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the arrived rows into the archive by their content alone, as for a feed that has no URLs.
+
+    Also writes how many duplicates were removed, and the rows per feed.
+    """
+    out_dir = out_dir or fresh_folder(spark, "merge")
+    incoming = read_table(spark, data_dir, "raw_articles").drop(*NOT_CONTENT)
+    archive = Archive(spark, f"{out_dir}/archive")
+    before = archive.read() if archive.exists() else read_table(spark, data_dir, "stored_articles")
+    rows_in = before.count() + incoming.count()
+    open_archive(spark, data_dir, archive.path, without=NOT_CONTENT).merge(incoming)
+    merged = archive.read()
+    write_csv(merged.agg((rows_in - F.count("*")).alias("duplicates_removed")), f"{out_dir}/duplicates_removed")
+    write_csv(value_counts_with_nulls(merged, "source_system"), f"{out_dir}/rows_by_source")
+    return merged
+
+
+def publish_dated_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    start: date = date(2026, 3, 1),
+    end: date = date(2026, 4, 23),
+) -> DataFrame:
+    """Keep the merged archive and its cleaned form by month of publication, and return what each month holds.
+
+    The articles of the days ``start`` to ``end`` are delivered from each, newest first, without reading other months.
+    """
+    out_dir = out_dir or fresh_folder(spark, "dated")
+    write_by_month(clean_archived(merge_incremental(spark, data_dir, out_dir)), f"{out_dir}/cleaned")
+    archive, cleaned = Archive(spark, f"{out_dir}/archive").scan(), spark.read.parquet(f"{out_dir}/cleaned")
+    overviews = []
+    for name, table in (("archive", archive), ("cleaned", cleaned)):
+        write_table(between_days(table, start, end).orderBy(newest_first("url")), f"{out_dir}/{name}_request")
+        overviews.append(month_overview(table, start, end).select(F.lit(name).alias("table_name"), "*"))
+    return stack(*overviews)
+
+
 def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each collection run adds to the archive: rows in, new URLs, duplicates and the size afterwards."""
     stored = read_table(spark, data_dir, "stored_articles")

@@ -1,23 +1,17 @@
 """Search, filter and export the archive, on values as dashboards display them."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.jvm import is_regex
 from newsloom.operators import conform, counting, filters
 from newsloom.operators.filters import FOCUS_COUNTRIES, Selection
-from newsloom.operators.shaping import collect_bounded, stack
+from newsloom.operators.shaping import stack
 from newsloom.sources.tables import read_table, read_texts
 from newsloom.sources.text_files import read_csv, write_csv
 from newsloom.workspace import fresh_folder
 
-log = logging.getLogger(__name__)
-
-# Every view becomes part of one query plan.
-MAX_SAVED_VIEWS = 10_000
 EXPORT_SELECTION = Selection(countries=FOCUS_COUNTRIES, start=date(2026, 3, 1), end=date(2026, 4, 23))
 
 
@@ -39,20 +33,8 @@ def search_articles(
 
 
 def _view_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's articles, once for each saved view that they match.
-
-    Views are compiled into the plan, so each pattern is compiled once and the archive is read once, without a join.
-    """
-    selections = {}
-    for view in collect_bounded(read_table(spark, data_dir, "saved_views"), MAX_SAVED_VIEWS, "saved views"):
-        reversed_range = view.start_date and view.end_date and view.start_date > view.end_date
-        if reversed_range or not is_regex(spark, view.search_text or ""):
-            log.info("View %d matches nothing: its date range is reversed or its pattern invalid", view.view_id)
-            continue
-        facets = view.sources, view.categories, view.countries
-        selections[view.view_id] = Selection(*facets, view.search_text, view.start_date, view.end_date)
     articles = conform.served(read_texts(spark, data_dir, "stored_articles"))
-    return filters.match_selections(articles, selections, "view_id")
+    return filters.match_views(articles, read_table(spark, data_dir, "saved_views"))
 
 
 def filter_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +54,8 @@ def export_filtered_csv(
 ) -> DataFrame:
     """Export every column of the selected articles as CSV, and return what the files hold."""
     path = f"{out_dir or fresh_folder(spark, 'export')}/filtered_articles"
-    selected = filters.apply_selection(_served_archive(spark, data_dir), selection)
+    articles = read_table(spark, data_dir, "stored_articles", selection.start, selection.end)
+    selected = filters.apply_selection(conform.served(articles), selection)
     write_csv(selected, path)
     return read_csv(spark, path, selected.schema)
 

@@ -8,12 +8,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.json_text import json_record
+from newsloom.jvm import read_note, write_note
 from newsloom.operators.ranking import MAX_MERGED_ROWS, newest_first, top_rows
 from newsloom.sources.article_store import ArticleStore, read_articles_table
 from newsloom.sources.ordered import write_ordered
 from newsloom.sources.tables import has_table, read_table, write_table
 from newsloom.sources.text_files import write_json
-from newsloom.workspace import fresh_folder
+from newsloom.workspace import fresh_folder, scratch_folder
 
 ALL_ARTICLES = "SELECT * FROM IDENTIFIER(:table)"
 ARTICLES_BY_CATEGORY = "SELECT * FROM IDENTIFIER(:table) WHERE category = :category"
@@ -25,14 +26,16 @@ def load_article_store(
 ) -> DataFrame:
     """Load the archive and the arrived rows into the SQL serving table, inserting only unknown URLs.
 
-    The table's name defaults to one derived from its location.
+    The archive is copied once. The table's name defaults to one derived from its location.
     """
     path = f"{out_dir or fresh_folder(spark, 'store')}/articles"
     store = ArticleStore.open(spark, table or f"articles_{hashlib.sha256(path.encode()).hexdigest()[:12]}", path)
     fetched = read_table(spark, data_dir, "raw_articles")
-    archived = [read_table(spark, data_dir, "stored_articles")] if has_table(spark, data_dir, "stored_articles") else []
+    needs_seed = read_note(spark, f"{path}/_seeded") is None and has_table(spark, data_dir, "stored_articles")
+    archived = [read_table(spark, data_dir, "stored_articles")] if needs_seed else []
     for articles in archived:
         store.copy_in(articles)
+        write_note(spark, f"{path}/_seeded", data_dir)
     store.load(fetched)
     store.verify(*archived, fetched)
     return store.read()
@@ -51,7 +54,7 @@ def serve_latest_articles(
     if limit is not None and limit <= MAX_MERGED_ROWS:
         latest = top_rows(articles, newest_first("article_id"), limit)
     else:
-        latest = write_ordered(articles, newest_first("article_id"), fresh_folder(spark, "latest"))
+        latest = write_ordered(articles, newest_first("article_id"), scratch_folder(spark, "latest"))
         latest = latest if limit is None else latest.where(latest["position"] <= limit)
     record = json_record(articles.columns).alias("record")
     return latest.select("position", "article_id", "published_at", "title", "url", record)

@@ -1,13 +1,3 @@
-WITH numbered AS (
-    SELECT * EXCLUDE (records), unnest(records) AS written, generate_subscripts(records, 1) AS record_no
-    FROM landed_files
-    WHERE status = 'ok'
-), valued AS (
-    SELECT *, [if(field IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN',
-                            'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, field)
-               FOR field IN written] AS cells
-    FROM numbered
-)
 SELECT file_path, file_name, landed_at, record_no,
        cells[list_position(header, 'source_name')] AS source_name, cells[list_position(header, 'author')] AS author,
        cells[list_position(header, 'title')] AS title, cells[list_position(header, 'description')] AS description,
@@ -17,4 +7,4 @@ SELECT file_path, file_name, landed_at, record_no,
        cells[list_position(header, 'language')] AS language,
        cells[list_position(header, 'social_image')] AS social_image, source_system,
        cells[list_position(header, 'topic_country')] AS topic_country
-FROM valued
+FROM landed_cells

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jvm import qualified, read_note, write_note
+from newsloom.operators.shaping import fork
 from newsloom.session import shuffle_partitions
 
 
@@ -42,4 +43,5 @@ class BucketedTable:
     def append(self, rows: DataFrame) -> None:
         """Add at most one sorted file to each bucket."""
         columns = self.spark.table(self.name).columns
-        rows.select(columns).repartition(self.buckets, self.key).write.insertInto(self.name)
+        # Given rows from another bucketed table, Spark would drop both the shuffle and the bucketed scan.
+        fork(rows.select(columns)).repartition(self.buckets, self.key).write.insertInto(self.name)

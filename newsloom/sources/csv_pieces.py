@@ -1,54 +1,57 @@
-"""Cut a CSV file that is too large for one row into smaller CSV texts."""
+"""Find where a CSV file can be cut between records, so that many tasks can each parse a piece of it."""
 
-import csv
-import io
-from collections.abc import Callable, Iterator, Sequence
+import codecs
+import re
+from functools import partial
 from itertools import chain
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
-PIECE_CHARACTERS = 4 << 20
-# A longer field is taken for a quote that never closes.
-_MAX_FIELD_CHARACTERS = 128 << 20
+from newsloom.functions.csv_text import CLOSED_FIELD, FIELD, INSIDE_QUOTES
 
+_RECORD = re.compile(rf"[\r\n]*+({CLOSED_FIELD}(?:,{CLOSED_FIELD})*+)[\r\n]".encode())
+_FIELDS = re.compile(f",({FIELD})".encode())
+_QUOTED = re.compile(f'"{INSIDE_QUOTES}("?)'.encode())
 
-def cut_csv(open_file: Callable[[], BinaryIO]) -> Iterator[tuple[int, bytes | None]]:
-    """``(records before, text)`` for each piece, which starts with the file's header; one without text if it is broken.
 
-    The file is streamed twice, since a fault at its end voids all its records.
+class Piece(NamedTuple):
+    """A file's first ``header_bytes``, then those from ``start`` to ``end``. ``offset`` records come before them."""
+
+    offset: int
+    header_bytes: int
+    start: int
+    end: int
+
+
+def cut_csv(file: BinaryIO, piece_bytes: int) -> list[Piece]:
+    """Pieces of about ``piece_bytes`` that each begin with the header.
+
+    A quote that never closes or a record longer than the header voids all the file's records, so such a file gives one
+    piece without a byte. Only one block is held at a time, however long a field is.
     """
-    if _is_broken(open_file):
-        yield 0, None
-        return
-    records = _records(open_file)
-    header, piece, before = next(records), io.StringIO(), 0
-    writer = csv.writer(piece)
-    writer.writerow(header)
-    for number, record in enumerate(records):
-        if number > before and piece.tell() >= PIECE_CHARACTERS:
-            yield before, piece.getvalue().encode()
-            piece.seek(0)
-            piece.truncate()
-            writer.writerow(header)
-            before = number
-        writer.writerow(record)
-    yield before, piece.getvalue().encode()
-
-
-def _records(open_file: Callable[[], BinaryIO], extra_lines: Sequence[str] = ()) -> Iterator[list[str]]:
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    with io.TextIOWrapper(open_file(), "utf-8-sig", errors="replace", newline="") as lines:
-        yield from filter(None, csv.reader(chain(lines, extra_lines)))
-
-
-def _is_broken(open_file: Callable[[], BinaryIO]) -> bool:
-    # An added line of two empty fields comes out as a record of its own only if no quote is open before it.
-    records = _records(open_file, extra_lines=[","])
-    try:
-        header, last = next(records), None
-        for record in records:
-            if last is not None and len(last) > len(header):
-                return True
-            last = record
-    except csv.Error:
-        return True
-    return last != ["", ""]
+    position = file.seek(len(codecs.BOM_UTF8) if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0)
+    pieces, unfinished, fitting, header_end, n_records = [], b"", None, 0, 0
+    for block in chain(iter(partial(file.read, piece_bytes), b""), [b"\n"]):
+        text, done = unfinished + block, 0
+        position += len(block)
+        if not fitting and (header := _RECORD.match(text)):
+            n_commas = len(_FIELDS.findall(b"," + header[1])) - 1
+            fitting = re.compile(rf"(?:[\r\n]*+{CLOSED_FIELD}(?:,{CLOSED_FIELD}){{0,{n_commas}}}+[\r\n])*+".encode())
+            done = header.end()
+            header_end = position - len(text) + done
+        if fitting:
+            first, done = done, fitting.match(text, done).end()
+            if _RECORD.match(text, done):
+                return [Piece(0, 0, 0, 0)]
+            if done > first:
+                lead = (header_end, pieces[-1].end) if pieces else (0, 0)
+                pieces.append(Piece(n_records, *lead, position - len(text) + done))
+                n_records += len(_RECORD.findall(text, first, done))
+        unfinished = _stand_in(text[done:].lstrip(b"\r\n"))
+    return [Piece(0, 0, 0, 0)] if unfinished else pieces or [Piece(0, 0, 0, header_end)]
+
+
+def _stand_in(unfinished: bytes) -> bytes:
+    """The shortest start of a record that has as many fields and stands as far into a quote."""
+    *earlier, last = _FIELDS.findall(b"," + unfinished)
+    quoted = _QUOTED.fullmatch(last)
+    return b"," * len(earlier) + (b'"' + quoted[1] if quoted else last and b"x")

@@ -1,149 +1,150 @@
-"""A folder tree as a table of files, and back."""
+"""A folder tree as a table of files, and back.
 
+Spark's own scans pass over empty files and all that lies below a name starting with ``_`` or ``.``, and they keep the
+listing in one process. Here executors list and read the tree, and the listing is a table.
+"""
+
+import os
 import posixpath
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.jvm import qualified
-from newsloom.session import batched_listing, defaults
-
-# By default a file stream ignores files a week older than its newest; here no file is too late.
-WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-# The largest file that becomes a single row.
-MAX_WHOLE_BYTES = 32 << 20
+from newsloom.operators.shaping import one_row, stack
+from newsloom.workspace import materialize
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = "file_path string, n_bytes bigint, is_folder boolean"
-_PIECES = "file_path string, file_name string, n_bytes bigint, offset bigint, content binary"
-# Names that Spark's scans take as hidden or cannot open.
-_ODD_NAME = r"(^|/)[_.]|\._COPYING_|:"
+FILES = "file_path string, file_name string, n_bytes bigint, landed_at timestamp_ntz"
+PIECE_BYTES = 4 << 20
+TASK_BYTES = 64 << 20
+# A task lists this many of the folders that it finds, and leaves the others to be shared out.
+FOLDERS_AHEAD = 2000
 
+_FOLDERS_PER_TASK = 10_000
+_SPAN = ("offset", "header_bytes", "start", "end")
 _Batches = Iterator[pa.RecordBatch]
-Cutter = Callable[[Callable[[], pa.NativeFile]], Iterator[tuple[int, bytes | None]]]
+Cutter = Callable[[pa.NativeFile, int], Sequence[tuple[int, int, int, int]]]
 
 
-def scan_tree(spark: SparkSession, root: str, wanted: Column, cut: Cutter, list_others: bool = False) -> DataFrame:
-    """The files below ``root`` whose name is ``wanted``, as ``(file_path, file_name, n_bytes, offset, content)``.
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as a stored table of ``FILES``; ``landed_at`` is its modification time in UTC.
 
-    Spark's own scan reads most of them, each as one row with ``offset`` 0. It misses empty and oddly named files and
-    cannot hold huge ones, so the executors walk the tree for those; ``cut`` is given a way to open one and yields its
-    ``(offset, content)`` pieces. ``list_others`` adds the files that are not wanted, without opening them.
+    The tree is listed once, level by level. The folders that one step leaves are spread over all tasks of the next.
     """
-    root = qualified(spark, root)
-    with defaults(spark, batched_listing(spark)):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    is_ordinary = wanted & F.col("n_bytes").between(1, MAX_WHOLE_BYTES) & ~F.col("file_path").rlike(_ODD_NAME)
-    rest = _walk(spark, root).where(~is_ordinary & (wanted | F.lit(list_others))).withColumn("wanted", wanted)
-    tasks = spark.sparkContext.defaultParallelism
-    pieces = rest.repartition(tasks, "file_path").mapInArrow(partial(_read_pieces, root, cut), _PIECES)
-    return _describe(files, root).where(is_ordinary).drop("landed_at").unionByName(pieces)
-
-
-def watch_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files that appear below ``root`` as a stream, each whole; ``landed_at`` is their modification time.
-
-    Writers can hide an unfinished file from the stream by starting its name with ``_`` or ``.``.
+    list_folders = partial(_list_folders, qualified(spark, root), FOLDERS_AHEAD)
+    folders, steps = one_row(spark, {"file_path": ""}, "file_path string"), []
+    while folders is not None:
+        left = Observation()
+        entries = folders.mapInArrow(list_folders, FILES).observe(left, F.count_if(F.isnull("n_bytes")).alias("n"))
+        steps.append(materialize(entries, "listing"))
+        tasks = max(spark.sparkContext.defaultParallelism, left.get["n"] // _FOLDERS_PER_TASK)
+        folders = steps[-1].where(F.isnull("n_bytes")).repartition(tasks, "file_path") if left.get["n"] else None
+    return stack(*steps).dropna(subset="n_bytes")
+
+
+def read_pieces(files: DataFrame, root: str, cut: Cutter) -> DataFrame:
+    """The stored ``files`` of a listing, once for each of their pieces, with its ``offset`` and ``content``.
+
+    ``cut`` says where the pieces of a file above ``PIECE_BYTES`` lie; any other file is one piece. The number of tasks
+    follows the bytes, and the pieces of one file go to many of them.
     """
+    spark = files.sparkSession
     root = qualified(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _describe(reader.options(**WATCH_OPTIONS).load(root), root)
+    n_bytes, largest = files.agg(F.sum("n_bytes"), F.max("n_bytes")).fillna(0).first()
+    tasks = max(n_bytes // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    whole = dict.fromkeys(_SPAN, F.lit(0).cast("bigint")) | {"end": F.col("n_bytes")}
+    spans = files.withColumns(whole)
+    if largest > PIECE_BYTES:
+        spans = spans.repartition(tasks, "file_path").mapInArrow(partial(_cut, root, cut, PIECE_BYTES), spans.schema)
+    schema = spans.withColumn("content", F.lit(None).cast("binary")).schema
+    return spans.repartition(tasks, "file_path", "start").mapInArrow(partial(_read, root), schema).drop(*_SPAN[1:])
 
 
 def unpack_tree(files: DataFrame, root: str) -> None:
     """Write each ``(file_path, content)`` row as a UTF-8 file below ``root``, on the executors.
 
-    A task that runs again writes the same bytes to the same paths.
+    On a mounted file system, a ``landed_at`` becomes the file's modification time. A task that runs again writes the
+    same bytes to the same paths.
     """
     root = qualified(files.sparkSession, root)
     file_system, base = arrow_location(root)
     file_system.create_dir(base)
-    rows = files.select("file_path", F.col("content").cast("binary"))
+    landed_at = (F.col("landed_at") if "landed_at" in files.columns else F.lit(None)).cast("timestamp_ntz")
+    rows = files.select("file_path", F.col("content").cast("binary"), landed_at.alias("landed_at"))
     rows.mapInArrow(partial(_write_files, root), "file_path string").write.format("noop").mode("append").save()
 
 
-def _describe(binary_files: DataFrame, root: str) -> DataFrame:
-    # Tests on a path taken from the file metadata prune the listing, so other files are never opened.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return binary_files.select(
-        F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("length").alias("n_bytes"),
-        F.lit(0).cast("bigint").alias("offset"),
-        "content",
-    )
-
-
-def _walk(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_path, file_name, n_bytes)`` of all files; the entries at the top are shared out among the tasks."""
-    top = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, root), _LISTING)
-    files = top.repartition(spark.sparkContext.defaultParallelism).mapInArrow(partial(_list_below, root), _LISTING)
-    return files.select("file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "n_bytes")
-
-
-def arrow_location(root: str) -> tuple[arrow_fs.FileSystem, str]:
+def arrow_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path."""
-    scheme, _, rest = root.partition(":")
+    scheme, _, rest = location.partition(":")
     if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
+        return arrow_fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
     host, _, path = rest.lstrip("/").partition("/")
     file_system, base = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
     return file_system, posixpath.join(base, path).rstrip("/")
 
 
-def _entries(infos: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "file_path": pa.array([info.path[len(base) + 1 :] for info in infos], pa.string()),
-            "n_bytes": pa.array([info.size for info in infos], pa.int64()),
-            "is_folder": pa.array([info.type == arrow_fs.FileType.Directory for info in infos], pa.bool_()),
-        }
-    )
-
-
-def _list_top(root: str, batches: _Batches) -> _Batches:
+def _list_folders(root: str, ahead: int, batches: _Batches) -> _Batches:
+    """The files in the given folders and in up to ``ahead`` below them. A folder that is left has no ``n_bytes``."""
     file_system, base = arrow_location(root)
-    for _ in batches:
-        yield _entries(file_system.get_file_info(arrow_fs.FileSelector(base)), base)
-
-
-def _list_below(root: str, batches: _Batches) -> _Batches:
+    kinds = {"file_path": pa.string(), "file_name": pa.string(), "n_bytes": pa.int64(), "landed_at": pa.timestamp("us")}
+    for batch in batches:
+        waiting, found = deque(posixpath.join(base, path) for path in batch["file_path"].to_pylist()), []
+        while waiting:
+            for info in file_system.get_file_info(arrow_fs.FileSelector(waiting.popleft().rstrip("/"))):
+                is_folder = info.type == arrow_fs.FileType.Directory
+                if is_folder and ahead:
+                    waiting.append(info.path)
+                    ahead -= 1
+                elif is_folder or info.is_file:
+                    size, landed_at = (None, None) if is_folder else (info.size, (info.mtime_ns or 0) // 1000)
+                    found.append(dict(zip(kinds, (info.path[len(base) + 1 :], info.base_name, size, landed_at))))
+            if not waiting or len(found) >= _FOLDERS_PER_TASK:
+                yield pa.RecordBatch.from_pylist(found, pa.schema(kinds))
+                found = []
+
+
+def _cut(root: str, cut: Cutter, piece_bytes: int, batches: _Batches) -> _Batches:
     file_system, base = arrow_location(root)
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        path = f"{base}/{entry['file_path']}"
-        infos = file_system.get_file_info(arrow_fs.FileSelector(path, recursive=True) if entry["is_folder"] else [path])
-        yield _entries([info for info in infos if info.is_file], base)
+    for batch in batches:
+        is_large = batch["n_bytes"].to_numpy() > piece_bytes
+        yield batch.filter(~is_large)
+        for entry in batch.filter(is_large).to_pylist():
+            with file_system.open_input_file(f"{base}/{entry['file_path']}") as file:
+                spans = [entry | dict(zip(_SPAN, span)) for span in cut(file, piece_bytes)]
+            yield pa.RecordBatch.from_pylist(spans, batch.schema)
 
 
-def _read_pieces(root: str, cut: Cutter, batches: _Batches) -> _Batches:
+def _read(root: str, batches: _Batches) -> _Batches:
     file_system, base = arrow_location(root)
-
-    def with_piece(files: pa.RecordBatch, offset: int, content: bytes | None) -> pa.RecordBatch:
-        files = files.drop_columns("wanted").append_column("offset", pa.repeat(offset, len(files)))
-        return files.append_column("content", pa.array([content] * len(files), pa.binary()))
-
     for batch in batches:
-        yield with_piece(batch.filter(pc.invert(batch["wanted"])), 0, None)
-        wanted = batch.filter(batch["wanted"])
-        for row, path in enumerate(wanted["file_path"].to_pylist()):
-            for piece in cut(partial(file_system.open_input_file, f"{base}/{path}")):
-                yield with_piece(wanted.slice(row, 1), *piece)
+        contents, held = [], 0
+        for done, span in enumerate(batch.select(["file_path", *_SPAN]).to_pylist(), 1):
+            with file_system.open_input_file(f"{base}/{span['file_path']}") as file:
+                header = file.read(span["header_bytes"])
+                contents.append(header + file.read_at(span["end"] - span["start"], span["start"]))
+            held += len(contents[-1])
+            if held >= PIECE_BYTES or done == len(batch):
+                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
 
 
 def _write_files(root: str, batches: _Batches) -> _Batches:
     file_system, base = arrow_location(root)
     for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+        times = batch["landed_at"].cast(pa.int64()).to_pylist()
+        for path, content, micros in zip(batch["file_path"].to_pylist(), batch["content"], times):
             target = posixpath.normpath(posixpath.join(base, path))
             if not target.startswith(f"{base}/"):
                 raise ValueError(f"The path {path!r} leads out of the tree")
             file_system.create_dir(posixpath.dirname(target))
             with file_system.open_output_stream(target, compression=None) as sink:
                 sink.write(content.as_buffer())
+            if micros is not None and isinstance(file_system, arrow_fs.LocalFileSystem):
+                os.utime(target, ns=(micros * 1000, micros * 1000))
         yield batch.select(["file_path"])

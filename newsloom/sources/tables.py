@@ -1,6 +1,7 @@
 """The tables of a data folder, each stored as ``<name>.parquet``, and the writer for result tables."""
 
 from dataclasses import fields
+from datetime import date
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,6 +10,7 @@ from newsloom import lexicons, schema
 from newsloom.functions.keywords import Lexicon, RuleBook
 from newsloom.jvm import has_data, scan_bytes
 from newsloom.operators.shaping import collect_bounded
+from newsloom.sources.dated import MONTH, between_days
 
 # Article tables are absent here: their columns vary, and jobs adapt to the ones they find.
 _SCHEMAS = {
@@ -42,12 +44,19 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return _find_table(spark, data_dir, name) is not None
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table, or raise ``FileNotFoundError``."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Scan a table, or raise ``FileNotFoundError``.
+
+    A caller that will keep only the days ``start`` to ``end`` names them here too. If the table is laid out by month,
+    other months then stay unread.
+    """
     path = _find_table(spark, data_dir, name)
     if path is None:
         raise FileNotFoundError(f"No table at {data_dir}/{name}.parquet")
-    return (spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read).parquet(path)
+    table = (spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read).parquet(path)
+    return between_days(table, start, end) if MONTH in table.columns else table
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,17 +5,16 @@ and adds nothing.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.functions.keywords import Lexicon
-from newsloom.schema import ARRIVAL, CANONICAL_COLUMNS
 from newsloom.sources.archive import Archive
-from newsloom.sources.landing import listed_records
+from newsloom.sources.landing import FILE_ORDER, listed_records
 from newsloom.sources.responses import parse_newsapi
+from newsloom.workspace import temporary_tables
 
 
 def _into_archive(
@@ -40,8 +39,13 @@ def ingest_newsapi(responses: DataFrame, countries: Lexicon, path: str, checkpoi
 
 
 def merge_feed_files(
-    files: DataFrame, path: str, checkpoint: str, file_order: Sequence[str] = ("landed_at", "file_path")
+    files: DataFrame, root: str, path: str, checkpoint: str, file_order: Sequence[str] = ("landed_at", "file_path")
 ) -> DataStreamWriter:
-    """Store the records of the listed exports among the ``files`` of ``watch_tree``; unusable ones are passed over."""
-    records = listed_records(files).select(F.struct(*file_order, "record_no").alias(ARRIVAL), *CANONICAL_COLUMNS)
-    return _into_archive(records, path, checkpoint, partial(Archive.merge, keep_order=False))
+    """Store the records of the listed exports among the watched ``files`` of ``root``, passing over unusable ones."""
+
+    def merge(archive: Archive, landed: DataFrame) -> None:
+        with temporary_tables(archive.spark):
+            records = listed_records(landed, root, F.struct(*file_order, "record_no"))
+            archive.merge(records, keep_order=False, order=FILE_ORDER)
+
+    return _into_archive(files, path, checkpoint, merge)

@@ -1,12 +1,13 @@
-"""Streams that keep a small table of totals current.
+"""Streams that keep a table of totals current.
 
-The totals live in Spark's state store, and each micro-batch replaces the table with them, so a restart neither loses
-nor doubles a row.
+The totals live in Spark's state store. Each micro-batch appends those that changed under its number, and
+``read_totals`` takes the latest of each key. Nothing is ever deleted, so a stream that stops while publishing leaves
+the table readable, and a micro-batch that runs again only repeats itself.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,11 +23,21 @@ from newsloom.schema import ARRIVAL, UNKNOWN
 URL_SALTS = 64
 
 
-def _publish(totals: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    def replace(table: DataFrame, _: int) -> None:
-        table.write.mode("overwrite").parquet(path)
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The latest totals of every key that a stream has published at ``path``."""
+    latest = spark.read.parquet(path).groupBy("key").agg(F.max_by("totals", "batch").alias("totals"))
+    return latest.select("key.*", "totals.*")
 
-    return totals.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+
+def publish_totals(totals: DataFrame, keys: Sequence[str], path: str, checkpoint: str) -> DataStreamWriter:
+    """Keep a streaming aggregate, which has one row per ``keys``, at ``path``."""
+
+    def append(changed: DataFrame, batch: int) -> None:
+        figures = F.struct(*changed.drop(*keys).columns).alias("totals")
+        entries = changed.select(F.struct(*keys).alias("key"), figures, F.lit(batch).cast("bigint").alias("batch"))
+        entries.write.mode("append").parquet(path)
+
+    return totals.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
 def _count_with_urls(rows: DataFrame, keys: Sequence[str], faults: Mapping[str, Column]) -> DataFrame:
@@ -46,8 +57,9 @@ def daily_volume(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWrite
     """Keep the rows and distinct articles per feed and publication day; a late row counts on its own day."""
     dated = drop_invalid_dates(require_nonblank(rows, ["url"]))
     keyed = dated.withColumns({"source_system": strip_or("source_system", UNKNOWN), "date": day_of("published_at")})
-    totals = _count_with_urls(keyed, ["source_system", "date"], {})
-    return _publish(totals.withColumnRenamed("n_urls", "n_articles"), path, checkpoint)
+    keys = ["source_system", "date"]
+    totals = _count_with_urls(keyed, keys, {})
+    return publish_totals(totals.withColumnRenamed("n_urls", "n_articles"), keys, path, checkpoint)
 
 
 def quality_counters(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -60,10 +72,11 @@ def quality_counters(rows: DataFrame, path: str, checkpoint: str) -> DataStreamW
     duplicates = F.col("n_rows") - F.col("n_urls")
     totals = _count_with_urls(rows, ["batch_id"], faults).withColumn("duplicate_urls", duplicates)
     columns = ["batch_id", "n_rows", "null_urls", "duplicate_urls", "empty_titles", "invalid_dates"]
-    return _publish(totals.select(columns), path, checkpoint)
+    return publish_totals(totals.select(columns), ["batch_id"], path, checkpoint)
 
 
 def tagged_counts(articles: DataFrame, rules: RuleBook, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep the number of dated articles and the latest publication per keyword category and effective country."""
-    tags = enrich_articles(articles, rules).groupBy("category", "country_for_ml")
-    return _publish(tags.agg(F.count("*").alias("n"), F.max("published_at").alias("last_published")), path, checkpoint)
+    keys = ["category", "country_for_ml"]
+    figures = [F.count("*").alias("n"), F.max("published_at").alias("last_published")]
+    return publish_totals(enrich_articles(articles, rules).groupBy(keys).agg(*figures), keys, path, checkpoint)

@@ -5,7 +5,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.jvm import has_data
 from newsloom.session import STATE_ON_DISK, batched_listing, defaults
-from newsloom.sources.file_tree import WATCH_OPTIONS
+from newsloom.sources.file_tree import FILES, list_tree
+from newsloom.workspace import temporary_tables
+
+# By default a file stream ignores files a week older than its newest; here no file is too late.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def watch_table(spark: SparkSession, inbox: str, schema: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
@@ -20,9 +24,23 @@ def watch_table(spark: SparkSession, inbox: str, schema: str, max_bytes_per_trig
     return reader.parquet(inbox)
 
 
-def has_started(spark: SparkSession, checkpoint: str) -> bool:
-    """Whether a stream has ever run with this ``checkpoint``."""
-    return has_data(spark, checkpoint)
+def announce_files(spark: SparkSession, root: str, log: str) -> None:
+    """Add the files below ``root`` that are not yet in it to the table ``log``, whatever their folders are called.
+
+    A file counts once, as it is then; writers should give it its name only when it is complete.
+    """
+    with temporary_tables(spark):
+        known = spark.read.schema(FILES).parquet(*([log] if has_data(spark, log) else []))
+        list_tree(spark, root).join(known, "file_path", "left_anti").write.mode("append").parquet(log)
+
+
+def watch_tree(spark: SparkSession, root: str, log: str) -> DataFrame:
+    """The listing of ``root`` as a stream of the files announced in ``log``, those that are there now included.
+
+    While the stream runs, each call of ``announce_files`` feeds it the files that have landed since.
+    """
+    announce_files(spark, root, log)
+    return watch_table(spark, log, FILES)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:

@@ -13,35 +13,40 @@ from pyspark.sql.streaming import DataStreamWriter
 from newsloom import schema
 from newsloom.jvm import has_data
 from newsloom.plans.models import text_experiment
-from newsloom.sources.archive import open_archive
-from newsloom.sources.file_tree import watch_tree
+from newsloom.sources.archive import Archive, open_archive
 from newsloom.sources.tables import read_rule_book
 from newsloom.streaming import archiving, counters, scoring
-from newsloom.streaming.inbox import catch_up, has_started, watch_table
+from newsloom.streaming.inbox import catch_up, watch_table, watch_tree
 
 
-def _update(spark: SparkSession, out_dir: str, name: str, stream: Callable[[str, str], DataStreamWriter]) -> DataFrame:
+def _update(
+    spark: SparkSession,
+    out_dir: str,
+    name: str,
+    stream: Callable[[str, str], DataStreamWriter],
+    read: Callable[[SparkSession, str], DataFrame] = counters.read_totals,
+) -> DataFrame:
     """The table ``name`` once ``stream`` has caught up. Until something arrives, it has neither rows nor columns."""
     path = f"{out_dir}/{name}"
-    catch_up(spark, stream(path, _checkpoint(out_dir, name)))
-    return spark.read.parquet(path, mergeSchema=True) if has_data(spark, path) else spark.range(0).select()
+    catch_up(spark, stream(path, f"{out_dir}/checkpoints/{name}"))
+    return read(spark, path) if has_data(spark, path) else spark.range(0).select()
 
 
-def _checkpoint(out_dir: str, name: str) -> str:
-    return f"{out_dir}/checkpoints/{name}"
+def _read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return Archive(spark, path).read()
 
 
 def update_articles(spark: SparkSession, data_dir: str, out_dir: str, *, inbox: str | None = None) -> DataFrame:
     """Add arriving feed rows to an article table that holds each URL once for ever."""
     rows = watch_table(spark, inbox or f"{data_dir}/inbox/raw_articles", schema.RAW_ARTICLES)
-    return _update(spark, out_dir, "arrived_articles", partial(archiving.merge_articles, rows))
+    return _update(spark, out_dir, "arrived_articles", partial(archiving.merge_articles, rows), _read_archive)
 
 
 def update_newsapi_articles(spark: SparkSession, data_dir: str, out_dir: str, *, inbox: str | None = None) -> DataFrame:
     """Add the articles of arriving NewsAPI polls to a table, with fallback and without storing a URL twice."""
     responses = watch_table(spark, inbox or f"{data_dir}/inbox/newsapi_responses", schema.NEWSAPI_RESPONSES)
     stream = partial(archiving.ingest_newsapi, responses, read_rule_book(spark, data_dir).feed_country)
-    return _update(spark, out_dir, "polled_articles", stream)
+    return _update(spark, out_dir, "polled_articles", stream, _read_archive)
 
 
 def update_archive_from_files(
@@ -51,11 +56,12 @@ def update_archive_from_files(
 
     Files count in the order of their modification times, or of their paths alone with ``by_path``.
     """
-    if not has_started(spark, _checkpoint(out_dir, "archive")):
-        open_archive(spark, data_dir, f"{out_dir}/archive")
-    files = watch_tree(spark, inbox or f"{data_dir}/landing")
+    open_archive(spark, data_dir, f"{out_dir}/archive")
+    root = inbox or f"{data_dir}/landing"
+    files = watch_tree(spark, root, f"{out_dir}/landed_files")
     file_order = ["file_path"] if by_path else ["landed_at", "file_path"]
-    return _update(spark, out_dir, "archive", partial(archiving.merge_feed_files, files, file_order=file_order))
+    stream = partial(archiving.merge_feed_files, files, root, file_order=file_order)
+    return _update(spark, out_dir, "archive", stream, _read_archive)
 
 
 def update_daily_volume(spark: SparkSession, data_dir: str, out_dir: str, *, inbox: str | None = None) -> DataFrame:
@@ -84,4 +90,4 @@ def update_text_scores(spark: SparkSession, data_dir: str, out_dir: str, *, inbo
     )
     texts = watch_table(spark, inbox or f"{data_dir}/inbox/new_texts", schema.NEW_TEXTS)
     stream = partial(scoring.score_texts, texts, model, read_rule_book(spark, data_dir).category)
-    return _update(spark, out_dir, "text_scores", stream)
+    return _update(spark, out_dir, "text_scores", stream, lambda session, path: session.read.parquet(path))

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jvm import locate
+from newsloom.jvm import locate, release_shuffles
 
 T = TypeVar("T")
 
@@ -74,10 +74,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], name: str) -> DataFrame:
-    """Materialize what ``steps`` return, and free the tables that they made on the way."""
+    """Materialize what ``steps`` return, and free the tables and shuffle files that they made on the way."""
     path = scratch_folder(spark, name)
     with temporary_tables(spark):
-        return _store(steps(), path)
+        stored = _store(steps(), path)
+    release_shuffles(spark)
+    return stored
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:

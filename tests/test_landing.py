@@ -5,13 +5,14 @@ import io
 import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from newsloom.functions.csv_text import NULL_TOKENS
 from newsloom.plans import exports
 from newsloom.schema import STORED_ARTICLES
-from newsloom.session import defaults
 from newsloom.sources import csv_pieces, file_tree, landing
+from newsloom.sources.archive import Archive
 from newsloom.sources.file_tree import unpack_tree
 from newsloom.sources.text_files import read_csv
 from tests.support import csv_records, rows, store, table, values, write_tree
@@ -44,8 +45,7 @@ VERDICTS = {
 def any_size(request, monkeypatch):
     """Run a test once as it is, and once as if every file were huge."""
     if request.param == "in pieces":
-        monkeypatch.setattr(file_tree, "MAX_WHOLE_BYTES", 0)
-        monkeypatch.setattr(csv_pieces, "PIECE_CHARACTERS", 20)
+        monkeypatch.setattr(file_tree, "PIECE_BYTES", 7)
 
 
 def test_every_file_gets_a_verdict(spark, tmp_path, any_size):
@@ -56,10 +56,34 @@ def test_every_file_gets_a_verdict(spark, tmp_path, any_size):
     assert rows(landing.export_layouts(spark, root), "header", "n_files", "n_records") == [("title,url", 7, 10)]
 
 
-def test_files_that_are_no_input_stay_unopened(spark, tmp_path):
+def test_files_that_are_no_input_stay_unopened(spark, tmp_path, monkeypatch):
     root = write_tree(tmp_path, {"good.csv": GOOD, "combined_news.csv": GOOD * 9, "notes.txt": GOOD * 9})
-    with defaults(spark, {"spark.sql.sources.binaryFile.maxLength": str(len(GOOD))}):
-        assert values(landing.audit_input_files(spark, root), "status") == ["ignored", "ok", "old_output"]
+    monkeypatch.setattr(file_tree, "PIECE_BYTES", len(GOOD))
+    monkeypatch.setattr(landing, "cut_csv", None)
+    assert values(landing.audit_input_files(spark, root), "status") == ["ignored", "ok", "old_output"]
+
+
+def test_a_tree_with_one_top_folder_is_listed_by_many_tasks(spark, tmp_path, monkeypatch):
+    paths = sorted(f"top/{month}/{day}/x.csv" for month in range(30) for day in range(2))
+    monkeypatch.setattr(file_tree, "FOLDERS_AHEAD", 1)
+    listing = file_tree.list_tree(spark, write_tree(tmp_path, dict.fromkeys(paths, "")))
+    assert values(listing, "file_path") == paths
+    by_task = [pq.read_table(file)["n_bytes"].drop_null().length() for file in listing.inputFiles()]
+    assert spark.sparkContext.defaultParallelism == 1 or max(by_task) < 0.7 * len(paths)
+
+
+def test_cuts_at_any_block_size_fall_between_the_records_of_pythons_csv_reader():
+    chance = random.Random(6)
+    for _ in range(4000):
+        text = "".join(chance.choices(["a", "é", ",", '"', '""', "\n", "\r\n"], k=chance.randrange(25)))
+        data, records = chance.choice([b"", "\ufeff".encode()]) + text.encode(), csv_records(text)
+        is_whole = records and max(map(len, records)) == len(records[0]) and csv_records(f"{text}\n,")[-1] == ["", ""]
+        found = []
+        for offset, header_bytes, start, end in csv_pieces.cut_csv(io.BytesIO(data), chance.randint(1, 9)):
+            piece = csv_records((data[:header_bytes] + data[start:end]).decode("utf-8-sig"))
+            assert (piece[:1], offset) == (records[:1] if is_whole else [], len(found))
+            found += piece[1:]
+        assert found == (records[1:] if is_whole else [])
 
 
 def test_records_agree_with_pythons_csv_reader(spark, tmp_path, any_size):
@@ -138,6 +162,20 @@ def test_listed_exports_merge_by_folder_and_then_by_the_list(spark, tmp_path):
     assert values(read_csv(spark, f"{tmp_path}/out/rows_by_source"), "source_system") == [None, "GDELT", "NewsAPI"]
 
 
+def test_columns_that_no_schema_knows_are_kept_by_every_later_merge(spark, tmp_path):
+    data_dir = store(tmp_path, "stored_articles", STORED_ARTICLES, [dict(article_id=1, url="stored")])
+    files = {"a.csv": "url,status,ingest_seq,a.b `c`\nu,new,N/A,x\n", "b.csv": "url,loser\nstored,y\n"}
+    write_tree(tmp_path / "landing", files | {"c.csv": 'never\n"'})
+    for _ in range(2):
+        merged = exports.merge_new_columns(spark, data_dir, f"{tmp_path}/out")
+    expected = [("stored", 19, [], []), ("u", 19, ["a.b `c`", "status"], ["x", "new"])]
+    assert rows(merged, "url", "n_columns", "new_columns", "new_values") == expected
+    write_tree(tmp_path / "landing", {"processed_news.csv": "url,mood\nv,calm\n"})
+    exports.merge_listed_feeds(spark, data_dir, f"{tmp_path}/out")
+    later = Archive(spark, f"{tmp_path}/out/archive").read()
+    assert rows(later, "url", "status", "mood") == [("stored", None, None), ("u", "new", None), ("v", None, "calm")]
+
+
 def test_unpacking_writes_exact_bytes_and_stays_inside_the_tree(spark, tmp_path):
     schema = "file_path string, content string"
     unpack_tree(table(spark, schema, [("a b/x.csv.gz", "\ufeffé\r\n")]), str(tmp_path / "tree"))

@@ -1,15 +1,18 @@
 import itertools
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from newsloom.operators import dedup, merging
 from newsloom.operators.ranking import running_total
-from newsloom.plans import merges
+from newsloom.plans import merges, serving
 from newsloom.schema import RAW_ARTICLES, STORED_ARTICLES
-from newsloom.sources.archive import Archive
+from newsloom.sources.archive import Archive, open_archive
+from newsloom.sources.dated import write_by_month
+from newsloom.sources.tables import read_table
+from newsloom.sources.text_files import read_csv
 from tests.support import rows, store, table, values
 
 FEED = "ingest_seq bigint, url string, title string, source_system string"
@@ -65,9 +68,9 @@ def test_either_side_may_be_absent_but_not_both(spark):
         merging.merge_incremental(None, None)
 
 
-@pytest.mark.parametrize("shuffle_limit", [0, 1 << 30])
-def test_an_archive_widens_and_keeps_each_url_once(spark, tmp_path, shuffle_limit):
-    archive = Archive(spark, str(tmp_path / "archive"), shuffle_limit)
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_an_archive_widens_and_keeps_each_url_once(spark, tmp_path, buckets):
+    archive = Archive(spark, str(tmp_path / "archive"), buckets)
     archive.merge(table(spark, "ingest_seq bigint, url string", [(1, "u"), (2, None)]))
     second = table(spark, FEED, [(3, "u", "x", "X"), (4, None, "x", "X"), (5, "v", "new", "X"), (6, "v", "x", "X")])
     for _ in range(2):
@@ -95,7 +98,72 @@ def test_the_job_starts_fresh_or_from_stored_articles_and_can_be_rerun(spark, tm
     for _ in range(2):
         merged = merges.merge_incremental(spark, data_dir, str(tmp_path / "out"))
     assert rows(merged, "url", "article_id", "ingest_seq") == [("u", 7, None), ("v", None, 2)]
-    assert all(pq.read_schema(file).names == merged.columns for file in tmp_path.glob("out/archive/part-*"))
+    [delivered] = tmp_path.glob("out/archive/_delivery=2/*/part-*")
+    assert pq.read_schema(delivered).names == merged.columns == sorted(merged.columns)
+
+
+def test_a_later_merge_reads_no_seed_and_shuffles_only_the_delivery(spark, tmp_path, monkeypatch, capsys):
+    store(tmp_path, "stored_articles", STORED_ARTICLES, [dict(article_id=7, url="u")])
+    data_dir = store(tmp_path, "raw_articles", RAW_ARTICLES, [dict(ingest_seq=1, url="v")])
+    merges.merge_incremental(spark, data_dir, f"{tmp_path}/out")
+    serving.load_article_store(spark, data_dir, f"{tmp_path}/out")
+    (tmp_path / "stored_articles.parquet").write_text("made unreadable for the test")
+    store(tmp_path, "raw_articles", RAW_ARTICLES, [dict(ingest_seq=at, url=url) for at, url in enumerate("uvw", 2)])
+
+    def explain_and_write(articles, *where, **how):
+        articles.explain()
+        write_by_month(articles, *where, **how)
+
+    monkeypatch.setattr("newsloom.sources.archive.write_by_month", explain_and_write)
+    merged = merges.merge_incremental(spark, data_dir, f"{tmp_path}/out")
+    assert rows(merged, "url", "ingest_seq") == [("u", None), ("v", 1), ("w", 4)]
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Bucketed: true")) == (1, 2, 1)
+    assert values(serving.load_article_store(spark, data_dir, f"{tmp_path}/out"), "url") == ["u", "v", "w"]
+
+
+def test_an_interrupted_seeding_is_completed(spark, tmp_path, monkeypatch):
+    data_dir = store(tmp_path, "stored_articles", STORED_ARTICLES, [dict(article_id=n, url=str(n)) for n in range(4)])
+
+    def write_half(articles, *where, **how):
+        write_by_month(articles.where("article_id < 2"), *where, **how)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("newsloom.sources.archive.write_by_month", write_half)
+        open_archive(spark, data_dir, f"{tmp_path}/archive")
+    assert values(open_archive(spark, data_dir, f"{tmp_path}/archive").read(), "article_id") == [0, 1, 2, 3]
+
+
+def test_without_urls_the_archive_knows_articles_by_their_content(spark, tmp_path):
+    noon = datetime(2026, 1, 5, 12)
+    stored = [dict(article_id=number, url=str(number), title="a", published_at=noon) for number in (9, 8)]
+    contents = [("a", "2026-01-05T13:00:00+01:00"), ("a", "2026-01-05 12:00:00.000001"), ("", "junk"), (None, None)]
+    arrived = [dict(ingest_seq=at, title=title, published_at=time) for at, (title, time) in enumerate(contents * 2)]
+    store(tmp_path, "stored_articles", STORED_ARTICLES, stored)
+    data_dir = store(tmp_path, "raw_articles", RAW_ARTICLES, arrived)
+    for removed in ("6", "8"):
+        merged = merges.merge_without_url(spark, data_dir, f"{tmp_path}/out")
+        assert rows(merged, "article_id", "ingest_seq") == [(None, 1), (None, 2), (None, 3), (8, None)]
+        assert rows(read_csv(spark, f"{tmp_path}/out/duplicates_removed")) == [(removed,)]
+
+
+def test_a_date_request_reads_only_its_months_and_comes_newest_first(spark, tmp_path):
+    times = ["2026-02-28 23:59:59.9", "2026-03-01", "2026-04-23 23:59:59.9", "2026-04-24", None, "2026-04-02"]
+    arrived = [dict(ingest_seq=at, url=str(at), title=str(at), published_at=time) for at, time in enumerate(times)]
+    data_dir = store(tmp_path, "raw_articles", RAW_ARTICLES, arrived)
+    overview = merges.publish_dated_archive(spark, data_dir, f"{tmp_path}/o")
+    expected = [("2026-02", 1, 0), ("2026-03", 1, 1), ("2026-04", 3, 2), ("undated", 1, 0)]
+    assert rows(overview.where("table_name = 'archive'"), "month", "n_articles", "n_in_range") == expected
+    assert pq.read_table(sorted(tmp_path.glob("o/archive_request/part-*")))["url"].to_pylist() == ["2", "5", "1"]
+
+    days = date(2026, 3, 1), date(2026, 4, 23)
+    archive = Archive(spark, f"{tmp_path}/o/archive")
+    cleaned = read_table(spark, f"{tmp_path}/o", "stored_articles", *days)
+    for month in ("2026-02", "undated"):
+        for file in tmp_path.glob(f"o/**/_month={month}/part-*"):
+            file.write_text("made unreadable for the test")
+    assert values(archive.read(*days), "url") == values(cleaned, "url") == ["1", "2", "5"]
 
 
 def test_a_url_is_added_by_its_lowest_batch(spark):

@@ -6,11 +6,20 @@ from types import SimpleNamespace
 import pytest
 
 from newsloom.cli import find_jobs
+from newsloom.jvm import has_data
 from newsloom.operators import shaping
+from newsloom.operators.evaluation import confusion_matrix
 from newsloom.operators.merging import new_articles
 from newsloom.session import defaults
 from newsloom.sources.tables import read_table
-from newsloom.workspace import fresh_folder, shared_folder
+from newsloom.workspace import (
+    fresh_folder,
+    materialize,
+    materialize_steps,
+    shared_folder,
+    side_by_side,
+    temporary_tables,
+)
 
 JOBS = find_jobs()
 
@@ -18,7 +27,22 @@ JOBS = find_jobs()
 def final_plan(df, capsys) -> str:
     df.collect()
     df.explain()
-    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+    # The query and each subquery show their initial plan too, as a branch with all that is indented below it.
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", capsys.readouterr().out)
+
+
+def all_plans(spark, action) -> list[str]:
+    """The plans of all queries that ``action`` runs, those behind intermediate tables included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = latest()
+    action()
+    runs = [history.execution(number) for number in range(before + 1, latest() + 1)]
+    return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
 
 
 @pytest.mark.parametrize(
@@ -34,13 +58,14 @@ def final_plan(df, capsys) -> str:
         ("stratified_split", 1, 0),
         ("dedup_by_url", 1, 1),
         ("ngram_counts", 1, 1),
-        ("tfidf_weights", 1, 1),
+        ("tfidf_weights", 1, 0),
         ("forecast_volume_by_outlet", 1, 2),
         ("top_outlets_by_country", 1, 2),
-        ("rule_confusion_matrix", 1, 3),
+        ("rule_confusion_matrix", 1, 4),
         ("explore_dashboard", 1, 3),
         ("validation_report", 2, 4),
-        ("feed_overlap", 1, 5),
+        ("feed_overlap", 1, 8),
+        ("audit_newsapi_batches", 1, 5),
     ],
 )
 def test_scans_and_shuffles_of_the_returned_table(spark, data_dir, capsys, name, scans, shuffles):
@@ -50,6 +75,30 @@ def test_scans_and_shuffles_of_the_returned_table(spark, data_dir, capsys, name,
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "id_column"), [("sort_newest_first", "ingest_seq"), ("stratified_split", "article_id")]
+)
+def test_no_step_of_a_job_sends_rows_to_one_task(spark, data_dir, name, id_column):
+    for plan in all_plans(spark, lambda: JOBS[name](spark, data_dir).collect()):
+        gathered = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: SinglePartition", plan)
+        assert not any(id_column in columns for columns in gathered)
+
+
+@pytest.mark.parametrize("name", ["tfidf_weights", "top_ngrams_by_category"])
+def test_documents_are_weighed_without_being_shuffled(spark, data_dir, name):
+    plans = "".join(all_plans(spark, lambda: JOBS[name](spark, data_dir).collect()))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    assert shuffled and not any("article_id" in columns for columns in shuffled)
+
+
+def test_a_large_confusion_matrix_is_built_by_many_tasks(spark, capsys):
+    matrix = confusion_matrix(spark.range(3000).selectExpr("id AS actual", "id AS predicted", "1 AS n"))
+    totals = matrix.selectExpr("count(*)", "sum(n)")
+    spread = rf"Exchange hashpartitioning\(actual#\w+, {spark.sparkContext.defaultParallelism}\), REPARTITION_BY_NUM"
+    assert re.search(rf"Generate explode\(array_except.*{spread}", final_plan(totals, capsys), re.DOTALL)
+    assert tuple(totals.collect()[0]) == (3000 * 3000, 3000)
+
+
 def test_copies_are_reduced_before_the_shuffle(spark, data_dir, capsys):
     _, before_shuffle = final_plan(JOBS["dedup_by_url"](spark, data_dir), capsys).split("Exchange ")
     assert "partial_min_by" in before_shuffle
@@ -84,6 +133,21 @@ def test_a_bounded_collect_refuses_rather_than_cuts(spark):
         shaping.collect_bounded(spark.range(4), 3, "things")
 
 
+def test_a_block_frees_the_tables_made_in_it_and_no_others(spark):
+    def exists(stored) -> bool:
+        return has_data(spark, stored.inputFiles()[0])
+
+    def steps():
+        inner.extend(side_by_side(spark, lambda: materialize(earlier, "inner")))
+        return inner[0]
+
+    earlier, inner = materialize(spark.range(3), "earlier"), []
+    with temporary_tables(spark):
+        result = materialize_steps(spark, steps, "result")
+        assert result.count() == 3 and not exists(inner[0])
+    assert exists(earlier) and not exists(result)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert fresh_folder(spark, "a") != fresh_folder(spark, "a")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
