@@ -14,7 +14,9 @@ _BLOCKS = _HEADINGS | set(
 )
 # Elements without content, and those whose content a reader does not see as text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements whose end tag may be left out before a sibling.
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -38,14 +40,20 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass
 class Element:
-    """An element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it.
+
+    ``depth`` counts the block elements that it is or lies in, and ``boxes`` numbers the innermost two.
+    """
 
     tag: str
     parent: "Element | None" = None
     depth: int = 0
+    boxes: tuple[int, int] = (-1, -1)
     is_unseen: bool = False
     is_link: bool = False
     is_heading: bool = False
+    is_headline: bool = False
+    is_header: bool = False
     in_article: bool = False
     is_furniture: bool = False
     seems_furniture: bool = False
@@ -116,14 +124,16 @@ class _BlockParser(HTMLParser):
         for element in self._elements:
             # A form, or a box with a misleading name, may wrap the whole page.
             is_wrapper = element.holds_title and 2 * element.n_chars > self._page.n_chars
-            element.is_furniture |= element.parent.is_furniture or (element.seems_furniture and not is_wrapper)
-            if element.tag == "h1" and element.in_article and not element.parent.parent.is_furniture:
-                element.is_furniture = False
+            outer = element.parent
+            # An article's own header is furniture, but its headline is not.
+            if element.tag == "h1" and outer.is_header and outer.in_article:
+                outer = outer.parent
+            element.is_furniture |= outer.is_furniture or (element.seems_furniture and not is_wrapper)
         return self._blocks
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         outer, words = self._current, set()
-        if tag in _BLOCKS and attributes and tag not in ("html", "body"):
+        if attributes and tag in _BLOCKS and tag not in _HEADINGS and tag != "body":
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
             words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
         is_hidden = "hidden" in attributes or ("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
@@ -131,12 +141,15 @@ class _BlockParser(HTMLParser):
             tag,
             outer,
             depth=outer.depth + (tag in _BLOCKS),
+            boxes=(outer.boxes[1], len(self._elements)) if tag in _BLOCKS else outer.boxes,
             is_unseen=outer.is_unseen or tag in _UNSEEN or bool(is_hidden),
             is_link=outer.is_link or (tag == "a" and "href" in attributes),
             is_heading=outer.is_heading or tag in _HEADINGS,
-            in_article=outer.in_article or tag in _ARTICLE_TAGS or (tag not in _HEADINGS and bool(words & _ARTICLE_WORDS)),
+            is_headline=outer.is_headline or tag == "h1",
+            is_header=tag == "header" or "header" in words,
+            in_article=outer.in_article or tag in _ARTICLE_TAGS or bool(words & _ARTICLE_WORDS),
             is_furniture=tag in _FURNITURE_TAGS,
-            seems_furniture=tag == "form" or (tag not in _HEADINGS and bool(words & _FURNITURE_WORDS)),
+            seems_furniture=tag == "form" or bool(words & _FURNITURE_WORDS),
             holds_title=tag in ("h1", "main"),
         )
         self._elements.append(self._current)

@@ -6,9 +6,12 @@ Content from Web Corpora", 2011). Where the markup names furniture or the articl
 """
 
 import string
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
@@ -48,12 +51,12 @@ def extract_main_text(
 
 def judge_alone(block: Block, stop_words: Collection[str], rules: BlockRules) -> str:
     """The first pass: ``GOOD`` for running prose, ``BAD`` for furniture and links, otherwise ``AMBIGUOUS``."""
-    is_headline = block.element.is_heading and block.element.holds_title
-    if block.element.is_furniture or (block.link_density > rules.bad_link_density and not is_headline):
+    if block.element.is_furniture or (block.link_density > rules.bad_link_density and not block.element.is_headline):
         return BAD
     has_many_links = block.link_density > rules.good_link_density
     if len(block.text) < rules.good_length:
-        return BAD if not block.element.in_article and (has_many_links or "©" in block.text) else AMBIGUOUS
+        is_vouched_for = block.element.in_article or block.element.is_headline
+        return BAD if not is_vouched_for and (has_many_links or "©" in block.text) else AMBIGUOUS
     words = [word.strip(string.punctuation) for word in block.text.lower().split()]
     is_prose = sum(map(stop_words.__contains__, words)) >= rules.good_stop_density * len(words)
     return GOOD if is_prose and not has_many_links else AMBIGUOUS
@@ -77,14 +80,18 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
             other, shared = after[at]
             if labels[other] == GOOD or shared >= blocks[at].element.depth - 1:
                 return labels[other]
-        nearest = max(shared for _, shared in sides)
-        in_reach = (blocks[at].element.in_article or shared >= blocks[other].element.depth - 1 for other, shared in good)
-        return GOOD if any(in_reach) and good[0][1] == nearest else BAD
+        if not good:
+            return BAD
+        [(other, shared)] = good
+        in_reach = blocks[at].element.in_article or shared >= blocks[other].element.depth - 1
+        return GOOD if in_reach and shared == max(depth for _, depth in sides) else BAD
 
     return [inherited(at) if label == AMBIGUOUS else label for at, label in enumerate(labels)]
 
 
-def _nearest_decided(blocks: Sequence[Block], labels: Sequence[str], walk: range, step_depth) -> dict[int, tuple | None]:
+def _nearest_decided(
+    blocks: Sequence[Block], labels: Sequence[str], walk: range, step_depth: Callable[[int], int]
+) -> dict[int, tuple[int, int] | None]:
     """For each block, the last decided one on the ``walk`` to it and the depth that the two share."""
     nearest, last = {}, None
     for at in walk:
@@ -99,22 +106,44 @@ def _is_insert(block: Block) -> bool:
     return block.element.is_furniture and block.element.in_article
 
 
+def _article_blocks(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]:
+    """Of the blocks that are not bad, those in the part of the page that holds the article, as far as that shows.
+
+    A marked article is believed if it has the headline or prose, or if there is no prose anywhere. Otherwise the part
+    is the innermost element around the headline that has as much text as the blocks of any one container.
+    """
+    open_blocks = [at for at, label in enumerate(labels) if label != BAD]
+    marked = [at for at in open_blocks if blocks[at].element.in_article]
+    if marked and (GOOD not in labels or any(labels[at] == GOOD or blocks[at].element.is_headline for at in marked)):
+        return marked
+    headline = next((at for at in open_blocks if blocks[at].element.is_headline), None)
+    if headline is None:
+        return open_blocks
+
+    shared = {headline: blocks[headline].element.depth - 1}
+    for at in range(headline + 1, len(blocks)):
+        shared[at] = min(shared[at - 1], blocks[at].shared_depth)
+    for at in reversed(range(headline)):
+        shared[at] = min(shared[at + 1], blocks[at + 1].shared_depth)
+    by_container, by_depth = Counter(), Counter()
+    for at in open_blocks:
+        by_container[blocks[at].element.boxes[0]] += len(blocks[at].text)
+        by_depth[shared[at]] += len(blocks[at].text)
+    depths, needed = sorted(by_depth, reverse=True), max(by_container.values())
+    least = depths[bisect_left(list(accumulate(map(by_depth.get, depths))), needed)]
+    return [at for at in open_blocks if shared[at] >= least]
+
+
 def main_text(html: str, stop_words: Collection[str], rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = split_blocks(html)
-    labels = [judge_alone(block, stop_words, rules) for block in blocks]
-    open_blocks = [at for at, label in enumerate(labels) if label != BAD]
-    inside = [at for at in open_blocks if blocks[at].element.in_article]
-    # A marked article is believed if it has the headline or prose, or if there is no prose anywhere.
-    if inside and (GOOD not in labels or any(labels[at] == GOOD or blocks[at].element.tag == "h1" for at in inside)):
-        labels = [label if block.element.in_article else BAD for block, label in zip(blocks, labels)]
-        open_blocks = inside
-    if not open_blocks:
-        return ""
+    judged = [judge_alone(block, stop_words, rules) for block in blocks]
+    article = {at: judged[at] for at in _article_blocks(blocks, judged)}
     # A short note, a table or an unlisted language has no good block; its longest then stands in.
-    if GOOD not in labels:
-        labels[max(open_blocks, key=lambda at: len(blocks[at].text))] = GOOD
-    return " ".join(block.text for block, label in zip(blocks, inherit_labels(blocks, labels)) if label == GOOD)
+    if article and GOOD not in article.values():
+        article[max(article, key=lambda at: len(blocks[at].text))] = GOOD
+    labels = inherit_labels(blocks, [article.get(at, BAD) for at in range(len(blocks))])
+    return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
 def _extract(stop_words: Collection[str], rules: BlockRules, pages: pa.Array) -> pa.Array:
