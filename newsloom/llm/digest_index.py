@@ -55,12 +55,11 @@ class DigestIndex:
         new = groups.join(self.entries.read().hint("merge"), "digest", "left_anti")
         self.entries.append(new.selectExpr("digest", "best.doc_id AS keep_id", "best.text_key AS keep_key"))
 
-        is_stored = F.expr("best.doc_id <=> keep_id AND best.text_key = keep_key")
+        keep_row = "if(best.doc_id <=> keep_id AND best.text_key = keep_key, best.row, NULL) AS keep_row"
         settled = groups.join(self.entries.read().hint("merge"), "digest")
-        keepers = settled.select("digest", "keep_id", "group_size", F.when(is_stored, F.col("best.row")).alias("keep_row"))
-        return rows.join(materialize(keepers, "keepers"), "digest").selectExpr(
-            "doc_id", "keep_id", "group_size", "row <=> keep_row AS kept", "lower(hex(digest)) AS text_sha256", "text_key"
-        )
+        keepers = materialize(settled.selectExpr("digest", "keep_id", "group_size", keep_row), "keepers")
+        verdict = ["keep_id", "group_size", "row <=> keep_row AS kept", "lower(hex(digest)) AS text_sha256"]
+        return rows.join(keepers, "digest").selectExpr("doc_id", *verdict, "text_key")
 
     def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """A copy at ``path`` with one file per bucket, for when deliveries have piled up or the buckets outgrown."""

@@ -89,7 +89,8 @@ def sketch_from_text(fingerprint: ColumnOrName) -> Column:
 def fingerprint_documents(docs: DataFrame, sketches: BottomK = BottomK()) -> DataFrame:
     """Add the ``sketch`` of each row's ``text``, the same as a string in ``fingerprint``, and ``n_shingles``."""
     sketched = docs.withColumn("sketch", sketches.sketch(docs.sparkSession, "text"))
-    return sketched.withColumns({"fingerprint": sketch_to_text("sketch"), "n_shingles": sketches.distinct_count("sketch")})
+    derived = {"fingerprint": sketch_to_text("sketch"), "n_shingles": sketches.distinct_count("sketch")}
+    return sketched.withColumns(derived)
 
 
 def compare_versions(docs: DataFrame, versions: Sequence[str], sketches: BottomK = BottomK()) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Each operator as a job over a data folder's ``documents`` (doc_id, text, lang, source) or ``pages`` (page_id, url, html)."""
+"""Each operator as a job over a whole table of a data folder.
+
+The tables are ``documents`` (doc_id, text, lang, source) and ``pages`` (page_id, url, html).
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

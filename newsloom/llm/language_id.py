@@ -63,7 +63,7 @@ def train_language_model(docs: DataFrame, vocabulary: str = SENTENCE_PIECES, pas
     the expected uses of each piece over all segmentations. Without a labelled row, the model knows no language.
     """
     spark = docs.sparkSession
-    labelled = docs.select(F.col("lang").cast("string"), F.coalesce("text", F.lit("")).alias("text")).dropna(subset="lang")
+    labelled = docs.dropna(subset="lang").selectExpr("string(lang) AS lang", "coalesce(text, '') AS text")
     sizes = dict(sorted(collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")))
     is_word_part = regex.compile(r" ?[\p{L}\p{M}]*").fullmatch
     pieces = [p for p in scored_pieces(load_sentence_pieces(vocabulary)) if is_word_part(p) and p == p.lower()]
@@ -77,7 +77,8 @@ def train_language_model(docs: DataFrame, vocabulary: str = SENTENCE_PIECES, pas
         return model
     use_small_batches(spark)
     language = F.array_position(constant(model.languages, "array<string>"), F.col("lang")) - 1
-    words = labelled.select(language.alias("language"), "text").mapInArrow(_count_words, "language int, word string, n long")
+    texts = labelled.select(language.alias("language"), "text")
+    words = texts.mapInArrow(_count_words, "language int, word string, n long")
     with temporary_tables(spark):
         words = materialize(words.groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
         words = words.repartition(shuffle_partitions(spark), "word").sortWithinPartitions("language")

@@ -51,7 +51,7 @@ class Lattice:
         return self._sweep(self._from, self._to, self._to - self._initials[self._word], log_probs)
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
-        """Each state's log sum over the paths that lead to it; the states of one depth are done for all words at once."""
+        """Each state's log sum over the paths that lead to it, one depth at a time for all words at once."""
         sums = np.zeros((self._finals[-1] + 1, *log_probs.shape[1:]))
         order = np.lexsort((targets, depths))
         for edges in np.split(order, np.flatnonzero(np.diff(depths[order])) + 1):

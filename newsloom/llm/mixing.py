@@ -63,7 +63,7 @@ def capped_mixture(docs: DataFrame, cap: float = 0.1, resolution: int = 2000) ->
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: int = 42) -> DataFrame:
-    """Add ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix`` to each row of ``(doc_id, source)``.
+    """Add ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix`` to ``(doc_id, source)``.
 
     Each source is shuffled by a seeded hash of its ids and cut into blocks of ``block_size`` rows; its last block may
     be short. The mix ends at the first slot that its source cannot fill, so the rows ``in_mix`` hold the slots from 0

@@ -68,13 +68,15 @@ def viterbi_count(matcher: Automaton, text: str, unknown_score: float, byte_fall
     return counts[-1]
 
 
-def _count_batch(shared: Broadcast, texts: pa.Array, unknown_score: float, byte_fallback: bool, by_word: bool) -> pa.Array:
+def _count_batch(
+    shared: Broadcast, texts: pa.Array, unknown_score: float, byte_fallback: bool, by_word: bool
+) -> pa.Array:
     model, matcher, memory = shared.value
     normalized = pa.array([model.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()], pa.string())
     # If no piece reaches from a word into the space after it, every path passes there, and words count one by one.
     words = Words.cut(normalized, _word_starts if by_word else lambda _: [])
-    counts = words.values(lambda new: [viterbi_count(matcher, word, unknown_score, byte_fallback) for word in new], memory)
-    return pa.array(words.sums(np.array(counts, np.int64)))
+    count = partial(viterbi_count, matcher, unknown_score=unknown_score, byte_fallback=byte_fallback)
+    return pa.array(words.sums(words.values(partial(map, count), memory).astype(np.int64)))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

@@ -17,12 +17,14 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Bound Arrow batches by ``BATCH_BYTES`` unless the session has a bound of its own; a task needs many times that."""
+    """Bound Arrow batches by ``BATCH_BYTES`` unless the session has its own bound; a task needs many times that."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def over_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
+def over_texts(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str
+) -> Column:
     """``compute`` applied to batches of whole texts, null counting as empty."""
     use_small_batches(spark)
 
