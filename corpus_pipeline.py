@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources evenly, taking from none more than a tenth of the documents that came in.
+    """Interleave the sources evenly, weighing none as more than a tenth of the documents, until one runs out.
 
     Null and very small sources are mixed as one. Rows with a repeated or null id count like any other.
     """
