@@ -12,6 +12,7 @@ from newsloom.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_ROW_BYTES = 1 << 10
 
 
 def one_row(spark: SparkSession, values: Mapping[str, object], schema: str) -> DataFrame:
@@ -60,9 +61,15 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """The rows of ``df``, or ``None`` if it has too many rows or bytes to broadcast."""
-    rows = df.limit(max_rows + 1).toArrow()
-    return None if rows.num_rows > max_rows or rows.nbytes > MAX_BROADCAST_BYTES else rows
+    """The rows of ``df``, or ``None`` if it has too many rows or bytes to broadcast.
+
+    A row above ``MAX_BROADCAST_ROW_BYTES`` is fetched as null and settles the matter, so even the probe is bounded.
+    """
+    row = F.struct(*map(quoted, df.columns))
+    probe = df.limit(max_rows + 1).select(F.when(F.octet_length(F.to_json(row)) <= MAX_BROADCAST_ROW_BYTES, row))
+    rows = probe.toArrow()[0]
+    is_small = len(rows) <= max_rows and not rows.null_count and rows.nbytes <= MAX_BROADCAST_BYTES
+    return pa.Table.from_struct_array(rows.combine_chunks()) if is_small else None
 
 
 def small_copy(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:

@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from newsloom.cli import find_jobs
 from newsloom.jvm import has_data
@@ -31,18 +32,22 @@ def final_plan(df, capsys) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", capsys.readouterr().out)
 
 
-def all_plans(spark, action) -> list[str]:
-    """The plans of all queries that ``action`` runs, those behind intermediate tables included."""
-    history = spark._jsparkSession.sharedState().statusStore()
+@pytest.fixture
+def all_plans(spark, data_dir, monkeypatch, capsys):
+    """Run a job and give the plans of all its queries, those behind intermediate tables included."""
 
-    def latest() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return history.executionsList().last().executionId() if history.executionsCount() else -1
+    def explain_before(owner: type, action: str, table_of) -> None:
+        run = getattr(owner, action)
+        monkeypatch.setattr(owner, action, lambda self, *args: table_of(self).explain("formatted") or run(self, *args))
 
-    before = latest()
-    action()
-    runs = [history.execution(number) for number in range(before + 1, latest() + 1)]
-    return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+    def plans(name: str) -> str:
+        JOBS[name](spark, data_dir).collect()
+        return capsys.readouterr().out
+
+    explain_before(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("collect", "toArrow"):
+        explain_before(type(spark.range(0)), action, lambda df: df)
+    return plans
 
 
 @pytest.mark.parametrize(
@@ -78,16 +83,14 @@ def test_scans_and_shuffles_of_the_returned_table(spark, data_dir, capsys, name,
 @pytest.mark.parametrize(
     ("name", "id_column"), [("sort_newest_first", "ingest_seq"), ("stratified_split", "article_id")]
 )
-def test_no_step_of_a_job_sends_rows_to_one_task(spark, data_dir, name, id_column):
-    for plan in all_plans(spark, lambda: JOBS[name](spark, data_dir).collect()):
-        gathered = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: SinglePartition", plan)
-        assert not any(id_column in columns for columns in gathered)
+def test_no_step_of_a_job_sends_rows_to_one_task(all_plans, name, id_column):
+    gathered = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: SinglePartition", all_plans(name))
+    assert gathered and not any(f"{id_column}#" in columns for columns in gathered)
 
 
 @pytest.mark.parametrize("name", ["tfidf_weights", "top_ngrams_by_category"])
-def test_documents_are_weighed_without_being_shuffled(spark, data_dir, name):
-    plans = "".join(all_plans(spark, lambda: JOBS[name](spark, data_dir).collect()))
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+def test_documents_are_weighed_without_being_shuffled(all_plans, name):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", all_plans(name))
     assert shuffled and not any("article_id" in columns for columns in shuffled)
 
 
@@ -124,6 +127,8 @@ def test_a_side_is_broadcast_only_once_it_has_proved_small(spark, monkeypatch):
     side = spark.range(100)
     assert shaping.small_copy(side, 100).count() == 100
     assert shaping.broadcast_if_small(side, 99) is side
+    assert shaping.small_copy(side.selectExpr("repeat('x', 20 * int(id)) AS wide")) is None
+    assert shaping.small_copy(side.limit(0)).count() == 0
     monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 10)
     assert shaping.broadcast_if_small(side) is side
 
