@@ -58,8 +58,8 @@ class DigestIndex:
         keep_row = "if(best.doc_id <=> keep_id AND best.text_key = keep_key, best.row, NULL) AS keep_row"
         settled = groups.join(self.entries.read().hint("merge"), "digest")
         keepers = materialize(settled.selectExpr("digest", "keep_id", "group_size", keep_row), "keepers")
-        verdict = ["keep_id", "group_size", "row <=> keep_row AS kept", "lower(hex(digest)) AS text_sha256"]
-        return rows.join(keepers, "digest").selectExpr("doc_id", *verdict, "text_key")
+        decision = ["keep_id", "group_size", "row <=> keep_row AS kept", "lower(hex(digest)) AS text_sha256"]
+        return rows.join(keepers, "digest").selectExpr("doc_id", *decision, "text_key")
 
     def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """A copy at ``path`` with one file per bucket, for when deliveries have piled up or the buckets outgrown."""
