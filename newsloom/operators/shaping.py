@@ -63,13 +63,14 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
     """The rows of ``df``, or ``None`` if it has too many rows or bytes to broadcast.
 
-    A row above ``MAX_BROADCAST_ROW_BYTES`` is fetched as null and settles the matter, so even the probe is bounded.
+    A row above ``MAX_BROADCAST_ROW_BYTES`` is fetched as nulls and settles the matter, so even the probe is bounded.
     """
-    row = F.struct(*map(quoted, df.columns))
-    probe = df.limit(max_rows + 1).select(F.when(F.octet_length(F.to_json(row)) <= MAX_BROADCAST_ROW_BYTES, row))
-    rows = probe.toArrow()[0]
-    is_small = len(rows) <= max_rows and not rows.null_count and rows.nbytes <= MAX_BROADCAST_BYTES
-    return pa.Table.from_struct_array(rows.combine_chunks()) if is_small else None
+    columns = [quoted(name) for name in df.columns]
+    fits = F.octet_length(F.to_json(F.struct(*columns))) <= MAX_BROADCAST_ROW_BYTES
+    probe = with_pinned(df.limit(max_rows + 1), _fits=fits)
+    rows = probe.withColumns({name: F.when(F.col("_fits"), F.col(quoted(name))) for name in df.columns}).toArrow()
+    is_small = len(rows) <= max_rows and rows.nbytes <= MAX_BROADCAST_BYTES and rows["_fits"].to_numpy().all()
+    return rows.drop_columns("_fits") if is_small else None
 
 
 def small_copy(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
