@@ -6,7 +6,6 @@ that share such a shingle go to the block of the smallest among them. Near copie
 few blocks rather than once per shingle.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,63 +21,43 @@ def n_nominees(size: int, threshold: Fraction) -> int:
     return min(size, may_lack + 1 + may_lack // 2)
 
 
-@dataclass(frozen=True)
-class Blocking:
-    """A shingle is common if more than ``common_above`` sets nominate it; that changes the cost, never the result."""
-
-    threshold: Fraction
-    common_above: int
-
-    def by_nominees(self, sets: DataFrame) -> DataFrame:
-        """``(block, doc_id)`` from ``(doc_id, size, nominees)``, with a null block for crowded sets.
-
-        Common shingles form no block. Two similar sets share all their spare nominees' worth and one more, so they
-        can miss each other only if both have that many common ones. Such sets are crowded, and ``by_rarity`` is for
-        them.
-        """
-        nominees = sets.select("doc_id", "size", F.explode("nominees").alias("shingle"))
-        shared = materialize(_shared(nominees), "shared-shingles")
-        is_common = F.col("n_sets") > self.common_above
-
-        smallest_partner = F.col("size") - self._may_lack(F.col("size"))
-        spare = F.least(F.shiftright(self._may_lack(smallest_partner), 1), smallest_partner - 1)
-        crowded = shared.where(is_common).groupBy("doc_id", "size").count().where(F.col("count") > spare)
-
-        # Sets of too different sizes cannot be similar, so a shingle's sets are cut wherever their sizes jump.
-        by_size = Window.partitionBy("shingle").orderBy("size", "doc_id")
-        follows = F.coalesce(self._reaches(F.lag("size").over(by_size), F.col("size")), F.lit(False))
-        is_followed = F.coalesce(self._reaches(F.col("size"), F.lead("size").over(by_size)), F.lit(False))
-        runs = shared.where(~is_common).withColumns({"follows": follows, "is_followed": is_followed})
-        run_start = F.last(F.when(~F.col("follows"), F.col("doc_id")), ignorenulls=True).over(by_size)
-        blocks = runs.where("follows OR is_followed").select(run_start.alias("block"), "doc_id")
-        return blocks.unionByName(crowded.select("doc_id"), allowMissingColumns=True).distinct()
-
-    def by_rarity(self, sets: DataFrame) -> DataFrame:
-        """``(block, doc_id)`` from ``(doc_id, text_key, shingles)``, with all shingles ordered by their exact counts.
-
-        Boilerplate then comes last, and forms a block only of sets that consist of little else.
-        """
-        size = F.size("shingles").cast("bigint").alias("size")
-        shingles = sets.select("doc_id", "text_key", size, F.explode_outer("shingles").alias("shingle"))
-        from_last = Window.partitionBy("doc_id", "text_key").orderBy(F.desc("n_sets"), F.desc("shingle"))
-        # If a shingle is the first that two sets share, they overlap in no more than what is left from there on.
-        ranked = _shared(shingles).withColumn("left", F.row_number().over(from_last).cast("bigint"))
-        prefixes = materialize(ranked.where(self._reaches(F.col("left"), F.col("size"))), "rare-shingles")
-
-        def suits(partner_size: Column) -> Column:
-            return self._reaches(F.col("left"), F.col("size") + partner_size - F.col("left"))
-
-        as_smaller_set = prefixes.where(suits(F.col("size")))
-        leaders = as_smaller_set.groupBy("shingle").agg(F.min(F.struct("size", "doc_id")).alias("leader"))
-        members = join_totals(prefixes, leaders, "shingle").where(suits(F.col("leader.size")))
-        return members.select(F.col("leader.doc_id").alias("block"), "doc_id")
-
-    def _reaches(self, overlap: Column, union: Column) -> Column:
-        return overlap * self.threshold.denominator >= union * self.threshold.numerator
-
-    def _may_lack(self, size: Column) -> Column:
-        share = 1 - self.threshold
-        return F.call_function("div", size * share.numerator, F.lit(share.denominator))
+def possible_partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ids of ``(doc_id, size, nominees)`` that may have a link, told from a fraction of their shingles.
+
+    Two similar sets have more nominees in common than the smaller has to spare. Most sets share far fewer with the
+    whole corpus, and need not be looked at again.
+    """
+    smallest_partner = F.col("size") - _may_lack(F.col("size"), threshold)
+    spare = F.least(F.shiftright(_may_lack(smallest_partner, threshold), 1), smallest_partner - 1)
+    shared = _shared(sets.select("doc_id", "size", F.explode("nominees").alias("shingle")))
+    return shared.groupBy("doc_id", "size").count().where(F.col("count") > spare).select("doc_id")
+
+
+def assign_blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(block, doc_id, size)`` from a stored table of ``(doc_id, text_key, shingles)``.
+
+    Shingles are ordered by their exact counts. Boilerplate thus comes last, and forms a block only of sets that
+    consist of little else.
+    """
+    size, left = F.col("size"), F.col("left")
+
+    def can_link(partner_size: Column) -> Column:
+        return left * threshold.denominator >= (size + partner_size - left) * threshold.numerator
+
+    shingles = sets.selectExpr("doc_id", "text_key", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    from_last = Window.partitionBy("doc_id", "text_key").orderBy(F.desc("n_sets"), F.desc("shingle"))
+    # If a shingle is the first that two sets share, they overlap in no more than what is left from there on.
+    ranked = _shared(shingles).withColumn("left", F.row_number().over(from_last).cast("bigint"))
+    prefixes = materialize(ranked.where(can_link(left)).select("shingle", "doc_id", "size", "left"), "prefixes")
+
+    as_smaller_set = prefixes.where(can_link(size))
+    leaders = as_smaller_set.groupBy("shingle").agg(F.min(F.struct("size", "doc_id")).alias("leader"))
+    members = join_totals(prefixes, leaders, "shingle").where(can_link(F.col("leader.size")))
+    return members.select(F.col("leader.doc_id").alias("block"), "doc_id", "size").distinct()
+
+
+def _may_lack(size: Column, threshold: Fraction) -> Column:
+    return F.call_function("div", size * (1 - threshold).numerator, F.lit((1 - threshold).denominator))
 
 
 def _shared(shingles: DataFrame) -> DataFrame:

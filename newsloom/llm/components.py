@@ -1,9 +1,8 @@
 """Connected components of a graph that no machine could hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from newsloom.operators.shaping import join_totals
 from newsloom.workspace import materialize
 
 
@@ -15,18 +14,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2019). That halves the length of chains and never adds an edge. Each pass is written to the shared folder.
     """
     pointing = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    pointing = materialize(pointing.distinct(), "components")
-    while not _are_stars(pointing):
-        lowest = pointing.groupBy("node").agg(F.min("root").alias("lowest"))
+    while True:
+        pointing = materialize(pointing.distinct(), "components")
+        ends = pointing.selectExpr("inline(array(struct(node, root), struct(root AS node, NULL AS root)))")
+        nodes = ends.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("n_edges")).dropna()
+        # Once no node that points somewhere is on a second edge, all components are stars.
+        tangled = Observation()
+        lowest = materialize(nodes.observe(tangled, F.expr("count_if(n_edges > 1) AS n")).drop("n_edges"), "lowest")
+        if pointing.isEmpty() or not tangled.get["n"]:
+            return pointing
         upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        tied = join_totals(pointing, lowest, "node").select(upper.alias("node"), F.col("lowest").alias("root"))
-        moved = join_totals(tied, lowest.withColumnRenamed("node", "root"), "root", "left")
-        pointing = materialize(moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct(), "components")
-    return pointing
-
-
-def _are_stars(pointing: DataFrame) -> bool:
-    """Whether each node that points somewhere is on no other edge."""
-    ends = pointing.select(F.posexplode(F.array("root", "node")).alias("points", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("n_edges"))
-    return degrees.where("points = 1 AND n_edges > 1").count() == 0
+        tied = pointing.join(lowest, "node").select(upper.alias("node"), F.col("lowest").alias("root"))
+        moved = tied.join(lowest.toDF("root", "lowest"), "root", "left")
+        pointing = moved.select("node", F.coalesce("lowest", "root").alias("root"))

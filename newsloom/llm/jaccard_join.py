@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by signature trees.
 
-Documents with the same set form a class, and only its lowest id is searched. ``Blocking`` brings possible partners
-together, blocks are cut into tiles of bounded size, and in each tile a dual traversal of signature trees finds the
-links. Shingles are compared by their length and a 56-bit hash.
+Documents with the same set form a class, and only its lowest id is searched. Possible partners are brought
+together in blocks, blocks are cut into tiles of bounded size, and in each tile a dual traversal of signature trees
+finds the links. Shingles are compared by their length and a 56-bit hash.
 """
 
 from collections.abc import Iterator
@@ -17,13 +17,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.blocking import Blocking, n_nominees
+from newsloom.llm.blocking import assign_blocks, n_nominees, possible_partners
 from newsloom.llm.components import connected_components
 from newsloom.llm.rows import keep_rows, text_key
 from newsloom.llm.shingles import SHINGLE_WORDS, shingle_sets
 from newsloom.llm.signature_tree import Traversal, build_tree, make_leaves
 from newsloom.llm.words import as_lists, over_texts
-from newsloom.operators.shaping import join_totals
+from newsloom.operators.shaping import fork, join_totals
 from newsloom.session import shuffle_partitions
 from newsloom.workspace import materialize, materialize_steps
 
@@ -31,19 +31,19 @@ from newsloom.workspace import materialize, materialize_steps
 _SHINGLES_PER_WEIGHT = 4096
 _LINKS_PER_BATCH = 50_000
 _TILE = ["block", "deal", "row", "column"]
+_Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
-    ``tree_size``, the number of documents in a tree, and ``common_above`` change the cost and never the result.
+    ``tree_size``, the number of documents in a tree, changes the cost and never the result.
     """
 
     width: int = SHINGLE_WORDS
     threshold: float = 0.8
     tree_size: int = 256
-    common_above: int = 48
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -64,11 +64,12 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
 
     def steps() -> DataFrame:
-        documents, members = _prepare(docs, similarity)
-        roots = connected_components(_search(_dealt_tiles(members), similarity, spanning=True))
+        documents, members, texts = _prepare(docs, similarity)
+        roots = connected_components(_search(_dealt_tiles(members), texts, similarity, spanning=True))
         split = members.where("n_trees > 1").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        labelled = split.withColumn("label", F.coalesce("root", "doc_id"))
-        missed = materialize(_search(_paired_tiles(_mark_cores(labelled), similarity), similarity, True), "links")
+        labelled = materialize(split.withColumn("label", F.coalesce("root", "doc_id")), "large-blocks")
+        rest = _paired_tiles(labelled, similarity, skip_core=True)
+        missed = materialize(_search(rest, texts, similarity, spanning=True), "links")
         if not missed.isEmpty():
             roots = connected_components(missed.select("a", "b").union(roots))
         placed = documents.join(roots.toDF("class_id", "root"), "class_id", "left")
@@ -84,9 +85,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     Odd rows fare as in ``similar_groups``. A group of near copies has quadratically many links; if only the groups
     matter, that function finds them in about linear time.
     """
-    documents, members = _prepare(docs, similarity)
-    tiles = _paired_tiles(members.withColumns({"label": F.col("doc_id"), "in_core": F.lit(False)}), similarity)
-    links = _search(tiles, similarity, spanning=False).where("a != b")
+    documents, members, texts = _prepare(docs, similarity)
+    tiles = _paired_tiles(members.withColumn("label", F.col("doc_id")), similarity, skip_core=False)
+    links = _search(tiles, texts, similarity, spanning=False).where("a != b")
     return links.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), documents
 
 
@@ -95,37 +96,39 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_rows(docs, similar_groups(docs, similarity).where("doc_id <=> component_id"))
 
 
-def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's class, and ``(block, doc_id, text, weight, n_trees)`` for the classes that may have a link."""
-    spark, blocking = docs.sparkSession, Blocking(similarity.ratio, similarity.common_above)
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's class; ``(block, doc_id, weight, n_trees)`` for the classes that may have a link; and their texts."""
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", text_key())
+    documents = materialize_steps(spark, partial(_classify, docs, similarity), "classes")
+    # An id is searched if it stands for a class, or if its rows lie in several.
+    is_searched = F.expr("max(class_id) = doc_id OR min(class_id) < max(class_id)").alias("is_searched")
+    searched = documents.where("may_link").groupBy("doc_id").agg(is_searched).where("is_searched")
+    candidates = docs.join(searched, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"])
+    shingles = over_texts(spark, lambda batch: as_lists(_sets(similarity, batch)), "array<bigint>", "text")
+    texts = materialize_steps(spark, lambda: candidates.withColumn("shingles", shingles), "texts")
+    members = materialize_steps(spark, partial(_sized_blocks, texts, similarity), "blocks")
+    return documents.drop("may_link"), members, texts.select("doc_id", "text")
+
+
+def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     described = "size bigint, set_digest binary, nominees array<bigint>"
-    summary = over_texts(spark, partial(_summarize, similarity), described, "text")
+    summary = over_texts(docs.sparkSession, partial(_summarize, similarity), described, "text")
     sets = materialize(docs.select("doc_id", "text_key", F.inline(F.array(summary))), "shingle-sets")
-
-    # A row that can have no link joins on a value of its own, which no class has.
-    own_value = F.concat_ws(" ", F.lit("without any link:"), "text_key").cast("binary")
     can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    first = F.min(F.struct("doc_id", "text_key", "size", "nominees")).alias("first")
-    classes = materialize(sets.where(can_link).groupBy("set_digest").agg(first).select("set_digest", "first.*"), "classes")
-    documents = (
-        sets.withColumn("set_digest", F.when(can_link, F.col("set_digest")).otherwise(own_value))
-        .join(classes.select("set_digest", F.col("doc_id").alias("class_id")), "set_digest", "left")
-        .selectExpr("doc_id", "size AS n_shingles", "coalesce(class_id, doc_id) AS class_id", "text_key")
-    )
+    classes = sets.where(can_link).groupBy("set_digest").agg(F.min("doc_id").alias("class_id"))
+    partners = possible_partners(sets.where(can_link), similarity.ratio).distinct().withColumn("may_link", F.lit(True))
+    class_id = F.when(can_link, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id")
+    placed = join_totals(sets, classes, "set_digest", "left").join(partners, "doc_id", "left")
+    return placed.select("doc_id", F.col("size").alias("n_shingles"), class_id, "text_key", "may_link")
 
-    routes = materialize_steps(spark, partial(blocking.by_nominees, classes), "routes")
-    wanted = routes.groupBy("doc_id").agg(F.bool_or(F.isnull("block")).alias("is_crowded"))
-    texts = materialize(docs.join(wanted, "doc_id").dropDuplicates(["doc_id", "text_key"]), "candidates")
-    shingles = over_texts(spark, lambda batch: as_lists(_sets(similarity, batch)), "array<bigint>", "text")
-    crowded = texts.where("is_crowded").select("doc_id", "text_key", shingles.alias("shingles"))
-    blocks = routes.dropna().union(blocking.by_rarity(materialize(crowded, "crowded-sets"))).distinct()
 
-    weights = classes.groupBy("doc_id").agg(F.sum(1 + F.col("size") / _SHINGLES_PER_WEIGHT).alias("weight"))
-    blocks = materialize(blocks.join(weights, "doc_id"), "blocks")
+def _sized_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    weight = 1 + F.floor(F.col("size") / _SHINGLES_PER_WEIGHT)
+    blocks = fork(assign_blocks(texts, similarity.ratio)).withColumn("weight", weight)
     totals = blocks.groupBy("block").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
     sizes = totals.where("n > 1").select("block", F.ceil(F.col("total") / similarity.tree_size).alias("n_trees"))
-    return documents, join_totals(blocks, sizes, "block").join(texts.select("doc_id", "text"), "doc_id")
+    return join_totals(blocks, sizes, "block")
 
 
 def _dealt_tiles(members: DataFrame) -> DataFrame:
@@ -135,31 +138,30 @@ def _dealt_tiles(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"row": tree, "column": tree, "tree": tree, "label": F.col("doc_id")})
 
 
-def _mark_cores(members: DataFrame) -> DataFrame:
-    """``in_core`` marks the largest connected part of each block, within which no further link can matter."""
-    parts = members.groupBy("block", "label").count()
-    cores = parts.groupBy("block").agg(F.max(F.struct("count", "label"))["label"].alias("core"))
-    return join_totals(members, cores, "block").withColumn("in_core", F.col("label") == F.col("core"))
+def _paired_tiles(members: DataFrame, similarity: Similarity, skip_core: bool) -> DataFrame:
+    """One tile for each tree of a block with itself and with each later one.
 
-
-def _paired_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """One tile for each tree outside the core with itself, and with each later tree of its block."""
-
-    def n_trees(chosen):
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / similarity.tree_size)
-
-    in_core, tree = F.col("in_core"), F.col("tree")
-    counts = members.groupBy("block").agg(n_trees(~in_core).alias("n_outer"), n_trees(in_core).alias("n_core"))
-    draw, n_outer = F.xxhash64("doc_id"), F.col("n_outer")
-    number = F.when(in_core, n_outer + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, n_outer))
-    placed = join_totals(members, counts.where("n_outer > 0"), "block").withColumn("tree", number)
+    With ``skip_core``, the members of a block's heaviest ``label`` are its core. No link among them can matter any
+    more, so their trees are paired only with the others.
+    """
+    parts = members.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
+    core = F.max(F.when(F.lit(skip_core), F.struct("weight", "label")))
+    core_weight = F.coalesce(core["weight"], F.lit(0))
+    layouts = parts.groupBy("block").agg(
+        core["label"].alias("core"),
+        F.ceil((F.sum("weight") - core_weight) / similarity.tree_size).alias("n_outer"),
+        F.ceil(core_weight / similarity.tree_size).alias("n_core"),
+    )
+    in_core, draw, n_outer = F.expr("label <=> core"), F.xxhash64("doc_id"), F.col("n_outer")
+    tree = F.when(in_core, n_outer + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, n_outer))
+    placed = join_totals(members, layouts.where("n_outer > 0"), "block").withColumn("tree", tree)
     n_partners = n_outer + F.when(in_core, 0).otherwise(F.col("n_core"))
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    return paired.withColumns({"deal": F.lit(0), "row": F.least(tree, "partner"), "column": F.greatest(tree, "partner")})
+    return paired.selectExpr("*", "0 AS deal", "least(tree, partner) AS row", "greatest(tree, partner) AS column")
 
 
-def _search(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    rows = tiles.select(*_TILE, "tree", "label", "text")
+def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    rows = tiles.join(texts, "doc_id").select(*_TILE, "tree", "label", "text")
     grouped = rows.repartition(shuffle_partitions(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
     return grouped.mapInArrow(partial(_search_tiles, similarity, spanning), "a bigint, b bigint, similarity double")
 
@@ -178,7 +180,7 @@ def _summarize(similarity: Similarity, texts: pa.Array) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _search_tiles(similarity: Similarity, spanning: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(similarity: Similarity, spanning: bool, batches: _Batches) -> _Batches:
     threshold = similarity.ratio
 
     def rows() -> Iterator[tuple]:
