@@ -5,10 +5,12 @@ Pieces of one length are interchangeable, so the plan needs only the number of p
 up each one's place. The whole corpus is thus packed as one problem, with no half-empty sequence per partition.
 """
 
+import itertools
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant
@@ -19,6 +21,7 @@ from newsloom.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _PLACES = "array<struct<length: bigint, first: bigint, last: bigint, sequence: bigint, copies: bigint, offset: bigint>>"
 
 
@@ -42,8 +45,9 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``(doc_id, piece, length)``; both count from 0 without gaps.
 
-    Pieces of equal length are taken in the order of a hash of their id. No pieces give no rows. A length that is null
-    or outside 1 to ``capacity`` is an error.
+    Pieces of equal length are taken in the order of a hash of their id, and the sequences of each combination of
+    lengths are spread evenly over all numbers. Any long stretch of sequences thus has about the whole corpus's mix.
+    No pieces give no rows. A length that is null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
@@ -54,19 +58,31 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     rank, place = spare_name(pieces, "rank"), spare_name(pieces, "place")
     # Each combination at least halves the count of some length, so the plan's size is bounded by the capacity.
-    plan = spark.range(1).select(F.explode(constant(list(_places(counts, capacity)), _PLACES)).alias(place))
+    combinations = list(plan_sequences(counts, capacity))
+    n_sequences = sum(repeats for _, repeats in combinations)
+    plan = spark.range(1).select(F.explode(constant(list(_places(combinations)), _PLACES)).alias(place))
     ranked, there = with_shuffled_rank(pieces, rank, "length", ["doc_id", "piece"]), F.col(place)
     is_there = (F.col("length") == there["length"]) & F.col(rank).between(there["first"], there["last"])
     nth = F.col(rank) - there["first"]
     placed = ranked.join(F.broadcast(plan), is_there).withColumns(
         {
-            "sequence_id": there["sequence"] + F.call_function("div", nth, there["copies"]),
+            "sequence_id": interleave(there["sequence"] + F.call_function("div", nth, there["copies"]), n_sequences),
             "offset": there["offset"] + nth % there["copies"] * F.col("length"),
         }
     )
     return placed.select(*[f"`{name}`" for name in pieces.columns], "sequence_id", "offset")
 
 
+def interleave(number: Column, total: int) -> Column:
+    """A permutation of the numbers below ``total`` that spreads each run of consecutive ones over the whole range.
+
+    It steps round the range by its golden section, which leaves no large gap after any number of steps.
+    """
+    stride = next(step for step in itertools.count(round(total * _GOLDEN_SECTION)) if math.gcd(step, total) == 1)
+    # The product outgrows 64 bits from a few billion sequences on.
+    return (number.cast("decimal(19)") * stride % max(total, 1)).cast("bigint")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, ids, doc_ids, offsets)``: each sequence's ids, and which document starts where in it."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
@@ -119,10 +135,10 @@ def fullest_combination(available: Mapping[int, int], room: int) -> list[int]:
     return chosen
 
 
-def _places(counts: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]:
+def _places(combinations: Iterable[tuple[Counter, int]]) -> Iterator[dict[str, int]]:
     """The pieces of a length from rank ``first`` to ``last`` go, ``copies`` at a time, to consecutive sequences."""
     used, sequence = Counter(), 0
-    for combination, repeats in plan_sequences(counts, capacity):
+    for combination, repeats in combinations:
         offset = 0
         for length, copies in combination.items():
             ranks = {"first": used[length], "last": used[length] + copies * repeats - 1}

@@ -5,11 +5,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.llm import jobs
-from newsloom.llm.packing import cut_into_pieces, fullest_combination, pack_pieces, plan_sequences
+from newsloom.llm.packing import cut_into_pieces, fullest_combination, interleave, pack_pieces, plan_sequences
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, in_order, long_text, plain_ids, prose, with_clashes
-from tests.support import rows, store, table
+from tests.support import applied, rows, store, table, values
 
 
 def check_layout(places: list[tuple], capacity: int) -> int:
@@ -70,6 +71,25 @@ def test_a_hot_length_and_clashing_columns(spark, many_partitions):
     assert set(rows(packed, "rank", "place", "slice", "`odd.name`")) == {("mine", "mine", "mine", 7)}
 
 
+def test_every_stretch_of_sequences_holds_long_and_short_sources_in_proportion(spark):
+    sizes = [("books", 100)] * 500 + [("web", 50)] * 600 + [("chat", 10)] * 2000
+    records = [(number, 0, *size) for number, size in enumerate(sizes)]
+    packed = pack_pieces(table(spark, "doc_id bigint, piece int, source string, length bigint", records), 100)
+    assert check_layout(rows(packed, "sequence_id", "offset", "length"), 100) == 1000
+    sources = list(dict(rows(packed, "sequence_id", "source")).values())
+    for start in range(900):
+        held = Counter(sources[start : start + 100])
+        assert all(abs(held[source] - share) <= 4 for source, share in {"books": 50, "web": 30, "chat": 20}.items())
+
+
+def test_interleaving_gives_each_number_once_and_does_not_overflow(spark):
+    for total in (1, 2, 6, 210):
+        assert values(spark.range(total), interleave(F.col("id"), total)) == list(range(total))
+    total = 10**15
+    first, last = applied(spark, lambda name: interleave(F.col(name), total), [1, total - 1], "bigint")
+    assert first + last == total
+
+
 def test_no_documents_and_pieces_that_cannot_fit(spark):
     assert rows(pack_pieces(cut_into_pieces(documents(spark, [])))) == []
     with pytest.raises(ValueError, match="2 pieces"):
