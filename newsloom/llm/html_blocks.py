@@ -42,24 +42,34 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element, with what it inherits from those around it.
 
-    ``depth`` counts the block elements that it is or lies in, and ``boxes`` numbers the innermost two.
+    ``depth`` counts the block elements that it is or lies in, and ``boxes`` numbers the innermost two. ``story``
+    numbers the innermost ``article`` element, and ``around_header`` holds the header that it is or lies in.
     """
 
     tag: str
     parent: "Element | None" = None
     depth: int = 0
     boxes: tuple[int, int] = (-1, -1)
+    story: int | None = None
+    around_header: "Element | None" = None
     is_unseen: bool = False
     is_link: bool = False
-    is_heading: bool = False
-    is_headline: bool = False
-    is_header: bool = False
+    heading_level: int = 0
     in_article: bool = False
     is_furniture: bool = False
     seems_furniture: bool = False
     holds_title: bool = False
+    n_articles: int = 0
     n_chars: int = 0
 
+    @property
+    def is_heading(self) -> bool:
+        return self.heading_level > 0
+
+    @property
+    def is_headline(self) -> bool:
+        return self.heading_level == 1
+
 
 @dataclass(frozen=True)
 class Block:
@@ -122,12 +132,13 @@ class _BlockParser(HTMLParser):
             self._leave()
         self._end_block()
         for element in self._elements:
-            # A form, or a box with a misleading name, may wrap the whole page.
+            # A form, or a box with a misleading name, may wrap most of the page or all its titled articles.
             is_wrapper = element.holds_title and 2 * element.n_chars > self._page.n_chars
+            is_wrapper |= 0 < element.n_articles == self._page.n_articles
             outer = element.parent
             # An article's own header is furniture, but its headline is not.
-            if element.tag == "h1" and outer.is_header and outer.in_article:
-                outer = outer.parent
+            if element.tag == "h1" and outer.around_header and outer.in_article:
+                outer = outer.around_header
             element.is_furniture |= outer.is_furniture or (element.seems_furniture and not is_wrapper)
         return self._blocks
 
@@ -136,17 +147,20 @@ class _BlockParser(HTMLParser):
         if attributes and tag in _BLOCKS and tag not in _HEADINGS and tag != "body":
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
             words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
+            if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+                # The "main" of "main-header" speaks of the site, not of the article.
+                words.discard("main")
         is_hidden = "hidden" in attributes or ("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
         self._current = Element(
             tag,
             outer,
             depth=outer.depth + (tag in _BLOCKS),
             boxes=(outer.boxes[1], len(self._elements)) if tag in _BLOCKS else outer.boxes,
+            story=len(self._elements) if tag == "article" else outer.story,
+            around_header=outer.around_header or (outer if tag == "header" or "header" in words else None),
             is_unseen=outer.is_unseen or tag in _UNSEEN or bool(is_hidden),
             is_link=outer.is_link or (tag == "a" and "href" in attributes),
-            is_heading=outer.is_heading or tag in _HEADINGS,
-            is_headline=outer.is_headline or tag == "h1",
-            is_header=tag == "header" or "header" in words,
+            heading_level=int(tag[1]) if tag in _HEADINGS else outer.heading_level,
             in_article=outer.in_article or tag in _ARTICLE_TAGS or bool(words & _ARTICLE_WORDS),
             is_furniture=tag in _FURNITURE_TAGS,
             seems_furniture=tag == "form" or bool(words & _FURNITURE_WORDS),
@@ -168,6 +182,7 @@ class _BlockParser(HTMLParser):
         self._current = inner.parent
         self._current.n_chars += inner.n_chars
         self._current.holds_title |= inner.holds_title
+        self._current.n_articles += inner.n_articles + (inner.tag in _ARTICLE_TAGS and inner.holds_title)
         self._n_open[inner.tag] -= 1
         self._shared_depth = min(self._shared_depth, self._current.depth)
 

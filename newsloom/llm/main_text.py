@@ -5,6 +5,7 @@ that stay ambiguous inherit from their nearest decided neighbours (Pomikálek, "
 Content from Web Corpora", 2011). Where the markup names furniture or the article, both passes use that as evidence.
 """
 
+import re
 import string
 from bisect import bisect_left
 from collections import Counter
@@ -24,6 +25,14 @@ STOP_WORD_LANGUAGES = ("dutch", "english", "french", "german", "italian", "portu
 
 GOOD, BAD, AMBIGUOUS = "good", "bad", "ambiguous"
 
+# Whole headings, apart from a count, that open reader comments or teasers in English, German, French and Spanish.
+_APPENDAGE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? )?comments?|leave a (?:comment|reply)|related (?:articles|posts|stories)|see also"
+    r"|(?:leser)?kommentare|ähnliche artikel|commentaires|articles similaires|comentarios|artículos relacionados)"
+    r"[\W\d]*",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -106,16 +115,55 @@ def _is_insert(block: Block) -> bool:
     return block.element.is_furniture and block.element.in_article
 
 
+def _appendages(blocks: Sequence[Block]) -> set[int]:
+    """The blocks of sections such as "3 comments".
+
+    One ends with its container, at a heading of its rank, or where bare paragraphs resume after a list or a box.
+    """
+    found, heading = set(), None
+    for at, block in enumerate(blocks):
+        level = block.element.heading_level
+        if heading:
+            is_peer = 0 < level <= heading.heading_level and block.element.depth <= heading.depth
+            resumes = not level and block.element.depth <= heading.depth < blocks[at - 1].element.depth
+            if is_peer or resumes or block.shared_depth < heading.depth - 1:
+                heading = None
+        if not heading and level > 1 and _APPENDAGE_HEADING.fullmatch(block.text):
+            heading = block.element
+        if heading:
+            found.add(at)
+    return found
+
+
+def _titled_story(blocks: Sequence[Block], marked: Sequence[int]) -> list[int]:
+    """The blocks of the ``article`` element whose headline has the most text under it, if there is one.
+
+    Other such elements, beside it or within it, are teasers and comments.
+    """
+    sizes, titled = Counter(), []
+    for block in map(blocks.__getitem__, marked):
+        if block.element.is_headline:
+            titled.append(block.element.story)
+        else:
+            sizes[block.element.story] += len(block.text)
+    story = max(titled, key=sizes.__getitem__, default=None)
+    return [at for at in marked if blocks[at].element.story == story] if story is not None and sizes[story] else []
+
+
 def _article_blocks(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]:
     """Of the blocks that are not bad, those in the part of the page that holds the article, as far as that shows.
 
-    A marked article is believed if it has the headline or prose, or if there is no prose anywhere. Otherwise the part
-    is the innermost element around the headline that has as much text as the blocks of any one container.
+    A marked article is believed if it has the headline or prose, or if there is no prose anywhere; its headline may
+    also stand right above it. Otherwise the part is the innermost element around the headline that has as much text
+    as the blocks of any one container.
     """
     open_blocks = [at for at, label in enumerate(labels) if label != BAD]
     marked = [at for at in open_blocks if blocks[at].element.in_article]
     if marked and (GOOD not in labels or any(labels[at] == GOOD or blocks[at].element.is_headline for at in marked)):
-        return marked
+        if any(blocks[at].element.is_headline for at in marked):
+            return _titled_story(blocks, marked) or marked
+        above = marked[0] - 1
+        return [above, *marked] if above in open_blocks and blocks[above].element.is_headline else marked
     headline = next((at for at in open_blocks if blocks[at].element.is_headline), None)
     if headline is None:
         return open_blocks
@@ -137,7 +185,8 @@ def _article_blocks(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]
 def main_text(html: str, stop_words: Collection[str], rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = split_blocks(html)
-    judged = [judge_alone(block, stop_words, rules) for block in blocks]
+    appended = _appendages(blocks)
+    judged = [BAD if at in appended else judge_alone(block, stop_words, rules) for at, block in enumerate(blocks)]
     article = {at: judged[at] for at in _article_blocks(blocks, judged)}
     # A short note, a table or an unlisted language has no good block; its longest then stands in.
     if article and GOOD not in article.values():

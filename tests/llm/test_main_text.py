@@ -39,6 +39,41 @@ LAYOUTS = {
         f"</div><div class=x4><div><p>{CHATTER}</div><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div></div>",
         f"Bridge {PROSE} {PROSE}",
     ),
+    "comments and teasers as further articles": (
+        f"<main><article><h1>Bridge</h1><p>{PROSE}<section><article><p>{CHATTER}</article></section></article>"
+        f"<article><h2>Other news</h2><p>{CHATTER}</article><div><p>{CHATTER}</div></main>",
+        f"Bridge {PROSE}",
+    ),
+    "a headline above the article": (
+        f"<div><h1>Site</h1>{MENU}</div><div><h1>Bridge</h1><article><p>{PROSE}</article></div><div>{CHATTER}</div>",
+        f"Bridge {PROSE}",
+    ),
+    "a headline deep in the article's header": (
+        f"<article><header><div><h1>Bridge</h1></div><p>By Someone</header><p>{PROSE}</article>",
+        f"Bridge {PROSE}",
+    ),
+    "a teaser with a headline of its own": (
+        f"<main><article><h1>Other</h1><p>Soon.</article><article><h1>Bridge</h1><p>{PROSE}</article></main>",
+        f"Bridge {PROSE}",
+    ),
+    "comments that only their heading gives away": (
+        f"<div id=content><h1>Bridge</h1><p>{PROSE}<div><h3>Related articles</h3><p>{CHATTER}</div><p>{PROSE}"
+        f"<h2>Comments on the plan differ</h2><p>{PROSE}<h3>2 Comments:</h3><div><h4>Ann</h4><p>{CHATTER}</div></div>",
+        f"Bridge {PROSE} {PROSE} Comments on the plan differ {PROSE}",
+    ),
+    "a section after such a heading": (
+        f"<article><h2>See also</h2><p>{CHATTER}<h2>Bridge</h2><p>{PROSE}</article>",
+        f"Bridge {PROSE}",
+    ),
+    "teasers in the middle of the text": (
+        f"<div class=main-header><div><h1>Site</h1></div></div>"
+        f"<article><p>{PROSE}<h3>Related stories</h3>{MENU}<p>{PROSE}</article>",
+        f"{PROSE} {PROSE}",
+    ),
+    "a short article in a box with a misleading name": (
+        f"<div class=sidebar-layout><article><h1>Bridge</h1><p>Done.</article></div><footer>{CHATTER}</footer>",
+        "Bridge Done.",
+    ),
     "a layout table": (
         f"<table><tr><td>{MENU}<td><p>{PROSE}<p>End.<tr><td>&copy; 2026 Someone</table>",
         f"{PROSE} End.",
