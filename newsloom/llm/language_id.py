@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import constant
 from newsloom.llm.lattice import N_BLOCKS, Lattice
 from newsloom.llm.vocabularies import SENTENCE_PIECES, load_sentence_pieces, piece_matcher, scored_pieces
-from newsloom.llm.words import Words, over_texts, use_small_batches
+from newsloom.llm.words import WordMemory, Words, as_strings, cut_bytes, over_texts, raw_bytes, use_small_batches
 from newsloom.operators.shaping import collect_bounded
 from newsloom.session import shuffle_partitions
 from newsloom.workspace import materialize, temporary_tables
@@ -30,7 +30,6 @@ MAX_LANGUAGES = 8000
 
 _SMOOTHING = 0.05
 _LATTICE_CELLS = 1 << 21
-_REMEMBERED_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -119,21 +118,22 @@ def _prediction(spark: SparkSession, model: LanguageModel):
 
 def _share(spark: SparkSession, model: LanguageModel) -> Broadcast:
     matcher = piece_matcher((piece, number) for number, piece in enumerate(model.pieces))
-    # Each Python worker unpacks its own copy once, and remembers the likelihoods of words in the dictionary.
-    return spark.sparkContext.broadcast((matcher, np.array(list(map(len, model.pieces))), model.log_probs, {}))
+    lengths = np.array(list(map(len, model.pieces)))
+    # Each Python worker unpacks its own copy once, and fills the memory with the likelihoods of words.
+    return spark.sparkContext.broadcast((matcher, lengths, model.log_probs, WordMemory(pa.large_binary())))
 
 
 def _letter_runs(texts: pa.Array) -> Words:
     return Words.between_spaces(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\s]+", " "))
 
 
-def _lattices(shared: Broadcast, words: list[str], n_models: int) -> Iterator[tuple[Lattice, slice]]:
+def _lattices(shared: Broadcast, words: pa.Array, n_models: int) -> Iterator[tuple[Lattice, slice]]:
     """Lattices of bounded size, each with the part of ``words`` that it covers."""
     matcher, lengths, *_ = shared.value
-    cells = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 2) * max(n_models, 8)
+    cells = np.cumsum(pc.utf8_length(words).to_numpy() + 2, dtype=np.int64) * max(n_models, 8)
     starts = np.flatnonzero(np.diff(cells // _LATTICE_CELLS, prepend=-1)).tolist()
     for part in map(slice, starts, [*starts[1:], None]):
-        yield Lattice(matcher, lengths, words[part]), part
+        yield Lattice(matcher, lengths, as_strings(words[part])), part
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +150,7 @@ def _expect_uses(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             own = batch.filter(pc.equal(batch["language"], language))
-            for lattice, part in _lattices(shared, own["word"].to_numpy(zero_copy_only=False).tolist(), 1):
+            for lattice, part in _lattices(shared, own["word"], 1):
                 uses[:, language] += lattice.expected_counts(log_probs[:, language], own["n"].to_numpy()[part])
     piece, language = np.nonzero(uses)
     yield pa.record_batch({"piece": piece, "language": language, "uses": uses[piece, language]})
@@ -160,14 +160,16 @@ def _predict(shared: Broadcast, languages: list[str], log_priors: np.ndarray, te
     _, _, log_probs, memory = shared.value
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
 
-    def likelihoods(new: list[str]) -> list[bytes]:
-        parts = (lattice.log_likelihoods(log_probs) for lattice, _ in _lattices(shared, new, len(languages)))
-        return [row.tobytes() for part in parts for row in part.astype(np.float32)]
+    def likelihoods(new: pa.Array) -> pa.Array:
+        by_word = np.empty((len(new), len(languages)), np.float32)
+        for lattice, part in _lattices(shared, new, len(languages)):
+            by_word[part] = lattice.log_likelihoods(log_probs)
+        return cut_bytes(by_word.ravel(), np.arange(len(new) + 1) * len(languages) * by_word.itemsize)
 
     if languages:
         words = _letter_runs(texts)
-        known = words.values(likelihoods, memory, _REMEMBERED_BYTES // (100 + 4 * len(languages)))
-        by_language = np.frombuffer(b"".join(known), np.float32).reshape(-1, len(languages)).T
+        known, _ = raw_bytes(memory.values(words.distinct, likelihoods))
+        by_language = known.view(np.float32).reshape(-1, len(languages)).T
         joint = np.column_stack([words.sums(column.astype(float)) for column in by_language]) + log_priors
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         names[has_letter] = np.array(languages, object)[joint.argmax(axis=1)][has_letter]

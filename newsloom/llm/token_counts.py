@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from newsloom.llm.vocabularies import SENTENCE_PIECES, SPACE_MARK, load_sentence_pieces, piece_matcher, scored_pieces
-from newsloom.llm.words import Words, over_texts
+from newsloom.llm.words import WordMemory, Words, as_strings, over_texts
 
 # By how much a character without a piece scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -27,8 +27,8 @@ def count_tokens(docs: DataFrame, vocabulary: str = SENTENCE_PIECES) -> DataFram
     matcher = piece_matcher((piece, (len(piece), score)) for piece, score in scores.items())
     count = partial(
         _count_batch,
-        # Each Python worker unpacks its own copy once, and remembers the counts of words in the dictionary.
-        docs.sparkSession.sparkContext.broadcast((model, matcher, {})),
+        # Each Python worker unpacks its own copy once, and fills the memory with the counts of words.
+        docs.sparkSession.sparkContext.broadcast((model, matcher, WordMemory(pa.int64()))),
         unknown_score=min(scores.values()) - UNKNOWN_PENALTY,
         byte_fallback=any(map(model.is_byte, range(len(model)))),
         by_word=" " in scores and not any(" " in piece.lstrip(" ") for piece in scores),
@@ -76,7 +76,8 @@ def _count_batch(
     # If no piece reaches from a word into the space after it, every path passes there, and words count one by one.
     words = Words.cut(normalized, _word_starts if by_word else lambda _: [])
     count = partial(viterbi_count, matcher, unknown_score=unknown_score, byte_fallback=byte_fallback)
-    return pa.array(words.sums(words.values(partial(map, count), memory).astype(np.int64)))
+    counts = memory.values(words.distinct, lambda new: pa.array(map(count, as_strings(new)), pa.int64()))
+    return pa.array(words.sums(counts.to_numpy()))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

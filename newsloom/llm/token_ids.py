@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from newsloom.llm.vocabularies import BYTE_BPE, tokenizer_file
-from newsloom.llm.words import Words, cut_bytes, over_texts, raw_bytes
+from newsloom.llm.words import WordMemory, Words, cut_bytes, over_texts, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -30,8 +30,8 @@ def token_ids(spark: SparkSession, text: Column | str, end_id: int, tokenizer: s
     loaded = Tokenizer.from_file(tokenizer_file(tokenizer))
     # A byte-level vocabulary spells each byte as one character.
     token_bytes = np.array([len(loaded.id_to_token(number) or "") for number in range(loaded.get_vocab_size())])
-    # Each Python worker unpacks its own copy once, and remembers the ids of words in the dictionary.
-    shared = spark.sparkContext.broadcast((loaded, token_bytes, {}))
+    # Each Python worker unpacks its own copy once, and fills the memory with the ids of words.
+    shared = spark.sparkContext.broadcast((loaded, token_bytes, WordMemory(pa.large_binary())))
     end = F.lit(np.array(end_id, ID_TYPE).tobytes())
     return F.concat(over_texts(spark, partial(_encode, shared), "binary", text), end)
 
@@ -51,7 +51,7 @@ def _encode(shared: Broadcast, texts: pa.Array) -> pa.Array:
     if not _splits_at_spaces(tokenizer):
         return pa.array([_all_ids(tokenizer, [text]).tobytes() for text in texts.to_pylist()], pa.binary())
     words = Words.cut(texts, _word_starts)
-    encoded = pa.array(words.values(partial(_encode_words, tokenizer, token_bytes), memory), pa.large_binary())
+    encoded = memory.values(words.distinct, partial(_encode_words, tokenizer, token_bytes))
     data, offsets = raw_bytes(encoded.take(words.index))
     return cut_bytes(data, offsets[words.bounds]).cast(pa.binary())
 
@@ -77,13 +77,13 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return np.append(spaces, stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))])
 
 
-def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[str]) -> np.ndarray:
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
     """Words are strung together wherever they would be cut apart again, since the library is slow on tiny texts."""
-    data, offsets = raw_bytes(pa.array(words, pa.large_string()))
+    data, offsets = raw_bytes(words)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     is_cut[_word_starts(data)] = False
     is_cut[offsets[::_WORDS_PER_CALL]] = True
     ids = _all_ids(tokenizer, cut_bytes(data, np.flatnonzero(is_cut), pa.large_string()).to_pylist())
     ends = np.searchsorted(np.cumsum(token_bytes[ids]), offsets, side="right")
-    return cut_bytes(ids, ends * ID_BYTES).to_numpy(zero_copy_only=False)
+    return cut_bytes(ids, ends * ID_BYTES)

@@ -1,6 +1,6 @@
 """Texts inside a task: Arrow batches of bounded size, cut into words so that each distinct word is worked on once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,9 +10,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 8 << 20
-MAX_REMEMBERED_WORDS = 1_500_000
-MAX_REMEMBERED_BYTES = 40
+REMEMBERED_BYTES = 64 << 20
 
+_MOST_CHUNKS = 64
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -47,6 +47,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.larg
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """``to_pylist`` for many short texts, on which that is slow."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_lists(arrays: list[np.ndarray]) -> pa.Array:
     """One list of 64-bit integers for each of ``arrays``."""
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
@@ -83,23 +88,41 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
-    def values(
-        self, compute: Callable[[list[str]], Iterable], memory: dict, room: int = MAX_REMEMBERED_WORDS
-    ) -> np.ndarray:
-        """``compute``'s result for each distinct word. ``memory`` carries up to ``room`` results to later batches."""
-        words = self.distinct.to_numpy(zero_copy_only=False)
-        values = np.fromiter(map(memory.get, words), object, len(words))
-        missing = np.equal(values, None)
-        values[missing] = np.fromiter(compute(words[missing].tolist()), object)
-        worth_keeping = missing & (pc.binary_length(self.distinct).to_numpy() <= MAX_REMEMBERED_BYTES)
-        if len(memory) + worth_keeping.sum() > room:
-            memory.clear()
-        memory.update(zip(words[worth_keeping], values[worth_keeping]))
-        return values
-
     def sums(self, per_distinct: np.ndarray) -> np.ndarray:
         """For each text, the sum of its words' numbers."""
         totals = np.zeros(len(self.bounds) - 1, per_distinct.dtype)
         has_words = np.diff(self.bounds) > 0
         totals[has_words] = np.add.reduceat(per_distinct[self.index], self.bounds[:-1][has_words])
         return totals
+
+
+class WordMemory:
+    """Carries what was worked out for words to later batches, in about ``room`` bytes.
+
+    It keeps two Arrow columns, which take a quarter of the room of a dictionary. Once full, it forgets its later half,
+    since frequent words come early.
+    """
+
+    def __init__(self, kind: pa.DataType, room: int = REMEMBERED_BYTES):
+        self._room = room
+        self.known = pa.schema({"word": pa.large_string(), "value": kind}).empty_table()
+
+    def values(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each of the distinct ``words``; ``compute`` gets those that are not remembered."""
+        words = words.cast(pa.large_string())
+        places = pc.index_in(self.known["word"], words)
+        parts, places = self.known["value"].filter(places.is_valid()).chunks, places.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[places] = False
+        new = words.filter(is_new)
+        computed = compute(new)
+        self._remember(new, computed)
+        origins = np.empty(len(words), np.int64)
+        origins[np.append(places, np.flatnonzero(is_new))] = np.arange(len(words))
+        return pa.concat_arrays([*parts, computed]).take(origins)
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
+        known = pa.concat_tables([self.known, pa.table([words, values], schema=self.known.schema)])
+        while len(known) and known.nbytes > self._room:
+            known = known.take(np.arange(len(known) // 2))
+        self.known = known.combine_chunks() if known["word"].num_chunks > _MOST_CHUNKS else known
