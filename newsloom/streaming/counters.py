@@ -25,8 +25,17 @@ URL_SALTS = 64
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """The latest totals of every key that a stream has published at ``path``."""
-    latest = spark.read.parquet(path).groupBy("key").agg(F.max_by("totals", "batch").alias("totals"))
-    return latest.select("key.*", "totals.*")
+    return _latest_entries(spark, path).select("key.*", "totals.*")
+
+
+def compact_totals(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy only the latest totals to ``new_path``, where the stopped stream can go on from its checkpoint."""
+    _latest_entries(spark, path).write.parquet(new_path)
+
+
+def _latest_entries(spark: SparkSession, path: str) -> DataFrame:
+    latest = [F.max_by("totals", "batch").alias("totals"), F.max("batch").alias("batch")]
+    return spark.read.parquet(path).groupBy("key").agg(*latest)
 
 
 def publish_totals(totals: DataFrame, keys: Sequence[str], path: str, checkpoint: str) -> DataStreamWriter:

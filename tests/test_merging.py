@@ -135,6 +135,25 @@ def test_an_interrupted_seeding_is_completed(spark, tmp_path, monkeypatch):
     assert values(open_archive(spark, data_dir, f"{tmp_path}/archive").read(), "article_id") == [0, 1, 2, 3]
 
 
+def test_a_compacted_archive_has_the_same_articles_in_fewer_files_and_takes_later_merges(spark, tmp_path):
+    def deliver(urls, out_dir):
+        arrived = [dict(ingest_seq=at, url=url, published_at="2026-01-05") for at, url in enumerate(urls)]
+        return merges.merge_incremental(spark, store(tmp_path, "raw_articles", RAW_ARTICLES, arrived), out_dir)
+
+    old, new = f"{tmp_path}/old", f"{tmp_path}/new"
+    with pytest.raises(FileNotFoundError):
+        merges.compact_archive(spark, old, new)
+    store(tmp_path, "stored_articles", STORED_ARTICLES, [dict(article_id=7, url="s")])
+    deliver(["a", None], old)
+    before = rows(deliver(["b", "a"], old))
+    for _ in range(2):
+        assert rows(merges.compact_archive(spark, old, new, buckets=3)) == before
+    files = [len(list(tmp_path.glob(f"{name}/archive/*/_month=2026-01/part-*"))) for name in ("old", "new")]
+    assert files == [2, 1]
+    (tmp_path / "stored_articles.parquet").write_text("made unreadable for the test")
+    assert values(deliver(["c", "b", None, "s"], new), "url") == [None, "a", "b", "c", "s"]
+
+
 def test_without_urls_the_archive_knows_articles_by_their_content(spark, tmp_path):
     noon = datetime(2026, 1, 5, 12)
     stored = [dict(article_id=number, url=str(number), title="a", published_at=noon) for number in (9, 8)]
