@@ -7,6 +7,7 @@ it with pieces, and a text's is the product over its words: the lower-cased runs
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant
-from newsloom.llm.lattice import N_BLOCKS, Lattice
+from newsloom.llm.lattice import BLOCK_BITS, N_BLOCKS, Lattice
 from newsloom.llm.vocabularies import SENTENCE_PIECES, load_sentence_pieces, piece_matcher, scored_pieces
 from newsloom.llm.words import WordMemory, Words, as_strings, cut_bytes, over_texts, raw_bytes, use_small_batches
 from newsloom.operators.shaping import collect_bounded
@@ -41,6 +42,14 @@ class LanguageModel:
     pieces: list[str]
     log_probs: np.ndarray
 
+    def alphabet(self) -> str:
+        """An RE2 character class of the blocks of code points that the training texts were written in."""
+        is_used = (self.log_probs > self.log_probs.min(axis=0)).any(axis=1)
+        blocks = {ord(letter) >> BLOCK_BITS for piece in compress(self.pieces, is_used) for letter in piece.strip()}
+        blocks.update(np.flatnonzero(is_used[len(self.pieces) :]).tolist())
+        ranges = (rf"\x{{{block << BLOCK_BITS:x}}}-\x{{{(block + 1 << BLOCK_BITS) - 1:x}}}" for block in sorted(blocks))
+        return f"[ {''.join(ranges)}]"
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to the new folder ``path``."""
         models = {"lang": self.languages, "log_prior": self.log_priors, "log_probs": self.log_probs.T.tolist()}
@@ -95,6 +104,9 @@ def train_language_model(docs: DataFrame, vocabulary: str = SENTENCE_PIECES, pas
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
+    Words in a script that the model never saw speak for no language, and the score shrinks by their share of the
+    text's letters. A text that has only such words scores 0.
+
     A tie goes to the first language by name. A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model knows no language. Each row is judged on its own.
     """
@@ -112,7 +124,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _prediction(spark: SparkSession, model: LanguageModel):
-    predict = partial(_predict, _share(spark, model), model.languages, model.log_priors)
+    predict = partial(_predict, _share(spark, model), model.languages, model.log_priors, model.alphabet())
     return over_texts(spark, predict, "lang_pred string, score double", "text")
 
 
@@ -156,7 +168,9 @@ def _expect_uses(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"piece": piece, "language": language, "uses": uses[piece, language]})
 
 
-def _predict(shared: Broadcast, languages: list[str], log_priors: np.ndarray, texts: pa.Array) -> pa.Array:
+def _predict(
+    shared: Broadcast, languages: list[str], log_priors: np.ndarray, alphabet: str, texts: pa.Array
+) -> pa.Array:
     _, _, log_probs, memory = shared.value
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
 
@@ -170,8 +184,11 @@ def _predict(shared: Broadcast, languages: list[str], log_priors: np.ndarray, te
         words = _letter_runs(texts)
         known, _ = raw_bytes(memory.values(words.distinct, likelihoods))
         by_language = known.view(np.float32).reshape(-1, len(languages)).T
-        joint = np.column_stack([words.sums(column.astype(float)) for column in by_language]) + log_priors
+        is_familiar = pc.match_substring_regex(words.distinct, alphabet).cast(pa.float64()).to_numpy()
+        joint = np.column_stack([words.sums(column * is_familiar) for column in by_language]) + log_priors
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         names[has_letter] = np.array(languages, object)[joint.argmax(axis=1)][has_letter]
         scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)[has_letter]
+        letters = pc.utf8_length(words.distinct).to_numpy()
+        scores *= words.sums(letters * is_familiar) / np.maximum(words.sums(letters), 1)
     return pa.record_batch({"lang_pred": pa.array(names, pa.string()), "score": scores}).to_struct_array()

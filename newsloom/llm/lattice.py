@@ -7,8 +7,8 @@ import numpy as np
 from ahocorasick import Automaton
 
 # A character that is no piece stands for its block of 128 code points, which still tells scripts apart.
-_BLOCK_BITS = 7
-N_BLOCKS = (sys.maxunicode >> _BLOCK_BITS) + 1
+BLOCK_BITS = 7
+N_BLOCKS = (sys.maxunicode >> BLOCK_BITS) + 1
 
 
 class Lattice:
@@ -24,7 +24,7 @@ class Lattice:
         is_piece = np.zeros(len(text), bool)
         is_piece[last[lengths[piece] == 1]] = True
         others = np.flatnonzero(~is_piece)
-        blocks = np.frombuffer(text.encode("utf-32-le"), "<i4")[others] >> _BLOCK_BITS
+        blocks = np.frombuffer(text.encode("utf-32-le"), "<i4")[others] >> BLOCK_BITS
         length = np.append(lengths[piece], np.ones_like(others))
         last, self._piece = np.append(last, others), np.append(piece, len(lengths) + blocks)
 

@@ -84,3 +84,13 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     model = train_language_model(docs)
     assert rows(identify_language(docs, model), "lang_pred", "score") == [("und", 0.0)] * 3
     assert values(keep_identified(docs, model), "doc_id") == [1]
+
+
+def test_a_script_that_was_never_learned_is_rejected(spark):
+    labelled = [(1, "the house is here", "en"), (2, "ሰላም ለዓለም", "am")]
+    unlabelled = [(3, "дом стоит здесь"), (4, "雪が降る"), (5, "the house дом"), (6, "the дом стоит"), (7, "ዓለም")]
+    docs = documents(spark, labelled + unlabelled)
+    model = train_language_model(docs)
+    scores = dict(rows(identify_language(docs, model), "doc_id", "score"))
+    assert scores == pytest.approx({1: 1, 2: 1, 3: 0, 4: 0, 5: 8 / 11, 6: 3 / 11, 7: 1}, abs=0.03)
+    assert rows(keep_identified(docs, model), "doc_id") == [(1,), (2,), (5,), (7,)]
