@@ -83,7 +83,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str, k: int = BottomK.k
 def source_mix(spark: SparkSession, data_dir: str, cap: float = 0.1, block_size: int = 1) -> DataFrame:
     """Schedule all documents in one evenly mixed order, in which no source weighs more than ``cap`` of the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, capped_mixture(docs, cap), block_size)
+    return mix_sources(docs, capped_mixture(docs, cap, block_size=block_size), block_size)
 
 
 def token_store(

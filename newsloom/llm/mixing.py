@@ -4,21 +4,29 @@ Block ``k`` of a source of weight ``w`` is released at slot ``floor(k / w)`` and
 Each slot goes to the released block with the earliest deadline. After any number of slots ``t``, each source is then
 less than one block away from ``w * t`` (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
-With whole-numbered shares the schedule repeats after their sum. Only that period is worked out slot by slot; every
-block's slot follows from its number.
+With whole-numbered shares the schedule repeats after their sum, which may be as large as the corpus. That period is
+cut into frames. What each source is owed at a frame's start follows from the shares, so all frames are worked out side
+by side, and together they are the schedule that one pass over the slots would give.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant, let
 from newsloom.llm.rows import spare_name, with_shuffled_rank
+from newsloom.operators.shaping import stack, with_pinned
+from newsloom.session import shuffle_partitions
 from newsloom.workspace import materialize
 
+FRAME_SLOTS = 1024
+
+_BROADCAST_SLOTS = 100_000
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -45,21 +53,21 @@ class Mixture:
         return [share // (math.gcd(*shares) or 1) for share in shares]
 
 
-def capped_mixture(docs: DataFrame, cap: float = 0.1, resolution: int = 2000) -> Mixture:
+def capped_mixture(docs: DataFrame, cap: float = 0.1, resolution: int = 2000, block_size: int = 1) -> Mixture:
     """Weights in proportion to the sources' rows, but counting none for more than the fraction ``cap`` of all rows.
 
-    Weights are rounded down to steps of one in ``resolution`` rows, and the sources below one step form the rest. So
-    at most ``resolution`` sources are named, and only those above the cap lose more than a step's worth of rows.
+    A share is the number of blocks that the counted rows fill, so only sources above the cap lose any. Null sources,
+    and those within the cap that hold less than one in ``resolution`` rows, form the rest, of which every row counts.
     """
     total = docs.count()
+    most = max(1, math.floor(Fraction(str(cap)) * total))
     sizes = docs.groupBy(F.col("source").cast("string")).count().dropna()
-    named = dict(sizes.where(F.col("count") * resolution >= total).collect())
+    named = dict(sizes.where((F.col("count") * resolution >= total) | (F.col("count") > most)).collect())
 
     def share(rows: int) -> int:
-        return rows * resolution // max(total, 1)
+        return -(-rows // block_size)
 
-    most = max(1, round(cap * resolution))
-    return Mixture({name: min(share(rows), most) for name, rows in named.items()}, share(total - sum(named.values())))
+    return Mixture({name: share(min(rows, most)) for name, rows in named.items()}, share(total - sum(named.values())))
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: int = 42) -> DataFrame:
@@ -80,11 +88,12 @@ def mix_sources(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: in
     lane, rank, turn = (spare_name(docs, name) for name in ("lane", "rank", "turn"))
     # There is one turn for each slot of the period.
     turns = materialize(pfair_period(spark, shares), "turns").select(F.struct("*").alias(turn))
+    turns = F.broadcast(turns) if period <= _BROADCAST_SLOTS else turns
     share = F.nullif(F.get(constant(shares, "array<bigint>"), F.col(lane)), F.lit(0))
 
     def with_slots(blocks: DataFrame) -> DataFrame:
         block, its = F.col("block"), F.col(turn)
-        placed = blocks.join(F.broadcast(turns), (its["lane"] == F.col(lane)) & (its["nth"] == block % share), "left")
+        placed = blocks.join(turns, (its["lane"] == F.col(lane)) & (its["nth"] == block % share), "left")
         return placed.withColumn("slot", _whole(block, share) * period + its["slot"])
 
     lacking = [{lane: number, "block": -(-rows // block_size)} for number, rows in sizes.items()]
@@ -104,43 +113,110 @@ def mix_sources(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: in
 
 
 def mixed_rows(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: int = 42) -> DataFrame:
-    """The rows of ``docs`` that ``mix_sources`` puts in the mix, unchanged and in slot order."""
-    wrapped = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    return mix_sources(wrapped, mixture, block_size, seed).where("in_mix").orderBy("slot", "doc_id").select("row.*")
+    """The rows of ``docs`` that ``mix_sources`` puts in the mix, unchanged and in slot order.
+
+    Only ids and sources are scheduled, which spares the texts a shuffle. Rows that share both take their slots in turn.
+    """
+    key = ("doc_id", "source")
+    slots = mix_sources(docs.select(*key), mixture, block_size, seed).where("in_mix").select(*key, "slot")
+    both = stack(docs.select(*key, F.struct("*").alias("row")), slots).repartition(*key)
+    both = both.withColumn("repeat", F.row_number().over(Window.partitionBy(*key, F.isnull("slot")).orderBy("slot")))
+    paired = both.withColumn("slot", F.max("slot").over(Window.partitionBy(*key, "repeat")))
+    return paired.where(F.isnotnull("row") & F.isnotnull("slot")).orderBy("slot", "doc_id").select("row.*")
 
 
-def pfair_period(spark: SparkSession, shares: list[int]) -> DataFrame:
+def pfair_period(spark: SparkSession, shares: list[int], frame_slots: int = FRAME_SLOTS) -> DataFrame:
     """``(slot, lane, nth)``: which lane each slot of one period goes to, and how many it had before.
 
-    Of two blocks with the same deadline, that of the lower lane goes first.
+    Of two blocks with the same deadline, that of the lower lane goes first. ``frame_slots`` does not alter the result.
     """
-    period, weights = sum(shares), constant(shares, "array<bigint>")
+    period, weights = max(sum(shares), 1), constant(shares, "array<bigint>")
 
-    def take_turn(state: Column, slot: Column) -> Column:
-        def claim(share: Column, lane: Column) -> Column:
-            block = state["done"][lane]
-            is_released = F.when(share > 0, _release(block, share, period) <= slot)
-            return F.when(is_released, F.struct(_deadline(block, share, period).alias("deadline"), lane.alias("lane")))
+    def take_turn(state: Column, _: Column) -> Column:
+        def claim(lag: Column, lane: Column) -> Column:
+            due_in = _whole_up(period - lag, weights[lane])
+            return F.when(lag + weights[lane] > 0, F.struct(due_in.alias("due_in"), lane.alias("lane")))
 
         def after(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda blocks, lane: blocks + (lane == winner).cast("int"))
-            return F.struct(done.alias("done"), F.array_append(state["turns"], winner).alias("turns"))
+            def move_on(lag: Column, lane: Column) -> Column:
+                return F.when(lane == winner, lag - period).otherwise(lag) + weights[lane]
 
-        return let(F.array_min(F.transform(weights, claim))["lane"], after)
+            lags = F.transform(state["lags"], move_on)
+            return F.struct(lags.alias("lags"), F.array_append(state["turns"], winner).alias("turns"))
 
-    start = constant({"done": [0] * len(shares), "turns": []}, "struct<done: array<bigint>, turns: array<int>>")
-    lanes = F.aggregate(constant(list(range(period)), "array<int>"), start, take_turn)["turns"]
-    turns = spark.range(1, numPartitions=1).select(F.posexplode(lanes).alias("slot", "lane"))
-    return turns.withColumn("nth", F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1)
+        return let(F.array_min(F.transform(state["lags"], claim))["lane"], after)
+
+    start, lane = F.col("start"), F.col("lane")
+    steps = F.sequence(F.lit(1), F.least(period - start, F.lit(frame_slots)).cast("int"))
+    lanes = F.aggregate(steps, F.struct("lags", constant([], "array<int>").alias("turns")), take_turn)["turns"]
+    turns = _frames(spark, shares, frame_slots).select("*", F.posexplode(lanes).alias("step", "lane"))
+    before = _whole(_wide(start) * weights[lane] - F.col("lags")[lane], F.lit(period))
+    turns = turns.select("start", (start + F.col("step")).alias("slot"), "lane", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("start", "lane").orderBy("slot"))
+    return turns.select("slot", "lane", (F.col("before") + within - 1).alias("nth"))
+
+
+def _frames(spark: SparkSession, shares: list[int], frame_slots: int) -> DataFrame:
+    """``(start, lags)``: each frame's first slot, and for each lane ``share * start - period * blocks done`` there.
+
+    Only a lane's latest block can still be waiting. How many blocks wait at any slot is known without a schedule: those
+    released, less the slots gone by. The lowest such backlog since a block's release is its ``room``: no more blocks
+    of its age or older can be left. Within those bounds, the ones left waiting are those that are due last.
+    """
+    period, weights, tasks = max(sum(shares), 1), constant(shares, "array<bigint>"), shuffle_partitions(spark)
+    start, lead, share = F.col("start"), F.col("lead"), F.nullif(weights[F.col("lane")], F.lit(0))
+
+    def backlog(slots_ago: Column) -> Column:
+        leads = F.zip_with("leads", weights, lambda now, weight: (now + slots_ago * weight) % period)
+        return _whole(F.aggregate(leads, F.lit(0).cast("bigint"), lambda total, one: total + one), F.lit(period))
+
+    def settle(state: Column, block: Column) -> Column:
+        def take(place: Column) -> Column:
+            lag = F.when(place > 0, period).otherwise(0) - block["lead"]
+            lanes = F.array_append(state["lanes"], F.struct(block["lane"].alias("lane"), lag.alias("lag")))
+            return F.struct(F.array_remove(state["free"], place).alias("free"), lanes.alias("lanes"))
+
+        highest_free = F.array_max(F.filter(state["free"], lambda place: place <= block["room"]))
+        return let(F.coalesce(highest_free, F.lit(0)), take)
+
+    # A lead is how far a lane's released blocks are ahead of its weight, in the unit of the lags.
+    leads = F.transform(weights, lambda weight: F.pmod(_wide(-start) * weight, F.lit(period)).cast("bigint"))
+    starts = spark.range(0, sum(shares), frame_slots, tasks).toDF("start")
+    frames = with_pinned(starts, leads=leads)
+    frames = with_pinned(frames, backlogs=F.transform(F.sequence(F.lit(0), F.lit(frame_slots - 1)), backlog))
+    age = F.least(_whole_up(period - lead, share), F.lit(frame_slots)).cast("int")
+    latest = frames.select("start", "backlogs", F.posexplode("leads").alias("lane", "lead")).withColumns(
+        {"deadline": start + _whole_up(lead, share), "room": F.array_min(F.slice("backlogs", 1, age))}
+    )
+    since_release = Window.partitionBy("lane", F.coalesce("deadline", "start")).orderBy("start")
+    latest = latest.drop("backlogs").withColumn("room", F.min("room").over(since_release))
+
+    last_due_first = F.sort_array(F.collect_list(F.struct("deadline", "lane", "lead", "room")), asc=False)
+    blocks = latest.repartition(tasks, "start").groupBy("start").agg(last_due_first.alias("blocks"))
+    unsettled = constant(
+        {"free": list(range(1, len(shares) + 1)), "lanes": []},
+        "struct<free: array<int>, lanes: array<struct<lane: int, lag: bigint>>>",
+    )
+    lags = F.sort_array(F.aggregate("blocks", unsettled, settle)["lanes"])["lag"]
+    return with_pinned(blocks, lags=lags).select("start", "lags")
+
+
+def _wide(number: Column) -> Column:
+    """``number`` as a factor of a product that outgrows 64 bits from a few billion rows on."""
+    return number.cast("decimal(19)")
 
 
 def _whole(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _whole_up(dividend: Column, divisor: Column) -> Column:
+    return _whole(dividend + divisor - 1, divisor)
+
+
 def _release(block: Column, share: Column, period: int) -> Column:
-    return _whole(block * period, share)
+    return _whole(_wide(block) * period, share)
 
 
 def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _whole((block + 1) * period + share - 1, share)
+    return _whole_up(_wide(block + 1) * period, share)

@@ -30,6 +30,29 @@ def test_a_period_is_scheduled_as_slot_by_slot(spark, shares):
     assert [lane for _, lane, _ in rows(pfair_period(spark, shares))] == earliest_deadline_first(shares, sum(shares))
 
 
+@pytest.mark.parametrize("frame_slots", [1, 7, 100])
+def test_frames_join_up_to_the_schedule_of_one_pass(spark, frame_slots):
+    chance = random.Random(frame_slots)
+    shares = [0, 1, 401, *chance.choices(range(1, 6), k=8), *chance.choices(range(150), k=6)]
+    lanes = earliest_deadline_first(shares, sum(shares))
+    expected = [(slot, lane, lanes[:slot].count(lane)) for slot, lane in enumerate(lanes)]
+    assert rows(pfair_period(spark, shares, frame_slots)) == expected
+
+
+def test_hundreds_of_small_sources_below_the_cap_lose_no_row(spark):
+    sizes = {f"large {number}": 200 for number in range(11)} | {f"small {number}": 5 for number in range(300)}
+    docs = corpus(spark, sizes)
+    result = rows(mix_sources(docs, capped_mixture(docs)), "slot", "in_mix", "source", "weight", "release", "deadline")
+    assert [row[:2] for row in result] == [(slot, True) for slot in range(3700)]
+    for slot, _, source, weight, release, deadline in result:
+        assert weight == sizes[source] / 3700 and release <= slot < deadline
+
+
+def test_short_last_blocks_stay_in_the_mix(spark):
+    docs = corpus(spark, {"a": 400, "b": 9, "c": 1})
+    assert rows(mix_sources(docs, capped_mixture(docs, cap=1, block_size=8), 8), "in_mix") == [(True,)] * 410
+
+
 def test_blocks_follow_the_schedule_until_a_source_runs_out(spark, many_partitions, capsys):
     docs = corpus(spark, {"books": 41, "web": 600, None: 30, "tiny": 30, "spam": 5})
     mixture = Mixture({"web": 70, "books": 20, "spam": 0, "absent": 50}, rest=10)
@@ -49,7 +72,7 @@ def test_blocks_follow_the_schedule_until_a_source_runs_out(spark, many_partitio
 
 def test_only_a_dominant_source_is_cut(spark):
     docs = corpus(spark, {"hot": 700, "a": 100, "b": 97, None: 3, **{f"stray {number}": 1 for number in range(100)}})
-    assert capped_mixture(docs, resolution=100) == Mixture({"hot": 10, "a": 10, "b": 9}, rest=10)
+    assert capped_mixture(docs, resolution=100) == Mixture({"hot": 100, "a": 100, "b": 97}, rest=103)
     mixed = mixed_rows(docs, capped_mixture(docs))
     assert mixed.columns == docs.columns
     sources = [row.source for row in mixed.collect()]
@@ -61,5 +84,6 @@ def test_repeated_and_null_ids_each_get_a_slot_and_no_share_gives_no_mix(spark):
     docs = documents(spark, [(None, "a"), (None, "a"), (1, None), (1, "")])
     assert rows(mix_sources(docs, Mixture({}, rest=3)), "slot", "in_mix") == [(slot, True) for slot in range(4)]
     assert rows(mix_sources(docs, Mixture({})), "slot", "in_mix") == [(None, False)] * 4
+    assert rows(mixed_rows(docs, Mixture({}, rest=3))) == rows(docs)
     with pytest.raises(ValueError):
         Mixture({"web": 0.7})
