@@ -48,6 +48,15 @@ def test_hundreds_of_small_sources_below_the_cap_lose_no_row(spark):
         assert weight == sizes[source] / 3700 and release <= slot < deadline
 
 
+def test_a_rare_source_and_a_row_without_one_keep_their_exact_weight_in_a_large_table(spark):
+    docs = corpus(spark, {"rare": 3, None: 1, **{f"common {number}": 1000 for number in range(10)}})
+    mixed = mix_sources(docs, capped_mixture(docs))
+    assert rows(mixed, "slot", "in_mix") == [(slot, True) for slot in range(10_004)]
+    pooled = rows(mixed.where("source IS NULL OR source = 'rare'"), "release", "deadline", "weight")
+    assert pooled == [(2501 * block, 2501 * (block + 1), 4 / 10_004) for block in range(4)]
+    assert mixed.where("slot < release OR slot >= deadline").isEmpty()
+
+
 def test_short_last_blocks_stay_in_the_mix(spark):
     docs = corpus(spark, {"a": 400, "b": 9, "c": 1})
     assert rows(mix_sources(docs, capped_mixture(docs, cap=1, block_size=8), 8), "in_mix") == [(True,)] * 410
