@@ -37,14 +37,14 @@ def pack_sequences(
 ) -> DataFrame:
     """Pack all documents into few training sequences, and list each piece's place and the checksum of its ids.
 
-    With ``out_dir``, the sequences themselves are written there. Otherwise only the checksums are shuffled.
+    With ``out_dir``, the sequences themselves are written there.
     """
     pieces = cut_into_pieces(read_texts(spark, data_dir, "documents"), capacity, end_id, tokenizer)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    packed = pack_pieces(pieces if out_dir else pieces.drop("ids"), capacity)
+    packed = pack_pieces(pieces, capacity)
     if out_dir:
         assemble_sequences(packed).write.parquet(out_dir)
-    return packed.drop("ids")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

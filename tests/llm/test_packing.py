@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import jobs
 from newsloom.llm.packing import cut_into_pieces, fullest_combination, interleave, pack_pieces, plan_sequences
+from newsloom.llm.token_ids import ID_BYTES
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, in_order, long_text, plain_ids, prose, with_clashes
 from tests.support import applied, rows, store, table, values
 
@@ -71,6 +72,20 @@ def test_a_hot_length_and_clashing_columns(spark, many_partitions):
     assert set(rows(packed, "rank", "place", "slice", "`odd.name`")) == {("mine", "mine", "mine", 7)}
 
 
+def test_checksums_come_from_the_packed_ids_even_if_no_sequences_are_written(spark, tmp_path, monkeypatch):
+    texts, packed_ids = ["one short text", "and another, a little longer"], []
+
+    def pack_and_alter(pieces, capacity):
+        packed = pack_pieces(pieces, capacity)
+        packed_ids.extend(ids for _, ids in rows(packed, "doc_id", "ids"))
+        return packed.withColumn("ids", F.concat("ids", "ids"))
+
+    monkeypatch.setattr(jobs, "pack_pieces", pack_and_alter)
+    result = jobs.pack_sequences(spark, store(tmp_path, "documents", DOCUMENTS, list(enumerate(texts))))
+    assert [np.frombuffer(ids, f"<u{ID_BYTES}").tolist() for ids in packed_ids] == plain_ids(texts, 0)
+    assert rows(result, "doc_id", "ids_crc32") == [(key, zlib.crc32(ids * 2)) for key, ids in enumerate(packed_ids)]
+
+
 def test_every_stretch_of_sequences_holds_long_and_short_sources_in_proportion(spark):
     sizes = [("books", 100)] * 500 + [("web", 50)] * 600 + [("chat", 10)] * 2000
     records = [(number, 0, *size) for number, size in enumerate(sizes)]
