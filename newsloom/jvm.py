@@ -1,6 +1,5 @@
 """The few questions that PySpark has no Python API for, asked of the session's JVM."""
 
-import time
 import uuid
 from contextlib import closing
 
@@ -53,14 +52,6 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not write {path}")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished queries now. It notices them only when the JVM collects garbage."""
-    spark._jvm.System.gc()
-    # A shuffle is let go only by a second collection, after Spark's cleaner has dealt with what the first one found.
-    time.sleep(0.2)
-    spark._jvm.System.gc()
-
-
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain table scan; nothing is read."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -11,12 +11,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jvm import locate, release_shuffles
+from newsloom.jvm import locate
+from newsloom.session import defaults
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
 
+# Without this, a finished query's shuffle files stay until the JVM happens to collect garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # The scratch folders made within the innermost ``temporary_tables`` block.
 _MADE: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -76,10 +79,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], name: str) -> DataFrame:
     """Materialize what ``steps`` return, and free the tables and shuffle files that they made on the way."""
     path = scratch_folder(spark, name)
-    with temporary_tables(spark):
-        stored = _store(steps(), path)
-    release_shuffles(spark)
-    return stored
+    with temporary_tables(spark), defaults(spark, _FREE_SHUFFLES):
+        return _store(steps(), path)
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
