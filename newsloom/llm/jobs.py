@@ -11,12 +11,16 @@ from newsloom.llm.fingerprints import BottomK, fingerprint_documents
 from newsloom.llm.jaccard_join import Similarity, similar_groups
 from newsloom.llm.language_id import identify_language, train_language_model
 from newsloom.llm.main_text import extract_main_text
+from newsloom.llm.merkle import build_manifest, unlisted_documents, verify_documents
 from newsloom.llm.mixing import capped_mixture, mix_sources
 from newsloom.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_into_pieces, pack_pieces
+from newsloom.llm.repeated_spans import RepeatSearch, remove_repeated_spans
+from newsloom.llm.spelling import SpellingRules, group_spellings, word_occurrences
 from newsloom.llm.token_counts import count_tokens
 from newsloom.llm.token_store import read_token_store, write_token_store
 from newsloom.llm.vocabularies import BYTE_BPE, SENTENCE_PIECES
 from newsloom.llm.warc import read_warc, write_warc
+from newsloom.operators.shaping import stack
 from newsloom.sources.tables import read_table, read_texts
 from newsloom.workspace import scratch_folder
 
@@ -101,3 +105,50 @@ def warc_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     write_warc(read_table(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset")
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one root digest, and give each the proof that it belongs."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """List the documents that are ``missing``, ``changed`` or ``added`` since the manifest there was stored."""
+    docs, manifest = read_table(spark, data_dir, "documents"), spark.read.parquet(manifest_dir)
+    failed = verify_documents(docs, manifest).where("NOT verified")
+    failed = failed.selectExpr("doc_id", "if(folded_root IS NULL, 'missing', 'changed') AS finding")
+    added = unlisted_documents(docs, manifest).select("doc_id").exceptAll(failed.select("doc_id"))
+    return stack(failed, added.withColumn("finding", F.lit("added")))
+
+
+def passage_dedup(
+    spark: SparkSession, data_dir: str, window: int = RepeatSearch.window, out_dir: str | None = None
+) -> DataFrame:
+    """Cut from each document the passages that one with a lower id has too, and list how much goes and what stays.
+
+    With ``out_dir``, the documents are written there with their ``removed`` spans and ``kept`` bytes for a text.
+    """
+    docs = remove_repeated_spans(read_table(spark, data_dir, "documents"), RepeatSearch(window)).drop("text")
+    if out_dir:
+        docs.write.parquet(out_dir)
+        docs = spark.read.parquet(out_dir)
+    n_removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
+    return docs.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def spelling_variants(
+    spark: SparkSession,
+    data_dir: str,
+    min_length: int = SpellingRules.min_length,
+    min_count: int = SpellingRules.min_count,
+    min_ratio: float = SpellingRules.min_ratio,
+) -> DataFrame:
+    """Tie each word of the documents to the much more frequent spelling that is one edit away, if there is one."""
+    rules = SpellingRules(min_length, min_count, min_ratio)
+    return group_spellings(word_occurrences(read_texts(spark, data_dir, "documents"), rules), rules)

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import constant
+from newsloom.functions.expressions import constant, quoted
 from newsloom.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SHARD = 32
+_LONGEST_SEQUENCE = 1 << 16
 
 
 def spare_name(df: DataFrame, name: str) -> str:
@@ -26,6 +27,19 @@ def text_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("text_key")
 
 
+def group_key(name: str) -> Column:
+    """A column's values as text that is never null and sorts like them, null first."""
+    return F.coalesce(F.concat(F.lit("="), F.col(quoted(name)).cast("string")), F.lit("-"))
+
+
+def repeat_rows(df: DataFrame, name: str, times: Column) -> DataFrame:
+    """Each row ``times`` times, numbered from 0 in ``name``. No array of that length is built."""
+    run = spare_name(df, "run")
+    runs = df.where(times > 0).withColumn(run, F.explode(F.sequence(F.lit(0), times - 1, F.lit(_LONGEST_SEQUENCE))))
+    last = F.least(F.col(run) + _LONGEST_SEQUENCE, times) - 1
+    return runs.withColumn(name, F.explode(F.sequence(run, last))).drop(run)
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``chosen`` names by ``doc_id`` and ``text_key``; of repeated ones, one."""
     number, key, repeat = (spare_name(docs, name) for name in ("number", "key", "repeat"))

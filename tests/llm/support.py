@@ -12,7 +12,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own results and working columns.
 CLASHING = (
     "_key block digest key Lane length number offset piece place rank repeat row rows_before Score shard size sketch "
-    "slice slot text_key turn weight n_tokens ids payload original"
+    "slice slot text_key turn weight n_tokens ids payload original word run n leaf root proof tree index range start "
+    "bytes Removed kept spans share"
 ).split()
 ODD_TEXTS = [
     None,
