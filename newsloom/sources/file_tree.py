@@ -1,13 +1,13 @@
 """A folder tree as a table of files, and back.
 
 Spark's own scans pass over empty files and all that lies below a name starting with ``_`` or ``.``, and they keep the
-listing in one process. Here executors list and read the tree, and the listing is a table.
+listing in one process. Here executors list the tree, and the listing is a table.
 """
 
 import os
 import posixpath
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -20,15 +20,11 @@ from newsloom.operators.shaping import one_row, stack
 from newsloom.workspace import materialize
 
 FILES = "file_path string, file_name string, n_bytes bigint, landed_at timestamp_ntz"
-PIECE_BYTES = 4 << 20
-TASK_BYTES = 64 << 20
 # A task lists this many of the folders that it finds, and leaves the others to be shared out.
 FOLDERS_AHEAD = 2000
 
 _FOLDERS_PER_TASK = 10_000
-_SPAN = ("offset", "header_bytes", "start", "end")
 _Batches = Iterator[pa.RecordBatch]
-Cutter = Callable[[pa.NativeFile, int], Sequence[tuple[int, int, int, int]]]
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -47,24 +43,6 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     return stack(*steps).dropna(subset="n_bytes")
 
 
-def read_pieces(files: DataFrame, root: str, cut: Cutter) -> DataFrame:
-    """The stored ``files`` of a listing, once for each of their pieces, with its ``offset`` and ``content``.
-
-    ``cut`` says where the pieces of a file above ``PIECE_BYTES`` lie; any other file is one piece. The number of tasks
-    follows the bytes, and the pieces of one file go to many of them.
-    """
-    spark = files.sparkSession
-    root = qualified(spark, root)
-    n_bytes, largest = files.agg(F.sum("n_bytes"), F.max("n_bytes")).fillna(0).first()
-    tasks = max(n_bytes // TASK_BYTES, spark.sparkContext.defaultParallelism)
-    whole = dict.fromkeys(_SPAN, F.lit(0).cast("bigint")) | {"end": F.col("n_bytes")}
-    spans = files.withColumns(whole)
-    if largest > PIECE_BYTES:
-        spans = spans.repartition(tasks, "file_path").mapInArrow(partial(_cut, root, cut, PIECE_BYTES), spans.schema)
-    schema = spans.withColumn("content", F.lit(None).cast("binary")).schema
-    return spans.repartition(tasks, "file_path", "start").mapInArrow(partial(_read, root), schema).drop(*_SPAN[1:])
-
-
 def unpack_tree(files: DataFrame, root: str) -> None:
     """Write each ``(file_path, content)`` row as a UTF-8 file below ``root``, on the executors.
 
@@ -109,31 +87,6 @@ def _list_folders(root: str, ahead: int, batches: _Batches) -> _Batches:
                 found = []
 
 
-def _cut(root: str, cut: Cutter, piece_bytes: int, batches: _Batches) -> _Batches:
-    file_system, base = arrow_location(root)
-    for batch in batches:
-        is_large = batch["n_bytes"].to_numpy() > piece_bytes
-        yield batch.filter(~is_large)
-        for entry in batch.filter(is_large).to_pylist():
-            with file_system.open_input_file(f"{base}/{entry['file_path']}") as file:
-                spans = [entry | dict(zip(_SPAN, span)) for span in cut(file, piece_bytes)]
-            yield pa.RecordBatch.from_pylist(spans, batch.schema)
-
-
-def _read(root: str, batches: _Batches) -> _Batches:
-    file_system, base = arrow_location(root)
-    for batch in batches:
-        contents, held = [], 0
-        for done, span in enumerate(batch.select(["file_path", *_SPAN]).to_pylist(), 1):
-            with file_system.open_input_file(f"{base}/{span['file_path']}") as file:
-                header = file.read(span["header_bytes"])
-                contents.append(header + file.read_at(span["end"] - span["start"], span["start"]))
-            held += len(contents[-1])
-            if held >= PIECE_BYTES or done == len(batch):
-                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
-
-
 def _write_files(root: str, batches: _Batches) -> _Batches:
     file_system, base = arrow_location(root)
     for batch in batches:

@@ -20,6 +20,7 @@ MAX_CONCURRENT_STEPS = 8
 
 # Without this, a finished query's shuffle files stay until the JVM happens to collect garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4}
 # The scratch folders made within the innermost ``temporary_tables`` block.
 _MADE: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -68,12 +69,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, wide: bool = False) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
-    Unlike a cache, the table outlives lost executors, and readers still skip columns they don't need.
+    Unlike a cache, the table outlives lost executors, and readers still skip columns they don't need. A table
+    with ``wide`` rows, of up to megabytes each, is written so that a reader holds only a few at a time.
     """
-    return _store(df, scratch_folder(df.sparkSession, name))
+    return _store(df, scratch_folder(df.sparkSession, name), **(_SMALL_ROW_GROUPS if wide else {}))
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], name: str) -> DataFrame:
@@ -83,8 +85,8 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], name:
         return _store(steps(), path)
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _store(df: DataFrame, path: str, **options: int) -> DataFrame:
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,15 +3,20 @@
 import csv
 import io
 import random
+import re
+import zlib
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from newsloom.functions.csv_text import NULL_TOKENS
+from newsloom.functions.csv_text import NULL_TOKENS, unquote
+from newsloom.operators.csv_splits import judge_splits, parse_splits
 from newsloom.plans import exports
 from newsloom.schema import STORED_ARTICLES
-from newsloom.sources import csv_pieces, file_tree, landing
+from newsloom.session import defaults
+from newsloom.sources import file_scan, file_tree, landing
 from newsloom.sources.archive import Archive
 from newsloom.sources.file_tree import unpack_tree
 from newsloom.sources.text_files import read_csv
@@ -41,11 +46,12 @@ VERDICTS = {
 }
 
 
-@pytest.fixture(params=["whole", "in pieces"])
+@pytest.fixture(params=["whole", "in splits"])
 def any_size(request, monkeypatch):
     """Run a test once as it is, and once as if every file were huge."""
-    if request.param == "in pieces":
-        monkeypatch.setattr(file_tree, "PIECE_BYTES", 7)
+    if request.param == "in splits":
+        monkeypatch.setattr(file_scan, "WHOLE_BYTES", 7)
+        monkeypatch.setattr(file_scan, "SPLIT_LINES", 2)
 
 
 def test_every_file_gets_a_verdict(spark, tmp_path, any_size):
@@ -58,8 +64,8 @@ def test_every_file_gets_a_verdict(spark, tmp_path, any_size):
 
 def test_files_that_are_no_input_stay_unopened(spark, tmp_path, monkeypatch):
     root = write_tree(tmp_path, {"good.csv": GOOD, "combined_news.csv": GOOD * 9, "notes.txt": GOOD * 9})
-    monkeypatch.setattr(file_tree, "PIECE_BYTES", len(GOOD))
-    monkeypatch.setattr(landing, "cut_csv", None)
+    monkeypatch.setattr(file_scan, "WHOLE_BYTES", len(GOOD))
+    monkeypatch.setattr(file_scan, "_lines", None)
     assert values(landing.audit_input_files(spark, root), "status") == ["ignored", "ok", "old_output"]
 
 
@@ -72,18 +78,61 @@ def test_a_tree_with_one_top_folder_is_listed_by_many_tasks(spark, tmp_path, mon
     assert spark.sparkContext.defaultParallelism == 1 or max(by_task) < 0.7 * len(paths)
 
 
-def test_cuts_at_any_block_size_fall_between_the_records_of_pythons_csv_reader():
-    chance = random.Random(6)
-    for _ in range(4000):
+def test_texts_split_at_any_lines_are_judged_and_parsed_as_by_pythons_csv_reader(spark):
+    chance, splits, verdicts, expected = random.Random(6), [], [], []
+    for path in map(str, range(4000)):
         text = "".join(chance.choices(["a", "é", ",", '"', '""', "\n", "\r\n"], k=chance.randrange(25)))
-        data, records = chance.choice([b"", "\ufeff".encode()]) + text.encode(), csv_records(text)
+        text = chance.choice(["", ",,\n"]) + text
+        records, number, parts = csv_records(text), 0, {}
+        for line in re.split("(?<=\n)", text):
+            number += chance.random() < 0.7
+            parts[number] = parts.get(number, "") + line
+        splits += [(path, *part) for part in parts.items()]
         is_whole = records and max(map(len, records)) == len(records[0]) and csv_records(f"{text}\n,")[-1] == ["", ""]
-        found = []
-        for offset, header_bytes, start, end in csv_pieces.cut_csv(io.BytesIO(data), chance.randint(1, 9)):
-            piece = csv_records((data[:header_bytes] + data[start:end]).decode("utf-8-sig"))
-            assert (piece[:1], offset) == (records[:1] if is_whole else [], len(found))
-            found += piece[1:]
-        assert found == (records[1:] if is_whole else [])
+        status = "broken" if not is_whole else "ok" if records[1:] else "no_rows"
+        verdicts.append((path, status, len(records) - 1 if is_whole else 0))
+        usable = [(path, number, status, records[0], record) for number, record in enumerate(records[1:])]
+        expected += usable if status == "ok" else [(path, None, status, None, None)]
+    shuffled = table(spark, "file_path string, split int, text string", chance.sample(splits, len(splits)))
+    assert rows(judge_splits(shuffled)) == sorted(verdicts)
+    parsed = parse_splits(shuffled).select("*", F.posexplode_outer("records").alias("at", "fields"))
+    fields = F.transform("fields", unquote)
+    assert rows(parsed, "file_path", F.expr("offset + at"), "status", "header", fields) == sorted(expected)
+
+
+def test_a_large_export_is_read_by_many_tasks_and_equals_pythons_csv_reader(spark, tmp_path):
+    chance, split_bytes = random.Random(7), 16 << 20
+    pieces = ["some words " * 30, "雪", ",", '"', "\n", "\r\n", '\n"a","b"\n']
+    texts = ["".join(chance.choices(pieces, [9, 1, 1, 1, 1, 1, 1], k=20)) for _ in range(500)]
+    with open(tmp_path / "gdelt.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("title", "url"), *((chance.choice(texts), number) for number in range(51_000))])
+    assert (tmp_path / "gdelt.csv").stat().st_size > 200_000_000
+    with open(tmp_path / "gdelt.csv", newline="", encoding="utf-8") as file:
+        expected = [(at, url, zlib.crc32(title.encode())) for at, (title, url) in enumerate(csv.reader(file))][1:]
+
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        _, splits = file_scan.read_files(file_tree.list_tree(spark, str(tmp_path)), str(tmp_path))
+        by_task = splits.groupBy("split.start").agg(F.sum(F.octet_length("text")))
+        assert max(n_bytes for _, n_bytes in rows(by_task)) < 1.01 * split_bytes
+        assert rows(landing.read_gdelt(spark, str(tmp_path)), "record_no", "url", F.crc32("title")) == expected
+
+
+def test_a_fault_in_the_last_split_voids_a_file_and_others_still_widen_and_keep_their_first_rows(
+    spark, tmp_path, monkeypatch
+):
+    lines = "".join(f'"two\nlines {number}",u{number % 40},m{number}\n' for number in range(300))
+    endings = {"a/processed_news.csv": 't,u,"m', "b/processed_news.csv": "t,u,m,", "c/processed_news.csv": ""}
+    files = {path: f"title,url,mood\n{lines.replace('two', path[0])}{ending}" for path, ending in endings.items()}
+    write_tree(tmp_path / "landing", files)
+    monkeypatch.setattr(file_scan, "WHOLE_BYTES", 100)
+    monkeypatch.setattr(file_scan, "FILES_PER_SCAN", 1)
+    with defaults(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        combined = exports.merge_feed_folder(spark, str(tmp_path), f"{tmp_path}/out")
+        exports.merge_listed_feeds(spark, str(tmp_path), f"{tmp_path}/out")
+    firsts = sorted((f"u{number}", f"c\nlines {number}", f"m{number}") for number in range(40))
+    assert rows(combined, "url", "title") == [first[:2] for first in firsts]
+    assert rows(read_csv(spark, f"{tmp_path}/out/skipped_files")) == [(path, "broken") for path in list(files)[:2]]
+    assert rows(Archive(spark, f"{tmp_path}/out/archive").read(), "url", "title", "mood") == firsts
 
 
 def test_records_agree_with_pythons_csv_reader(spark, tmp_path, any_size):
