@@ -51,24 +51,6 @@ def new_articles(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return with_utc_times(unknown_urls(dedup_by_url(with_key_hash(incoming)), stored))
 
 
-def merge_incremental(existing: DataFrame | None, incoming: DataFrame | None) -> DataFrame:
-    """``existing`` plus what ``incoming`` adds, with UTC times. A stored row always wins.
-
-    Rows are matched by URL, or as a whole if neither table has such a column.
-    """
-    if incoming is None:
-        if existing is None:
-            raise ValueError("There is neither an existing nor an incoming table")
-        return with_utc_times(existing).select(sorted(existing.columns))
-    stored = with_utc_times(incoming.limit(0) if existing is None else existing)
-    arrived = union_evolving(stored.limit(0), with_utc_times(incoming))
-    if "url" in arrived.columns:
-        return union_evolving(stored, new_articles(arrived, conform_schema(stored, ["url"])))
-    rows = union_feeds(stored, arrived)
-    firsts = dedup_rows(rows.withColumn(ARRIVAL, F.struct("feed_no", ARRIVAL)).drop("feed_no"))
-    return firsts.withColumn(ARRIVAL, F.col(ARRIVAL)[ARRIVAL]).select(sorted(firsts.columns))
-
-
 def batch_contributions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What each ``batch_id`` adds when the batches are merged into ``stored`` in ascending order."""
     first_batches = with_key_hash(incoming).groupBy(KEY_HASH, "url").agg(F.min("batch_id").alias("batch_id"))

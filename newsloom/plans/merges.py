@@ -72,9 +72,9 @@ def publish_dated_archive(
     return stack(*overviews)
 
 
-def compact_archive(spark: SparkSession, data_dir: str, out_dir: str, buckets: int | None = None) -> DataFrame:
+def compact_archive(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Copy the archive in an earlier run's output folder into few files; later merges go on in ``out_dir``."""
-    return Archive(spark, f"{data_dir}/archive").compact_into(f"{out_dir}/archive", buckets).read()
+    return Archive(spark, f"{data_dir}/archive").compact_into(f"{out_dir}/archive").read()
 
 
 def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

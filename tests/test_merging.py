@@ -7,13 +7,14 @@ import pytest
 
 from newsloom.operators import dedup, merging
 from newsloom.operators.ranking import running_total
-from newsloom.plans import merges, serving
+from newsloom.plans import exports, merges, serving
 from newsloom.schema import RAW_ARTICLES, STORED_ARTICLES
 from newsloom.sources.archive import Archive, open_archive
 from newsloom.sources.dated import write_by_month
+from newsloom.sources.key_index import IndexLayout
 from newsloom.sources.tables import read_table
 from newsloom.sources.text_files import read_csv
-from tests.support import rows, store, table, values
+from tests.support import rows, store, table, values, write_tree
 
 FEED = "ingest_seq bigint, url string, title string, source_system string"
 
@@ -45,32 +46,37 @@ def test_concatenated_feeds_keep_their_order_whatever_its_type(spark):
     assert rows(dedup.dedup_by_url(merging.concatenate(first, second)), "url", "title") == [("u", "first"), ("v", "y")]
 
 
-def test_a_stored_row_wins_and_merging_again_adds_nothing(spark):
-    stored = table(spark, "url string, title string, content string", [("u", "stored", "body")])
+def test_a_stored_row_wins_and_merging_again_adds_nothing(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.add(table(spark, "url string, title string, content string", [("u", "stored", "body")]))
     incoming = table(spark, FEED, [(1, "u", "newer", "X"), (2, None, "a", "X"), (3, None, "b", "X")])
-    merged = merging.merge_incremental(stored, incoming)
-    assert merged.columns == ["content", "ingest_seq", "source_system", "title", "url"]
-    assert rows(merged) == [(None, 2, "X", "a", None), ("body", None, None, "stored", "u")]
-    assert rows(merging.merge_incremental(merged, incoming)) == rows(merged)
+    for _ in range(2):
+        archive.merge(incoming)
+        assert archive.read().columns == ["content", "ingest_seq", "source_system", "title", "url"]
+        assert rows(archive.read()) == [(None, 2, "X", "a", None), ("body", None, None, "stored", "u")]
 
 
-def test_merging_without_urls_compares_whole_rows(spark):
-    stored = table(spark, "title string", [("a",)])
-    incoming = table(spark, "ingest_seq bigint, title string", [(1, "a"), (2, "b"), (3, "b")])
-    assert rows(merging.merge_incremental(stored, incoming)) == [(None, "a"), (2, "b")]
+def test_merging_without_urls_compares_whole_rows(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path), IndexLayout(recent_rows=1))
+    archive.add(table(spark, "title string", [("a",)]))
+    archive.merge(table(spark, "ingest_seq bigint, title string", [(1, "a"), (2, "b"), (3, "b")]))
+    assert rows(archive.read()) == [(None, "a"), (2, "b")]
 
 
-def test_either_side_may_be_absent_but_not_both(spark):
-    feed = table(spark, FEED, [(1, "u", "a", "X"), (2, "u", "b", "X")])
-    assert values(merging.merge_incremental(None, feed), "title") == ["a"]
-    assert values(merging.merge_incremental(feed.limit(1), None), "title") == ["a"]
-    with pytest.raises(ValueError):
-        merging.merge_incremental(None, None)
+def test_either_side_may_be_absent_but_not_both(spark, tmp_path):
+    archive = Archive(spark, f"{tmp_path}/fresh")
+    archive.merge(table(spark, FEED, [(1, "u", "a", "X"), (2, "u", "b", "X")]))
+    assert values(archive.read(), "title") == ["a"]
+    write_tree(tmp_path / "landing", {"notes.txt": "no export"})
+    with pytest.raises(FileNotFoundError):
+        exports.merge_listed_feeds(spark, str(tmp_path))
+    data_dir = store(tmp_path, "stored_articles", STORED_ARTICLES, [dict(article_id=1, url="u", title="a")])
+    assert values(exports.merge_listed_feeds(spark, data_dir), "title") == ["a"]
 
 
-@pytest.mark.parametrize("buckets", [None, 3])
-def test_an_archive_widens_and_keeps_each_url_once(spark, tmp_path, buckets):
-    archive = Archive(spark, str(tmp_path / "archive"), buckets)
+@pytest.mark.parametrize("layout", [IndexLayout(), IndexLayout(recent_rows=1)], ids=["recent", "indexed"])
+def test_an_archive_widens_and_keeps_each_url_once(spark, tmp_path, layout):
+    archive = Archive(spark, str(tmp_path / "archive"), layout)
     archive.merge(table(spark, "ingest_seq bigint, url string", [(1, "u"), (2, None)]))
     second = table(spark, FEED, [(3, "u", "x", "X"), (4, None, "x", "X"), (5, "v", "new", "X"), (6, "v", "x", "X")])
     for _ in range(2):
@@ -118,7 +124,7 @@ def test_a_later_merge_reads_no_seed_and_shuffles_only_the_delivery(spark, tmp_p
     merged = merges.merge_incremental(spark, data_dir, f"{tmp_path}/out")
     assert rows(merged, "url", "ingest_seq") == [("u", None), ("v", 1), ("w", 4)]
     plan = capsys.readouterr().out
-    assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Bucketed: true")) == (1, 2, 1)
+    assert [plan.count(step) for step in ("- Exchange ", "FileScan", "ReadSchema: struct<url:string>")] == [1, 2, 1]
     assert values(serving.load_article_store(spark, data_dir, f"{tmp_path}/out"), "url") == ["u", "v", "w"]
 
 
@@ -147,7 +153,7 @@ def test_a_compacted_archive_has_the_same_articles_in_fewer_files_and_takes_late
     deliver(["a", None], old)
     before = rows(deliver(["b", "a"], old))
     for _ in range(2):
-        assert rows(merges.compact_archive(spark, old, new, buckets=3)) == before
+        assert rows(merges.compact_archive(spark, old, new)) == before
     files = [len(list(tmp_path.glob(f"{name}/archive/*/_month=2026-01/part-*"))) for name in ("old", "new")]
     assert files == [2, 1]
     (tmp_path / "stored_articles.parquet").write_text("made unreadable for the test")
