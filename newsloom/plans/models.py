@@ -1,12 +1,13 @@
-"""Train, evaluate and apply the text classifiers."""
+"""Train, evaluate and apply the text classifiers. ``max_fit_rows`` bounds the labelled rows that a fit uses."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.keywords import RuleBook
 from newsloom.operators import training
-from newsloom.operators.classifier import TextClassifier
+from newsloom.operators.classifier import ModelSettings, TextClassifier
 from newsloom.operators.counting import preview
 from newsloom.operators.labelling import rule_labelled_texts
 from newsloom.operators.tagging import enrich_articles, with_category, with_countries, with_model_text
@@ -17,64 +18,88 @@ from newsloom.sources.text_files import write_csv
 from newsloom.workspace import fresh_folder, side_by_side
 
 TEXT_TARGETS = ("country_for_ml", "category")
+MAX_FIT_ROWS = ModelSettings.max_fit_rows
 _TITLE_PREDICTIONS = "article_id bigint, title string, actual_country string, predicted_country string"
 
 
-def _title_experiment(spark: SparkSession, data_dir: str) -> training.Experiment:
+def _title_experiment(spark: SparkSession, data_dir: str, max_fit_rows: int) -> training.Experiment:
     articles = read_texts(spark, data_dir, "stored_articles")
-    return training.train_country_model(articles, "article_id", read_stop_words(spark, data_dir))
+    settings = replace(training.TITLE_MODEL, max_fit_rows=max_fit_rows)
+    return training.train_country_model(articles, "article_id", read_stop_words(spark, data_dir), settings)
 
 
-def text_experiment(spark: SparkSession, data_dir: str, target: str, cap: int | None = None) -> training.Experiment:
+def text_experiment(
+    spark: SparkSession, data_dir: str, target: str, cap: int | None = None, max_fit_rows: int = MAX_FIT_ROWS
+) -> training.Experiment:
     """Train one of the ``TEXT_TARGETS`` on the archive, tagging it with only the rules that this target needs."""
     texts, rules = with_model_text(read_texts(spark, data_dir, "stored_articles")), read_rule_book(spark, data_dir)
     tagged = with_category(texts, rules.category) if target == "category" else with_countries(texts, rules.text_country)
     stop_words = read_stop_words(spark, data_dir)
     labelled = rule_labelled_texts(tagged, target)
     documents = store_documents(labelled, "text", stop_words, ["article_id", "has_text", target])
-    return training.train_text_model(documents, "article_id", target, stop_words, cap)
+    settings = replace(training.TEXT_MODEL, max_fit_rows=max_fit_rows)
+    return training.train_text_model(documents, "article_id", target, stop_words, cap, settings)
 
 
-def train_country_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_country_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Learn an article's country from its title, predict a held-out 30%, and store the model and its evaluation."""
-    experiment = _title_experiment(spark, data_dir)
+    experiment = _title_experiment(spark, data_dir, max_fit_rows)
     store_evaluation(experiment, f"{out_dir or fresh_folder(spark, 'models')}/title_country", "country")
     return name_labels(experiment.all_rows(), "country")
 
 
-def evaluate_country_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_country_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Store the title model's evaluation and load it back as a dashboard would: the report and 20 test predictions."""
     folder = f"{out_dir or fresh_folder(spark, 'models')}/title_country"
-    store_evaluation(_title_experiment(spark, data_dir), folder, "country")
+    store_evaluation(_title_experiment(spark, data_dir, max_fit_rows), folder, "country")
     stored = load_evaluation(spark, folder, _TITLE_PREDICTIONS)
     write_csv(preview(stored.test_predictions, 20, "article_id"), f"{folder}/preview")
     return stored.report
 
 
 def _train_text_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None, target: str, cap: int | None
+    spark: SparkSession, data_dir: str, out_dir: str | None, target: str, cap: int | None, max_fit_rows: int
 ) -> DataFrame:
-    experiment = text_experiment(spark, data_dir, target, cap)
+    experiment = text_experiment(spark, data_dir, target, cap, max_fit_rows)
     store_evaluation(experiment, f"{out_dir or fresh_folder(spark, 'models')}/text_{target}")
     return experiment.all_rows()
 
 
 def train_category_text_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cap: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cap: int | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Learn an article's keyword category from its text and test on a held-out 30%; ``cap`` limits each class."""
-    return _train_text_model(spark, data_dir, out_dir, "category", cap)
+    return _train_text_model(spark, data_dir, out_dir, "category", cap, max_fit_rows)
 
 
 def train_country_text_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cap: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cap: int | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Learn an article's effective country from its text and test on a held-out 30%; ``cap`` limits each class."""
-    return _train_text_model(spark, data_dir, out_dir, "country_for_ml", cap)
+    return _train_text_model(spark, data_dir, out_dir, "country_for_ml", cap, max_fit_rows)
 
 
 def score_new_texts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Predict a country for every submitted text with the saved title model.
 
@@ -83,30 +108,35 @@ def score_new_texts(
     out_dir = out_dir or fresh_folder(spark, "scores")
     model_path = f"{models_dir or out_dir}/title_country/model"
     if models_dir is None:
-        save_model(spark, _title_experiment(spark, data_dir).model, model_path)
+        save_model(spark, _title_experiment(spark, data_dir, max_fit_rows).model, model_path)
     texts = read_texts(spark, data_dir, "new_texts").select("text_id", "text")
     scored = write_table(training.predict_labels(texts, load_model(spark, model_path)), f"{out_dir}/predictions")
     write_csv(scored, f"{out_dir}/predictions_csv")
     return scored
 
 
-def _train_text_models(spark: SparkSession, data_dir: str, rules: RuleBook) -> list[TextClassifier | None]:
+def _train_text_models(
+    spark: SparkSession, data_dir: str, rules: RuleBook, max_fit_rows: int
+) -> list[TextClassifier | None]:
     """The models of both ``TEXT_TARGETS``, from one pass of tagging and tokenising."""
     stop_words = read_stop_words(spark, data_dir)
     enriched = enrich_articles(read_texts(spark, data_dir, "stored_articles"), rules)
     documents = store_documents(enriched, "text", stop_words, ["article_id", "has_text", *TEXT_TARGETS])
-    train = partial(training.train_text_model, documents, "article_id", stop_words=stop_words)
+    settings = replace(training.TEXT_MODEL, max_fit_rows=max_fit_rows)
+    train = partial(training.train_text_model, documents, "article_id", stop_words=stop_words, settings=settings)
     return [experiment.model for experiment in side_by_side(spark, *[partial(train, name) for name in TEXT_TARGETS])]
 
 
-def hybrid_predict(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
+def hybrid_predict(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Give each submitted text a country, by keyword rule first, and a category, by model first.
 
     ``models_dir`` is the output folder of an earlier training of both text models; without it, they are trained first.
     """
     rules = read_rule_book(spark, data_dir)
     if models_dir is None:
-        country, category = _train_text_models(spark, data_dir, rules)
+        country, category = _train_text_models(spark, data_dir, rules, max_fit_rows)
     else:
         country, category = (load_model(spark, f"{models_dir}/text_{target}/model") for target in TEXT_TARGETS)
     answers = training.hybrid_predict(read_texts(spark, data_dir, "new_texts"), country, category, rules)

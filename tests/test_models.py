@@ -112,3 +112,10 @@ def test_one_class_gives_no_model_and_rules_stand_in(spark, tmp_path):
 
 def test_missing_outputs_are_tolerated(spark, tmp_path):
     assert load_evaluation(spark, str(tmp_path), PREDICTIONS) == StoredEvaluation(None, None, None, None)
+
+
+def test_a_job_passes_on_its_bound_on_fitted_rows(spark, tmp_path):
+    stored = [dict(article_id=key, url=str(key), title=f"word{key}", country="AB"[key % 2]) for key in range(100)]
+    data_dir = store(tmp_path, "stored_articles", STORED_ARTICLES, stored)
+    assert models.train_country_model(spark, data_dir, f"{tmp_path}/out", max_fit_rows=10).count() == 100
+    assert load_model(spark, f"{tmp_path}/out/title_country/model").vocabulary.count() == 10
