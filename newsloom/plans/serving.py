@@ -21,6 +21,11 @@ ARTICLES_BY_CATEGORY = "SELECT * FROM IDENTIFIER(:table) WHERE category = :categ
 CATEGORY_COUNTS = "SELECT category, count(*) AS n FROM IDENTIFIER(:table) GROUP BY category"
 
 
+def open_store(spark: SparkSession, path: str, table: str | None = None) -> ArticleStore:
+    """The serving table at ``path`` under the name ``table``, by default one derived from its location."""
+    return ArticleStore.open(spark, table or f"articles_{hashlib.sha256(path.encode()).hexdigest()[:12]}", path)
+
+
 def load_article_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str | None = None
 ) -> DataFrame:
@@ -29,7 +34,7 @@ def load_article_store(
     The archive is copied once. The table's name defaults to one derived from its location.
     """
     path = f"{out_dir or fresh_folder(spark, 'store')}/articles"
-    store = ArticleStore.open(spark, table or f"articles_{hashlib.sha256(path.encode()).hexdigest()[:12]}", path)
+    store = open_store(spark, path, table)
     fetched = read_table(spark, data_dir, "raw_articles")
     needs_seed = read_note(spark, f"{path}/_seeded") is None and has_table(spark, data_dir, "stored_articles")
     archived = [read_table(spark, data_dir, "stored_articles")] if needs_seed else []

@@ -8,6 +8,7 @@ from newsloom.functions.text import article_text
 from newsloom.operators.tagging import with_category, with_model_text
 from newsloom.operators.tfidf import store_documents, term_statistics, tfidf, top_terms_by_group
 from newsloom.operators.training import TEXT_MODEL
+from newsloom.operators.trending import rising_terms
 from newsloom.sources.tables import read_rule_book, read_stop_words, read_texts
 
 
@@ -40,3 +41,8 @@ def top_ngrams_by_category(spark: SparkSession, data_dir: str, *, k: int = 10) -
     tagged = with_category(articles, read_rule_book(spark, data_dir).category)
     documents = store_documents(tagged, "text", read_stop_words(spark, data_dir), ["article_id", "category"])
     return rank_category_terms(documents, k)
+
+
+def trending_terms(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Discover each week's emerging topics: the words and word pairs whose share of the articles rose most."""
+    return rising_terms(read_texts(spark, data_dir, "stored_articles"), read_stop_words(spark, data_dir), k)
