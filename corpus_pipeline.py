@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.llm.digest_index import drop_exact_duplicates
 from newsloom.llm.jaccard_join import drop_near_duplicates
 from newsloom.llm.language_id import keep_identified, train_language_model
-from newsloom.llm.mixing import capped_mixture, mixed_rows
+from newsloom.llm.mixing import mixed_rows, target_mixture
 from newsloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from newsloom.session import build_session
 from newsloom.sources.tables import read_texts
@@ -44,11 +44,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources evenly, weighing none as more than a tenth of the documents, until one runs out.
+    """Interleave the sources to their target weights, until one runs out.
 
-    Null and very small sources are mixed as one. Rows with a repeated or null id count like any other.
+    The weights are those of the folder's table ``source_weights``. Without it, sources above a tenth of the mix are
+    thinned to that, if it leaves at least half of the documents, and all others keep every row. Null is a source like
+    any other, and rows with a repeated or null id count like any other.
     """
-    return mixed_rows(docs, capped_mixture(docs))
+    return mixed_rows(docs, target_mixture(spark, sf_dir, docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from newsloom.llm.jaccard_join import Similarity, similar_groups
 from newsloom.llm.language_id import identify_language, train_language_model
 from newsloom.llm.main_text import extract_main_text
 from newsloom.llm.merkle import build_manifest, unlisted_documents, verify_documents
-from newsloom.llm.mixing import capped_mixture, mix_sources
+from newsloom.llm.mixing import mix_sources, target_mixture
 from newsloom.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_into_pieces, pack_pieces
 from newsloom.llm.repeated_spans import RepeatSearch, remove_repeated_spans
 from newsloom.llm.spelling import SpellingRules, group_spellings, word_occurrences
@@ -85,9 +85,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str, k: int = BottomK.k
 
 
 def source_mix(spark: SparkSession, data_dir: str, cap: float = 0.1, block_size: int = 1) -> DataFrame:
-    """Schedule all documents in one evenly mixed order, in which no source weighs more than ``cap`` of the corpus."""
+    """Schedule all documents in one order that keeps every source within a block of its target weight.
+
+    The weights are those of the table ``source_weights``. Without it, sources above the part ``cap`` of the mix are
+    thinned to that, if it leaves at least half of the documents, and all others count by their size.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, capped_mixture(docs, cap, block_size=block_size), block_size)
+    return mix_sources(docs, target_mixture(spark, data_dir, docs, cap, block_size), block_size)
 
 
 def token_store(

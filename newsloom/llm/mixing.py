@@ -1,73 +1,89 @@
-"""Interleaves sources to target weights by proportionate-fair (Pfair) scheduling, in Spark's own operators.
+"""Interleaves sources to target weights, in Spark's own operators.
 
-Block ``k`` of a source of weight ``w`` is released at slot ``floor(k / w)`` and is due before ``ceil((k + 1) / w)``.
-Each slot goes to the released block with the earliest deadline. After any number of slots ``t``, each source is then
-less than one block away from ``w * t`` (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
-
-With whole-numbered shares the schedule repeats after their sum, which may be as large as the corpus. That period is
-cut into frames. What each source is owed at a frame's start follows from the shares, so all frames are worked out side
-by side, and together they are the schedule that one pass over the slots would give.
+Each source's rows are shuffled, cut into blocks and given their slots in the Pfair schedule of the weights. Every
+prefix of the mix is then less than one block away from every source's weight. Sources and their weights stay in
+tables, so there may be any number of them.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import constant, let
-from newsloom.llm.rows import spare_name, with_shuffled_rank
-from newsloom.operators.shaping import stack, with_pinned
-from newsloom.session import shuffle_partitions
+from newsloom.functions.expressions import constant, quoted
+from newsloom.llm.pfair import deadline, pfair_schedule, release, whole
+from newsloom.llm.rows import group_key, spare_name, with_shuffled_rank
+from newsloom.operators.shaping import stack
+from newsloom.sources.tables import has_table, read_table
 from newsloom.workspace import materialize
 
-FRAME_SLOTS = 1024
+log = logging.getLogger(__name__)
 
-_BROADCAST_SLOTS = 100_000
+_BAD_SHARE = "Shares must be whole numbers, 0 or more"
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Target weights as whole numbers, such as ``{"web": 70, "books": 30}``.
+    """Target weights as whole numbers: a mapping such as ``{"web": 70, None: 30}``, or a table of ``(source, share)``.
 
-    All sources that are not named, null among them, together form one more source with the share ``rest``.
+    The shares of a source that a table repeats add up. All sources that are not named together form one more source
+    with the share ``rest``.
     """
 
-    shares: Mapping[str, int]
+    shares: Mapping[str | None, int] | DataFrame
     rest: int = 0
 
     def __post_init__(self):
-        if any(share < 0 or share != int(share) for share in (self.rest, *self.shares.values())):
-            raise ValueError("Shares must be whole numbers, 0 or more")
-
-    def lane(self) -> Column:
-        """A row's place in ``lane_shares``."""
-        named = F.array_position(constant(sorted(self.shares), "array<string>"), F.col("source").cast("string"))
-        return F.coalesce(named, F.lit(0)).cast("int")
-
-    def lane_shares(self) -> list[int]:
-        """The share of the rest and those of the named sources in name order, in lowest terms."""
-        shares = [int(self.rest), *(int(self.shares[name]) for name in sorted(self.shares))]
-        return [share // (math.gcd(*shares) or 1) for share in shares]
-
-
-def capped_mixture(docs: DataFrame, cap: float = 0.1, resolution: int = 2000, block_size: int = 1) -> Mixture:
-    """Weights in proportion to the sources' rows, but counting none for more than the fraction ``cap`` of all rows.
-
-    A share is the number of blocks that the counted rows fill, so only sources above the cap lose any. Null sources,
-    and those within the cap that hold less than one in ``resolution`` rows, form the rest, of which every row counts.
+        given = self.shares.values() if isinstance(self.shares, Mapping) else ()
+        if any(share < 0 or share != int(share) for share in (self.rest, *given)):
+            raise ValueError(_BAD_SHARE)
+
+    def lanes(self, docs: DataFrame) -> DataFrame:
+        """``(key, lane, share, n_rows)`` for each source that occurs in ``docs``."""
+        named, rest, share = self.shares, int(self.rest), F.col("share")
+        if isinstance(named, Mapping):
+            unit = math.gcd(rest, *map(int, named.values())) or 1
+            entries, rest = [{"source": name, "share": int(n) // unit} for name, n in named.items()], rest // unit
+            entries = constant(entries, "array<struct<source: string, share: bigint>>")
+            named = docs.sparkSession.range(1).select(F.inline(entries))
+        valid = F.when((share >= 0) & (share % 1 == 0), share.cast("bigint")).otherwise(F.raise_error(_BAD_SHARE))
+        key = group_key("source").alias("key")
+        sources = docs.groupBy(key).count().join(named.groupBy(key).agg(F.sum(valid).alias("share")), "key", "left")
+        lane = F.when(share.isNull(), "").otherwise(F.col("key")).alias("lane")
+        return sources.select("key", lane, F.coalesce(share, F.lit(rest)).alias("share"), F.expr("count AS n_rows"))
+
+
+def capped_mixture(docs: DataFrame, cap: float = 0.1, block_size: int = 1, min_kept: float = 0.5) -> Mixture:
+    """The weights of the largest mix in which no source, null included, has more than the part ``cap``.
+
+    The largest sources are levelled, and all others keep every block. The cap is out of reach with fewer than
+    ``1 / cap`` sources, or if that mix would have less than the part ``min_kept`` of all blocks. Each source is then
+    weighted by its size, and no row is left out.
     """
-    total = docs.count()
-    most = max(1, math.floor(Fraction(str(cap)) * total))
-    sizes = docs.groupBy(F.col("source").cast("string")).count().dropna()
-    named = dict(sizes.where((F.col("count") * resolution >= total) | (F.col("count") > most)).collect())
-
-    def share(rows: int) -> int:
-        return -(-rows // block_size)
-
-    return Mixture({name: share(min(rows, most)) for name, rows in named.items()}, share(total - sum(named.values())))
+    n_blocks = whole(F.count("*") + block_size - 1, block_size).alias("share")
+    sizes = materialize(docs.groupBy("source").agg(n_blocks), "source-sizes")
+    (total,), limit = sizes.agg(F.sum("share")).fillna(0).first(), Fraction(str(cap))
+    largest = [row.share for row in sizes.select("share").orderBy(F.desc("share")).take(math.ceil(1 / limit) - 1)]
+    # Whichever number of the largest sources is levelled, the level must be within the cap of what is then left.
+    level = min(limit * (total - cut) // (1 - n * limit) for n, cut in enumerate(accumulate(largest, initial=0)))
+    if total - sum(max(size - level, 0) for size in largest) < max(min_kept * total, 1):
+        log.warning("A cap of %s on each source is out of reach, so the sources keep their proportions", cap)
+        return Mixture(sizes)
+    return Mixture(sizes.withColumn("share", F.least("share", F.lit(level))))
+
+
+def target_mixture(
+    spark: SparkSession, data_dir: str, docs: DataFrame, cap: float = 0.1, block_size: int = 1
+) -> Mixture:
+    """The data folder's table ``source_weights`` of ``(source, share)``, or without one the ``capped_mixture``."""
+    if has_table(spark, data_dir, "source_weights"):
+        return Mixture(read_table(spark, data_dir, "source_weights"))
+    return capped_mixture(docs, cap, block_size)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: int = 42) -> DataFrame:
@@ -78,35 +94,33 @@ def mix_sources(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: in
     without a gap. Later rows keep the slot that they would get.
 
     A source without rows is left out and the other weights grow in proportion. Rows of a source without a share have
-    weight 0 and no slot. Rows with the same or no id take neighbouring places, in no fixed order.
+    weight 0 and no slot. Rows with the same or no id take neighbouring places, in no fixed order. No rows give no rows.
     """
-    spark = docs.sparkSession
     docs = docs.drop("weight", "block", "release", "deadline", "slot", "in_mix")
-    sizes = dict(docs.groupBy(mixture.lane()).count().collect())
-    shares = [share if lane in sizes else 0 for lane, share in enumerate(mixture.lane_shares())]
-    period = max(sum(shares), 1)
-    lane, rank, turn = (spare_name(docs, name) for name in ("lane", "rank", "turn"))
-    # There is one turn for each slot of the period.
-    turns = materialize(pfair_period(spark, shares), "turns").select(F.struct("*").alias(turn))
-    turns = F.broadcast(turns) if period <= _BROADCAST_SLOTS else turns
-    share = F.nullif(F.get(constant(shares, "array<bigint>"), F.col(lane)), F.lit(0))
+    key, lane, own_share, rank, turn = (spare_name(docs, name) for name in ("key", "lane", "share", "rank", "turn"))
+    sources = materialize(mixture.lanes(docs), "sources")
+    lanes = sources.groupBy("lane", "share").agg(whole(F.sum("n_rows") + block_size - 1, block_size).alias("block"))
+    block, share = F.col("block"), F.nullif(F.col(own_share), F.lit(0))
+    # Each lane's first block that has no rows.
+    lacking = lanes.where("share > 0").toDF(lane, own_share, "block")
+    period, n_periods = lacking.agg(F.sum(share), F.max((block + 2) / share)).fillna(1).first()
+    turns = materialize(pfair_schedule(lanes, math.ceil(n_periods * period)), "turns").select(F.struct("*").alias(turn))
 
     def with_slots(blocks: DataFrame) -> DataFrame:
-        block, its = F.col("block"), F.col(turn)
-        placed = blocks.join(turns, (its["lane"] == F.col(lane)) & (its["nth"] == block % share), "left")
-        return placed.withColumn("slot", _whole(block, share) * period + its["slot"])
-
-    lacking = [{lane: number, "block": -(-rows // block_size)} for number, rows in sizes.items()]
-    unfilled = spark.range(1).select(F.inline(constant(lacking, f"array<struct<{lane}: int, block: bigint>>")))
-    (end,) = with_slots(unfilled).agg(F.min("slot")).first()
-
-    ranked = with_shuffled_rank(docs.withColumn(lane, mixture.lane()), rank, lane, ["doc_id"], seed)
-    return with_slots(ranked.withColumn("block", _whole(F.col(rank), F.lit(block_size)))).select(
-        *[f"`{name}`" for name in docs.columns],
-        F.coalesce(share / period, F.lit(0.0)).alias("weight"),
+        # Blocks without a share match nothing. They keep their number, so that they are not all sent to one task.
+        its, nth = F.col(turn), F.coalesce(block % share, block)
+        placed = blocks.join(turns, (its["block"] == nth) & (its["lane"] == F.col(lane)), "left")
+        return placed.withColumn("slot", whole(block, share) * period + its["slot"])
+
+    (end,) = with_slots(lacking).agg(F.min("slot")).first()
+    keyed = docs.withColumn(key, group_key("source")).join(sources.drop("n_rows").toDF(key, lane, own_share), key)
+    ranked = with_shuffled_rank(keyed, rank, lane, ["doc_id"], seed)
+    return with_slots(ranked.withColumn("block", whole(F.col(rank), block_size))).select(
+        *map(quoted, docs.columns),
+        (F.col(own_share) / period).alias("weight"),
         "block",
-        _release(F.col("block"), share, period).alias("release"),
-        _deadline(F.col("block"), share, period).alias("deadline"),
+        release(block, share, period).alias("release"),
+        deadline(block, share, period).alias("deadline"),
         "slot",
         F.coalesce(F.col("slot") < F.lit(end), F.lit(False)).alias("in_mix"),
     )
@@ -123,100 +137,3 @@ def mixed_rows(docs: DataFrame, mixture: Mixture, block_size: int = 1, seed: int
     both = both.withColumn("repeat", F.row_number().over(Window.partitionBy(*key, F.isnull("slot")).orderBy("slot")))
     paired = both.withColumn("slot", F.max("slot").over(Window.partitionBy(*key, "repeat")))
     return paired.where(F.isnotnull("row") & F.isnotnull("slot")).orderBy("slot", "doc_id").select("row.*")
-
-
-def pfair_period(spark: SparkSession, shares: list[int], frame_slots: int = FRAME_SLOTS) -> DataFrame:
-    """``(slot, lane, nth)``: which lane each slot of one period goes to, and how many it had before.
-
-    Of two blocks with the same deadline, that of the lower lane goes first. ``frame_slots`` does not alter the result.
-    """
-    period, weights = max(sum(shares), 1), constant(shares, "array<bigint>")
-
-    def take_turn(state: Column, _: Column) -> Column:
-        def claim(lag: Column, lane: Column) -> Column:
-            due_in = _whole_up(period - lag, weights[lane])
-            return F.when(lag + weights[lane] > 0, F.struct(due_in.alias("due_in"), lane.alias("lane")))
-
-        def after(winner: Column) -> Column:
-            def move_on(lag: Column, lane: Column) -> Column:
-                return F.when(lane == winner, lag - period).otherwise(lag) + weights[lane]
-
-            lags = F.transform(state["lags"], move_on)
-            return F.struct(lags.alias("lags"), F.array_append(state["turns"], winner).alias("turns"))
-
-        return let(F.array_min(F.transform(state["lags"], claim))["lane"], after)
-
-    start, lane = F.col("start"), F.col("lane")
-    steps = F.sequence(F.lit(1), F.least(period - start, F.lit(frame_slots)).cast("int"))
-    lanes = F.aggregate(steps, F.struct("lags", constant([], "array<int>").alias("turns")), take_turn)["turns"]
-    turns = _frames(spark, shares, frame_slots).select("*", F.posexplode(lanes).alias("step", "lane"))
-    before = _whole(_wide(start) * weights[lane] - F.col("lags")[lane], F.lit(period))
-    turns = turns.select("start", (start + F.col("step")).alias("slot"), "lane", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("start", "lane").orderBy("slot"))
-    return turns.select("slot", "lane", (F.col("before") + within - 1).alias("nth"))
-
-
-def _frames(spark: SparkSession, shares: list[int], frame_slots: int) -> DataFrame:
-    """``(start, lags)``: each frame's first slot, and for each lane ``share * start - period * blocks done`` there.
-
-    Only a lane's latest block can still be waiting. How many blocks wait at any slot is known without a schedule: those
-    released, less the slots gone by. The lowest such backlog since a block's release is its ``room``: no more blocks
-    of its age or older can be left. Within those bounds, the ones left waiting are those that are due last.
-    """
-    period, weights, tasks = max(sum(shares), 1), constant(shares, "array<bigint>"), shuffle_partitions(spark)
-    start, lead, share = F.col("start"), F.col("lead"), F.nullif(weights[F.col("lane")], F.lit(0))
-
-    def backlog(slots_ago: Column) -> Column:
-        leads = F.zip_with("leads", weights, lambda now, weight: (now + slots_ago * weight) % period)
-        return _whole(F.aggregate(leads, F.lit(0).cast("bigint"), lambda total, one: total + one), F.lit(period))
-
-    def settle(state: Column, block: Column) -> Column:
-        def take(place: Column) -> Column:
-            lag = F.when(place > 0, period).otherwise(0) - block["lead"]
-            lanes = F.array_append(state["lanes"], F.struct(block["lane"].alias("lane"), lag.alias("lag")))
-            return F.struct(F.array_remove(state["free"], place).alias("free"), lanes.alias("lanes"))
-
-        highest_free = F.array_max(F.filter(state["free"], lambda place: place <= block["room"]))
-        return let(F.coalesce(highest_free, F.lit(0)), take)
-
-    # A lead is how far a lane's released blocks are ahead of its weight, in the unit of the lags.
-    leads = F.transform(weights, lambda weight: F.pmod(_wide(-start) * weight, F.lit(period)).cast("bigint"))
-    starts = spark.range(0, sum(shares), frame_slots, tasks).toDF("start")
-    frames = with_pinned(starts, leads=leads)
-    frames = with_pinned(frames, backlogs=F.transform(F.sequence(F.lit(0), F.lit(frame_slots - 1)), backlog))
-    age = F.least(_whole_up(period - lead, share), F.lit(frame_slots)).cast("int")
-    latest = frames.select("start", "backlogs", F.posexplode("leads").alias("lane", "lead")).withColumns(
-        {"deadline": start + _whole_up(lead, share), "room": F.array_min(F.slice("backlogs", 1, age))}
-    )
-    since_release = Window.partitionBy("lane", F.coalesce("deadline", "start")).orderBy("start")
-    latest = latest.drop("backlogs").withColumn("room", F.min("room").over(since_release))
-
-    last_due_first = F.sort_array(F.collect_list(F.struct("deadline", "lane", "lead", "room")), asc=False)
-    blocks = latest.repartition(tasks, "start").groupBy("start").agg(last_due_first.alias("blocks"))
-    unsettled = constant(
-        {"free": list(range(1, len(shares) + 1)), "lanes": []},
-        "struct<free: array<int>, lanes: array<struct<lane: int, lag: bigint>>>",
-    )
-    lags = F.sort_array(F.aggregate("blocks", unsettled, settle)["lanes"])["lag"]
-    return with_pinned(blocks, lags=lags).select("start", "lags")
-
-
-def _wide(number: Column) -> Column:
-    """``number`` as a factor of a product that outgrows 64 bits from a few billion rows on."""
-    return number.cast("decimal(19)")
-
-
-def _whole(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _whole_up(dividend: Column, divisor: Column) -> Column:
-    return _whole(dividend + divisor - 1, divisor)
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _whole(_wide(block) * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _whole_up(_wide(block + 1) * period, share)

@@ -10,7 +10,7 @@ from tests.support import rows, store, values
 
 def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     chance = random.Random(12)
-    clean = [(key, " ".join(prose(chance, 80)), "en", "hot" if key < 40 else f"s{key % 8}") for key in range(97)]
+    clean = [(key, " ".join(prose(chance, 80)), "en", "hot" if key < 40 else f"s{key % 16}") for key in range(97)]
     clean += [(None, "a text without an id", "en", "s0"), (98, "nor a label or a source")]
     clean += [(99, long_text(), "en", "s1")]
     no_language = [(100, None, "en"), (101, "", "en"), (102, "12 345 !", None)]
@@ -27,8 +27,8 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
         docs = kept
     from_hot_source = dropped.pop("source_mix")
     assert dropped == {"language_id": [100, 101, 102], "exact_dedup": [50, 110], "near_dedup": [120, 121]}
-    # The hot source fills its ten slots of the first period and the first of the second, where the others run out.
-    assert len(from_hot_source) == 40 - 11 and max(from_hot_source) < 40
+    # The hot source fills six of the first period's 66 slots and the first of the second, where the others run out.
+    assert len(from_hot_source) == 40 - 7 and max(from_hot_source) < 40
 
     places = rows(pack(spark, docs, str(tmp_path)), "sequence_id", "offset", "length")
     n_tokens = sum(map(len, plain_ids(values(docs, "text"), 0)))

@@ -1,13 +1,20 @@
+import heapq
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 
-from newsloom.llm.mixing import Mixture, capped_mixture, mix_sources, mixed_rows, pfair_period
-from tests.llm.support import documents, plan_of
-from tests.support import rows
+from newsloom.llm import jobs
+from newsloom.llm.mixing import Mixture, capped_mixture, mix_sources, mixed_rows
+from newsloom.llm.pfair import pfair_schedule
+from tests.llm.support import DOCUMENTS, documents, plan_of
+from tests.support import rows, store, table, values
+
+
+def pfair_period(spark, shares: list[int], frame_slots: int | None = None):
+    return pfair_schedule(table(spark, "lane int, share bigint", enumerate(shares)), frame_slots=frame_slots)
 
 
 def earliest_deadline_first(shares: list[int], n_slots: int) -> list[int]:
@@ -52,11 +59,45 @@ def test_a_rare_source_and_a_row_without_one_keep_their_exact_weight_in_a_large_
     docs = corpus(spark, {"rare": 3, None: 1, **{f"common {number}": 1000 for number in range(10)}})
     mixed = mix_sources(docs, capped_mixture(docs))
     assert rows(mixed, "slot", "in_mix") == [(slot, True) for slot in range(10_004)]
-    pooled = rows(mixed.where("source IS NULL OR source = 'rare'"), "release", "deadline", "weight")
-    assert pooled == [(2501 * block, 2501 * (block + 1), 4 / 10_004) for block in range(4)]
+    assert rows(mixed.where("source IS NULL"), "release", "deadline", "weight") == [(0, 10_004, 1 / 10_004)]
+    rare = rows(mixed.where("source = 'rare'"), "release", "deadline", "weight")
+    assert rare == [(0, 3335, 3 / 10_004), (3334, 6670, 3 / 10_004), (6669, 10_004, 3 / 10_004)]
     assert mixed.where("slot < release OR slot >= deadline").isEmpty()
 
 
+def test_the_job_keeps_each_of_five_thousand_sources_within_one_block(spark, tmp_path):
+    chance = random.Random(9)
+    sizes = {None: 2} | {f"s{number:04}": chance.randint(1, 7) if number >= 10 else 2000 for number in range(4999)}
+    records = [(number, None, None, source) for number, source in enumerate(Counter(sizes).elements())]
+    mixed = rows(jobs.source_mix(spark, store(tmp_path, "documents", DOCUMENTS, records)), "slot", "source", "in_mix")
+    names, total, done, waiting = list(sizes), len(records), Counter(), []
+    releases = defaultdict(list, {0: list(range(len(names)))})
+    for slot in range(total):
+        for lane in releases.pop(slot, []):
+            heapq.heappush(waiting, (-(-(done[lane] + 1) * total // sizes[names[lane]]), lane))
+        _, lane = heapq.heappop(waiting)
+        assert mixed[slot] == (slot, names[lane], True)
+        # A source is furthest behind right before its turn, and furthest ahead right after it.
+        weight = Fraction(sizes[names[lane]], total)
+        assert weight * slot - done[lane] < 1 and done[lane] + 1 - weight * (slot + 1) < 1
+        done[lane] += 1
+        releases[max(done[lane] // weight, slot + 1)].append(lane)
+
+
+@pytest.mark.parametrize("n_strays", [0, 1, 12])
+def test_a_cap_that_is_out_of_reach_costs_no_row(spark, n_strays):
+    sizes = {"web": 10_000} | dict.fromkeys([None, *map(str, range(20))][:n_strays], 1)
+    assert dict(rows(capped_mixture(corpus(spark, sizes)).shares)) == sizes
+
+
+def test_the_job_follows_a_table_of_weights_and_takes_an_empty_table(spark, tmp_path):
+    assert rows(jobs.source_mix(spark, store(tmp_path, "documents", DOCUMENTS, []))) == []
+    weights = [("web", 2 * 10**12), ("web", 10**12 + 1), (None, 10**12), ("absent", 5)]
+    store(tmp_path, "source_weights", "source string, share bigint", weights)
+    store(tmp_path, "documents", DOCUMENTS, [(key, None, None, ["web", None, "other"][key % 3]) for key in range(90)])
+    assert Counter(values(jobs.source_mix(spark, str(tmp_path)).where("in_mix"), "source")) == {"web": 30, None: 10}
+
+
 def test_short_last_blocks_stay_in_the_mix(spark):
     docs = corpus(spark, {"a": 400, "b": 9, "c": 1})
     assert rows(mix_sources(docs, capped_mixture(docs, cap=1, block_size=8), 8), "in_mix") == [(True,)] * 410
@@ -81,8 +122,10 @@ def test_blocks_follow_the_schedule_until_a_source_runs_out(spark, many_partitio
 
 def test_only_a_dominant_source_is_cut(spark):
     docs = corpus(spark, {"hot": 700, "a": 100, "b": 97, None: 3, **{f"stray {number}": 1 for number in range(100)}})
-    assert capped_mixture(docs, resolution=100) == Mixture({"hot": 100, "a": 100, "b": 97}, rest=103)
-    mixed = mixed_rows(docs, capped_mixture(docs))
+    mixture = capped_mixture(docs, cap=0.25, min_kept=0.4)
+    assert dict(rows(mixture.shares.where("share > 1"))) == {"hot": 100, "a": 100, "b": 97, None: 3}
+    assert values(capped_mixture(docs, min_kept=0).shares.where("share > 3"), "share") == [14] * 3
+    mixed = mixed_rows(docs, mixture)
     assert mixed.columns == docs.columns
     sources = [row.source for row in mixed.collect()]
     assert len(sources) == 400
