@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from newsloom.llm.html_names import Doubt, Markup, read_markup
+
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end the block before them and start a new one.
 _BLOCKS = _HEADINGS | set(
@@ -19,48 +21,37 @@ _UNSEEN = set(
 )
 # Elements whose end tag may be left out before a sibling.
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
-# Elements, and words in a class, id or role, that mark what surrounds an article, or the article itself.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_TAGS = {"article", "main"}
-_ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "tag-social" or "has-sidebar" do not say what the element is.
-_INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# Python refuses to read numbers of thousands of digits. Eight that count already lie beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     """An element, with what it inherits from those around it.
 
-    ``depth`` counts the block elements that it is or lies in, and ``boxes`` numbers the innermost two. ``story``
-    numbers the innermost ``article`` element, and ``around_header`` holds the header that it is or lies in.
+    ``depth`` counts the block elements that it is or lies in, and ``boxes`` numbers the innermost two. Elements are
+    numbered in page order, and ``inner`` has its own number and those within it. ``story`` is the innermost
+    ``article`` element around it, and ``header`` the innermost header. ``is_furniture`` and ``in_article`` are left for
+    whoever weighs the ``markup``.
     """
 
     tag: str
     parent: "Element | None" = None
+    inner: range = range(0)
+    is_block: bool = False
     depth: int = 0
     boxes: tuple[int, int] = (-1, -1)
-    story: int | None = None
-    around_header: "Element | None" = None
+    story: "Element | None" = None
+    header: "Element | None" = None
     is_unseen: bool = False
     is_link: bool = False
     heading_level: int = 0
-    in_article: bool = False
+    markup: Markup = Markup()
     is_furniture: bool = False
-    seems_furniture: bool = False
-    holds_title: bool = False
-    n_articles: int = 0
-    n_chars: int = 0
+    in_article: bool = False
 
     @property
     def is_heading(self) -> bool:
@@ -70,6 +61,9 @@ class Element:
     def is_headline(self) -> bool:
         return self.heading_level == 1
 
+    def holds(self, other: "Element") -> bool:
+        return other.inner.start in self.inner
+
 
 @dataclass(frozen=True)
 class Block:
@@ -81,11 +75,11 @@ class Block:
     shared_depth: int
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with character references decoded and white space collapsed."""
+def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks and the elements in page order, with character references decoded and white space collapsed."""
     parser = _BlockParser()
     # The added end tag makes a tag that the page leaves unfinished count as markup rather than text.
-    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html) + "</html>")
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "</html>")
     return parser.finish()
 
 
@@ -93,7 +87,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self._page = self._current = Element("")
-        self._elements: list[Element] = []
+        self._elements = [self._page]
         self._n_open = Counter()
         self._blocks: list[Block] = []
         self._runs: list[tuple[str, Element]] = []
@@ -120,51 +114,42 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.is_unseen:
             self._runs.append((data, self._current))
-            self._current.n_chars += len(data.strip())
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Browsers skip ``<![...]>`` as a comment, where some versions of this parser raise an error."""
         return self.parse_bogus_comment(start)
 
-    def finish(self) -> list[Block]:
+    def finish(self) -> tuple[list[Block], list[Element]]:
         self.close()
         while self._current is not self._page:
             self._leave()
         self._end_block()
-        for element in self._elements:
-            # A form, or a box with a misleading name, may wrap most of the page or all its titled articles.
-            is_wrapper = element.holds_title and 2 * element.n_chars > self._page.n_chars
-            is_wrapper |= 0 < element.n_articles == self._page.n_articles
-            outer = element.parent
-            # An article's own header is furniture, but its headline is not.
-            if element.tag == "h1" and outer.around_header and outer.in_article:
-                outer = outer.around_header
-            element.is_furniture |= outer.is_furniture or (element.seems_furniture and not is_wrapper)
-        return self._blocks
+        return self._blocks, self._elements
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        outer, words = self._current, set()
-        if attributes and tag in _BLOCKS and tag not in _HEADINGS and tag != "body":
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
-            if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-                # The "main" of "main-header" speaks of the site, not of the article.
-                words.discard("main")
+        outer, number, names = self._current, len(self._elements), []
+        # A heading's names repeat its words, those of the body list the page's parts, and those in code are syntax.
+        is_code = self._n_open["pre"] or self._n_open["code"]
+        if attributes and not (tag in _HEADINGS or tag in ("html", "body") or is_code):
+            names = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES).split()
+        markup = read_markup(tag, names) if names or tag in _BLOCKS else Markup()
+        is_block = tag in _BLOCKS or (markup.doubt == Doubt.GENRE and tag != "a")
+        if is_block and tag not in _BLOCKS:
+            self._end_block()
         is_hidden = "hidden" in attributes or ("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
         self._current = Element(
             tag,
             outer,
-            depth=outer.depth + (tag in _BLOCKS),
-            boxes=(outer.boxes[1], len(self._elements)) if tag in _BLOCKS else outer.boxes,
-            story=len(self._elements) if tag == "article" else outer.story,
-            around_header=outer.around_header or (outer if tag == "header" or "header" in words else None),
+            inner=range(number, number),
+            is_block=is_block,
+            depth=outer.depth + is_block,
+            boxes=(outer.boxes[1], number) if is_block else outer.boxes,
+            story=outer if outer.tag == "article" else outer.story,
+            header=outer if outer.markup.is_header else outer.header,
             is_unseen=outer.is_unseen or tag in _UNSEEN or bool(is_hidden),
             is_link=outer.is_link or (tag == "a" and "href" in attributes),
             heading_level=int(tag[1]) if tag in _HEADINGS else outer.heading_level,
-            in_article=outer.in_article or tag in _ARTICLE_TAGS or bool(words & _ARTICLE_WORDS),
-            is_furniture=tag in _FURNITURE_TAGS,
-            seems_furniture=tag == "form" or bool(words & _FURNITURE_WORDS),
-            holds_title=tag in ("h1", "main"),
+            markup=markup if is_block else Markup(),
         )
         self._elements.append(self._current)
         self._n_open[tag] += 1
@@ -177,12 +162,9 @@ class _BlockParser(HTMLParser):
 
     def _leave(self) -> None:
         inner = self._current
-        if inner.tag in _BLOCKS:
+        if inner.is_block:
             self._end_block()
-        self._current = inner.parent
-        self._current.n_chars += inner.n_chars
-        self._current.holds_title |= inner.holds_title
-        self._current.n_articles += inner.n_articles + (inner.tag in _ARTICLE_TAGS and inner.holds_title)
+        self._current, inner.inner = inner.parent, range(inner.inner.start, len(self._elements))
         self._n_open[inner.tag] -= 1
         self._shared_depth = min(self._shared_depth, self._current.depth)
 

@@ -2,7 +2,8 @@
 
 The first pass judges each block on its own by link density, length and stop-word density. The second lets the blocks
 that stay ambiguous inherit from their nearest decided neighbours (Pomikálek, "Removing Boilerplate and Duplicate
-Content from Web Corpora", 2011). Where the markup names furniture or the article, both passes use that as evidence.
+Content from Web Corpora", 2011). Markup that suggests furniture or the article is evidence: it counts only where the
+same three measures do not disprove it.
 """
 
 import re
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
-from newsloom.llm.html_blocks import Block, split_blocks
+from newsloom.llm.html_blocks import Block, Element, split_blocks
+from newsloom.llm.html_evidence import Contents, weigh_markup
 from newsloom.llm.words import over_texts
 
 STOP_WORD_LANGUAGES = ("dutch", "english", "french", "german", "italian", "portuguese", "russian", "spanish", "turkish")
@@ -29,19 +31,24 @@ GOOD, BAD, AMBIGUOUS = "good", "bad", "ambiguous"
 _APPENDAGE_HEADING = re.compile(
     r"[\W\d]*(?:(?:readers?'? )?comments?|leave a (?:comment|reply)|related (?:articles|posts|stories)|see also"
     r"|(?:leser)?kommentare|ähnliche artikel|commentaires|articles similaires|comentarios|artículos relacionados)"
-    r"[\W\d]*",
+    r"[\W\d]*|(?:\d+|no|one) (?:comments?|responses?|repl(?:y|ies)|thoughts?)(?:\W*| (?:to|on) [\"“«].*)",
     re.IGNORECASE,
 )
+_SENTENCE_END = re.compile(r"[.!?…。！？]\W{0,2}$")
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """A block is good on its own with ``good_length`` characters, ``good_stop_density`` and few enough links."""
+    """A block is good on its own with ``good_length`` characters, ``good_stop_density`` and few enough links.
+
+    One that ends like a sentence or has ``sentence_length`` is enough to outweigh a single word in a class name.
+    """
 
     good_length: int = 150
     good_stop_density: float = 0.15
     good_link_density: float = 0.25
     bad_link_density: float = 0.6
+    sentence_length: int = 50
 
 
 def extract_main_text(
@@ -50,7 +57,8 @@ def extract_main_text(
     """Add ``text``: the good blocks of the whole ``html`` in page order, joined by one space.
 
     ``stop_words`` default to Spark's lists for ``STOP_WORD_LANGUAGES``. A page that is null, empty or all furniture
-    gives the empty text. Broken markup is read as far as it goes. Each row is handled on its own, without a shuffle.
+    gives the empty text. Broken markup is read as far as it goes. Each row is handled on its own, without a shuffle,
+    and no rows give no rows.
     """
     if stop_words is None:
         stop_words = [word for name in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
@@ -58,17 +66,26 @@ def extract_main_text(
     return pages.withColumn("text", over_texts(pages.sparkSession, extract, "string", "html"))
 
 
-def judge_alone(block: Block, stop_words: Collection[str], rules: BlockRules) -> str:
+def measure(block: Block, stop_words: Collection[str], rules: BlockRules) -> Contents:
+    """What a block is by its length, stop-word density and link density, whatever the elements around it are called."""
+    if block.element.is_heading:
+        return Contents(headings=1, headlines=block.element.is_headline)
+    if block.link_density > rules.bad_link_density:
+        return Contents()
+    length, is_prose = len(block.text), False
+    if length >= rules.good_length and block.link_density <= rules.good_link_density:
+        words = [word.strip(string.punctuation) for word in block.text.lower().split()]
+        is_prose = sum(map(stop_words.__contains__, words)) >= rules.good_stop_density * len(words)
+    return Contents(length, length >= rules.sentence_length or bool(_SENTENCE_END.search(block.text)), is_prose)
+
+
+def judge_alone(block: Block, measured: Contents, rules: BlockRules) -> str:
     """The first pass: ``GOOD`` for running prose, ``BAD`` for furniture and links, otherwise ``AMBIGUOUS``."""
     if block.element.is_furniture or (block.link_density > rules.bad_link_density and not block.element.is_headline):
         return BAD
-    has_many_links = block.link_density > rules.good_link_density
-    if len(block.text) < rules.good_length:
-        is_vouched_for = block.element.in_article or block.element.is_headline
-        return BAD if not is_vouched_for and (has_many_links or "©" in block.text) else AMBIGUOUS
-    words = [word.strip(string.punctuation) for word in block.text.lower().split()]
-    is_prose = sum(map(stop_words.__contains__, words)) >= rules.good_stop_density * len(words)
-    return GOOD if is_prose and not has_many_links else AMBIGUOUS
+    if len(block.text) < rules.good_length and not (block.element.in_article or block.element.is_headline):
+        return BAD if block.link_density > rules.good_link_density or "©" in block.text else AMBIGUOUS
+    return GOOD if measured.prose else AMBIGUOUS
 
 
 def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
@@ -138,16 +155,17 @@ def _appendages(blocks: Sequence[Block]) -> set[int]:
 def _titled_story(blocks: Sequence[Block], marked: Sequence[int]) -> list[int]:
     """The blocks of the ``article`` element whose headline has the most text under it, if there is one.
 
-    Other such elements, beside it or within it, are teasers and comments.
+    Other such elements beside it are teasers. Those within it, such as the entries of a live report, are part of it.
     """
-    sizes, titled = Counter(), []
-    for block in map(blocks.__getitem__, marked):
-        if block.element.is_headline:
-            titled.append(block.element.story)
-        else:
-            sizes[block.element.story] += len(block.text)
-    story = max(titled, key=sizes.__getitem__, default=None)
-    return [at for at in marked if blocks[at].element.story == story] if story is not None and sizes[story] else []
+    elements = [blocks[at].element for at in marked]
+    sizes = sorted((one.inner.start, len(blocks[at].text)) for at, one in zip(marked, elements) if not one.is_headline)
+    before = list(accumulate((size for _, size in sizes), initial=0))
+
+    def size_of(story: Element) -> int:
+        return before[bisect_left(sizes, (story.inner.stop,))] - before[bisect_left(sizes, (story.inner.start,))]
+
+    story = max((one.story for one in elements if one.is_headline), key=lambda it: size_of(it) if it else before[-1])
+    return [at for at, one in zip(marked, elements) if story.holds(one)] if story and size_of(story) else []
 
 
 def _article_blocks(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]:
@@ -184,9 +202,11 @@ def _article_blocks(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]
 
 def main_text(html: str, stop_words: Collection[str], rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = split_blocks(html)
+    blocks, elements = split_blocks(html)
+    measured = [measure(block, stop_words, rules) for block in blocks]
+    weigh_markup(elements, blocks, measured)
     appended = _appendages(blocks)
-    judged = [BAD if at in appended else judge_alone(block, stop_words, rules) for at, block in enumerate(blocks)]
+    judged = [BAD if at in appended else judge_alone(block, measured[at], rules) for at, block in enumerate(blocks)]
     article = {at: judged[at] for at in _article_blocks(blocks, judged)}
     # A short note, a table or an unlisted language has no good block; its longest then stands in.
     if article and GOOD not in article.values():

@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import html
+import random
 import re
 import time
 
@@ -100,6 +101,49 @@ LAYOUTS = {
         "Seen",
     ),
     "broken markup": ("</div></p><p><i>open <b>tags</i> < 3 <![x]> & more</b></u><a href", "open tags < 3 & more"),
+    "a wrapper named after the sidebar that it makes room for": (
+        f"<div class=content-sidebar-wrap><article><h2>Bridge</h2><p>{PROSE}</article><aside>{CHATTER}</aside></div>",
+        f"Bridge {PROSE}",
+    ),
+    "such a wrapper without an article element, and longer comments": (
+        f"<div class=content-sidebar-wrap><h2>Bridge</h2><p>{PROSE}</div><div id=comments>{CHATTER * 3}</div>",
+        f"Bridge {PROSE}",
+    ),
+    "a sidebar with more prose than the article": (
+        f"<div><h2>Bridge</h2><p>{PROSE}</div><div id=sidebar><p>{CHATTER}<p>{CHATTER}</div>",
+        f"Bridge {PROSE}",
+    ),
+    "bodies and sections whose names have a word for furniture": (
+        f'<article><h1>Bridge</h1><div class="article-body ad-free"><p>{PROSE}</div><section id=social-policy>'
+        f'<h2>Policy</h2><p>{PROSE}</section><div class="entry-content share-enabled"><p>{PROSE}</div>'
+        "<div class=side-by-side><p>It is done.</div><div class=share-this-story>Share this</div></article>",
+        f"Bridge {PROSE} Policy {PROSE} {PROSE} It is done.",
+    ),
+    "a live report": (
+        f"<article><h1>Live</h1><p>Follow us here.<section><article><header><h2>10:00</h2></header><p>{PROSE}</article>"
+        f"<article><p>{PROSE}</article></section><div class=post-comments><article>{CHATTER}</article></div></article>",
+        f"Live Follow us here. 10:00 {PROSE} {PROSE}",
+    ),
+    "a lead in the article's header": (
+        f"<header><p>{CHATTER}</header><article><header><h1>Bridge</h1><p>It is to open.</header><p>{PROSE}</article>",
+        f"Bridge It is to open. {PROSE}",
+    ),
+    "a lead between the headline and a box named like the article": (
+        f"<div>{CHATTER}</div><div><h1>Bridge</h1><p>{PROSE}<div class=entry-content><p>{PROSE}</div></div>",
+        f"Bridge {PROSE} {PROSE}",
+    ),
+    "adverts in inline elements, and comments in code": (
+        f"<article><p>{PROSE}</p><ins class=adsbygoogle>{CHATTER}</ins><p>Before <span class=advert>Buy</span> after."
+        "<pre>x <span class=comment># why</span></pre></article>",
+        f"{PROSE} Before after. x # why",
+    ),
+    "responses": (
+        f"<div id=content><h1>Bridge</h1><p>{PROSE}<h3>Responses</h3><p>{PROSE}<h3>3 Responses to “Bridge”</h3>"
+        f"<ol class=commentlist><li><p>{CHATTER * 9}</ol></div>",
+        f"Bridge {PROSE} Responses {PROSE}",
+    ),
+    "very long references": (f"<p>&#{'0' * 5000}65; &#{'7' * 5000}; &#{'0' * 20};", "A \ufffd \ufffd"),
+    "an advert beside an empty article": (f"<div class=ad>{CHATTER}</div><article></article>", ""),
     "only furniture": (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
 }
 
@@ -110,6 +154,44 @@ def test_layout(layout):
     assert main_text(page, STOP_WORDS) == expected
 
 
+def test_no_choice_of_wrappers_and_compound_names_loses_a_paragraph():
+    chance = random.Random(1)
+    furniture = "ad comments cookie footer header menu nav related search share side sidebar social widget".split()
+    others = ["free", "has", "policy", "theme", "x1"]
+    boxes = ["<article>{}</article>", "<main>{}</main>", "<div class=post>{}</div>"]
+
+    def wrapped(inside: str, most: int) -> str:
+        for _ in range(chance.randint(0, most)):
+            words = chance.sample([chance.choice(furniture), chance.choice(others)], 2)
+            names = chance.choice("-_").join(words) + chance.choice(["", " content", " wrap", " post-body"])
+            tag = chance.choice(["div", "section"])
+            inside = f'<{tag} {chance.choice(["class", "id"])}="{names}">{inside}</{tag}>'
+        return inside
+
+    for _ in range(1500):
+        paragraphs = [f"{chance.choice([PROSE, 'It is short.'])} Part {at}." for at in range(chance.randint(1, 6))]
+        title = chance.choice(["<h1>Bridge</h1>", "<h2>Bridge</h2>", "<header><h1>Bridge</h1></header>"])
+        body = wrapped("".join(wrapped(f"<p>{text}</p>", 2) for text in paragraphs), 2)
+        box = chance.choice(boxes).format(title + body)
+        page = f"<nav>{MENU}</nav>{wrapped(box, 3)}<div class=comments>{CHATTER}</div><footer>{CHATTER}</footer>"
+        assert main_text(page, STOP_WORDS) == " ".join(["Bridge", *paragraphs]), page
+
+
+def test_without_markup_the_two_passes_match_a_plain_version():
+    chance = random.Random(2)
+    kinds = {PROSE: "good", "Short note": "open", "word " * 40 + "list": "open", '<a href="/">Home</a>': "bad"}
+    for _ in range(500):
+        texts = chance.sample([PROSE, *chance.choices(list(kinds), k=11)], 12)
+        decided = [(at, kinds[text]) for at, text in enumerate(texts) if kinds[text] != "open"]
+
+        def is_kept(at: int) -> bool:
+            before, after = [kind for to, kind in decided if to <= at], [kind for to, kind in decided if to >= at]
+            return "good" in before[-1:] + after[:1]
+
+        expected = " ".join(text for at, text in enumerate(texts) if is_kept(at))
+        assert main_text("".join(f"<p>{text}</p>" for text in texts), STOP_WORDS) == expected
+
+
 def test_very_deep_and_very_long_pages_take_linear_time():
     start = time.process_time()
     assert main_text("<div>word " * 30_000 + "</span>" * 30_000, STOP_WORDS) == " ".join(["word"] * 30_000)
