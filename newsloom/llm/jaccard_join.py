@@ -2,7 +2,8 @@
 
 Documents with the same set form a class, and only its lowest id is searched. Possible partners are brought
 together in blocks, blocks are cut into tiles of bounded size, and in each tile a dual traversal of signature trees
-finds the links. Shingles are compared by their length and a 56-bit hash.
+finds the links. Tiles whose roots rule out a link are never sent a text. Shingles are compared by their length and a
+56-bit hash.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.blocking import assign_blocks, n_nominees, possible_partners
 from newsloom.llm.components import connected_components
+from newsloom.llm.groves import paired_groves
 from newsloom.llm.rows import keep_rows, text_key
 from newsloom.llm.shingles import SHINGLE_WORDS, shingle_sets
 from newsloom.llm.signature_tree import Traversal, build_tree, make_leaves
@@ -38,12 +40,14 @@ _Batches = Iterator[pa.RecordBatch]
 class Similarity:
     """Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
-    ``tree_size``, the number of documents in a tree, changes the cost and never the result.
+    A block is first searched in trees of ``tree_size`` documents, and what that leaves open in groves of
+    ``grove_shingles``. These two change the cost and never the result.
     """
 
     width: int = SHINGLE_WORDS
     threshold: float = 0.8
     tree_size: int = 256
+    grove_shingles: int = 1 << 20
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -60,7 +64,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     ``component_id`` is the lowest id that links lead to, and ``class_id`` the lowest with the very same set. A null,
     empty or blank text has no shingle and links with nothing. So does a row without id, whose two ids are null. Rows
-    that share an id are one document with the links of all their texts. Texts count whole, however long.
+    that share an id are one document with the links of all their texts. Texts count whole, however long, and no rows
+    give no rows.
     """
 
     def steps() -> DataFrame:
@@ -68,7 +73,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         roots = connected_components(_search(_dealt_tiles(members), texts, similarity, spanning=True))
         split = members.where("n_trees > 1").join(roots.toDF("doc_id", "root"), "doc_id", "left")
         labelled = materialize(split.withColumn("label", F.coalesce("root", "doc_id")), "large-blocks")
-        rest = _paired_tiles(labelled, similarity, skip_core=True)
+        rest = paired_groves(labelled, texts, similarity.ratio, similarity.grove_shingles, skip_core=True)
         missed = materialize(_search(rest, texts, similarity, spanning=True), "links")
         if not missed.isEmpty():
             roots = connected_components(missed.select("a", "b").union(roots))
@@ -86,7 +91,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     matter, that function finds them in about linear time.
     """
     documents, members, texts = _prepare(docs, similarity)
-    tiles = _paired_tiles(members.withColumn("label", F.col("doc_id")), similarity, skip_core=False)
+    labelled = members.withColumn("label", F.col("doc_id"))
+    tiles = paired_groves(labelled, texts, similarity.ratio, similarity.grove_shingles, skip_core=False)
     links = _search(tiles, texts, similarity, spanning=False).where("a != b")
     return links.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), documents
 
@@ -108,7 +114,7 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     shingles = over_texts(spark, lambda batch: as_lists(_sets(similarity, batch)), "array<bigint>", "text")
     texts = materialize_steps(spark, lambda: candidates.withColumn("shingles", shingles), "texts")
     members = materialize_steps(spark, partial(_sized_blocks, texts, similarity), "blocks")
-    return documents.drop("may_link"), members, texts.select("doc_id", "text")
+    return documents.drop("may_link"), members, texts.select("doc_id", "text", "shingles")
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,28 +144,6 @@ def _dealt_tiles(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"row": tree, "column": tree, "tree": tree, "label": F.col("doc_id")})
 
 
-def _paired_tiles(members: DataFrame, similarity: Similarity, skip_core: bool) -> DataFrame:
-    """One tile for each tree of a block with itself and with each later one.
-
-    With ``skip_core``, the members of a block's heaviest ``label`` are its core. No link among them can matter any
-    more, so their trees are paired only with the others.
-    """
-    parts = members.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
-    core = F.max(F.when(F.lit(skip_core), F.struct("weight", "label")))
-    core_weight = F.coalesce(core["weight"], F.lit(0))
-    layouts = parts.groupBy("block").agg(
-        core["label"].alias("core"),
-        F.ceil((F.sum("weight") - core_weight) / similarity.tree_size).alias("n_outer"),
-        F.ceil(core_weight / similarity.tree_size).alias("n_core"),
-    )
-    in_core, draw, n_outer = F.expr("label <=> core"), F.xxhash64("doc_id"), F.col("n_outer")
-    tree = F.when(in_core, n_outer + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, n_outer))
-    placed = join_totals(members, layouts.where("n_outer > 0"), "block").withColumn("tree", tree)
-    n_partners = n_outer + F.when(in_core, 0).otherwise(F.col("n_core"))
-    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    return paired.selectExpr("*", "0 AS deal", "least(tree, partner) AS row", "greatest(tree, partner) AS column")
-
-
 def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     rows = tiles.join(texts, "doc_id").select(*_TILE, "tree", "label", "text")
     grouped = rows.repartition(shuffle_partitions(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE)

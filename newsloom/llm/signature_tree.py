@@ -1,8 +1,9 @@
 """Signature trees over the sets of one tile, and the dual traversal that finds the similar ones.
 
-A leaf holds a set's bitmap and size; a node holds the OR of its children's bitmaps and the range of their sizes. Bits
-are dealt per tile, one to each token that at least two of its sets have. No two tokens share a bit, so the bound on
-the overlap of two nodes is the exact overlap once both are leaves.
+A leaf holds a set's bitmap and size; a node holds the OR and the AND of its children's bitmaps and the range of their
+sizes. Bits are dealt per tile, one to each token that at least two of its sets have. No two tokens share a bit, so the
+bound on the overlap of two nodes is the exact overlap once both are leaves. If a tile has too many such tokens, the
+rarest get no bit. Nodes then count them, and leaves compare them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,35 +12,47 @@ from fractions import Fraction
 
 import numpy as np
 
+# The most bits that the leaves of a tile take together.
+TILE_BITS = 1 << 28
 
-@dataclass
+
+@dataclass(slots=True)
 class Node:
-    """``label`` is that of the first leaf below; ``united`` says that all leaves below are known to be connected."""
+    """``label`` is that of the first leaf below; ``united`` says that all leaves below are known to be connected.
+
+    Every leaf has the bits ``in_all``, at most ``n_optional`` other tokens, and at most ``n_rare`` without a bit.
+    """
 
     bits: int
+    in_all: int
     smallest: int
     largest: int
+    n_optional: int
+    n_rare: int
     label: int
+    rare: np.ndarray | None = None
     children: tuple["Node", ...] = ()
     n_leaves: int = 1
     united: bool = True
 
 
-def make_leaves(labels: Sequence[int], sets: Sequence[np.ndarray]) -> list[Node]:
-    """One leaf for each of ``sets``, which are arrays of distinct tokens."""
+def make_leaves(labels: Sequence[int], sets: Sequence[np.ndarray], tile_bits: int = TILE_BITS) -> list[Node]:
+    """One leaf for each of ``sets``, which are arrays of distinct tokens. The commonest token gets the highest bit."""
     _, token, n_sets = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    bit_of = np.where(n_sets > 1, np.cumsum(n_sets > 1), 0)
-    width, leaves, start = bit_of.max() + 1, [], 0
-    for label, size in zip(labels, map(len, sets)):
+    rank = np.empty_like(n_sets)
+    rank[np.argsort(-n_sets, kind="stable")] = np.arange(len(rank))
+    n_shared = np.count_nonzero(n_sets > 1)
+    width, leaves = min(n_shared, tile_bits // len(sets)), []
+    for label, own in zip(labels, np.split(rank[token], np.cumsum(list(map(len, sets))))):
         flags = np.zeros(width, bool)
-        flags[bit_of[token[start : start + size]]] = True
-        leaves.append(Node(int.from_bytes(np.packbits(flags[1:]).tobytes()), size, size, label))
-        start += size
+        flags[own[own < width]] = True
+        bits, rare = int.from_bytes(np.packbits(flags).tobytes()), own[(own >= width) & (own < n_shared)]
+        leaves.append(Node(bits, bits, len(own), len(own), len(own) - bits.bit_count(), len(rare), label, rare))
     return leaves
 
 
 def build_tree(leaves: Sequence[Node]) -> Node:
-    """A balanced tree. Leaves are in the order of their bitmaps, which puts sets with the same tokens side by side."""
+    """A balanced tree. Leaves are in the order of their bitmaps, so neighbours agree on the commonest tokens."""
     level = sorted(leaves, key=lambda leaf: (leaf.bits, leaf.smallest, leaf.label))
     while len(level) > 1:
         level = [*map(_parent, level[::2], level[1::2]), *level[len(level) // 2 * 2 :]]
@@ -47,9 +60,10 @@ def build_tree(leaves: Sequence[Node]) -> Node:
 
 
 def _parent(a: Node, b: Node) -> Node:
-    sizes = min(a.smallest, b.smallest), max(a.largest, b.largest)
+    in_all, smallest, largest = a.in_all & b.in_all, min(a.smallest, b.smallest), max(a.largest, b.largest)
+    counts = smallest, largest, largest - in_all.bit_count(), max(a.n_rare, b.n_rare)
     united = a.united and b.united and a.label == b.label
-    return Node(a.bits | b.bits, *sizes, a.label, (a, b), a.n_leaves + b.n_leaves, united)
+    return Node(a.bits | b.bits, in_all, *counts, a.label, None, (a, b), a.n_leaves + b.n_leaves, united)
 
 
 class Traversal:
@@ -82,18 +96,23 @@ class Traversal:
             self.visited += 1
             if self._spanning and self._connected(a, b):
                 continue
-            most_overlap = min((a.bits & b.bits).bit_count(), a.largest, b.largest)
-            least_union = max(a.smallest + b.smallest - most_overlap, a.smallest, b.smallest)
-            if most_overlap * self._below < least_union * self._above:
+            if not self._may_link(a, b, a.n_optional + (a.in_all & b.bits).bit_count()):
+                continue
+            if not self._may_link(a, b, b.n_optional + (b.in_all & a.bits).bit_count()):
+                continue
+            overlap, most_rare = (a.bits & b.bits).bit_count(), min(a.n_rare, b.n_rare)
+            if not self._may_link(a, b, overlap + most_rare):
                 continue
             if a.n_leaves < b.n_leaves:
                 a, b = b, a
             if a.children:
                 pending += [(child, b) for child in a.children]
-            else:
+                continue
+            overlap += most_rare and len(np.intersect1d(a.rare, b.rare, assume_unique=True))
+            if self._may_link(a, b, overlap):
                 lower, higher = sorted((self.lowest(a.label), self.lowest(b.label)))
                 self._merged_into[higher] = lower
-                yield a, b, most_overlap
+                yield a, b, overlap
 
     def lowest(self, label: int) -> int:
         """The lowest label that the links found so far connect with ``label``."""
@@ -102,5 +121,8 @@ class Traversal:
             label = parent
         return label
 
+    def _may_link(self, a: Node, b: Node, most_overlap: int) -> bool:
+        return most_overlap * self._below >= (a.smallest + b.smallest - most_overlap) * self._above
+
     def _connected(self, a: Node, b: Node) -> bool:
         return a.united and b.united and self.lowest(a.label) == self.lowest(b.label)
