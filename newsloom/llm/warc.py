@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsloom.jvm import qualified
-from newsloom.llm.rows import KeyRanges
 from newsloom.llm.shard_files import claim_folder, commit, new_file, open_file, spread_manifest
 from newsloom.llm.warc_records import compress_record, labelled_digest, read_records, record_id, split_message
 from newsloom.llm.words import BATCH_BYTES, use_small_batches
+from newsloom.operators.ranking import running_total
+from newsloom.operators.shaping import join_totals
 from newsloom.workspace import materialize, temporary_tables
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+# About what the headers of a record take, apart from its URL.
+_HEADER_BYTES = 500
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+_ORDER = ("page_id", "url", "digest")
 
 _MANIFEST = pa.schema(
     {"file": pa.string(), "sha256": pa.string()}
@@ -39,13 +43,13 @@ _Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class WarcLayout:
-    """A task writes about ``shard_pages`` pages, and starts a new file rather than exceed ``file_bytes`` compressed.
+    """A task writes about ``shard_bytes`` of records, in files of at most ``file_bytes`` compressed.
 
     Pages carry no time of capture, so all records have ``captured_at``; the clock would make each run's bytes differ.
     """
 
-    shard_pages: int = 10_000
-    file_bytes: int = 1 << 30
+    shard_bytes: int = 64 << 20
+    file_bytes: int = 16 << 20
     min_revisit_bytes: int = 100
     compression_level: int = 6
     captured_at: datetime = datetime(1970, 1, 1, tzinfo=UTC)
@@ -64,20 +68,34 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
     use_small_batches(spark)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
-    ranges = KeyRanges.of(pages, "page_id", max(1, -(-pages.count() // layout.shard_pages)))
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "n_bytes": F.octet_length("payload")})
-
-    large = pages.where(F.col("n_bytes") >= layout.min_revisit_bytes).dropna(subset="page_id")
-    groups = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    pages = pages.withColumn("key", F.unhex(F.sha2(F.to_json(F.struct(*_ORDER)), 256)))
     with temporary_tables(spark):
-        # Only repeated payloads are joined. Once they are stored, Spark knows whether they are few enough to broadcast.
-        marked = pages.join(materialize(groups.where("n > 1").drop("n"), "originals"), "digest", "left")
-        revisits = F.coalesce(F.col("page_id") > F.col("original.page_id"), F.lit(False))
-        either = {"original": F.when(revisits, F.col("original")), "payload": F.when(~revisits, F.col("payload"))}
-        ordered = ranges.sort(marked.withColumns(either), "page_id", "url", "digest")
+        places = materialize(_place_records(pages.drop("payload"), layout), "record-places")
+        (last_shard,) = places.agg(F.max("shard")).fillna(0).first()
+        placed = pages.join(places, "key").withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
+        ordered = placed.drop("key").repartitionById(last_shard + 1, "shard").sortWithinPartitions(*_ORDER)
         return commit(ordered.mapInArrow(partial(_write_shard, folder, layout), from_arrow_schema(_MANIFEST)), folder)
 
 
+def _place_records(pages: DataFrame, layout: WarcLayout) -> DataFrame:
+    """For each distinct page's ``key``, its ``shard`` and the ``original`` that it revisits, if any.
+
+    A record goes to the shard in which it would begin if all lay end to end, so only a shard's last can overfill it.
+    """
+    distinct = materialize(pages.groupBy(pages.columns).count(), "records")
+    large = distinct.where(F.col("n_bytes") >= layout.min_revisit_bytes).dropna(subset="page_id")
+    groups = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
+    original = F.when(F.col("page_id") > F.col("first.page_id"), F.col("first"))
+    payload_bytes = F.when(original.isNull(), F.col("n_bytes").cast("bigint")).otherwise(0)
+    size = F.col("count") * (payload_bytes + F.zeroifnull(F.octet_length("url")) + _HEADER_BYTES)
+    sized = join_totals(distinct, groups.where("n > 1"), "digest", "left").select(
+        "key", original.alias("original"), size.alias("size"), F.struct(*_ORDER).alias("order")
+    )
+    shard = F.expr(f"(total - size) DIV {layout.shard_bytes}").cast("int")
+    return running_total(sized, "size", "order", "total").select("key", "original", shard.alias("shard"))
+
+
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each response or revisit in the committed files, whose sizes and digests are checked.
 
