@@ -88,8 +88,9 @@ def train_language_model(docs: DataFrame, vocabulary: str = SENTENCE_PIECES, pas
     texts = labelled.select(language.alias("language"), "text")
     words = texts.mapInArrow(_count_words, "language int, word string, n long")
     with temporary_tables(spark):
-        words = materialize(words.groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
-        words = words.repartition(shuffle_partitions(spark), "word").sortWithinPartitions("language")
+        counts = words.groupBy("language", "word").agg(F.sum("n").alias("n"))
+        spread = counts.repartition(shuffle_partitions(spark), "word").sortWithinPartitions("language")
+        words = materialize(spread, "language-words")
         for _ in range(passes):
             shared = _share(spark, model)
             uses = words.mapInArrow(partial(_expect_uses, shared), "piece long, language long, uses double")
@@ -108,7 +109,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text's letters. A text that has only such words scores 0.
 
     A tie goes to the first language by name. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if the model knows no language. Each row is judged on its own.
+    every text if the model knows no language. Each row is judged on its own, and no rows give no rows.
     """
     return docs.drop("lang_pred", "score").select("*", F.inline(F.array(_prediction(docs.sparkSession, model))))
 
@@ -131,8 +132,8 @@ def _prediction(spark: SparkSession, model: LanguageModel):
 def _share(spark: SparkSession, model: LanguageModel) -> Broadcast:
     matcher = piece_matcher((piece, number) for number, piece in enumerate(model.pieces))
     lengths = np.array(list(map(len, model.pieces)))
-    # Each Python worker unpacks its own copy once, and fills the memory with the likelihoods of words.
-    return spark.sparkContext.broadcast((matcher, lengths, model.log_probs, WordMemory(pa.large_binary())))
+    # Each Python worker unpacks its own copy once, and keeps the likelihoods of words in the dictionary.
+    return spark.sparkContext.broadcast((matcher, lengths, model.log_probs, {}))
 
 
 def _letter_runs(texts: pa.Array) -> Words:
@@ -171,7 +172,8 @@ def _expect_uses(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _predict(
     shared: Broadcast, languages: list[str], log_priors: np.ndarray, alphabet: str, texts: pa.Array
 ) -> pa.Array:
-    _, _, log_probs, memory = shared.value
+    _, _, log_probs, kept = shared.value
+    memory = kept.setdefault("likelihoods", WordMemory(pa.large_binary()))
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
 
     def likelihoods(new: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """All segmentations of many words into vocabulary pieces, summed by the forward and backward algorithms."""
 
 import sys
-from itertools import chain
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 from ahocorasick import Automaton
@@ -16,6 +16,9 @@ class Lattice:
 
     Each word is given a leading space. ``matcher`` yields the numbers of pieces that have a space at most in front;
     ``lengths`` holds their lengths. The blocks are numbered after the pieces.
+
+    Every path goes through a place that no piece spans, so a word's sum is the product of those of its stretches
+    between such places. All stretches are swept at once, which makes a long run of letters as fast as many words.
     """
 
     def __init__(self, matcher: Automaton, lengths: np.ndarray, words: list[str]):
@@ -28,34 +31,42 @@ class Lattice:
         length = np.append(lengths[piece], np.ones_like(others))
         last, self._piece = np.append(last, others), np.append(piece, len(lengths) + blocks)
 
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        self._word = np.repeat(np.arange(len(words)), sizes)[last]
+        entered, left = (np.bincount(places, minlength=len(text) + 1) for places in (last + 2 - length, last + 1))
+        cuts = np.flatnonzero(np.cumsum(entered - left) == 0)
+        sizes, word_sizes = np.diff(cuts), np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self._first_stretches = np.searchsorted(cuts, np.cumsum(word_sizes) - word_sizes)
+        self._word = np.repeat(np.arange(len(words)), word_sizes)[last]
+        self._stretch = np.repeat(np.arange(len(sizes)), sizes)[last]
         self._finals = np.cumsum(sizes + 1) - 1
         self._initials = self._finals - sizes
-        self._to = last + 1 + self._word
+        self._to = last + 1 + self._stretch
         self._from = self._to - length
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Words by models: the log of the summed probability of all segmentations, given pieces by models."""
-        return self._forward(log_probs)[self._finals]
+        return np.add.reduceat(self._forward(log_probs)[self._finals], self._first_stretches)
 
     def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if the words occur ``weights`` times."""
         forward = self._forward(log_probs)
-        backward = self._sweep(self._to, self._from, self._finals[self._word] - self._from, log_probs)
+        backward = self._sweep(self._to, self._from, self._finals[self._stretch] - self._from, log_probs)
         through_edge = forward[self._from] + log_probs[self._piece] + backward[self._to]
-        share = np.exp(through_edge - forward[self._finals][self._word])
+        share = np.exp(through_edge - forward[self._finals][self._stretch])
         return np.bincount(self._piece, share * weights[self._word], len(log_probs))
 
     def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        return self._sweep(self._from, self._to, self._to - self._initials[self._word], log_probs)
+        return self._sweep(self._from, self._to, self._to - self._initials[self._stretch], log_probs)
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
-        """Each state's log sum over the paths that lead to it, one depth at a time for all words at once."""
+        """Each state's log sum over the paths that lead to it, one depth at a time for all stretches at once."""
         sums = np.zeros((self._finals[-1] + 1, *log_probs.shape[1:]))
-        order = np.lexsort((targets, depths))
-        for edges in np.split(order, np.flatnonzero(np.diff(depths[order])) + 1):
-            reached = targets[edges]
-            firsts = np.flatnonzero(np.append(True, reached[1:] != reached[:-1]))
-            sums[reached[firsts]] = np.logaddexp.reduceat(sums[sources[edges]] + log_probs[self._piece[edges]], firsts)
+        order = np.argsort(depths * len(sums) + targets, kind="stable")
+        sources, targets, pieces = sources[order], targets[order], self._piece[order]
+        firsts = np.flatnonzero(np.diff(targets, prepend=-1))
+        levels = np.flatnonzero(np.diff(depths[order[firsts]], prepend=-1, append=-1))
+        reached, bounds = targets[firsts], np.append(firsts, len(order))[levels]
+        firsts -= np.repeat(bounds[:-1], np.diff(levels))
+        for states, edges in zip(*(starmap(slice, pairwise(cuts.tolist())) for cuts in (levels, bounds))):
+            through = sums.take(sources[edges], 0) + log_probs.take(pieces[edges], 0)
+            sums[reached[states]] = np.logaddexp.reduceat(through, firsts[states])
         return sums

@@ -1,4 +1,6 @@
 import math
+import re
+import time
 import zlib
 from collections import Counter
 from statistics import mean
@@ -23,13 +25,13 @@ LABELLED = [
 ]
 
 
-def segmentations(text: str):
+def segmentations(text: str, pieces: dict[str, int] = dict(zip(PIECES, range(99)))):
     if not text:
         yield []
         return
-    steps = [(number, len(piece)) for number, piece in enumerate(PIECES) if text.startswith(piece)]
-    for number, length in steps + ([] if text[0] in PIECES else [(len(PIECES) + ord(text[0]) // 128, 1)]):
-        yield from ([number, *rest] for rest in segmentations(text[length:]))
+    steps = [(pieces[text[:length]], length) for length in range(1, len(text) + 1) if text[:length] in pieces]
+    for number, length in steps + ([] if text[0] in pieces else [(len(pieces) + ord(text[0]) // 128, 1)]):
+        yield from ([number, *rest] for rest in segmentations(text[length:], pieces))
 
 
 def test_the_lattice_sums_over_every_segmentation():
@@ -47,6 +49,36 @@ def test_the_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(np.log(probs[:, 0]), weights) == pytest.approx(expected)
 
 
+def test_a_million_letters_in_one_run_are_swept_quickly():
+    word, start = "".join(np.random.default_rng(1).choice(list("abж"), 1_000_000)), time.process_time()
+    lattice = Lattice(piece_matcher(zip(PIECES, range(99))), np.array(list(map(len, PIECES))), [word])
+    assert np.isfinite(lattice.log_likelihoods(np.full(len(PIECES) + N_BLOCKS, -2.0))).all()
+    assert time.process_time() - start < 5
+
+
+def test_training_and_prediction_match_a_plain_version_that_lists_every_segmentation(spark):
+    records = [(1, "the hat, the", "en"), (2, "that", "en"), (3, "Hat der", "de"), (4, "hat", None), (5, "at he", None)]
+    docs, languages = documents(spark, records), ["de", "en"]
+    model = train_language_model(docs, passes=2)
+    pieces = {piece: number for number, piece in enumerate(model.pieces)}
+    spelt = [re.findall(r"\w+", text.lower()) for _, text, _ in records]
+    texts = [[list(segmentations(f" {word}", pieces)) for word in words] for words in spelt]
+    probs = np.full((2, len(pieces) + N_BLOCKS), 1 / (len(pieces) + N_BLOCKS))
+    for _ in range(2):
+        uses = np.full(probs.shape, 0.05)
+        for words, language in zip(texts, [1, 1, 0]):
+            for paths in words:
+                chances = np.array([probs[language, path].prod() for path in paths])
+                for path, share in zip(paths, chances / chances.sum()):
+                    np.add.at(uses[language], path, share)
+        probs = uses / uses.sum(axis=1, keepdims=True)
+    answers = rows(identify_language(docs, model), "doc_id", "lang_pred", "score")
+    for (_, predicted, score), words in zip(answers, texts):
+        joint = np.prod([sum(probs[:, path].prod(axis=1) for path in paths) for paths in words], axis=0) * [1, 2]
+        assert (predicted, score) == (languages[joint.argmax()], pytest.approx(joint.max() / joint.sum(), abs=1e-4))
+    assert rows(identify_language(docs.limit(0), model)) == []
+
+
 def test_held_out_documents_are_identified(spark, data_dir):
     truth = dict(tuples(run_sql(data_dir, "SELECT doc_id, lang FROM documents")))
     result = rows(jobs.language_id(spark, data_dir))
