@@ -38,7 +38,8 @@ class DigestIndex:
         The columns are ``(doc_id, keep_id, group_size, kept, text_sha256, text_key)``. A text that the index knows
         keeps its stored document. Of the rows with a new text, that with the most code points stays, then that with
         the lowest id; a null id comes last. Of repeated rows only one is ``kept``. Null, empty and blank texts are
-        equal. ``group_size`` counts within the delivery. Adding the same rows again gives the same decisions.
+        equal. ``group_size`` counts within the delivery. Adding the same rows again gives the same decisions, and no
+        rows give none. A task holds a text whole while it hashes it, however long.
         """
         rows = docs.select(
             F.col("doc_id").cast("bigint"),

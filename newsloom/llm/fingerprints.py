@@ -87,7 +87,10 @@ def sketch_from_text(fingerprint: ColumnOrName) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, sketches: BottomK = BottomK()) -> DataFrame:
-    """Add the ``sketch`` of each row's ``text``, the same as a string in ``fingerprint``, and ``n_shingles``."""
+    """Add the ``sketch`` of each row's ``text``, the same as a string in ``fingerprint``, and ``n_shingles``.
+
+    Each row is handled on its own, and no rows give no rows.
+    """
     sketched = docs.withColumn("sketch", sketches.sketch(docs.sparkSession, "text"))
     derived = {"fingerprint": sketch_to_text("sketch"), "n_shingles": sketches.distinct_count("sketch")}
     return sketched.withColumns(derived)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import constant
+from newsloom.functions.expressions import constant, quoted
 from newsloom.llm.rows import spare_name, with_shuffled_rank
 from newsloom.llm.token_ids import ID_BYTES, n_ids, token_ids
 from newsloom.llm.vocabularies import BYTE_BPE
@@ -31,7 +31,8 @@ def cut_into_pieces(
     """``(doc_id, piece, start, length, ids)`` from ``(doc_id, text)``; each document's ids end in ``end_id``.
 
     Only a document of more than ``capacity`` ids is cut. All its pieces are full but the first. A null or empty text
-    is the end id alone. Rows with a repeated or null id are documents like any other.
+    is the end id alone. Rows with a repeated or null id are documents like any other. A task holds a text and its ids
+    whole, however long.
     """
     encoded = docs.select("doc_id", token_ids(docs.sparkSession, "text", end_id, tokenizer).alias("ids"))
     last_piece = F.floor((n_ids("ids") - 1) / capacity).cast("int")
@@ -70,7 +71,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             "offset": there["offset"] + nth % there["copies"] * F.col("length"),
         }
     )
-    return placed.select(*[f"`{name}`" for name in pieces.columns], "sequence_id", "offset")
+    return placed.select(*map(quoted, pieces.columns), "sequence_id", "offset")
 
 
 def interleave(number: Column, total: int) -> Column:

@@ -20,7 +20,8 @@ def count_tokens(docs: DataFrame, vocabulary: str = SENTENCE_PIECES) -> DataFram
     """Add ``n_tokens``: the length of the best-scoring segmentation of the whole ``text``.
 
     Pieces, scores and normalisation are those of the SentencePiece file ``vocabulary``, read as a unigram model
-    whatever it was trained as. A null or empty text has no tokens. Each row is counted on its own.
+    whatever it was trained as. A null or empty text has no tokens. Each row is counted on its own, and no rows
+    give no rows.
     """
     model = load_sentence_pieces(vocabulary)
     scores = scored_pieces(model)

@@ -38,7 +38,7 @@ def long_text(n_words: int = 60_000) -> str:
 
 
 def with_clashes(df):
-    return df.selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING], "7 AS `odd.name`")
+    return df.selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING], "7 AS `odd.name`", "8 AS `odd``name`")
 
 
 def documents(spark, records):

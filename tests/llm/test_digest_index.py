@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -23,6 +24,20 @@ def test_the_longest_text_stays_and_then_the_lowest_id(spark):
     assert [digests[2], digests[4], digests[5]] == [hashlib.sha256(t.encode()).hexdigest() for t in ("ab", "a b", "")]
 
 
+def test_deliveries_are_decided_as_by_comparing_each_text_with_every_other(spark):
+    def bare(text: str) -> str:
+        return text.replace(" ", "").replace("\n", "")
+
+    chance, index, stored = random.Random(1), DigestIndex.open(spark), {}
+    for ids in (range(0), range(200, 350), range(150)):
+        records, expected = [(key, "".join(chance.choices("aé \n", k=chance.randrange(9)))) for key in ids], []
+        for key, text in records:
+            equal = [(-len(other), other_key) for other_key, other in records if bare(other) == bare(text)]
+            keep_id = stored.setdefault(bare(text), min(equal)[1])
+            expected.append((key, keep_id, len(equal), key == keep_id))
+        assert rows(index.add(documents(spark, records)), *DECISION) == expected
+
+
 def test_later_deliveries_meet_the_stored_index(spark, tmp_path, capsys):
     DigestIndex.open(spark, f"{tmp_path}/index", buckets=3).add(documents(spark, [(n, f"text {n}") for n in range(50)]))
     spark.sql(f"DROP TABLE {DigestIndex.open(spark, f'{tmp_path}/index').entries.name}")
