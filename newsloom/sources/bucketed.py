@@ -1,6 +1,8 @@
 """An append-only Parquet table that is bucketed and sorted by a key, so that joins on that key never shuffle it."""
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,14 @@ from newsloom.session import shuffle_partitions
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """The folder holds all there is to know, so any later session can open it, with or without a metastore."""
+    """The folder holds all there is to know, so any later session can open it, with or without a metastore.
+
+    Spark knows buckets only from its catalog. The table is entered there just while a read is planned or a write runs.
+    """
 
     spark: SparkSession
-    name: str
+    path: str
+    schema: str
     key: str
     buckets: int
 
@@ -27,21 +33,29 @@ class BucketedTable:
         if layout is None:
             layout = str(buckets or shuffle_partitions(spark))
             write_note(spark, f"{path}/_buckets", layout)
-        name = f"bucketed_{hashlib.sha256(path.encode()).hexdigest()[:24]}_{int(layout)}"
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(layout)} BUCKETS LOCATION '{location}'"
-        )
-        return cls(spark, name, key, int(layout))
+        return cls(spark, path, schema, key, int(layout))
 
     def read(self) -> DataFrame:
         """The rows stored by now."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        with self._in_catalog() as name:
+            return self.spark.table(name)
 
     def append(self, rows: DataFrame) -> None:
         """Add at most one sorted file to each bucket."""
-        columns = self.spark.table(self.name).columns
-        # Given rows from another bucketed table, Spark would drop both the shuffle and the bucketed scan.
-        fork(rows.select(columns)).repartition(self.buckets, self.key).write.insertInto(self.name)
+        with self._in_catalog() as name:
+            # Given rows from another bucketed table, Spark would drop both the shuffle and the bucketed scan.
+            ordered = fork(rows.select(self.spark.table(name).columns))
+            ordered.repartition(self.buckets, self.key).write.insertInto(name)
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        """A table with a location of its own is external, so dropping it leaves its files alone."""
+        name, location = f"bucketed_{uuid.uuid4().hex}", self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.schema}) USING parquet "
+            f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
