@@ -42,7 +42,8 @@ def write_token_store(
 
     Each document ends in ``end_id``; a null or empty text is that id alone. Rows without an id come first, and rows
     with the same id are all stored, ordered by text. Each of ``shards`` tasks starts a new file with the document that
-    takes it past a multiple of ``file_tokens``, so no document is split. No rows give a store without files.
+    takes it past a multiple of ``file_tokens``, so no document is split, and a task holds a text and its ids whole,
+    however long. No rows give a store without files.
     """
     check_widths(widths)
     spark = docs.sparkSession

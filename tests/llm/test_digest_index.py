@@ -40,7 +40,7 @@ def test_deliveries_are_decided_as_by_comparing_each_text_with_every_other(spark
 
 def test_later_deliveries_meet_the_stored_index(spark, tmp_path, capsys):
     DigestIndex.open(spark, f"{tmp_path}/index", buckets=3).add(documents(spark, [(n, f"text {n}") for n in range(50)]))
-    spark.sql(f"DROP TABLE {DigestIndex.open(spark, f'{tmp_path}/index').entries.name}")
+    assert not spark.catalog.listTables(pattern="bucketed*")
     index = DigestIndex.open(spark, f"{tmp_path}/index")
     second = documents(spark, [(60, "text   7"), (61, "new"), (62, "new")])
     for _ in range(2):

@@ -74,7 +74,7 @@ def test_a_lone_leaf_is_the_root_and_no_rows_give_none(spark):
 
 def test_an_audit_finds_exactly_what_was_changed_removed_and_added(spark, tmp_path):
     kept = [(key, "web", "en", 1, text) for key, text in [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (2, "d")]]
-    before = [*kept, (2, "web", "en", 1, "e"), (3, "ab", "c", 1, ""), (4, "web", "de", 1, None), (5, "web", "de", 1, "")]
+    before = [*kept, (2, "web", "en", 1, "e"), (3, "ab", "c", 1, ""), (4, "web", "de", 1, None), (5, None, "de", 1, "")]
     after = [*kept, (2, "web", "en", 1, "E"), (3, "a", "bc", 1, ""), (4, "web", "de", 1, ""), (6, "web", "de", 1, "")]
     jobs.merkle_manifest(spark, store(tmp_path / "before", "documents", FIELDS, before)).write.parquet(f"{tmp_path}/m")
     assert rows(jobs.manifest_audit(spark, f"{tmp_path}/before", f"{tmp_path}/m")) == []
