@@ -1,8 +1,8 @@
 """Burrows-Wheeler transforms of shards of bytes, and their merge by interleave refinement.
 
-A merge sorts no suffix again. It refines an interleave of the shards' rows one symbol at a time, reading nothing but
-the transforms (Holt and McMillan, "Merging of multi-string BWTs with applications", 2014). The pass that first tells
-two neighbours apart gives their common prefix (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
+A merge sorts no suffix again. It refines an interleave of the shards' rows a symbol or two at a time, reading nothing
+but the transforms (Holt and McMillan, "Merging of multi-string BWTs with applications", 2014). The pass that first
+tells two neighbours apart gives their common prefix (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
 algorithm", 2017).
 
 A shard is read as a circle, so it needs no end marker and may hold any byte. Its suffixes are put in order only as
@@ -36,10 +36,11 @@ def transform(shard: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         ranks[starts] = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(transforms: Sequence[np.ndarray], depth: int, in_pairs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The rows of all ``transforms``, numbered through, in the order of their suffixes' first ``depth`` bytes.
 
-    Also returns how many of those bytes each has in common with the one before it.
+    Also returns how many of those bytes each has in common with the one before it. Taking the symbols ``in_pairs``
+    halves the passes, and rounds a common prefix that falls short of ``depth`` down to an even length.
     """
     symbols = np.concatenate(transforms)
     # For each row, that of the suffix which starts one byte earlier in the same shard.
@@ -47,17 +48,21 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     for shard in transforms:
         one_longer[offset + np.argsort(shard, kind="stable")] = np.arange(offset, offset + len(shard))
         offset += len(shard)
+    passes = [(1, symbols, one_longer)] * depth
+    if in_pairs:
+        pairs = symbols[one_longer].astype(np.uint16) << 8 | symbols
+        passes[: depth - depth % 2] = [(2, pairs, one_longer[one_longer])] * (depth // 2)
 
     interleave = np.arange(len(symbols))
     is_tied, common = interleave > 0, np.zeros(len(symbols), np.min_scalar_type(depth))
-    for done in range(depth):
-        preceding = symbols.take(interleave)
+    for done, (length, before, longer) in enumerate(passes):
+        preceding = before.take(interleave)
         dealt = np.argsort(preceding, kind="stable")
-        interleave = one_longer.take(interleave).take(dealt).astype(np.intp)
+        interleave = longer.take(interleave).take(dealt).astype(np.intp)
         # Two neighbours stay tied if they begin alike, which the first pass settles, and go on with tied suffixes.
         origin = (np.cumsum(~is_tied, dtype=np.int32) if done else preceding).take(dealt)
         is_tied[1:] &= origin[1:] == origin[:-1]
-        common += is_tied
+        common += is_tied * np.uint8(length)
     return interleave, common
 
 
@@ -67,5 +72,5 @@ def repeated_intervals(data: np.ndarray, cuts: np.ndarray, depth: int) -> tuple[
     An interval holds all the suffixes that start with the same ``depth`` bytes.
     """
     starts, transforms = zip(*[transform(shard, depth) for shard in np.split(data, cuts[1:])])
-    interleave, common = merge(transforms, depth)
+    interleave, common = merge(transforms, depth, in_pairs=True)
     return np.concatenate(list(map(np.add, starts, cuts)))[interleave], np.flatnonzero(common < depth)

@@ -61,7 +61,7 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     spark = docs.sparkSession
 
     def search_once(pieces: DataFrame, attempt: int) -> DataFrame:
-        n_grams = 1 if attempt else min(search.window * 2 // 5, search.window - MIN_GRAM + 1, _MOST_GRAMS)
+        n_grams = 1 if attempt else min(search.window // 3, search.window - MIN_GRAM + 1, _MOST_GRAMS)
         anchoring = Anchoring(search.window, search.window - n_grams + 1, attempt)
         stretches = materialize_steps(spark, partial(shared_stretches, pieces, anchoring), "stretches")
         parts = _split(stretches, search).repartition(shuffle_partitions(spark), "part").sortWithinPartitions("part")
