@@ -66,6 +66,16 @@ def with_shuffled_rank(df: DataFrame, name: str, group: str, identity: Sequence[
     return rows.join(offsets, [group, part]).withColumn(name, F.col(before) + within - 1).drop(part, before)
 
 
+def count_below(ascending: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` elements of an ``ascending`` array are below ``value``, by binary search."""
+    strides = constant([1 << bit for bit in reversed(range(size.bit_length()))], "array<int>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class KeyRanges:
     """Consecutive ranges of an integer key. Each of ``ends`` is a key that occurs and is the last of its range."""
@@ -90,13 +100,7 @@ class KeyRanges:
 
     def shard(self, key: str) -> Column:
         """The number of the range that holds ``key``, found by binary search; 0 for null."""
-        ends = constant(self.ends, "array<bigint>")
-        strides = constant([1 << bit for bit in reversed(range(len(self.ends).bit_length()))], "array<int>")
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(ends, passed + stride - 1) < F.col(key), passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+        return count_below(constant(self.ends, "array<bigint>"), len(self.ends), F.col(key))
 
     def sort(self, df: DataFrame, key: str, *ties: str) -> DataFrame:
         """``df`` with a column ``shard``, one partition for each, in ascending order with null keys first."""

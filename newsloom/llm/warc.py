@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from newsloom.functions.expressions import constant
 from newsloom.jvm import qualified
+from newsloom.llm.rows import count_below
 from newsloom.llm.shard_files import claim_folder, commit, new_file, open_file, spread_manifest
 from newsloom.llm.warc_records import compress_record, labelled_digest, read_records, record_id, split_message
 from newsloom.llm.words import BATCH_BYTES, use_small_batches
 from newsloom.operators.ranking import running_total
-from newsloom.operators.shaping import join_totals
+from newsloom.operators.shaping import small_table
 from newsloom.workspace import materialize, temporary_tables
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,31 +71,51 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "n_bytes": F.octet_length("payload")})
-    pages = pages.withColumn("key", F.unhex(F.sha2(F.to_json(F.struct(*_ORDER)), 256)))
     with temporary_tables(spark):
-        places = materialize(_place_records(pages.drop("payload"), layout), "record-places")
-        (last_shard,) = places.agg(F.max("shard")).fillna(0).first()
-        placed = pages.join(places, "key").withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
-        ordered = placed.drop("key").repartitionById(last_shard + 1, "shard").sortWithinPartitions(*_ORDER)
+        records = materialize(pages.groupBy(*_ORDER, "n_bytes").count(), "records")
+        large = records.where(F.col("n_bytes") >= layout.min_revisit_bytes).dropna(subset="page_id")
+        groups = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
+        # Only repeated payloads are joined. Once they are stored, Spark knows whether they are few enough to broadcast.
+        repeated = materialize(groups.where("n > 1").drop("n"), "originals")
+        payload = F.when(F.isnull("original"), F.col("payload"))
+        marked = _with_original(pages, repeated).withColumn("payload", payload)
+        ordered = _in_shards(marked, _place_records(_with_original(records, repeated), layout))
         return commit(ordered.mapInArrow(partial(_write_shard, folder, layout), from_arrow_schema(_MANIFEST)), folder)
 
 
-def _place_records(pages: DataFrame, layout: WarcLayout) -> DataFrame:
-    """For each distinct page's ``key``, its ``shard`` and the ``original`` that it revisits, if any.
+def _with_original(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    original = F.when(F.col("page_id") > F.col("first.page_id"), F.col("first"))
+    return pages.join(repeated, "digest", "left").withColumn("original", original).drop("first")
+
+
+def _place_records(records: DataFrame, layout: WarcLayout) -> DataFrame:
+    """The ``order`` and ``shard`` of each of the distinct ``records``.
 
     A record goes to the shard in which it would begin if all lay end to end, so only a shard's last can overfill it.
     """
-    distinct = materialize(pages.groupBy(pages.columns).count(), "records")
-    large = distinct.where(F.col("n_bytes") >= layout.min_revisit_bytes).dropna(subset="page_id")
-    groups = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
-    original = F.when(F.col("page_id") > F.col("first.page_id"), F.col("first"))
-    payload_bytes = F.when(original.isNull(), F.col("n_bytes").cast("bigint")).otherwise(0)
+    payload_bytes = F.when(F.isnull("original"), F.col("n_bytes").cast("bigint")).otherwise(0)
     size = F.col("count") * (payload_bytes + F.zeroifnull(F.octet_length("url")) + _HEADER_BYTES)
-    sized = join_totals(distinct, groups.where("n > 1"), "digest", "left").select(
-        "key", original.alias("original"), size.alias("size"), F.struct(*_ORDER).alias("order")
-    )
+    sized = records.select(size.alias("size"), F.struct(*_ORDER).alias("order"))
     shard = F.expr(f"(total - size) DIV {layout.shard_bytes}").cast("int")
-    return running_total(sized, "size", "order", "total").select("key", "original", shard.alias("shard"))
+    return running_total(sized, "size", "order", "total").select("order", shard.alias("shard"))
+
+
+def _in_shards(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """``pages`` in order, one partition for each ``shard``.
+
+    If the shards' ends prove few enough to broadcast, each page finds its own where it is read. Otherwise it is joined
+    to its place, which gives the same shards and costs the payloads a second shuffle.
+    """
+    ends = places.groupBy("shard").agg(F.max("order").alias("order"))
+    few = small_table(ends)
+    if few is None:
+        (last,) = ends.agg(F.max("shard")).first()
+        placed = pages.withColumn("order", F.struct(*_ORDER)).join(places, "order").drop("order")
+    else:
+        known = constant(few.sort_by("shard").to_pylist(), f"array<{ends.schema.simpleString()}>")
+        last = max(few["shard"].to_pylist(), default=0)
+        placed = pages.withColumn("shard", known["shard"][count_below(known["order"], len(few), F.struct(*_ORDER))])
+    return placed.repartitionById(last + 1, "shard").sortWithinPartitions(*_ORDER)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
