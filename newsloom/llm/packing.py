@@ -17,6 +17,7 @@ from newsloom.functions.expressions import constant, quoted
 from newsloom.llm.rows import spare_name, with_shuffled_rank
 from newsloom.llm.token_ids import ID_BYTES, n_ids, token_ids
 from newsloom.llm.vocabularies import BYTE_BPE
+from newsloom.session import defaults
 from newsloom.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -51,7 +52,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     No pieces give no rows. A length that is null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    # Ids are mostly zero bytes and frequent tokens, which a codec without entropy coding hardly shrinks.
+    with defaults(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     lengths = pieces.select(F.when(F.col("length").between(1, capacity), F.col("length")).alias("length"))
     counts = dict(lengths.groupBy("length").count().collect())
     if None in counts:
