@@ -7,7 +7,7 @@ from newsloom.functions.expressions import quoted
 from newsloom.functions.text import is_blank, strip
 from newsloom.operators.conform import conform_schema, require_nonblank, with_utc_times
 from newsloom.operators.counting import fill_grid, value_counts_with_nulls
-from newsloom.operators.dedup import KEY_HASH, dedup_by_url, dedup_by_url_and_source, dedup_rows, with_key_hash
+from newsloom.operators.dedup import KEY_HASH, dedup_by_url, dedup_by_url_and_source, with_key_hash
 from newsloom.operators.ranking import running_total
 from newsloom.operators.shaping import stack
 from newsloom.schema import ARRIVAL, CANONICAL_COLUMNS
