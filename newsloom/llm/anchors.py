@@ -92,7 +92,7 @@ class Anchoring:
 def shared_stretches(pieces: DataFrame, anchoring: Anchoring) -> DataFrame:
     """The parts of ``PIECES`` whose anchors are in several documents, with ``leader_id`` and ``leader_start``.
 
-    ``leads`` marks those of the leader itanchoring. Pieces are dealt into lots. A lot reports each of its anchors once,
+    ``leads`` marks those of the leader itself. Pieces are dealt into lots. A lot reports each of its anchors once,
     however often it has it, to the bucket that counts it, and hears back about those that are shared.
     """
     tasks = shuffle_partitions(pieces.sparkSession)

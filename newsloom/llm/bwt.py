@@ -1,6 +1,6 @@
 """Burrows-Wheeler transforms of shards of bytes, and their merge by interleave refinement.
 
-A merge sorts no suffix again. It refines an interleave of the shards' rows a symbol or two at a time, reading nothing
+A merge sorts no suffix again. It refines an interleave of the shards' rows a few symbols at a time, reading nothing
 but the transforms (Holt and McMillan, "Merging of multi-string BWTs with applications", 2014). The pass that first
 tells two neighbours apart gives their common prefix (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
 algorithm", 2017).
@@ -16,6 +16,8 @@ import numpy as np
 # A sort key must have room for two ranks and a place.
 MAX_SHARD_BYTES = 1 << 21
 
+_STRIDE = 5
+
 
 def transform(shard: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts of the suffixes in the order of their first ``depth`` bytes, and the byte before each."""
@@ -36,41 +38,50 @@ def transform(shard: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         ranks[starts] = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int, in_pairs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The rows of all ``transforms``, numbered through, in the order of their suffixes' first ``depth`` bytes.
 
-    Also returns how many of those bytes each has in common with the one before it. Taking the symbols ``in_pairs``
-    halves the passes, and rounds a common prefix that falls short of ``depth`` down to an even length.
+    Also returns how many of those bytes each has in common with the one before it. A pass takes ``stride`` symbols, or
+    as many as fit a key, and a common prefix that falls short of ``depth`` is rounded down to whole passes.
     """
-    symbols = np.concatenate(transforms)
-    # For each row, that of the suffix which starts one byte earlier in the same shard.
-    one_longer, offset = np.empty(len(symbols), np.int32), 0
-    for shard in transforms:
-        one_longer[offset + np.argsort(shard, kind="stable")] = np.arange(offset, offset + len(shard))
-        offset += len(shard)
-    passes = [(1, symbols, one_longer)] * depth
-    if in_pairs:
-        pairs = symbols[one_longer].astype(np.uint16) << 8 | symbols
-        passes[: depth - depth % 2] = [(2, pairs, one_longer[one_longer])] * (depth // 2)
-
-    interleave = np.arange(len(symbols))
-    is_tied, common = interleave > 0, np.zeros(len(symbols), np.min_scalar_type(depth))
-    for done, (length, before, longer) in enumerate(passes):
-        preceding = before.take(interleave)
-        dealt = np.argsort(preceding, kind="stable")
-        interleave = longer.take(interleave).take(dealt).astype(np.intp)
+    places = interleave = np.arange(sum(map(len, transforms)))
+    place_bits = len(places).bit_length()
+    steps = _steps_back(transforms, min(stride, depth, (63 - place_bits) // 8), place_bits)
+    is_tied, common = places > 0, np.zeros(len(places), np.min_scalar_type(depth))
+    for done in range(0, depth, len(steps)):
+        length = min(len(steps), depth - done)
+        preceding, longer = steps[length - 1]
+        # Rows are dealt by the symbols before them. The place in a key keeps equal ones in their order so far.
+        keys = preceding.take(interleave) | places
+        keys.sort()
+        dealt = keys & (1 << place_bits) - 1
+        interleave = longer.take(interleave.take(dealt))
         # Two neighbours stay tied if they begin alike, which the first pass settles, and go on with tied suffixes.
-        origin = (np.cumsum(~is_tied, dtype=np.int32) if done else preceding).take(dealt)
+        origin = np.cumsum(~is_tied, dtype=np.int32).take(dealt) if done else keys >> place_bits
         is_tied[1:] &= origin[1:] == origin[:-1]
         common += is_tied * np.uint8(length)
     return interleave, common
 
 
+def _steps_back(transforms: Sequence[np.ndarray], most: int, spare_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``most`` bytes: those before each row's suffix, as a number above ``spare_bits``, and their own row."""
+    symbols = np.concatenate(transforms).astype(np.int64) << spare_bits
+    one_longer, offset = np.empty(len(symbols), np.intp), 0
+    for shard in transforms:
+        one_longer[offset + np.argsort(shard, kind="stable")] = np.arange(offset, offset + len(shard))
+        offset += len(shard)
+    steps = [(symbols, one_longer)]
+    for length in range(1, most):
+        preceding, longer = steps[-1]
+        steps.append((symbols.take(longer) << 8 * length | preceding, one_longer.take(longer)))
+    return steps
+
+
 def repeated_intervals(data: np.ndarray, cuts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The merged suffix array of the shards of ``data`` that begin at ``cuts``, and where its intervals begin.
 
     An interval holds all the suffixes that start with the same ``depth`` bytes.
     """
     starts, transforms = zip(*[transform(shard, depth) for shard in np.split(data, cuts[1:])])
-    interleave, common = merge(transforms, depth, in_pairs=True)
+    interleave, common = merge(transforms, depth, _STRIDE)
     return np.concatenate(list(map(np.add, starts, cuts)))[interleave], np.flatnonzero(common < depth)

@@ -47,9 +47,10 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_one_sort():
         assert sorted(interleave) == list(range(len(suffixes)))
         assert [suffixes[row] for row in interleave] == sorted(suffixes)
         assert list(common) == [0, *(len(os.path.commonprefix(pair)) for pair in itertools.pairwise(sorted(suffixes)))]
-        by_pairs, rounded = bwt.merge(transforms, depth, in_pairs=True)
-        assert list(by_pairs) == list(interleave)
-        assert list(rounded) == [length if length == depth else length // 2 * 2 for length in common]
+        for stride in (2, 3, 5):
+            by_strides, rounded = bwt.merge(transforms, depth, stride)
+            assert list(by_strides) == list(interleave)
+            assert list(rounded) == [length if length == depth else length // stride * stride for length in common]
 
 
 @pytest.mark.parametrize("search", [TINY, RepeatSearch(window=9)], ids=["split", "whole"])
