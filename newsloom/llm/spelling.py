@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import constant
 from newsloom.operators.shaping import join_totals, stack
 from newsloom.workspace import materialize, materialize_steps
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 
-# Measuring an edit distance takes quadratic time, so a longer remainder is cut again instead.
-_LONGEST_VERIFIED = 64
+# Measuring an edit distance takes quadratic time, so a longer remainder is verified by its common prefix instead.
+_LONGEST_MEASURED = 64
 _BUCKET = ["hash", "before", "after", "size"]
 
 
@@ -61,7 +62,7 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
 
     Words are near if they differ by one inserted, deleted or replaced code point. A word's ``form`` is its most
     frequent near word, on a tie the lowest, or null if that is not frequent enough. Following forms leads to ``root``,
-    which names the group. Null words are ignored, and no rows give no rows.
+    which names the group. Words of any length are compared whole. Null words are ignored, and no rows give no rows.
     """
 
     def steps() -> DataFrame:
@@ -81,7 +82,7 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
 def near_pairs(words: DataFrame, crowd: int = SpellingRules.crowd) -> DataFrame:
     """``(a, b)``: the rows of every two of the distinct ``word`` values that are one edit apart, once."""
     candidates = candidate_pairs(words, crowd)
-    return candidates.where(F.levenshtein("a_rest", "b_rest", 1) == 1).select("a", "b").distinct()
+    return candidates.where(_one_edit_apart(F.col("a_rest"), F.col("b_rest"))).select("a", "b").distinct()
 
 
 def candidate_pairs(words: DataFrame, crowd: int = SpellingRules.crowd) -> DataFrame:
@@ -93,7 +94,7 @@ def candidate_pairs(words: DataFrame, crowd: int = SpellingRules.crowd) -> DataF
     whole = words.selectExpr("struct(*) AS row", "'' AS before", "word AS rest", "'' AS after")
     waiting, settled = whole.selectExpr("*", "explode(array(0, 1)) AS shift").where("length(rest) >= shift"), []
     size = F.col("size")
-    is_crowded = (size > 1) & (F.col("n_chunks") > crowd) | (size > _LONGEST_VERIFIED)
+    is_crowded = (size > 1) & (F.col("n_chunks") > crowd)
     while not settled or not waiting.isEmpty():
         halves = _halve(waiting)
         counts = halves.groupBy(_BUCKET).agg(F.count_if(F.col("shift") == 0).alias("n_chunks"), F.count("*").alias("n"))
@@ -106,6 +107,20 @@ def candidate_pairs(words: DataFrame, crowd: int = SpellingRules.crowd) -> DataF
     return chunks.join(grams.hint("merge"), _BUCKET).where("shift = 1 OR a_rest < b_rest").drop("shift", *_BUCKET)
 
 
+def _one_edit_apart(a: Column, b: Column) -> Column:
+    """Whether one edit turns ``a`` into ``b``, which differs from it and is as long or one code point longer."""
+
+    def advance(common: Column, stride: Column) -> Column:
+        return F.when(F.left(a, common + stride) == F.left(b, common + stride), common + stride).otherwise(common)
+
+    def agree_after(common: Column) -> Column:
+        return a.endswith(F.substr(b, common + 2))
+
+    strides = constant([1 << bit for bit in reversed(range(31))], "array<int>")
+    by_prefix = F.aggregate(strides, F.lit(0), advance, agree_after)
+    return F.when(F.length(a) <= _LONGEST_MEASURED, F.levenshtein(a, b, 1) == 1).otherwise(by_prefix)
+
+
 def _halve(entries: DataFrame) -> DataFrame:
     """Each entry twice: with the first chunk of its ``rest`` taken as intact, and with the second."""
     rest, size = F.col("rest"), F.length("rest") - F.col("shift")
