@@ -1,7 +1,7 @@
 """Streams that add new URLs to an archive.
 
 The archive is their only state. A micro-batch that runs again, or a delivery that comes twice, finds its URLs stored
-and adds nothing.
+and adds nothing. The archive's index gains partitions as it grows, by the ``layout`` that each run may choose anew.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,34 +12,44 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.functions.keywords import Lexicon
 from newsloom.sources.archive import Archive
+from newsloom.sources.key_index import IndexLayout
 from newsloom.sources.landing import FILE_ORDER, listed_records
 from newsloom.sources.responses import parse_newsapi
 from newsloom.workspace import temporary_tables
 
 
 def _into_archive(
-    stream: DataFrame, path: str, checkpoint: str, merge: Callable[[Archive, DataFrame], None]
+    stream: DataFrame, path: str, checkpoint: str, layout: IndexLayout, merge: Callable[[Archive, DataFrame], None]
 ) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, _: merge(Archive(batch.sparkSession, path), batch))
+    return writer.foreachBatch(lambda batch, _: merge(Archive(batch.sparkSession, path, layout), batch))
 
 
-def merge_articles(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def merge_articles(
+    rows: DataFrame, path: str, checkpoint: str, layout: IndexLayout = IndexLayout()
+) -> DataStreamWriter:
     """Store the first of the arriving feed ``rows`` for every URL, with UTC times."""
-    return _into_archive(rows, path, checkpoint, Archive.merge)
+    return _into_archive(rows, path, checkpoint, layout, Archive.merge)
 
 
-def ingest_newsapi(responses: DataFrame, countries: Lexicon, path: str, checkpoint: str) -> DataStreamWriter:
+def ingest_newsapi(
+    responses: DataFrame, countries: Lexicon, path: str, checkpoint: str, layout: IndexLayout = IndexLayout()
+) -> DataStreamWriter:
     """Store the articles of arriving NewsAPI polls. All responses of one poll must arrive together."""
 
     def merge(archive: Archive, polls: DataFrame) -> None:
         archive.merge(parse_newsapi(polls, countries), keep_order=False)
 
-    return _into_archive(responses, path, checkpoint, merge)
+    return _into_archive(responses, path, checkpoint, layout, merge)
 
 
 def merge_feed_files(
-    files: DataFrame, root: str, path: str, checkpoint: str, file_order: Sequence[str] = ("landed_at", "file_path")
+    files: DataFrame,
+    root: str,
+    path: str,
+    checkpoint: str,
+    file_order: Sequence[str] = ("landed_at", "file_path"),
+    layout: IndexLayout = IndexLayout(),
 ) -> DataStreamWriter:
     """Store the records of the listed exports among the watched ``files`` of ``root``, passing over unusable ones."""
 
@@ -48,4 +58,4 @@ def merge_feed_files(
             records = listed_records(landed, root, F.struct(*file_order, "record_no"))
             archive.merge(records, keep_order=False, order=FILE_ORDER)
 
-    return _into_archive(files, path, checkpoint, merge)
+    return _into_archive(files, path, checkpoint, layout, merge)
