@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from newsloom.llm.words import raw_bytes
+from newsloom.llm.words import cut_bytes, raw_bytes
 from newsloom.session import shuffle_partitions
 from newsloom.workspace import materialize
 
@@ -31,7 +31,9 @@ _LOT_ANCHORS = 1 << 19
 _SLICE_BYTES = 1 << 15
 # An odd multiplier with evenly spread bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SIGHTINGS = "lot int, bucket int, anchor array<int>, doc_id array<bigint>, start array<int>, is_shared array<boolean>"
+# Sightings travel as packed columns of these types, and an anchor as only its lowest 32 bits.
+_PACKED = {"anchor": "<u4", "doc_id": "<i8", "start": "<i4", "is_shared": "?"}
+_SIGHTINGS = "lot int, bucket int, anchor binary, doc_id binary, start binary, is_shared binary"
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class Anchoring:
         covered = MIN_GRAM
         while covered < self.gram:
             step = min(covered, self.gram - covered)
-            hashes, covered = _mix(hashes[:-step] * _MULTIPLIER + hashes[step:]), covered + step
+            hashes, covered = hashes[:-step] * pow(int(_MULTIPLIER), step, 1 << 64) + hashes[step:], covered + step
         while covered < self.window:
             step = min(covered - self.gram + 1, self.window - covered)
             hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
@@ -120,7 +122,7 @@ def shared_stretches(pieces: DataFrame, anchoring: Anchoring) -> DataFrame:
 
     lots = pieces.withColumn("lot", F.pmod(F.xxhash64("text_key", "start"), n_lots).cast("int"))
     reports = grouped(lots, "lot").applyInArrow(report, _SIGHTINGS)
-    answers = materialize(grouped(reports, "bucket").applyInArrow(answer, _SIGHTINGS), "shared-anchors")
+    answers = materialize(grouped(reports, "bucket").applyInArrow(answer, _SIGHTINGS), "shared-anchors", wide=True)
     schema = f"{PIECES}, leader_id bigint, leader_start int, leads boolean"
     return grouped(lots, "lot").cogroup(grouped(answers, "lot")).applyInArrow(cut_out, schema)
 
@@ -156,19 +158,20 @@ def _elect(
 
 
 def _fold(lot: np.ndarray, sightings: pa.Table) -> pa.Table:
-    """One row of lists for each run of ``sightings`` with the same lot and bucket; Spark moves those much faster."""
-    anchors = sightings["anchor"].to_numpy()
-    address = np.array([lot, anchors >> 32], np.int32)
+    """One row for each run of ``sightings`` with the same lot and bucket. Spark copies its bytes without a look."""
+    address = np.array([lot, sightings["anchor"].to_numpy() >> 32], np.int32)
     firsts = np.flatnonzero(np.diff(address, prepend=-1).any(axis=0))
-    columns = {name: sightings[name].to_numpy() for name in sightings.column_names}
-    columns["anchor"] = anchors.astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(np.append(firsts, len(lot)), values) for name, values in columns.items()}
-    return pa.table({"lot": address[0, firsts], "bucket": address[1, firsts]} | lists)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return cut_bytes(values, np.append(firsts, len(lot)) * values.itemsize).cast(pa.binary())
+
+    columns = {name: packed(sightings[name].to_numpy().astype(kind)) for name, kind in _PACKED.items()}
+    return pa.table({"lot": address[0, firsts], "bucket": address[1, firsts]} | columns)
 
 
 def _unfold(folded: pa.Table) -> tuple[np.ndarray, pa.Table]:
-    sizes = pc.list_value_length(folded["anchor"]).to_numpy()
+    sizes = pc.binary_length(folded["is_shared"]).to_numpy()
     lot, bucket = (np.repeat(folded[name].to_numpy(), sizes) for name in ("lot", "bucket"))
-    columns = {name: pc.list_flatten(folded[name]) for name in folded.column_names[2:]}
-    columns["anchor"] = bucket.astype(np.int64) << 32 | columns["anchor"].to_numpy().astype(np.uint32)
+    columns = {name: np.frombuffer(b"".join(folded[name].to_numpy()), kind) for name, kind in _PACKED.items()}
+    columns["anchor"] = bucket.astype(np.int64) << 32 | columns["anchor"]
     return lot, pa.table(columns)
