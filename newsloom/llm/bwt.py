@@ -46,34 +46,38 @@ def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = 1) -> tupl
     """
     places = interleave = np.arange(sum(map(len, transforms)))
     place_bits = len(places).bit_length()
+    place_mask = (1 << place_bits) - 1
     steps = _steps_back(transforms, min(stride, depth, (63 - place_bits) // 8), place_bits)
     is_tied, common = places > 0, np.zeros(len(places), np.min_scalar_type(depth))
     for done in range(0, depth, len(steps)):
         length = min(len(steps), depth - done)
-        preceding, longer = steps[length - 1]
+        keys = steps[length - 1].take(interleave)
+        longer = keys & place_mask
         # Rows are dealt by the symbols before them. The place in a key keeps equal ones in their order so far.
-        keys = preceding.take(interleave) | places
+        keys ^= longer
+        keys |= places
         keys.sort()
-        dealt = keys & (1 << place_bits) - 1
-        interleave = longer.take(interleave.take(dealt))
+        # Each row takes along the number of its run of tied suffixes.
+        longer |= np.cumsum(~is_tied) << place_bits
+        dealt = longer.take(keys & place_mask)
+        interleave = dealt & place_mask
         # Two neighbours stay tied if they begin alike, which the first pass settles, and go on with tied suffixes.
-        origin = np.cumsum(~is_tied, dtype=np.int32).take(dealt) if done else keys >> place_bits
+        origin = (dealt if done else keys) >> place_bits
         is_tied[1:] &= origin[1:] == origin[:-1]
         common += is_tied * np.uint8(length)
     return interleave, common
 
 
-def _steps_back(transforms: Sequence[np.ndarray], most: int, spare_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For 1 to ``most`` bytes: those before each row's suffix, as a number above ``spare_bits``, and their own row."""
-    symbols = np.concatenate(transforms).astype(np.int64) << spare_bits
-    one_longer, offset = np.empty(len(symbols), np.intp), 0
+def _steps_back(transforms: Sequence[np.ndarray], most: int, row_bits: int) -> list[np.ndarray]:
+    """For 1 to ``most`` bytes: those before each row's suffix, and in the lowest ``row_bits`` their own row."""
+    one_longer, offset = np.empty(sum(map(len, transforms)), np.int64), 0
     for shard in transforms:
         one_longer[offset + np.argsort(shard, kind="stable")] = np.arange(offset, offset + len(shard))
         offset += len(shard)
-    steps = [(symbols, one_longer)]
+    steps, row_mask = [np.concatenate(transforms).astype(np.int64) << row_bits | one_longer], (1 << row_bits) - 1
     for length in range(1, most):
-        preceding, longer = steps[-1]
-        steps.append((symbols.take(longer) << 8 * length | preceding, one_longer.take(longer)))
+        further = steps[0].take(steps[-1] & row_mask)
+        steps.append((further & ~row_mask) << 8 * length | steps[-1] & ~row_mask | further & row_mask)
     return steps
 
 
