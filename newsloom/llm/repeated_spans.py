@@ -29,6 +29,7 @@ from newsloom.session import shuffle_partitions
 from newsloom.workspace import materialize_steps
 
 _MOST_GRAMS = 32
+_NO_DOCUMENT = np.iinfo(np.int64).max
 _Batches = Iterator[pa.RecordBatch]
 
 
@@ -139,16 +140,18 @@ def _search_parts(search: RepeatSearch, batches: _Batches) -> _Batches:
 
 def _search(stretches: pa.Table, search: RepeatSearch) -> _Batches:
     """The runs of repeated windows, without their bytes, and those of windows that are still in doubt, with them."""
-    data, offsets = raw_bytes(stretches["bytes"].combine_chunks())
-    stretch = np.repeat(np.arange(len(stretches)), np.diff(offsets))
-    starts_window = np.arange(len(data)) + search.window <= offsets[1:][stretch]
-    doc_id = np.where(starts_window, stretches["doc_id"].to_numpy()[stretch], np.iinfo(np.int64).max)
-
-    _, opening = np.unique(offsets[:-1] // search.shard_bytes, return_index=True)
-    suffixes, intervals = repeated_intervals(data, offsets[opening], search.window)
-    earliest = np.empty_like(doc_id)
-    earliest[suffixes] = np.minimum.reduceat(doc_id[suffixes], intervals).repeat(np.diff(intervals, append=len(data)))
-    is_repeat = doc_id > earliest
+    doc_id, encoded = stretches["doc_id"].to_numpy(), stretches["bytes"].combine_chunks().dictionary_encode()
+    # Equal stretches have the same suffixes, so they enter the transforms once, under their lowest document.
+    which, lowest = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), _NO_DOCUMENT)
+    np.minimum.at(lowest, which, doc_id)
+    data, starts = raw_bytes(encoded.dictionary)
+    earliest = _earliest_documents(data, starts, lowest, search)
+
+    sizes = np.diff(starts)[which]
+    offsets, stretch = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(stretches)), sizes)
+    place = np.arange(len(stretch)) + np.repeat(starts[which] - offsets[:-1], sizes)
+    starts_window = place + search.window <= np.repeat(starts[which + 1], sizes)
+    is_repeat = doc_id[stretch] > earliest[place]
     is_in_doubt = ~is_repeat & ~stretches["is_final"].to_numpy()[stretch]
 
     for chosen in (is_repeat, is_in_doubt):
@@ -160,6 +163,18 @@ def _search(stretches: pa.Table, search: RepeatSearch) -> _Batches:
         yield pa.record_batch(runs | {"end": (runs["start"] + length).astype(np.int32)})
 
 
+def _earliest_documents(data: np.ndarray, starts: np.ndarray, doc_id: np.ndarray, search: RepeatSearch) -> np.ndarray:
+    """For each window of the stretches between ``starts``, the lowest ``doc_id`` in its interval of the merge."""
+    sizes = np.diff(starts)
+    starts_window = np.arange(len(data)) + search.window <= starts[1:].repeat(sizes)
+    owner = np.where(starts_window, doc_id.repeat(sizes), _NO_DOCUMENT)
+    _, opening = np.unique(starts[:-1] // search.shard_bytes, return_index=True)
+    suffixes, intervals = repeated_intervals(data, starts[opening], search.window)
+    earliest = np.empty_like(owner)
+    earliest[suffixes] = np.minimum.reduceat(owner[suffixes], intervals).repeat(np.diff(intervals, append=len(data)))
+    return earliest
+
+
 def _maximal_runs(spans: DataFrame) -> DataFrame:
     text = ["doc_id", "text_key"]
     in_order = Window.partitionBy(text).orderBy("start", "end")

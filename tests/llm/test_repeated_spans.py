@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 
 from newsloom.llm import bwt, jobs, repeated_spans
+from newsloom.llm.anchors import PIECES
 from newsloom.llm.repeated_spans import RepeatSearch, remove_repeated_spans
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, in_order, long_text, prose
-from tests.support import rows, run_sql, store, tuples
+from tests.support import arrow_table, rows, run_sql, store, tuples
 
 TINY = RepeatSearch(window=12, piece_bytes=40, shard_bytes=64, merge_bytes=300, part_bytes=200)
 
@@ -76,6 +77,21 @@ def test_a_passage_of_many_documents_is_split_and_loses_no_repeat_beside_it(spar
     assert len(largest) == 2 and max(largest) < len(records) / 10
 
 
+def test_copies_are_transformed_once_and_each_is_judged_by_its_own_id(spark, monkeypatch):
+    text, transformed = " ".join(prose(random.Random(5), 40)).encode(), []
+
+    def merge_and_measure(data, *arguments):
+        transformed.append(len(data))
+        return bwt.repeated_intervals(data, *arguments)
+
+    monkeypatch.setattr(repeated_spans, "repeated_intervals", merge_and_measure)
+    stretches = [(key, 0, 0, data, True) for key, data in [(9, text), (3, text), (3, text), (1, text[:60]), (5, text)]]
+    found, _ = repeated_spans._search(arrow_table(f"{PIECES}, is_final boolean", stretches), RepeatSearch())
+    whole = [(key, 0, len(text)) for key in (5, 9)]
+    assert tuples(found.select(["doc_id", "start", "end"])) == [(3, 0, 60), (3, 0, 60), *whole]
+    assert transformed == [len(text) + 60]
+
+
 def test_exactly_a_window_counts_and_only_across_documents(spark):
     text = "".join(random.Random(4).choices("abcdefgh", k=200))
     texts = [text[:100], text[100:], text[20:69], text[20:70], text[70:130], "z" * 500, f"{text[:50]}-{text[150:]}"]
