@@ -117,6 +117,17 @@ def test_a_large_export_is_read_by_many_tasks_and_equals_pythons_csv_reader(spar
         assert rows(landing.read_gdelt(spark, str(tmp_path)), "record_no", "url", F.crc32("title")) == expected
 
 
+def test_the_records_of_a_large_export_get_their_header_without_a_shuffle(spark, capsys):
+    lines = F.when(F.col("id") == 0, "url\n").otherwise(F.concat(F.sha2(F.col("id").cast("string"), 512), F.lit("\n")))
+    splits = spark.range(20_000).select(F.lit("0").alias("file_path"), F.col("id").alias("split"), lines.alias("text"))
+    files = spark.range(20_000).selectExpr("string(id) AS file_path", "id + 7 AS n_bytes")
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        parsed = parse_splits(splits, files).where("status = 'ok' AND header IS NOT NULL")
+        parsed.explain()
+        assert rows(parsed.groupBy("header", "n_bytes").count()) == [(["url"], 7, 19_999)]
+    assert not re.search(r"hashpartitioning\(file_path#\d+, \d+\)", capsys.readouterr().out)
+
+
 def test_a_fault_in_the_last_split_voids_a_file_and_others_still_widen_and_keep_their_first_rows(
     spark, tmp_path, monkeypatch
 ):
