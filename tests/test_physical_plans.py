@@ -94,6 +94,14 @@ def test_documents_are_weighed_without_being_shuffled(all_plans, name):
     assert shuffled and not any("article_id" in columns for columns in shuffled)
 
 
+def test_the_topic_dashboard_shares_its_counts_between_steps(all_plans):
+    scanned = re.findall(r"Location: \w+ \[\S*/(documents|predictions)-", all_plans("topic_dashboard"))
+    # The listing, three for the top terms, and seven for each model.
+    assert 0 < scanned.count("documents") <= 18
+    # Each model's predictions are counted once and exported once.
+    assert scanned.count("predictions") <= 4
+
+
 def test_a_large_confusion_matrix_is_built_by_many_tasks(spark, capsys):
     matrix = confusion_matrix(spark.range(3000).selectExpr("id AS actual", "id AS predicted", "1 AS n"))
     totals = matrix.selectExpr("count(*)", "sum(n)")
@@ -133,6 +141,15 @@ def test_a_side_is_broadcast_only_once_it_has_proved_small(spark, monkeypatch):
     assert shaping.broadcast_if_small(side) is side
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_shared_aggregate_is_held_only_if_small(spark, monkeypatch, is_small):
+    if not is_small:
+        monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 10)
+    counts = shaping.computed_once(spark.range(9).selectExpr("nullif(id % 2, 0) AS key").groupBy("key").count())
+    assert dict(counts.collect()) == {None: 5, 1: 4}
+    assert bool(counts.inputFiles()) != is_small
+
+
 def test_a_bounded_collect_refuses_rather_than_cuts(spark):
     with pytest.raises(ValueError, match="more than 3 things"):
         shaping.collect_bounded(spark.range(4), 3, "things")
