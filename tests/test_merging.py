@@ -191,6 +191,28 @@ def test_a_date_request_reads_only_its_months_and_comes_newest_first(spark, tmp_
     assert values(archive.read(*days), "url") == values(cleaned, "url") == ["1", "2", "5"]
 
 
+def test_deliveries_are_indexed_without_a_scan_to_count_them(spark, tmp_path, monkeypatch):
+    archive, recounted = Archive(spark, str(tmp_path), IndexLayout(recent_rows=2)), []
+    count = type(spark.range(0)).count
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda df: recounted.append(df.columns) or count(df))
+    archive.add(table(spark, FEED, [(1, "a"), (2, "b")]))
+    archive.merge(table(spark, FEED, [(3, "a"), (4, "c"), (5, "c"), (6, None), (7, None), (8, "")]))
+    assert recounted == []
+    assert [run.n_keys for run in archive.index().runs] == [2, 3]
+    assert values(archive.read(), "ingest_seq") == [1, 2, 4, 6, 8]
+
+
+def test_empty_and_replayed_deliveries_count_as_no_rows(spark, tmp_path):
+    archive, covered = Archive(spark, str(tmp_path), IndexLayout(recent_rows=2)), []
+    for delivery in ([], [(1, None), (1, None)], [(2, None)], [(3, "a")], [], [(4, "a"), (5, None)]):
+        archive.merge(table(spark, FEED, delivery))
+        covered.append(archive.index().covered)
+    archive.merge(spark.range(3).where("id > 5").selectExpr("id AS ingest_seq", "string(id) AS url"))
+    assert covered == [0, 0, 0, 4, 4, 4]
+    assert [run.n_keys for run in archive.index().runs] == [2]
+    assert rows(archive.read(), "ingest_seq", "url") == [(1, None), (3, "a")]
+
+
 def test_a_url_is_added_by_its_lowest_batch(spark):
     stored = table(spark, "url string", [("s",)])
     arrived = [(9, "a"), (9, None), (2, "a"), (2, "a"), (5, "s"), (11, None)]
