trending_terms: shuffle rare terms again only where they could win

Symptom: trending_terms shuffled 161 MB, written and read, for 29 MB of articles.
Evidence: After counting, all 2,218,866 weekly term counts were shuffled again by term (62 MB) and sorted to find the week before, though a term cannot rise by more than its share.
Fix: Store the counts and compare the common terms first, broadcasting their list only if it proves small; any week that a rare term could still enter is compared in full, so results stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 361 -> 335 s, shuffle 0.75 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.46 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 285 -> 201 MB; at 6 GB of input CPU 1255 -> 1120 s, shuffle 3.34 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 2.17 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 343 -> 299 s, shuffle 0.75 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.46 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -12,40 +12,67 @@ from newsloom.functions.times import week_end
 from newsloom.operators.conform import drop_invalid_dates
 from newsloom.operators.counting import value_counts_with_nulls
 from newsloom.operators.ranking import top_rows
-from newsloom.operators.shaping import broadcast_if_small
+from newsloom.operators.shaping import broadcast_if_small, computed_once, stack
 from newsloom.operators.tagging import category_by_score
+from newsloom.workspace import materialize
 
 PATTERN_SECTIONS = ("source", "category", "keyword")
+# A term is rare in a week if at most one article in so many has it, or at most so few articles do. These settings
+# change the cost and never the result.
+RARE_ONE_IN = 1000
+RARE_ARTICLES = 2
 
 
 def rising_terms(df: DataFrame, stop_words: Sequence[str], k: int = 10) -> DataFrame:
     """Each week's ``k`` terms whose share of the articles rose most since the last week that had any.
 
     Shares are compared as exact fractions, and ties go to the lower term. Undated articles are ignored. Every term
-    competes, but a window sees only one row per week for it, and each task keeps just its ``k`` best of a week.
+    competes, but none can rise by more than its share. So the few common terms are compared first, and the long tail
+    is shuffled again only for the weeks in which it could still beat the ``k``-th of them.
     """
     dated = _with_week(df)
     in_order = Window.orderBy("week_end")
     weeks = dated.groupBy("week_end").agg(F.count("*").alias("n_articles")).withColumns(
         {"week_before": F.lag("week_end").over(in_order), "n_articles_before": F.lag("n_articles").over(in_order)}
     )
+    rare_up_to = F.greatest(F.floor(F.col("n_articles") / RARE_ONE_IN), F.lit(RARE_ARTICLES))
+    weeks = computed_once(weeks.dropna().withColumn("rare_up_to", rare_up_to))
     terms = dated.select("week_end", F.explode(F.array_distinct(ngram_terms(article_text(), stop_words))).alias("term"))
-    last_seen = F.lag(F.struct("week_end", "n")).over(in_order.partitionBy("term"))
-    counts = value_counts_with_nulls(terms, "week_end", "term").withColumn("last_seen", last_seen)
-    n_before = F.when(F.col("last_seen.week_end") == F.col("week_before"), F.col("last_seen.n")).otherwise(0)
-    compared = counts.join(broadcast_if_small(weeks.dropna()), "week_end").withColumn("n_before", n_before)
+    counts = materialize(value_counts_with_nulls(terms, "week_end", "term"), "term-counts")
 
-    def product(left: str, right: str) -> Column:
-        return F.col(left).cast("decimal(18)") * F.col(right).cast("decimal(18)")
+    common = counts.join(broadcast_if_small(weeks), "week_end").where("n > rare_up_to").select("term").distinct()
+    leaders = computed_once(_top_gains(counts.join(broadcast_if_small(common), "term", "left_semi"), weeks, k))
+
+    beats_rare_terms = F.col("gain") > _product("rare_up_to", "n_articles_before")
+    settled = leaders.where((F.col("position") == k) & beats_rare_terms).select("week_end")
+    unsettled = weeks.join(settled, "week_end", "left_anti")
+    needed = unsettled.select(F.explode(F.array("week_end", "week_before")).alias("week_end"))
+    others = _top_gains(counts.join(broadcast_if_small(needed), "week_end", "left_semi"), unsettled, k)
 
-    # All rises of a week have the same denominator.
-    gains = compared.withColumn("gain", product("n", "n_articles_before") - product("n_before", "n_articles"))
     rise = F.col("n") / F.col("n_articles") - F.col("n_before") / F.col("n_articles_before")
-    return top_rows(gains.where("gain > 0"), [F.desc("gain"), "term"], k, ["week_end"]).select(
+    return stack(leaders.join(settled, "week_end", "left_semi"), others).select(
         "week_end", "position", "term", "n", "n_articles", "n_before", "n_articles_before", rise.alias("rise")
     )
 
 
+def _top_gains(counts: DataFrame, weeks: DataFrame, k: int) -> DataFrame:
+    """For each of ``weeks``, the ``k`` terms of ``counts`` with the highest positive ``gain``.
+
+    A window sees only one row per week for a term, and each task keeps just its ``k`` best of a week.
+    """
+    last_seen = F.lag(F.struct("week_end", "n")).over(Window.partitionBy("term").orderBy("week_end"))
+    n_before = F.when(F.col("last_seen.week_end") == F.col("week_before"), F.col("last_seen.n")).otherwise(0)
+    compared = counts.withColumn("last_seen", last_seen).join(broadcast_if_small(weeks), "week_end")
+    # All rises of a week have the same denominator.
+    gain = _product("n", "n_articles_before") - _product("n_before", "n_articles")
+    gains = compared.withColumn("n_before", n_before).withColumn("gain", gain).drop("last_seen")
+    return top_rows(gains.where("gain > 0"), [F.desc("gain"), "term"], k, ["week_end"])
+
+
+def _product(left: str, right: str) -> Column:
+    return F.col(left).cast("decimal(18)") * F.col(right).cast("decimal(18)")
+
+
 def weekly_patterns(df: DataFrame, categories: Lexicon) -> DataFrame:
     """``(section, item, week_end, n)``: each week's articles by outlet, keyword category and keyword, in one pass."""
 

@@ -1,9 +1,13 @@
-from datetime import date, datetime
+import random
+from collections import Counter
+from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 import pytest
 
+from newsloom.operators import shaping, trending
 from newsloom.operators.trending import rising_terms
-from tests.support import rows, table
+from tests.support import plain_terms, rows, table
 
 ARTICLES = "published_at timestamp_ntz, title string, description string"
 
@@ -24,3 +28,51 @@ def test_terms_rise_against_the_last_week_with_articles_and_ties_are_exact(spark
         (date(2026, 2, 1), 2, "gone gone", 1, 4, 0, 10, 0.25),
     ]
     assert rows(rising_terms(articles.limit(0), [])) == []
+
+
+def compare_all_terms(weeks: dict[datetime, list], k: int) -> list[tuple]:
+    """``(week_end, position, term, n, n_before)`` for weeks named by their Monday, worked out the obvious way."""
+    counts = {day: Counter(term for title in titles for term in plain_terms(title)) for day, titles in weeks.items()}
+    expected = []
+    for before, day in zip(weeks, list(weeks)[1:]):
+        falls = [
+            (Fraction(counts[before][term], len(weeks[before])) - Fraction(n, len(weeks[day])), term)
+            for term, n in counts[day].items()
+        ]
+        for position, (_, term) in enumerate(sorted(entry for entry in falls if entry[0] < 0)[:k], 1):
+            expected.append((day.date() + timedelta(6), position, term, counts[day][term], counts[before][term]))
+    return expected
+
+
+@pytest.mark.parametrize(("one_in", "may_broadcast"), [(5, True), (20, True), (5, False)])
+def test_rare_terms_still_win_where_common_ones_hardly_rise(spark, monkeypatch, one_in, may_broadcast):
+    monkeypatch.setattr(trending, "RARE_ONE_IN", one_in)
+    if not may_broadcast:
+        monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 10)
+    chance, words = random.Random(3), [None, "", "aa bb", *[f"w{number}" for number in range(15)]]
+    titles = [
+        ["aa"] * 10 + ["bb"] * 10 + ["rare"] + [None] * 19,
+        ["aa"] * 11 + ["bb"] * 11 + ["rare"] * 5 + ["new"] + [""] * 12,
+        ["aa"] * 20 + ["bb"] * 20,
+        [None],
+        *[chance.choices(words, k=size) for size in (60, 3, 90, 90, 40)],
+    ]
+    weeks = {datetime(2026, 1, 5) + timedelta(weeks=2 * at): week for at, week in enumerate(titles)}
+    records = [(day, title) for day, week in weeks.items() for title in week] + [(None, "undated")]
+    result = rising_terms(table(spark, ARTICLES, records), [], k=2)
+    assert rows(result, "week_end", "position", "term", "n", "n_before") == compare_all_terms(weeks, 2)
+
+
+def test_a_rare_term_that_ties_with_the_last_common_one_wins_by_name(spark):
+    weeks = {datetime(2026, 1, 5): ["zz", *[None] * 9], datetime(2026, 1, 12): [*["zz"] * 3, "aa", "aa", *[None] * 5]}
+    articles = table(spark, ARTICLES, [(day, title) for day, titles in weeks.items() for title in titles])
+    assert rows(rising_terms(articles, [], k=1), "term", "n", "n_before") == [("aa", 2, 0)]
+
+
+def test_the_long_tail_is_not_shuffled_again_when_common_terms_lead(spark, monkeypatch):
+    ranked, top_rows = [], trending.top_rows
+    monkeypatch.setattr(trending, "top_rows", lambda df, *args: ranked.append(df.count()) or top_rows(df, *args))
+    records = [(datetime(2026, 1, 5), f"old{at}") for at in range(2000)]
+    records += [(datetime(2026, 1, 12), f"new{at}" if at % 10 else "storm") for at in range(2000)]
+    assert rows(rising_terms(table(spark, ARTICLES, records), [], k=1), "term", "n") == [("storm", 200)]
+    assert sum(ranked) == 1
